@@ -27,9 +27,8 @@ def institute_reach(
     recurs counts once and the tables aren't read again.
     """
     projects = administering.where(HAS_PROJECT).select(*PROJECT_KEY, "ic_code")
-    children = union_all(
-        [investigators.select(*PROJECT_KEY, "profile_id"), publications.select(*PROJECT_KEY, "pmid")]
-    )
+    people = investigators.select(*PROJECT_KEY, "profile_id")
+    children = union_all([people, publications.select(*PROJECT_KEY, "pmid")])
     yearly = (
         union_all([children.join(projects, PROJECT_KEY), projects.selectExpr("*", "1 AS project")])
         .groupBy("ic_code", "fiscal_year")

@@ -1,5 +1,6 @@
 """What the exact reports return, in DuckDB SQL for the tests to compare with."""
 
+from grantlake.silver.plain_sql import distinct_rows
 from grantlake.sources.plain_sql import (
     HAS_PROJECT,
     LATEST_PROJECTS,
@@ -44,13 +45,18 @@ SELECT p.*, org_key, org_name, org_city, org_state
 FROM ({PROJECTS_OF_2024}) p JOIN silver_project_orgs USING ({PROJECT})
 """
 
-TOP_ORGANIZATIONS = f"""
-SELECT {_rank("sum(award_amount) DESC, org_name, org_state, org_city")},
-       org_name, org_state, org_city, count(DISTINCT project_num) AS project_count,
-       sum(award_amount)::BIGINT AS total_funding, avg(award_amount) AS avg_award
-FROM silver_projects JOIN silver_project_orgs USING ({PROJECT}) WHERE fiscal_year = 2024
-GROUP BY org_name, org_state, org_city QUALIFY rank_no <= 20
-"""
+
+def _top_organizations(links: str) -> str:
+    return f"""
+        SELECT {_rank("sum(award_amount) DESC, org_name, org_state, org_city")},
+               org_name, org_state, org_city, count(DISTINCT project_num) AS project_count,
+               sum(award_amount)::BIGINT AS total_funding, avg(award_amount) AS avg_award
+        FROM silver_projects JOIN {links} USING ({PROJECT}) WHERE fiscal_year = 2024
+        GROUP BY org_name, org_state, org_city QUALIFY rank_no <= 20"""
+
+
+TOP_ORGANIZATIONS = _top_organizations("silver_project_orgs")
+TOP_ORGANIZATIONS_BY_LATEST_PROJECT = _top_organizations(distinct_rows("organizations"))
 
 INSTITUTE_TOTALS = f"""
 SELECT ic_abbreviation, ic_name, count(DISTINCT project_num) AS project_count,
@@ -214,7 +220,8 @@ SELECT * FROM placed JOIN totals USING (institution_key)
 
 _CO_LEADERS = f"""(
     SELECT DISTINCT x.profile_id AS a, y.profile_id AS b
-    FROM silver_principal_investigators x JOIN silver_principal_investigators y USING ({PROJECT}))"""
+    FROM silver_principal_investigators x
+    JOIN silver_principal_investigators y USING ({PROJECT}))"""
 
 COLLABORATION_NETWORKS = f"""
 WITH links AS MATERIALIZED {_CO_LEADERS}

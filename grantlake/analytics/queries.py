@@ -15,6 +15,7 @@ from grantlake.analytics import (
 )
 from grantlake.analytics.funding import REPORT_YEAR
 from grantlake.session import new_work_folder
+from grantlake.silver.entities import entity_named, parse_latest
 from grantlake.sources.catalog import read_silver, read_table
 
 
@@ -43,6 +44,19 @@ def top_funded_organizations(
     return funding.top_organizations(*_read_year(spark, data_dir, year, "projects", "project_orgs"))
 
 
+def top_organizations_by_latest_project(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The same ranking from the organizations table, which keeps one project per organization.
+
+    It undercounts for that reason, and serves to reconcile reports that were built on it.
+    """
+    entity = entity_named("organizations")
+    records = parse_latest(read_table(spark, data_dir, "bronze_projects"), [entity])
+    (projects,) = _read_year(spark, data_dir, year, "projects")
+    return funding.top_organizations(projects, entity.distinct_rows(records))
+
+
 def institute_funding(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Projects and funding per administering institute in a fiscal year."""
     tables = _read_year(spark, data_dir, year, "projects", "agencies_admin")

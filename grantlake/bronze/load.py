@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears, parse_years, utc_time
 from grantlake.control.flags import record_run
 from grantlake.landing.lines import quarantine, screen
-from grantlake.landing.zone import read_lines
+from grantlake.landing.zone import numbered, read_lines
 from grantlake.operators.joins import union_all
 from grantlake.operators.merge import Replace, as_kept
 from grantlake.session import cached
@@ -69,21 +69,18 @@ def merge_lines(
     """
     table = lake.table(BRONZE)
     with cached(screen(lines.drop("landed_at", "record_count"))) as screened:
-        counts = (
-            screened.where("fiscal_year IS NOT NULL")
-            .groupBy("fiscal_year")
-            .agg(F.count("*").alias("read"), F.count("reason").alias("rejected"))
-            .collect()
-        )
-        years = years or sorted((row.fiscal_year for row in counts), reverse=True)
-        read = dict.fromkeys(years, 0) | {row.fiscal_year: row.read for row in counts}
-        rejected = dict.fromkeys(years, 0) | {row.fiscal_year: row.rejected for row in counts}
+        per_year = screened.groupBy("fiscal_year").agg(F.count("*"), F.count("reason")).collect()
+        counts = {year: (lines_read, bad) for year, lines_read, bad in per_year}
+        years = years or sorted(counts.keys() - {None}, reverse=True)
+        read, rejected = ({y: counts.get(y, (0, 0))[part] for y in years} for part in (0, 1))
         log.info("lines read per fiscal year: %s, of which rejected: %s", read, rejected)
 
         adopting = table.reads_seed(years)
-        strays = [_unkeyed_rows(table.read(years))] if adopting else []
-        quarantine(lake, union_all([screened, *strays]), run_time)
-        if adopting or read != rejected:
+        if adopting or any(bad for _, bad in counts.values()):
+            unusable = [numbered(screened, "reason IS NOT NULL")]
+            unusable += [_unkeyed_rows(table.read(years))] if adopting else []
+            quarantine(lake, union_all(unusable), run_time)
+        if adopting or read != rejected or not table.exists:
             batch = to_bronze(screened.where("reason IS NULL"))
             rows = merge_into(table, batch, run_time, years, replace, drop_null_keys=True)
         else:

@@ -19,11 +19,11 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
 
 
 def latest_records(bronze: DataFrame, shape: dict[str, Shape]) -> DataFrame:
-    """Bronze's key, ``source_date`` and the parsed ``record`` of each key's latest row.
+    """``latest_versions`` with the parsed ``record`` in place of the text.
 
     Only the winning versions are parsed.
     """
-    newest = latest(bronze.select(*PROJECT_KEY, *NEWEST_FIRST), PROJECT_KEY, NEWEST_FIRST)
+    newest = latest_versions(bronze.select(*PROJECT_KEY, *NEWEST_FIRST))
     return with_record(newest, "data_object", shape).drop("data_object")
 
 

@@ -8,7 +8,8 @@ _CURRENT_FILES = f"""(
 
 SILVER_FLAG_ENTRIES = rf"""
 WITH flags AS (
-    SELECT split_part(file_path, '/', 2) AS layer, split_part(file_path, '/', 3) AS job_name, content
+    SELECT split_part(file_path, '/', 2) AS layer, split_part(file_path, '/', 3) AS job_name,
+           content
     FROM {_CURRENT_FILES} WHERE file_path SIMILAR TO 'control_flags/[^/]+/[^/]+/flag\.json'),
 due AS (
     SELECT job_name, 'bronze_' || job_name AS source_key,

@@ -5,12 +5,12 @@ from __future__ import annotations
 import json
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.control.store import write_files
 from grantlake.functions.dates import lenient_date
-from grantlake.functions.json_text import read_object
+from grantlake.functions.json_text import with_object
 from grantlake.operators.latest import latest
 from grantlake.sources.lake import Lake
 
@@ -32,12 +32,12 @@ def monthly_watermarks(current: DataFrame) -> DataFrame:
 
     If that file is broken the value is null: an older number could hand out an id twice.
     """
-    found = current.where(F.col("file_path").rlike(_ANY_WATERMARK)).select(
+    found = _with_content(current.where(F.col("file_path").rlike(_ANY_WATERMARK))).select(
         F.regexp_extract("file_path", _ANY_WATERMARK, 1).alias("prefix"),
         F.regexp_extract("file_path", _ANY_WATERMARK, 2).cast("int").alias("year"),
         F.regexp_extract("file_path", _ANY_WATERMARK, 3).cast("int").alias("month"),
         F.col("file_path").alias("latest_path"),
-        _max_part_id(),
+        "content.max_part_id",
     )
     return latest(found, ["prefix", "year", "month"], ["latest_path"], file_count=F.count("*"))
 
@@ -45,13 +45,14 @@ def monthly_watermarks(current: DataFrame) -> DataFrame:
 def daily_watermarks(current: DataFrame, prefix: str) -> DataFrame:
     """Every day's watermark below ``prefix``, keeping any further columns."""
     further = [name for name in current.columns if name not in ("file_path", "file_text")]
-    return current.where(F.regexp_extract("file_path", _DAILY_WATERMARK, 1) == prefix).select(
+    days = current.where(F.regexp_extract("file_path", _DAILY_WATERMARK, 1) == prefix)
+    return _with_content(days).select(
         "file_path",
         lenient_date(F.regexp_extract("file_path", _DAILY_WATERMARK, 4)).alias("run_date"),
-        _max_part_id(),
+        "content.max_part_id",
         *further,
     )
 
 
-def _max_part_id() -> Column:
-    return read_object("file_text", {"max_part_id": "bigint"})["max_part_id"].alias("max_part_id")
+def _with_content(watermark_files: DataFrame) -> DataFrame:
+    return with_object(watermark_files, "file_text", {"max_part_id": "bigint"}, "content")

@@ -13,15 +13,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Shape = str | list["Shape"] | dict[str, "Shape"]
 
 # Spark stops reading after the first JSON value and ignores what follows. Texts are therefore
-# parsed inside a list, ahead of this marker: they are whole if the marker comes out second.
-_MARKER_FIELD = "_grantlake_end_of_text"
-_MARKER = f'{{"{_MARKER_FIELD}":true}}'
+# parsed inside this frame, which comes out as written only around exactly one value.
+_FRAME = ('{"items":[', ',null,null],"closed":true}')
+_FRAME_INTACT = """
+    parsed.closed AND size(parsed.items) = 3
+    AND get(parsed.items, 1) IS NULL AND get(parsed.items, 2) IS NULL"""
+_FRAMED_VALUE = "get(parsed.items, 0)"
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -37,38 +40,33 @@ _ACCEPTED_TYPES = {
 }
 
 
-def read_object(text: str, shape: dict[str, Shape]) -> Column:
-    """The members of the JSON object in column ``text`` as a struct; null if it isn't one.
+def with_object(rows: DataFrame, text: str, shape: dict[str, Shape], name: str) -> DataFrame:
+    """Add the struct ``name``, parsed once from the JSON object in column ``text``, else null.
 
     ``from_json`` is right for nearly every record. It errs in two ways only: it spells out an
     object, list or boolean that stands in a text field, and it drops a whole list for one
     element that isn't an object. Records that show either sign are read again as a variant,
     which knows the type of each value but takes about three times as long.
     """
-    marked = _type_of({**shape, _MARKER_FIELD: "boolean"})
-    first = "get(parsed.items, 0)"
-    quick = "struct(" + ", ".join(f"{first}.{name} AS {name}" for name in shape) + ")"
     careful = _let("exact", f"try_parse_json({text})", _typed("exact", shape))
-    record = f"""
-        CASE WHEN size(parsed.items) = 2 AND get(parsed.items, 1).{_MARKER_FIELD}
-                  AND {first} IS NOT NULL
-             THEN coalesce(IF({_doubtful(first, shape)}, {careful}, NULL), {quick}) END"""
-    return F.expr(_let("parsed", _parse_framed(text, marked), record))
+    checked = f"coalesce(IF({_doubtful(_FRAMED_VALUE, shape)}, {careful}, NULL), {_FRAMED_VALUE})"
+    return (
+        rows.selectExpr("*", f"{_parse_framed(text, _type_of(shape))} AS parsed")
+        .selectExpr("* EXCEPT (parsed)", f"IF({_FRAME_INTACT}, {checked}, NULL) AS checked")
+        # Spark copies a projection into each filter that uses it, but not a generator's output.
+        .selectExpr("* EXCEPT (checked)", f"explode(array(checked)) AS {name}")
+    )
 
 
 def read_members(text: str) -> Column:
     """All members of the JSON object in column ``text`` as a map of variants, else null."""
-    members = f"""
-        CASE WHEN size(parsed.items) = 2
-                  AND map_contains_key(get(parsed.items, 1), '{_MARKER_FIELD}')
-             THEN parsed.items[0] END"""
+    members = f"IF({_FRAME_INTACT}, {_FRAMED_VALUE}, NULL)"
     return F.expr(_let("parsed", _parse_framed(text, "map<string, variant>"), members))
 
 
 def is_json(text: str) -> Column:
     """Whether column ``text`` holds exactly one JSON value of any type; never null."""
-    whole = f"coalesce(size(parsed.items) = 2 AND get(parsed.items, 1) = '{_MARKER}', false)"
-    return F.expr(_let("parsed", _parse_framed(text, "string"), whole))
+    return F.expr(_let("parsed", _parse_framed(text, "string"), f"({_FRAME_INTACT}) IS TRUE"))
 
 
 def read_variant(value: str, shape: Shape) -> Column:
@@ -76,18 +74,9 @@ def read_variant(value: str, shape: Shape) -> Column:
     return F.expr(_typed(value, shape))
 
 
-def once(value: Column) -> Column:
-    """Select ``value`` so that it is computed a single time per row.
-
-    Spark copies a plain projection into every filter that uses it, which would parse each
-    text several times. It never does that with the output of a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def _parse_framed(text: str, item_type: str) -> str:
-    framed = f"""concat('{{"items":[', {text}, ',{_MARKER}]}}')"""
-    return f"from_json({framed}, 'items array<{item_type}>, flaw string', {_STANDARD_JSON})"
+    schema = f"items array<{item_type}>, closed boolean, flaw string"
+    return f"from_json(concat('{_FRAME[0]}', {text}, '{_FRAME[1]}'), '{schema}', {_STANDARD_JSON})"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -101,19 +90,24 @@ def _type_of(shape: Shape) -> str:
     return f"array<{_type_of(shape[0])}>" if isinstance(shape, list) else shape
 
 
-def _members(path: str, shape: Shape) -> Iterator[tuple[str, Shape]]:
-    """Every member at any depth of ``shape``, with the expression that reaches it."""
+def _members(path: str, shape: Shape, listed: bool = False) -> Iterator[tuple[str, Shape, bool]]:
+    """Every member at any depth: the expression for it, its shape, and whether it's in a list."""
     element = shape[0] if isinstance(shape, list) else shape
     if isinstance(element, dict):
+        listed = listed or isinstance(shape, list)
         for name, member in element.items():
-            yield f"{path}.{name}", member
-            yield from _members(f"{path}.{name}", member)
+            yield f"{path}.{name}", member, listed
+            yield from _members(f"{path}.{name}", member, listed)
 
 
 def _doubtful(record: str, shape: Shape) -> str:
+    """Whether a text looks like a spelled-out non-text, or a list may have been dropped."""
     texts, signs = ["''"], []
-    for path, member in _members(record, shape):
-        if member in ("string", ["string"]):
+    for path, member, listed in _members(record, shape):
+        if member == "string" and not listed:
+            # One character more than "false" has settles the question, however long the text.
+            texts.append(f"left({path}, 6)")
+        elif member in ("string", ["string"]):
             texts.append(path)
         elif isinstance(member, list):
             signs.append(f"parsed.flaw IS NOT NULL AND {path} IS NULL")

@@ -17,6 +17,7 @@ from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY, hashed_key
 from grantlake.gold.build import publish_all
 from grantlake.gold.ids import GRANT_KEY, register_grants, with_ids
 from grantlake.gold.star import current_organizations, funding_key
+from grantlake.operators.conform import conform
 from grantlake.operators.joins import union_all
 from grantlake.operators.latest import latest
 from grantlake.session import cached
@@ -25,7 +26,17 @@ from grantlake.sources.lake import Lake
 _DESCRIPTION = ["project_title", "project_start_date", "project_end_date"]
 _PLACE = ["org_name", "org_city", "org_state"]
 
-FEED_COLUMNS = [*GRANT_KEY, *_DESCRIPTION, "award_amount", *_PLACE, "source_date"]
+FEED_COLUMNS = {
+    "funder": "string",
+    "project_num": "string",
+    "fiscal_year": "int",
+    "project_title": "string",
+    "project_start_date": "date",
+    "project_end_date": "date",
+    "award_amount": "bigint",
+    **dict.fromkeys(_PLACE, "string"),
+    "source_date": "date",
+}
 
 
 def combine_funders(
@@ -40,7 +51,7 @@ def combine_funders(
     run_time = utc_time(run_time)
     projects = lake.read("silver_projects").where(HAS_PROJECT)
     hosts = current_organizations(lake.read("silver_project_orgs"))
-    feed = feed.select(*FEED_COLUMNS).dropna(subset=GRANT_KEY)
+    feed = conform(feed, FEED_COLUMNS).dropna(subset=GRANT_KEY)
     keys = union_all([projects.select(*PROJECT_KEY), feed.select(*GRANT_KEY).distinct()])
     registry = register_grants(lake, keys, run_time)
 

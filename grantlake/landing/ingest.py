@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from grantlake.arguments import FiscalYears, parse_years, utc_time
 from grantlake.functions.dates import utc_day
-from grantlake.functions.json_text import read_object
 from grantlake.functions.verbatim import verbatim_elements
 from grantlake.landing.pages import EXTRACT_KEY, PAGE_KEY
 from grantlake.landing.zone import PAGE_LIST, deliveries, read_lines
 from grantlake.operators.latest import latest
 from grantlake.operators.numbering import number_within
 from grantlake.session import cut_lineage
+from grantlake.sources.records import record_shape, with_record
 
 LINES_PER_FILE = 500
 
@@ -51,17 +51,16 @@ class Delivery:
     def records(self) -> DataFrame:
         """The landed records. ``batch_num`` counts the delivery's pages per run and year."""
         batches = number_within(self.pages.select(*PAGE_KEY), EXTRACT_KEY, "page_offset", "batch")
-        return (
-            self.pages.join(batches, PAGE_KEY)
-            .selectExpr("*", "posexplode(lines) AS (place, line_text)")
-            .select(
-                *EXTRACT_KEY,
-                F.expr("int(batch) AS batch_num"),
-                F.expr("place + 1 AS line_no"),
-                "source_date",
-                read_object("line_text", {"appl_id": "bigint"})["appl_id"].alias("appl_id"),
-                "line_text",
-            )
+        lines = self.pages.join(batches, PAGE_KEY).selectExpr(
+            *EXTRACT_KEY, "batch", "source_date", "posexplode(lines) AS (place, line_text)"
+        )
+        return with_record(lines, "line_text", record_shape("appl_id")).selectExpr(
+            *EXTRACT_KEY,
+            "int(batch) AS batch_num",
+            "place + 1 AS line_no",
+            "source_date",
+            "record.appl_id",
+            "line_text",
         )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from grantlake.functions.json_text import is_json
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.functions.paths import folder_date, name_batch, name_date
+from grantlake.landing.zone import numbered
 from grantlake.operators.joins import lacking_key
 from grantlake.operators.latest import latest
 from grantlake.sources.lake import Lake
@@ -79,7 +80,7 @@ def quarantine(lake: Lake, screened: DataFrame, run_time: datetime) -> DataFrame
     Lines that the table already holds are skipped, so reruns and replayed batches add nothing.
     """
     table = lake.table("quarantine")
-    rejected = screened.where("reason IS NOT NULL").select(*table.spec.columns)
+    rejected = numbered(screened, "reason IS NOT NULL").select(*table.spec.columns)
     return table.append(lacking_key(rejected, table.read()).hint("rebalance"), run_time)
 
 
@@ -90,12 +91,10 @@ def reason_counts(quarantined: DataFrame) -> dict[str, int]:
 
 def lineage_fields(lines: DataFrame) -> DataFrame:
     """The documented fields that silver skips, from each project's latest line, and its place."""
-    candidates = keyed_records(lines, "project_num_split", "all_text")
-    newest = latest(
-        candidates.drop("landed_at", "record_count"),
-        PROJECT_KEY,
-        ["source_date", "line_text", "file_path", "line_no"],
-    )
+    fields = ["project_num_split", "all_text"]
+    order = ["source_date", "line_text", "file_path", "line_no"]
+    candidates = keyed_records(numbered(lines), *fields).select(*PROJECT_KEY, *order, *fields)
+    newest = latest(candidates, PROJECT_KEY, order)
     return newest.select(
         *PROJECT_KEY,
         "project_num_split.*",

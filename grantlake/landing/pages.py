@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.functions.json_text import Shape, once, read_object
+from grantlake.functions.json_text import Shape, with_object
 from grantlake.operators.latest import latest
 
 EXTRACT_KEY = ["run_id", "fiscal_year"]
@@ -126,5 +126,5 @@ def check_completeness(api_pages: DataFrame) -> DataFrame:
 
 def _with_body(api_pages: DataFrame, shape: dict[str, Shape]) -> DataFrame:
     """Add ``body``, which is null unless the status is 200 and the text is a JSON object."""
-    body = F.when(F.col("http_status") == 200, read_object("response_body", shape))
-    return api_pages.select("*", once(body).alias("body"))
+    answers = api_pages.selectExpr("*", "IF(http_status = 200, response_body, NULL) AS answer")
+    return with_object(answers, "answer", shape, "body")

@@ -1,14 +1,12 @@
-"""Reading the files of a landing zone as numbered lines.
+"""Reading the files of a landing zone as lines of text.
 
 The zone holds the ingestion job's deliveries and any extracts that other tools put there under
-a name like ``projects_FY2024_2024-11-03_batch0000_020413.jsonl``. Both kinds have at most one
-page of records per file, so a file is read in one piece, which numbers its lines without a
-shuffle.
+a name like ``projects_FY2024_2024-11-03_batch0000_020413.jsonl``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.paths import name_date, name_year, partition_date, partition_year
@@ -17,8 +15,6 @@ from grantlake.sources.catalog import read_table
 
 PAGE_LIST = "_pages"
 
-_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
-
 
 def deliveries(spark: SparkSession, zone: str) -> dict[str, bool]:
     """The folder name of each delivery, and whether its run finished."""
@@ -32,24 +28,24 @@ def deliveries(spark: SparkSession, zone: str) -> dict[str, bool]:
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
     """The lines of all files below ``zone``, except those of unfinished deliveries.
 
-    The columns are those of ``landing_lines`` plus the ``fiscal_year`` and ``source_date`` that
-    the path tells. A filter on these two skips whole files. A missing folder is an error.
+    Each line comes with the ``fiscal_year`` and ``source_date`` that its path tells; a filter
+    on these skips whole files. ``numbered`` adds line numbers. A missing folder is an error.
     """
-    lines = _cut_into_lines(spark.read.options(**_WHOLE_FILES).format("text").load(zone))
+    lines = _located(spark.read.text(zone, recursiveFileLookup=True))
     unfinished = [name for name, complete in deliveries(spark, zone).items() if not complete]
     return lines.where(~F.regexp_extract("file_path", "/(delivery=[^/]+)/", 1).isin(unfinished))
 
 
 def stream_lines(spark: SparkSession, zone: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files below ``zone`` as they arrive, in the columns of ``read_lines``."""
-    reader = spark.readStream.schema("value string").options(**_WHOLE_FILES).format("text")
+    reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _cut_into_lines(reader.load(zone))
+    return _located(reader.options(**files.NEVER_TOO_OLD).text(zone, recursiveFileLookup=True))
 
 
 def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing files that are kept as a ``landing_lines`` table, in the same columns."""
+    """Landing files that are kept as a ``landing_lines`` table. These lines have numbers."""
     return with_origin(read_table(spark, data_dir, "landing_lines"))
 
 
@@ -60,25 +56,32 @@ def with_origin(landing_lines: DataFrame) -> DataFrame:
     )
 
 
-def _cut_into_lines(texts: DataFrame) -> DataFrame:
+def numbered(lines: DataFrame, only: str = "true") -> DataFrame:
+    """The lines that meet the condition ``only``, each with its ``line_no`` in its file.
+
+    ``lines`` must be whole files in the order read. Large files are read in blocks by several
+    tasks, so lines are counted per block, and only the wanted ones are joined to the counts.
+    """
+    if "line_no" in lines.columns:
+        return lines.where(only)
+    block = ["file_path", "block_start"]
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    through_block = Window.partitionBy("file_path").orderBy("block_start")
+    shifts = placed.groupBy(*block).agg(
+        (F.sum(F.count("*")).over(through_block) - F.max("place")).alias("shift")
+    )
+    wanted = placed.where(only).join(shifts, block)
+    return wanted.selectExpr(*lines.columns, "place + shift AS line_no")
+
+
+def _located(texts: DataFrame) -> DataFrame:
     path = "_metadata.file_path"
-    return (
-        texts.select(
-            F.col(path).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.coalesce(name_year(path), partition_year(path)).alias("fiscal_year"),
-            F.coalesce(name_date(path), partition_date(path)).alias("source_date"),
-            F.expr(r"split(IF(startswith(value, '﻿'), substr(value, 2), value), '\n') AS cut"),
-        )
-        .selectExpr("*", "size(cut) - int(element_at(cut, -1) = '') AS record_count")
-        .selectExpr("*", "posexplode(slice(cut, 1, record_count)) AS (place, line)")
-        .selectExpr(
-            "file_path",
-            "place + 1L AS line_no",
-            r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS line_text",
-            "landed_at",
-            "record_count",
-            "fiscal_year",
-            "source_date",
-        )
+    return texts.select(
+        F.col(path).alias("file_path"),
+        F.expr("_metadata.file_block_start AS block_start"),
+        F.expr("value AS line_text"),
+        F.expr("_metadata.file_modification_time AS landed_at"),
+        F.expr("int(NULL) AS record_count"),
+        F.coalesce(name_year(path), partition_year(path)).alias("fiscal_year"),
+        F.coalesce(name_date(path), partition_date(path)).alias("source_date"),
     )

@@ -15,7 +15,7 @@ from grantlake.session import cut_lineage
 
 TERM_BUCKETS = 1 << 14
 
-_PROJECTS_PER_TASK = 50_000
+_PROJECTS_PER_TASK = 20_000
 _PASSES = 10
 _SEED = 1
 

@@ -99,11 +99,11 @@ def page_rank(
 
 def _received_in_crowds(crowds: Crowds, scores: DataFrame) -> DataFrame:
     """A member gets the shares of everyone in their crowds, less their own."""
-    shares = scores.selectExpr("member AS item", "degree AS owner_degree", "score / degree AS value")
+    shares = scores.selectExpr("member AS item", "degree", "score / degree AS value")
     own = shares.join(crowds.blocks, "item", "left_semi")
     return union_all(
         [
             crowds.partial_sums(shares),
-            own.selectExpr("item AS owner", "owner_degree", "-value AS value"),
+            own.selectExpr("item AS owner", "degree AS owner_degree", "-value AS value"),
         ]
     )

@@ -115,7 +115,9 @@ def find_reach(
         crowded = cut_lineage(crowded)
         crowds = _describe_crowds(*[splittable_join(s, crowded, group) for s in (owners, items)])
         owners, items = (splittable_join(s, crowded, group, "left_anti") for s in (owners, items))
-    return Reach(splittable_join(owners, items, group).select("owner", "item"), crowds)
+    # The join multiplies rows, so it is spread by a shuffle even if a side could be broadcast.
+    meetings = splittable_join(owners, items.hint("merge"), group)
+    return Reach(meetings.select("owner", "item"), crowds)
 
 
 def among_members(members: DataFrame, group: Sequence[str], crowd_size: int = CROWD_SIZE) -> Reach:

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.bronze.versions import latest_records
-from grantlake.functions.dates import lenient_date
 from grantlake.functions.json_text import Shape
 from grantlake.functions.keys import PROJECT_KEY, hashed_key
+from grantlake.operators.conform import conform
 from grantlake.operators.latest import latest
 from grantlake.sources.catalog import TABLES, TableSpec
 from grantlake.sources.records import RECORD, record_shape, with_record
@@ -62,29 +62,29 @@ class Entity:
         item = self.source
         if item and isinstance(RECORD[item], list):
             records, item = records.selectExpr("*", f"explode({item}) AS item"), "item"
-        columns = [name for name in self.spec.columns if name != "ingestion_datetime"]
-        rows = records.select(*[self._column(name, item) for name in columns])
+        columns = {n: kind for n, kind in self.spec.columns.items() if n != "ingestion_datetime"}
+        picked = records.select(*[self._column(name, item) for name in columns])
+        rows = conform(picked, columns)
         return rows.where(f"{self.required} IS NOT NULL") if self.required else rows
 
     def distinct_rows(self, records: DataFrame) -> DataFrame:
         """``rows`` reduced to the latest one per key."""
         return latest(self.rows(records), self.spec.keys)
 
-    def _column(self, name: str, item: str | None) -> Column:
+    def _column(self, name: str, item: str | None) -> Column | str:
         if name in (*PROJECT_KEY, "source_date"):
-            return F.col(name)
+            return name
         if name in self.hashed:
             return hashed_key(*[f"{item}.{part}" for part in self.hashed[name]]).alias(name)
         path = self.renamed.get(name, name)
         if item:
             path = item if RECORD[self.source] == ["string"] else f"{item}.{path}"
-        if self.spec.columns[name] == "date":
-            return lenient_date(F.col(path)).alias(name)
-        return F.expr(f"try_cast({path} AS {self.spec.columns[name]}) AS {name}")
+        return F.expr(f"{path} AS {name}")
 
 
 _BUDGET = {"budget_start_date": "budget_start", "budget_end_date": "budget_end"}
 _INSTITUTE = {"ic_code": "code", "ic_abbreviation": "abbreviation", "ic_name": "name"}
+_CATEGORY = {"category_name": "name"}
 _ORG_KEY = {"org_key": ("org_name", "org_city", "org_state")}
 
 _STANDARD = [
@@ -96,7 +96,7 @@ _STANDARD = [
     Entity("clinical_trials", "clinical_trials", "nct_id"),
     Entity("agencies_admin", "agency_ic_admin", "ic_code", _INSTITUTE),
     Entity("agencies_funding", "agency_ic_fundings", "ic_code", _INSTITUTE),
-    Entity("spending_categories", "spending_categories", "category_name", {"category_name": "name"}),
+    Entity("spending_categories", "spending_categories", "category_name", _CATEGORY),
     Entity("terms", "terms", "term_text"),
     Entity("study_sections", "full_study_section", "srg_code", {"study_section_name": "name"}),
 ]
@@ -119,12 +119,14 @@ def entity_named(name: str) -> Entity:
 
 def parse_latest(bronze: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     """The latest version of each bronze key, parsed once with the fields of all ``entities``."""
-    return latest_records(bronze, _shape(entities)).select("source_date", "record.*")
+    parsed = latest_records(bronze, _shape(entities))
+    return parsed.select("source_date", "version_count", "record.*")
 
 
 def parse_all(bronze: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     """Every bronze row, older versions too, parsed once with the fields of all ``entities``."""
-    return with_record(bronze, "data_object", _shape(entities)).select("source_date", "record.*")
+    parsed = with_record(bronze, "data_object", _shape(entities))
+    return parsed.selectExpr("source_date", "1L AS version_count", "record.*")
 
 
 def _shape(entities: Iterable[Entity]) -> dict[str, Shape]:

@@ -22,14 +22,18 @@ from grantlake.sources.upsert import merge_into
 
 log = logging.getLogger(__name__)
 
+# The tables run side by side, so a small batch gains nothing from being cut finer than this.
+_RECORDS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """The outcome of one load: the records parsed, and each entity's table afterwards.
+    """The outcome of one load: the rows read, the records parsed, and the tables afterwards.
 
     The frames in ``tables`` carry the ``action`` that the load took on each row.
     """
 
+    bronze_rows: int
     record_count: int
     tables: dict[str, DataFrame]
 
@@ -79,17 +83,21 @@ def merge_records(
     that were asked for, since a record states its own.
     """
     with cached(records):
-        per_year = dict(records.groupBy("fiscal_year").count().collect())
-        log.info("records per fiscal year: %s", per_year)
+        sizes = records.groupBy("fiscal_year").agg(F.sum("version_count"), F.count("*"))
+        per_year = sizes.collect()
+        years = [row.fiscal_year for row in per_year]
+        bronze_rows, record_count = (sum(row[column] for row in per_year) for column in (1, 2))
+        log.info("parsed %d records from %d bronze rows", record_count, bronze_rows)
+        parsed = records.coalesce(record_count // _RECORDS_PER_TASK + 1)
 
         def merge_entity(entity: Entity) -> tuple[str, DataFrame]:
             table = lake.table(entity.table)
-            merged = merge_into(table, entity.rows(records), run_time, list(per_year), replace)
+            merged = merge_into(table, entity.rows(parsed), run_time, years, replace)
             log.info("merged %s as snapshot %d", entity.table, table.current.number)
             return entity.name, merged
 
         tables = dict(side_by_side(lake.spark, merge_entity, entities))
-    return SilverLoad(sum(per_year.values()), tables)
+    return SilverLoad(bronze_rows, record_count, tables)
 
 
 def refresh_entity(lake: Lake, name: str, run_time: datetime | None = None) -> DataFrame:

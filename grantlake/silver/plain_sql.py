@@ -123,7 +123,8 @@ def merged_rows(name: str, records: str = LATEST_RECORDS) -> str:
 def eleven_tables(rows_of, records: str, columns: str) -> str:
     """``columns`` of each standard table under its ``table_name``, made by ``rows_of``."""
     return " UNION ALL ".join(
-        f"SELECT '{name}' AS table_name, {columns} FROM {rows_of(name, records)}" for name in _ELEVEN
+        f"SELECT '{name}' AS table_name, {columns} FROM {rows_of(name, records)}"
+        for name in _ELEVEN
     )
 
 
@@ -154,6 +155,23 @@ WITH recent AS MATERIALIZED (FROM {LATEST_RECORDS} WHERE fiscal_year IN (2024, 2
 {eleven_tables(merged_rows, "recent", _CHANGES)}
 """
 
+
+def _project_fields(rows: str) -> str:
+    fields = f"COLUMNS(* EXCLUDE ({PROJECT}, source_date))"
+    return f"""(
+        FROM (SELECT {PROJECT}, source_date, {fields}::VARCHAR FROM ({rows}))
+        UNPIVOT INCLUDE NULLS (value FOR field_name IN ({fields})))"""
+
+
+OVERWRITTEN_PROJECT_FIELDS = f"""
+SELECT b.project_num, b.fiscal_year, b.field_name, a.value AS old_value, b.value AS new_value
+FROM {_project_fields("SELECT * EXCLUDE (ingestion_datetime) FROM silver_projects")} a
+JOIN {_project_fields(PROJECTS)} b
+  ON a.project_num IS NOT DISTINCT FROM b.project_num
+ AND a.fiscal_year IS NOT DISTINCT FROM b.fiscal_year AND a.field_name = b.field_name
+WHERE a.value IS DISTINCT FROM b.value
+"""
+
 SYNCED_PUBLICATIONS = f"""
 WITH known AS (
     SELECT {PROJECT}, max(source_date) AS stored_date, count(*) AS stored_rows

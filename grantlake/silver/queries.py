@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears
 from grantlake.bronze.load import BRONZE
+from grantlake.functions.keys import PROJECT_KEY
 from grantlake.silver import recovery
+from grantlake.silver.history import changed_fields
 from grantlake.silver.load import load_silver, refresh_entity
 from grantlake.silver.sync import sync_children
 from grantlake.sources.catalog import read_table
@@ -90,6 +92,13 @@ def sync_publications_with_deletes(spark: SparkSession, data_dir: str) -> DataFr
     return sync.rows.drop("ingestion_datetime")
 
 
+def project_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge bronze into the projects table, and list the values that this overwrote."""
+    lake = Lake.fresh(spark, seed=data_dir)
+    before = lake.read("silver_projects")
+    return changed_fields(before, refresh_entity(lake, "projects"), PROJECT_KEY)
+
+
 def terms_from_both_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Research terms, whether the source sent them as a list or as one bracketed text."""
     return recovery.terms_in_either_form(read_table(spark, data_dir, BRONZE))

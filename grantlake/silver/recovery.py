@@ -18,11 +18,12 @@ def terms_in_either_form(bronze: DataFrame) -> DataFrame:
 
     A text without brackets is one term. Empty terms are dropped and nothing is trimmed.
     """
+    is_text = "schema_of_variant(record.terms) = 'STRING'"
     forms = latest_projects(bronze, {"terms": "variant"}).select(
         *PROJECT_KEY,
         "source_date",
         read_variant("record.terms", ["string"]).alias("listed"),
-        F.expr("IF(schema_of_variant(record.terms) = 'STRING', string(record.terms), NULL) AS text"),
+        F.expr(f"IF({is_text}, string(record.terms), NULL) AS text"),
     )
     from_text = "nvl(nullif(regexp_extract_all(text, '<([^<>]*)>'), array()), array(text))"
     return forms.selectExpr(

@@ -74,7 +74,8 @@ def _replace_children(
     entity: Entity, stored: DataFrame, newer: DataFrame, run_time: datetime
 ) -> DataFrame:
     refreshed = newer.selectExpr(*PROJECT_KEY, "true AS outdated")
-    old = splittable_join(stored.selectExpr("*", "false AS arrived"), refreshed, PROJECT_KEY, "left")
+    old = stored.withColumn("arrived", F.lit(False))
+    old = splittable_join(old, refreshed, PROJECT_KEY, "left")
     new = entity.rows(newer).withColumns(
         {"ingestion_datetime": F.lit(run_time), "arrived": F.lit(True)}
     )

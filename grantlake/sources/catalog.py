@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.sources.files import NEVER_TOO_OLD
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -156,7 +158,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a declared table as a stream of the files that it has and will get."""
-    reader = spark.readStream.schema(TABLES[name].schema)
+    reader = spark.readStream.schema(TABLES[name].schema).options(**NEVER_TOO_OLD)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream rejects the path of a single file but accepts a pattern that matches it.

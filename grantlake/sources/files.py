@@ -10,6 +10,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# A file stream normally ignores a file that is a week older than the newest it has seen. Late
+# extracts are often copied in with their original time, so that limit is lifted.
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from grantlake.functions.json_text import Shape, once, read_object
+from grantlake.functions.json_text import Shape, with_object
 from grantlake.sources.catalog import AMOUNT_FIELDS, ORGANIZATION_FIELDS, texts
 
 _PERSON = texts("first_name middle_name last_name full_name")
@@ -49,4 +49,4 @@ def record_shape(*fields: str) -> dict[str, Shape]:
 
 def with_record(rows: DataFrame, text: str, shape: dict[str, Shape]) -> DataFrame:
     """Add ``record``, parsed once from the JSON in column ``text``; null if unreadable."""
-    return rows.select("*", once(read_object(text, shape)).alias("record"))
+    return with_object(rows, text, shape, "record")

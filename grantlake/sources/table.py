@@ -65,6 +65,11 @@ class Table:
             raise FileNotFoundError(f"no table at {path}")
         self.spec = spec or TableSpec(self.current.columns, (), self.current.partition_by)
 
+    @property
+    def exists(self) -> bool:
+        """Whether the table has been written or has a seed."""
+        return self.current.number > 0 or self.current.seed is not None
+
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The current rows of the given partitions, or of all."""
         rows = self.read_snapshot(self.current)
@@ -79,14 +84,15 @@ class Table:
         return rows.unionByName(seeded.where(~self.in_partitions(snapshot.seed_replaced)))
 
     def read_before(self, moment: datetime) -> DataFrame:
-        """The rows as the last write before ``moment`` left them; none if there was no such."""
-        for snapshot in reversed(self.history()):
-            if datetime.fromisoformat(snapshot.committed_at) < utc_time(moment):
+        """The rows as the last write before ``moment`` left them, or as the table started."""
+        for snapshot in reversed(self.history() or [self.current]):
+            written = snapshot.committed_at
+            if written is None or datetime.fromisoformat(written) < utc_time(moment):
                 return self.read_snapshot(snapshot)
         return self._read_folders([], self.spec.columns)
 
     def history(self) -> list[Snapshot]:
-        """Every committed state, oldest first."""
+        """Every committed state, oldest first. The seed that was written over is number 0."""
         return [self._note(number) for number in self._note_numbers()]
 
     def write(
@@ -118,9 +124,7 @@ class Table:
             committed_at=utc_time(run_time).isoformat(),
             label=label,
         )
-        self._require_current()
-        files.publish_text(self.spark, self._note_path(number), json.dumps(asdict(snapshot)))
-        self.current = snapshot
+        self._commit(snapshot)
         return self._read_folders(written, dict(rows.dtypes))
 
     def append(self, rows: DataFrame, run_time: datetime) -> DataFrame:
@@ -182,6 +186,13 @@ class Table:
         taken = [int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot=")]
         return max([self.current.number, *taken]) + 1
 
+    def _commit(self, snapshot: Snapshot) -> None:
+        self._require_current()
+        unnoted_seed = [self.current] if self.current.seed and not self._note_numbers() else []
+        for state in [*unnoted_seed, snapshot]:
+            files.publish_text(self.spark, self._note_path(state.number), json.dumps(asdict(state)))
+        self.current = snapshot
+
     def _require_current(self) -> None:
         if max(self._note_numbers(), default=0) != self.current.number:
             raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from grantlake.operators.joins import having_key, lacking_key
 from grantlake.operators.merge import Replace, as_kept, merge
 from grantlake.session import cached, cut_lineage
+from grantlake.sources.catalog import TableSpec
+from grantlake.sources.files import NEVER_TOO_OLD
 from grantlake.sources.table import Partitions, Table
 
 # Below this size, rewriting the stored rows is cheaper than measuring the batch first.
@@ -57,6 +59,16 @@ def merge_into(
         return _patch(table, batch, run_time, partitions, replace)
 
 
+def stream_changes(table: Table) -> DataFrame:
+    """The rows that merges have inserted or updated, as a stream that follows later merges."""
+    spec = table.spec
+    folders = {"snapshot": "int", **({spec.partition_by: "int"} if spec.partition_by else {})}
+    stored = {name: kind for name, kind in spec.columns.items() if name not in folders}
+    schema = TableSpec({**stored, "action": "string", **folders}).schema
+    written = table.spark.readStream.schema(schema).options(**NEVER_TOO_OLD).parquet(table.path)
+    return written.where("action != 'kept'").select(*spec.columns)
+
+
 def _patch(
     table: Table,
     batch: DataFrame,

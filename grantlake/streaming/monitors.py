@@ -39,7 +39,12 @@ CURRENT_AWARDS = TableSpec(
     "fiscal_year",
 )
 INSTITUTE_TOTALS = TableSpec(
-    {"fiscal_year": "int", "ic_code": "string", "project_count": "bigint", "total_awards": "bigint"},
+    {
+        "fiscal_year": "int",
+        "ic_code": "string",
+        "project_count": "bigint",
+        "total_awards": "bigint",
+    },
     partition_by="fiscal_year",
 )
 
@@ -107,7 +112,7 @@ def _counts_per_file(lines: DataFrame) -> DataFrame:
             F.expr("count(*) AS line_count"),
             F.expr("count_if(record.project_num IS NULL) AS bad_lines"),
             F.expr("count_if(source_date IS NULL) AS undated_lines"),
-            F.count_if(F.datediff("landed_day", "source_date") > LATE_AFTER_DAYS).alias("late_lines"),
+            F.expr(f"count_if(source_date + {LATE_AFTER_DAYS} < landed_day) AS late_lines"),
         )
     )
 

@@ -95,7 +95,8 @@ def _api_pages(rng: random.Random) -> list[dict]:
         results = [rng.choice([_record(rng)] * 9 + ["null", '"x"', "5", "[1]"]) for _ in range(4)]
         total = rng.choice(["0", "3", "4", "500", "501", "15000", "15001", '"4"', "null", "-1"])
         whole = f'{{"meta":{{"total":{total}}},"results":[{",".join(results)}]}}'
-        odd = [whole[:-9], f"[{whole}]", f"{whole}]", "{}", '{"results":[]}', '{"results":{}}', None]
+        odd = [whole[:-9], f"[{whole}]", f"{whole}]", None]
+        odd += ["{}", '{"results":[]}', '{"results":{}}']
         key = (rng.randrange(3) * 70_000, rng.randrange(14), rng.choice(YEARS), rng.randint(1, 3))
         rows[key] = page(
             key[0],
@@ -172,10 +173,11 @@ def _control_files(rng: random.Random) -> list[dict]:
     files = []
     for _ in range(40):
         job = f"job {rng.randrange(12)}"
+        sources = {f"bronze_{job}": "1", "other": None}
         flag = {
             "batch_to_process": rng.choice([[2020, 2022, 2021], [], None]),
             "last_updated_at": rng.choice(["2024-11-01T02:00:00", "yesterday", "", None]),
-            "sources_last_updated_at": rng.choice([{}, None, {f"bronze_{job}": "1", "other": None}]),
+            "sources_last_updated_at": rng.choice([{}, None, sources]),
         }
         path = f"control_flags/{rng.choice(['bronze', 'silver', 'silver', 'gold'])}/{job}/flag.json"
         text = rng.choice([json.dumps(flag)] * 7 + [json.dumps(flag)[:-1], f"[{json.dumps(flag)}]"])
@@ -186,7 +188,8 @@ def _control_files(rng: random.Random) -> list[dict]:
         dated = [f"control_2024-{month}-{number}.json" for number in ("01", "29", "30")]
         name = rng.choice([*dated, *dated, "control_0.json", "notes.json", "old/control_9.json"])
         value = rng.choice(["5", "6", "7", '"8"', "1.5", "null", "9,"])
-        files.append((f"{folder}/{name}", rng.choice([f'{{"max_part_id": {value}, "a": 1}}'] * 9 + [""])))
+        text = rng.choice([f'{{"max_part_id": {value}, "a": 1}}'] * 9 + [""])
+        files.append((f"{folder}/{name}", text))
     return [
         {"file_path": path, "file_text": text, "written_at": moment(1) - timedelta(seconds=n)}
         for n, (path, text) in enumerate(files)

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from grantlake.sources.catalog import TABLES
+from grantlake.sources.table import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -83,8 +85,8 @@ def extract_name(on: int | None, year: int = 2024, batch: int = 0) -> str:
 
 
 def file_lines(name: str, lines: Iterable[str], at=None, declared=None) -> list[dict]:
-    shared = {"file_path": f"landing/{name}", "landed_at": at or moment(9), "record_count": declared}
-    return [{**shared, "line_no": n, "line_text": text} for n, text in enumerate(lines, 1)]
+    file = {"file_path": f"landing/{name}", "landed_at": at or moment(9), "record_count": declared}
+    return [{**file, "line_no": n, "line_text": text} for n, text in enumerate(lines, 1)]
 
 
 def put_file(folder: str | Path, name: str, lines: Iterable[str]) -> None:
@@ -94,8 +96,8 @@ def put_file(folder: str | Path, name: str, lines: Iterable[str]) -> None:
 
 
 def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].columns.items()})
-    return pa.Table.from_pylist(list(rows), schema)
+    types = {column: _ARROW_TYPES[kind] for column, kind in TABLES[name].columns.items()}
+    return pa.Table.from_pylist(list(rows), pa.schema(types))
 
 
 def table_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -157,6 +159,20 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_writes(table_name: str) -> Iterator[None]:
+    """Make every write to one table fail, as if the job were stopped there."""
+    write = Table.write
+
+    def write_or_fail(table: Table, *arguments, **options):
+        if table.path.endswith(f"/{table_name}"):
+            raise OSError(f"stopped at {table_name}")
+        return write(table, *arguments, **options)
+
+    with mock.patch.object(Table, "write", write_or_fail):
+        yield
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The plan that Spark ended up running for ``rows``."""
     rows.collect()

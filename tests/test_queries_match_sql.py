@@ -51,6 +51,7 @@ PLAIN_SQL = {
     silver.merge_terms: silver_sql.TERMS,
     silver.load_study_sections: silver_sql.STUDY_SECTIONS,
     silver.sync_publications_with_deletes: silver_sql.SYNCED_PUBLICATIONS,
+    silver.project_field_changes: silver_sql.OVERWRITTEN_PROJECT_FIELDS,
     silver.terms_from_both_forms: silver_sql.TERMS_IN_EITHER_FORM,
     silver.normalize_record_dates: silver_sql.DATE_TEXT_FORMATS,
     silver.subproject_rollup: silver_sql.SUBPROJECT_COSTS,
@@ -72,6 +73,9 @@ PLAIN_SQL = {
     analytics.projects_of_year: analytics_sql.PROJECTS_OF_2024,
     analytics.projects_with_organizations: analytics_sql.PROJECTS_AND_HOSTS,
     analytics.top_funded_organizations: analytics_sql.TOP_ORGANIZATIONS,
+    analytics.top_organizations_by_latest_project: (
+        analytics_sql.TOP_ORGANIZATIONS_BY_LATEST_PROJECT
+    ),
     analytics.institute_funding: analytics_sql.INSTITUTE_TOTALS,
     analytics.top_clinical_trial_projects: analytics_sql.TOP_TRIAL_AWARDS,
     analytics.top_research_terms: analytics_sql.TOP_TERMS,
