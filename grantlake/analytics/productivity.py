@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.analytics.funding import REPORT_YEAR, largest_first, of_year
+from grantlake.analytics.funding import REPORT_YEAR, largest_first, of_year, with_institute
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.operators.joins import splittable_join, union_all
 from grantlake.operators.numbering import top
@@ -82,12 +82,8 @@ def funding_per_publication(
 ) -> DataFrame:
     """The grants and institutes behind each article, and its even share of their awards."""
     listed = publications.groupBy(*PROJECT_KEY).agg(F.expr("count(*) AS listed"))
-    sources = (
-        projects.join(listed, PROJECT_KEY)
-        .join(administering.select(*PROJECT_KEY, "ic_code"), PROJECT_KEY, "left")
-        .selectExpr(
-            *PROJECT_KEY, "core_project_num", "ic_code", "nvl(award_amount, 0) / listed AS share"
-        )
+    sources = with_institute(projects.join(listed, PROJECT_KEY), administering).selectExpr(
+        *PROJECT_KEY, "core_project_num", "ic_code", "nvl(award_amount, 0) / listed AS share"
     )
     return (
         splittable_join(publications.select(*PROJECT_KEY, "pmid"), sources, PROJECT_KEY)

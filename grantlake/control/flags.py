@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.control.store import write_files
-from grantlake.functions.json_text import read_members, read_variant
+from grantlake.functions.json_text import merged_maps, read_members, read_variant
 from grantlake.sources import files
 from grantlake.sources.lake import Lake
 
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 JOB_NAME = "awards"
 
-_SOURCE_LAYER = {"bronze": "landing", "silver": "bronze", "gold": "silver"}
+_SOURCE_LAYER = {"bronze": "landing", "silver": "bronze"}
 _FLAG_PATH = "control_flags/%s/%s/flag.json"
 _FLAG_PATTERN = r"^control_flags/([^/]+)/([^/]+)/flag\.json\z"
 _SOURCES = "try_cast(flag['sources_last_updated_at'] AS map<string, variant>)"
@@ -92,14 +92,14 @@ def refreshed_flags(
         "target_layer": F.lit(layer),
         "batch_to_process": F.lit(list(years)).cast("array<int>"),
         "last_updated_at": F.lit(run_time.isoformat()),
-        "sources_last_updated_at": F.to_variant_object(_overlay(_SOURCES, "own_entry")),
+        "sources_last_updated_at": F.to_variant_object(merged_maps(_SOURCES, "own_entry")),
     }
     values = F.array(*[value.cast("variant") for value in updates.values()])
     return (
         pairs.withColumns({"flag": read_members("file_text"), "source_time": _source_time()})
         .withColumn("own_entry", own_entry)
         .withColumn("updates", F.map_from_arrays(F.lit(list(updates)), values))
-        .select(_path(layer), F.to_json(_overlay("flag", "updates")).alias("file_text"))
+        .select(_path(layer), F.to_json(merged_maps("flag", "updates")).alias("file_text"))
     )
 
 
@@ -127,13 +127,6 @@ def _source_time() -> Column:
     return read_members("source_text")["last_updated_at"].try_cast("string")
 
 
-def _overlay(old: str, new: str) -> Column:
-    """The entries of two maps, either of which may be null; the last entry of a key wins."""
-    both = f"concat(nvl(map_entries({old}), array()), nvl(map_entries({new}), array()))"
-    is_last = f"i = size({both}) - array_position(reverse({both}.key), entry.key)"
-    return F.expr(f"map_from_entries(filter({both}, (entry, i) -> {is_last}))")
-
-
 @contextmanager
 def _advisory(what: str) -> Iterator[None]:
     try:

@@ -39,6 +39,12 @@ _ACCEPTED_TYPES = {
     "boolean": "BOOLEAN",
 }
 
+_TYPE_OF_TAGGED_VALUE = """
+    CASE nvl(left(value, 1), 'n')
+        WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
+        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+        ELSE IF(value RLIKE '^-?[0-9]+$', 'integer', 'float') END"""
+
 
 def with_object(rows: DataFrame, text: str, shape: dict[str, Shape], name: str) -> DataFrame:
     """Add the struct ``name``, parsed once from the JSON object in column ``text``, else null.
@@ -60,8 +66,41 @@ def with_object(rows: DataFrame, text: str, shape: dict[str, Shape], name: str)
 
 def read_members(text: str) -> Column:
     """All members of the JSON object in column ``text`` as a map of variants, else null."""
-    members = f"IF({_FRAME_INTACT}, {_FRAMED_VALUE}, NULL)"
-    return F.expr(_let("parsed", _parse_framed(text, "map<string, variant>"), members))
+    return _member_map(text, "variant")
+
+
+def list_members(rows: DataFrame, text: str) -> DataFrame:
+    """Replace column ``text`` by a row for each member of its JSON object; other texts give none.
+
+    The new columns are the member's ``place`` from 0, ``field_name``, ``json_type`` and
+    ``is_empty``, which holds for null, ``""`` and ``[]``. An object without members gives one
+    row with a null name. A number is an ``integer`` if written without fraction or exponent.
+    """
+    # Read as text, "12" and 12 look alike. A space after every quote sets strings apart and
+    # leaves the JSON as valid or invalid as it was.
+    tagged = f"""replace({text}, '"', '" ')"""
+    kept = [name for name in rows.columns if name != text]
+    return (
+        rows.select(*kept, F.explode(F.array(_member_map(tagged, "string"))).alias("members"))
+        .where("members IS NOT NULL")
+        .selectExpr(*kept, "posexplode_outer(members) AS (place, name, value)")
+        .selectExpr(
+            *kept,
+            "place",
+            """replace(substr(name, 2), '" ', '"') AS field_name""",
+            f"{_TYPE_OF_TAGGED_VALUE} AS json_type",
+            "value IS NULL OR value IN (' ', '[]') AS is_empty",
+        )
+    )
+
+
+def merged_maps(*maps: str) -> Column:
+    """The entries of the maps that the SQL expressions give; a key's last entry wins.
+
+    A null map has no entries.
+    """
+    entries = ", ".join(f"nvl(map_entries({each}), array())" for each in maps)
+    return F.expr(_last_per_key(f"concat({entries})"))
 
 
 def is_json(text: str) -> Column:
@@ -79,6 +118,18 @@ def _parse_framed(text: str, item_type: str) -> str:
     return f"from_json(concat('{_FRAME[0]}', {text}, '{_FRAME[1]}'), '{schema}', {_STANDARD_JSON})"
 
 
+def _member_map(text: str, value_type: str) -> Column:
+    unique = f"size(array_distinct(map_keys({_FRAMED_VALUE}))) = size({_FRAMED_VALUE})"
+    members = f"IF({unique}, {_FRAMED_VALUE}, {_last_per_key(f'map_entries({_FRAMED_VALUE})')})"
+    whole = f"IF({_FRAME_INTACT} AND parsed.flaw IS NULL, {members}, NULL)"
+    return F.expr(_let("parsed", _parse_framed(text, f"map<string, {value_type}>"), whole))
+
+
+def _last_per_key(entries: str) -> str:
+    is_last = "i = size(entries) - array_position(reverse(entries.key), entry.key)"
+    return _let("entries", entries, f"map_from_entries(filter(entries, (entry, i) -> {is_last}))")
+
+
 def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 

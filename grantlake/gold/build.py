@@ -15,7 +15,7 @@ from grantlake.gold import star
 from grantlake.gold.ids import register_grants, with_ids
 from grantlake.operators.joins import stack, totals_per_table, union_all
 from grantlake.session import cached, side_by_side
-from grantlake.silver.entities import entity_named, parse_latest
+from grantlake.silver.entities import entity_named, parse_current
 from grantlake.sources.lake import Lake
 
 OFFICERS = entity_named("program_officers")
@@ -46,7 +46,7 @@ def build_star(lake: Lake, run_time: datetime | None = None) -> dict[str, DataFr
     project_orgs = lake.read("silver_project_orgs")
     administering = lake.read("silver_agencies_admin")
     investigators = lake.read("silver_principal_investigators")
-    records = parse_latest(lake.read(BRONZE), [OFFICERS, PANELS, FUNDERS, CATEGORIES])
+    records = parse_current(lake.table(BRONZE), [OFFICERS, PANELS, FUNDERS, CATEGORIES])
     with cached(records):
         officers = OFFICERS.distinct_rows(records)
         tables = {

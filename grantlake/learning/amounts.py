@@ -12,8 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.analytics.funding import REPORT_YEAR, of_year
-from grantlake.learning.labels import with_institute
+from grantlake.analytics.funding import REPORT_YEAR, of_year, with_institute
 from grantlake.operators.numbering import top_per_key
 from grantlake.session import cut_lineage
 

@@ -8,9 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.analytics.funding import REPORT_YEAR, of_year
+from grantlake.analytics.funding import REPORT_YEAR, of_year, with_institute
 from grantlake.bronze.versions import latest_projects
-from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY
+from grantlake.functions.keys import PROJECT_KEY
 from grantlake.session import cut_lineage
 from grantlake.sources.records import record_shape
 
@@ -66,12 +66,6 @@ def suggest_categories(
     )
 
 
-def with_institute(projects: DataFrame, administering: DataFrame) -> DataFrame:
-    """The projects that have a full key, with their ``ic_code`` if it is known."""
-    codes = administering.select(*PROJECT_KEY, "ic_code")
-    return projects.where(HAS_PROJECT).join(codes, PROJECT_KEY, "left")
-
-
 def rank_labels(training: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     """Learn ``labels`` from ``tokens`` and add the ``best`` few, with probabilities, to targets.
 

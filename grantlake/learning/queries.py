@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlake.learning.amounts import estimate_awards
 from grantlake.learning.labels import route_to_institutes, suggest_categories
 from grantlake.learning.topics import cluster_topics
+from grantlake.session import on_all_cores
 from grantlake.sources.catalog import read_silver, read_table
 
 
 def predict_admin_institute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest administering institute of each new project, judged by its text."""
-    return route_to_institutes(*read_silver(spark, data_dir, "projects", "agencies_admin"))
+    projects, administering = read_silver(spark, data_dir, "projects", "agencies_admin")
+    return route_to_institutes(on_all_cores(projects), administering)
 
 
 def suggest_spending_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,14 @@ from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantlake.analytics.funding import with_institute
 from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY
-from grantlake.learning.labels import with_institute
 from grantlake.session import cut_lineage
 
 TERM_BUCKETS = 1 << 14
 
+# Far more hashes than buckets, so that hashing twice adds hardly any collisions.
+_TERM_HASHES = 1 << 20
 _PROJECTS_PER_TASK = 20_000
 _PASSES = 10
 _SEED = 1
@@ -32,7 +34,7 @@ def cluster_topics(terms: DataFrame, administering: DataFrame, topic_count: int
         .groupBy(*PROJECT_KEY)
         .agg(
             F.expr("count(*) AS term_count"),
-            F.expr(f"collect_set(pmod(xxhash64(term_text), {TERM_BUCKETS << 6})) AS hashes"),
+            F.expr(f"collect_set(pmod(xxhash64(term_text), {_TERM_HASHES})) AS hashes"),
         )
     )
     project_count = bags.count()

@@ -1,25 +1,21 @@
-"""Counting the members of JSON objects whose schema isn't known."""
+"""Counting the nested members of JSON objects whose schema isn't known."""
 
 import json
+from collections import Counter, defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
-def member_census(rows: DataFrame, text: str, position: Column, nested: bool = False) -> DataFrame:
-    """How many of the JSON objects in column ``text`` have each ``path`` with each ``json_type``.
+def count_paths(rows: DataFrame, text: str, by: str) -> DataFrame:
+    """Partial counts of the JSON objects in column ``text`` that have a path with some type.
 
-    ``records`` is that number. ``first`` and ``last`` are the least and greatest ``position``
-    among them. A row with a null path counts the objects themselves; other texts are ignored.
+    The columns are ``by``, ``field_path``, ``json_type`` and ``records``; a combination comes
+    once per batch of rows, for the caller to add up. Paths look like ``a``, ``a.b`` and
+    ``a[].b``, to any depth and through every element. Texts that aren't objects are ignored.
 
-    Without ``nested``, paths are top-level names and ``is_empty`` sets null, ``""`` and ``[]``
-    apart from other values. With it, ``a.b`` and ``a[].b`` follow to any depth and
-    ``is_empty`` is null.
-
-    Spark's functions can't descend to an unknown depth, so the walk is Python. It runs on Arrow
-    batches and returns a few counts per batch, which Spark adds up. The helpers are nested so
-    that they travel with the task and executors need no copy of this package.
+    Spark's functions can't descend to an unknown depth, so the walk is Python. The helpers are
+    nested so that they travel with the task and executors need no copy of this package.
     """
     type_names = {
         type(None): "null",
@@ -34,16 +30,13 @@ def member_census(rows: DataFrame, text: str, position: Column, nested: bool = F
     def reject(constant):
         raise ValueError(f"{constant} is not JSON")
 
-    def top_members(record):
-        return [(n, type(v), v is None or v == "" or v == []) for n, v in record.items()]
-
-    def all_members(record):
+    def typed_paths(record):
         found, pending = set(), [("", record)]
         while pending:
             prefix, members = pending.pop()
             for name, value in members.items():
                 path, kind = prefix + name, type(value)
-                found.add((path, kind, None))
+                found.add((path, kind))
                 if kind is dict:
                     pending.append((path + ".", value))
                 elif kind is list:
@@ -52,40 +45,26 @@ def member_census(rows: DataFrame, text: str, position: Column, nested: bool = F
 
     def count_batches(batches):
         decode = json.JSONDecoder(parse_constant=reject).decode
-        walk = all_members if nested else top_members
         for batch in batches:
-            batch = batch.sort_by("position")
-            placed = len(batch) - batch["position"].null_count
-            alike, census = {}, {}
-            for row, line in enumerate(batch["text"].to_pylist()):
+            counts = defaultdict(Counter)
+            for group, line in zip(batch[by].to_pylist(), batch[text].to_pylist()):
                 try:
                     record = decode(line or "")
                 except (ValueError, RecursionError):
                     continue
                 if type(record) is dict:
-                    alike.setdefault((frozenset(walk(record)), row < placed), []).append(row)
-            for (members, has_position), found_in in alike.items():
-                for member in [(None, dict, None), *members]:
-                    entry = census.setdefault((*member, has_position), [0, found_in[0], 0])
-                    entry[0] += len(found_in)
-                    entry[2] = max(entry[2], found_in[-1])
-            if census:
-                paths, kinds, empties, _ = zip(*census)
-                counts, firsts, lasts = zip(*census.values())
+                    counts[group].update(typed_paths(record))
+            for group, found in counts.items():
+                # An escape can spell half a surrogate pair, which UTF-8 can't hold.
+                paths = [path.encode(errors="replace") for path, _ in found]
                 yield pa.record_batch(
                     {
-                        "path": pa.array(paths, pa.string()),
-                        "json_type": pa.array([type_names[kind] for kind in kinds]),
-                        "is_empty": pa.array(empties, pa.bool_()),
-                        "records": pa.array(counts, pa.int64()),
-                        "first": batch["position"].take(list(firsts)),
-                        "last": batch["position"].take(list(lasts)),
+                        by: pa.array([group] * len(found), batch[by].type),
+                        "field_path": pa.array(paths, pa.string()),
+                        "json_type": pa.array([type_names[kind] for _, kind in found], pa.string()),
+                        "records": pa.array(found.values(), pa.int64()),
                     }
                 )
 
-    texts = rows.select(F.col(text).alias("text"), position.alias("position"))
-    place = dict(texts.dtypes)["position"]
-    counts = f"records bigint, first {place}, last {place}"
-    return texts.mapInArrow(
-        count_batches, f"path string, json_type string, is_empty boolean, {counts}"
-    )
+    schema = f"{by} {dict(rows.dtypes)[by]}, field_path string, json_type string, records bigint"
+    return rows.select(by, text).mapInArrow(count_batches, schema)

@@ -1,59 +1,61 @@
-"""Which fields the raw records have, of which types, how often and since when."""
+"""Which fields the raw records have, of which types, how often and since when.
+
+Every text that is one JSON object counts as a record, repeats and old versions included.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.census import member_census
+from grantlake.functions.json_text import list_members
+from grantlake.operators.census import count_paths
 from grantlake.operators.numbering import rank_report
 
 
 def field_types(lines: DataFrame) -> DataFrame:
-    """Each top-level field of the landed records, its type when first seen, and all its types."""
-    census = member_census(lines, "line_text", F.struct("file_path", "line_no"))
-    return (
-        census.where("path IS NOT NULL")
-        .groupBy(F.col("path").alias("field_name"))
-        .agg(
-            F.expr("min_by(json_type, first) AS first_type"),
-            F.expr("sort_array(collect_set(json_type)) AS all_types"),
-            F.expr("sum(records) AS record_count"),
-        )
+    """Each top-level field of numbered lines, with its type when first seen and all its types."""
+    per_file = (
+        list_members(lines, "line_text")
+        .where("field_name IS NOT NULL")
+        .groupBy("field_name", "json_type", "file_path")
+        .agg(F.expr("min(line_no) AS line_no"), F.expr("count(*) AS records"))
+    )
+    return per_file.groupBy("field_name").agg(
+        F.expr("min_by(json_type, (file_path, line_no)) AS first_type"),
+        F.expr("sort_array(collect_set(json_type)) AS all_types"),
+        F.expr("sum(records) AS record_count"),
     )
 
 
 def field_coverage(bronze: DataFrame) -> DataFrame:
     """How often each top-level field is filled or empty, ranked from the best filled.
 
-    The percentage is of all records, so a missing field lowers it without counting as empty.
+    Null, ``""`` and ``[]`` are empty. The percentage is of all records, so a missing field
+    lowers it without counting as empty.
     """
     fields = (
-        member_census(bronze, "data_object", F.col("source_date"))
-        .groupBy(F.col("path").alias("field_name"))
+        list_members(bronze, "data_object")
+        .groupBy("field_name")
         .agg(
-            F.expr("sum(IF(is_empty, 0, records)) AS filled_count"),
-            F.expr("sum(IF(is_empty, records, 0)) AS empty_count"),
+            F.expr("count_if(NOT is_empty) AS filled_count"),
+            F.expr("count_if(is_empty) AS empty_count"),
+            F.expr("sum(count_if(nvl(place, 0) = 0)) OVER () AS records"),
         )
     )
-    # The row without a name counts every record, so no field is filled more often.
-    counted = fields.withColumn("total", F.max("filled_count").over(Window.partitionBy()))
-    hundredths = "(20000 * filled_count + total) DIV (2 * total)"
-    report = counted.where("field_name IS NOT NULL").selectExpr(
-        *fields.columns, f"({hundredths}) / 100 AS coverage_pct"
-    )
-    return rank_report(report, [F.desc("filled_count"), "field_name"])
+    hundredths = F.expr("(20000 * filled_count + records) DIV (2 * records)")
+    report = fields.where("field_name IS NOT NULL").withColumn("coverage_pct", hundredths / 100)
+    return rank_report(report.drop("records"), [F.desc("filled_count"), "field_name"])
 
 
 def path_inventory(bronze: DataFrame) -> DataFrame:
     """Every nested path and type with the extract dates that had it, which reveals drift."""
-    census = member_census(bronze, "data_object", F.col("source_date"), nested=True)
     return (
-        census.where("path IS NOT NULL")
-        .groupBy(F.col("path").alias("field_path"), "json_type")
+        count_paths(bronze, "data_object", by="source_date")
+        .groupBy("field_path", "json_type")
         .agg(
             F.expr("sum(records) AS record_count"),
-            F.expr("min(first) AS first_seen"),
-            F.expr("max(last) AS last_seen"),
+            F.expr("min(source_date) AS first_seen"),
+            F.expr("max(source_date) AS last_seen"),
         )
     )

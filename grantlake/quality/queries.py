@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.bronze.load import BRONZE
 from grantlake.quality import audits, profiles
+from grantlake.session import on_all_cores
 from grantlake.sources.catalog import read_silver, read_table
 
 CHILD_TABLES = (
@@ -20,17 +21,17 @@ CHILD_TABLES = (
 
 def json_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields of the landed records and the types that they come in."""
-    return profiles.field_types(read_table(spark, data_dir, "landing_lines"))
+    return profiles.field_types(on_all_cores(read_table(spark, data_dir, "landing_lines")))
 
 
 def json_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each top-level field of the raw records is filled."""
-    return profiles.field_coverage(read_table(spark, data_dir, BRONZE))
+    return profiles.field_coverage(on_all_cores(read_table(spark, data_dir, BRONZE)))
 
 
 def json_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every nested path of the raw records, with its types and when each was seen."""
-    return profiles.path_inventory(read_table(spark, data_dir, BRONZE))
+    return profiles.path_inventory(on_all_cores(read_table(spark, data_dir, BRONZE)))
 
 
 def bronze_key_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def bronze_key_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that become null when silver gives them their declared types."""
-    return audits.cast_failures(read_table(spark, data_dir, BRONZE))
+    return audits.cast_failures(on_all_cores(read_table(spark, data_dir, BRONZE)))
 
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

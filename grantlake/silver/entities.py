@@ -19,6 +19,7 @@ from grantlake.operators.conform import conform
 from grantlake.operators.latest import latest
 from grantlake.sources.catalog import TABLES, TableSpec
 from grantlake.sources.records import RECORD, record_shape, with_record
+from grantlake.sources.table import Partitions, Table
 
 
 @dataclass(frozen=True)
@@ -117,6 +118,18 @@ def entity_named(name: str) -> Entity:
     return _BY_NAME[name]
 
 
+def parse_current(
+    bronze: Table, entities: Iterable[Entity], years: Partitions | None = None
+) -> DataFrame:
+    """``parse_latest`` of a bronze table's given fiscal years, or of all.
+
+    Years that the lake's own merges wrote have one row per key already. They are parsed where
+    they are read, which saves shuffling the raw texts, the largest data of the lake.
+    """
+    parse = parse_latest if bronze.reads_seed(years) else parse_all
+    return parse(bronze.read(years), entities)
+
+
 def parse_latest(bronze: DataFrame, entities: Iterable[Entity]) -> DataFrame:
     """The latest version of each bronze key, parsed once with the fields of all ``entities``."""
     parsed = latest_records(bronze, _shape(entities))

@@ -16,7 +16,7 @@ from grantlake.control.flags import record_run
 from grantlake.operators.joins import stack, totals_per_table
 from grantlake.operators.merge import Replace
 from grantlake.session import cached, side_by_side
-from grantlake.silver.entities import STANDARD_ENTITIES, Entity, entity_named, parse_latest
+from grantlake.silver.entities import STANDARD_ENTITIES, Entity, entity_named, parse_current
 from grantlake.sources.lake import Lake
 from grantlake.sources.upsert import merge_into
 
@@ -64,7 +64,7 @@ def load_silver(
     """
     years, run_time = parse_years(years), utc_time(run_time)
     entities = [entity_named(name) for name in dict.fromkeys(names)]
-    records = parse_latest(lake.table(BRONZE).read(years), entities)
+    records = parse_current(lake.table(BRONZE), entities, years)
     load = merge_records(lake, records, entities, run_time)
     record_run(lake, "silver", years, run_time)
     return load
@@ -106,6 +106,6 @@ def refresh_entity(lake: Lake, name: str, run_time: datetime | None = None) -> D
     Only that entity's fields are parsed, and nothing is cached.
     """
     entity = entity_named(name)
-    rows = entity.rows(parse_latest(lake.read(BRONZE), [entity]))
+    rows = entity.rows(parse_current(lake.table(BRONZE), [entity]))
     merged = merge_into(lake.table(entity.table), rows, utc_time(run_time))
     return merged.drop("action", "batch_rows")

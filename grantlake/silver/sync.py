@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -25,7 +26,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Sync:
-    """The outcome of one sync: the rows per action, and the table afterwards."""
+    """The outcome of one sync: the rows inserted, updated and deleted, and the table afterwards."""
 
     counts: dict[str, int]
     rows: DataFrame
@@ -36,7 +37,8 @@ def sync_children(lake: Lake, name: str, run_time: datetime | None = None) -> Sy
 
     A record is newer if the project has no stored children, or if it is dated later than all
     of them. An empty list removes all children; a missing or mistyped list changes nothing.
-    Projects are matched by bronze's key. Syncing again changes nothing.
+    Projects are matched by bronze's key. Only fiscal years with a newer record are rewritten,
+    and syncing again changes nothing.
     """
     entity, run_time = entity_named(name), utc_time(run_time)
     if not isinstance(RECORD.get(entity.source), list):
@@ -47,16 +49,18 @@ def sync_children(lake: Lake, name: str, run_time: datetime | None = None) -> Sy
         .select(*PROJECT_KEY, "source_date", "record.*")
         .where(f"{entity.source} IS NOT NULL")
     )
-    stored = table.read()
-    with cached(_newer_than_stored(lists, stored)) as newer:
-        written = table.write(_replace_children(entity, stored, newer, run_time), run_time)
+    before = table.read()
+    with cached(_newer_than_stored(lists, before)) as newer:
+        years = table.partitions_of(newer)
+        stored = before.where(table.in_partitions(years))
+        written = table.write(_replace_children(entity, stored, newer, run_time), run_time, years)
 
     actions = union_all([written.select("action"), stored.selectExpr("'before' AS action")])
-    found = dict(actions.groupBy("action").count().collect())
-    counts = {action: found.get(action, 0) for action in ("inserted", "updated", "kept")}
-    counts["deleted"] = found.get("before", 0) - counts["updated"] - counts["kept"]
+    found = Counter(dict(actions.groupBy("action").count().collect()))
+    deleted = found["before"] - found["updated"] - found["kept"]
+    counts = {"inserted": found["inserted"], "updated": found["updated"], "deleted": deleted}
     log.info("synced %s: %s", entity.table, counts)
-    return Sync(counts, written.drop("action"))
+    return Sync(counts, table.read())
 
 
 def _newer_than_stored(lists: DataFrame, stored: DataFrame) -> DataFrame:

@@ -21,10 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, and no longer relative to the working folder."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def spark_uri(spark: SparkSession, path: str) -> str:
     """``path`` spelled as Spark's ``_metadata.file_path`` spells it."""
-    system, location = _locate(spark, path)
-    return _locate(spark, system.makeQualified(location).toString())[1].toUri().toString()
+    return _locate(spark, qualified(spark, path))[1].toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

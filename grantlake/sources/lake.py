@@ -80,4 +80,4 @@ class Lake:
         if self.seed is None or name not in TABLES:
             return None
         path = table_path(self.seed, name)
-        return path if files.exists(self.spark, path) else None
+        return files.qualified(self.spark, path) if files.exists(self.spark, path) else None

@@ -1,9 +1,9 @@
 """A Parquet table whose writes never touch existing files.
 
 Plain Parquet can't be overwritten while it is read, and a job that dies while overwriting
-loses data. So each write goes to a new ``snapshot=<n>`` folder that holds only the partitions
-it changes, and ends by leaving a note that lists the folders which now make up the table. A
-write without a note never happened, and old notes keep earlier states readable.
+loses data. So each write goes to a new ``snapshot=<n>`` folder that holds only what it changes,
+and ends by leaving a note that lists the folders which now make up the table. A write without
+a note never happened, and old notes keep earlier states readable.
 
 A table has one writer at a time.
 """
@@ -11,7 +11,7 @@ A table has one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
@@ -22,14 +22,16 @@ from grantlake.arguments import utc_time
 from grantlake.sources import files
 from grantlake.sources.catalog import TableSpec
 
+# Values of the partition column. Where they are optional, None stands for all of them.
 Partitions = Collection[int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FILE_IN_TABLE = "concat('snapshot=', substring_index(_metadata.file_path, '/snapshot=', -1))"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table.
+    """One state of a table: the files in ``folders``, less the ``replaced_files``.
 
     ``seed`` is an existing Parquet table that this one started from. It is never changed or
     copied: it goes on serving every partition that isn't listed in ``seed_replaced``.
@@ -40,6 +42,7 @@ class Snapshot:
     seed: str | None = None
     seed_replaced: list[int | None] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
+    replaced_files: list[str] = field(default_factory=list)
     number: int = 0
     committed_at: str | None = None
     label: str | None = None
@@ -71,13 +74,13 @@ class Table:
         return self.current.number > 0 or self.current.seed is not None
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The current rows of the given partitions, or of all."""
+        """The current rows of the given partitions."""
         rows = self.read_snapshot(self.current)
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
         """The rows of one of the states that ``history`` lists."""
-        rows = self._read_folders(snapshot.folders, snapshot.columns)
+        rows = self._scan(snapshot).drop("table_file")
         if snapshot.seed is None:
             return rows
         seeded = self.spark.read.schema(TableSpec(snapshot.columns).schema).parquet(snapshot.seed)
@@ -89,7 +92,17 @@ class Table:
             written = snapshot.committed_at
             if written is None or datetime.fromisoformat(written) < utc_time(moment):
                 return self.read_snapshot(snapshot)
-        return self._read_folders([], self.spec.columns)
+        return self.read().limit(0)
+
+    def read_with_files(self) -> DataFrame:
+        """The current rows that aren't the seed's, each with the ``table_file`` that holds it."""
+        return self._scan(self.current)
+
+    def split_by_files(self, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+        """The current rows in the named files, and all other current rows."""
+        without = replace(self.current, replaced_files=[*self.current.replaced_files, *names])
+        inside = self.read_with_files().where(_is_one_of(names)).drop("table_file")
+        return inside, self.read_snapshot(without)
 
     def history(self) -> list[Snapshot]:
         """Every committed state, oldest first. The seed that was written over is number 0."""
@@ -100,72 +113,98 @@ class Table:
         rows: DataFrame,
         run_time: datetime,
         replacing: Partitions | None = None,
+        replacing_files: Sequence[str] = (),
         label: str | None = None,
     ) -> DataFrame:
-        """Commit ``rows`` in place of the partitions in ``replacing``, or of the whole table.
+        """Commit ``rows`` in place of the given partitions and files; the rest of the table stays.
 
-        Rows of other partitions are added to these. Returns the written rows, read back from
-        their files; columns beyond the declared ones appear only there.
+        Returns the written rows, read back from their files. Columns beyond the declared ones
+        appear only there.
         """
         self._require_current()
         number = self._next_number()
         folder = f"snapshot={number}"
-        writer = rows.write.option("compression", "zstd")
-        if self.spec.partition_by:
-            writer = writer.partitionBy(self.spec.partition_by)
-        writer.parquet(f"{self.path}/{folder}")
-
+        rows.write.parquet(
+            f"{self.path}/{folder}", partitionBy=self.spec.partition_by, compression="zstd"
+        )
         written = self._data_folders(folder)
         remaining = self._without(replacing)
-        snapshot = replace(
-            remaining,
-            folders=remaining.folders + written,
-            number=number,
-            committed_at=utc_time(run_time).isoformat(),
-            label=label,
+        self._commit(
+            replace(
+                remaining,
+                folders=[*remaining.folders, *written],
+                replaced_files=[*remaining.replaced_files, *replacing_files],
+                number=number,
+                committed_at=utc_time(run_time).isoformat(),
+                label=label,
+            )
         )
-        self._commit(snapshot)
-        return self._read_folders(written, dict(rows.dtypes))
+        just_written = Snapshot(dict(rows.dtypes), self.spec.partition_by, folders=written)
+        return self.read_snapshot(just_written)
 
     def append(self, rows: DataFrame, run_time: datetime) -> DataFrame:
         """Commit ``rows`` in addition to the current ones, and return them as written."""
         return self.write(rows, run_time, replacing=())
 
     def in_partitions(self, partitions: Partitions | None) -> Column:
-        """A filter for the given partitions, or all; never null, and Spark can prune by it."""
+        """A filter for the given partitions that is never null and lets Spark skip the rest."""
         if not partitions:
             return F.lit(partitions is None)
-        column = F.col(self.spec.partition_by)
-        listed = column.isin([value for value in partitions if value is not None])
-        return column.isNull() | listed if None in partitions else column.isNotNull() & listed
+        column = self.spec.partition_by
+        values = ", ".join(f"{value:d}" for value in partitions if value is not None)
+        listed = f"{column} IS NOT NULL AND {column} IN ({values})" if values else "false"
+        return F.expr(f"{column} IS NULL OR {listed}" if None in partitions else listed)
+
+    def partitions_of(self, rows: DataFrame) -> list[int | None]:
+        """The partitions into which ``rows`` fall."""
+        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
 
     def reads_seed(self, partitions: Partitions | None = None) -> bool:
-        """Whether the seed still serves any of the given partitions, or any at all."""
+        """Whether the seed still serves any of the given partitions."""
         return self.current.seed is not None and (
             partitions is None or not set(partitions) <= set(self.current.seed_replaced)
         )
 
-    def size_in_bytes(self, partitions: Partitions | None = None) -> int:
-        """The size of the table's own files in the given partitions, or in all."""
-        folders = self._folders_of(partitions)
+    def folders_of(self, partitions: Partitions | None) -> list[str]:
+        """The current folders of the given partitions."""
+        return self._within(partitions, self.current.folders)
+
+    def replaced_files_of(self, partitions: Partitions | None) -> list[str]:
+        """The files in these folders that are no longer part of the table."""
+        return self._within(partitions, self.current.replaced_files)
+
+    def size_in_bytes(self, partitions: Partitions | None) -> int:
+        """The size of the current folders of the given partitions."""
+        folders = self.folders_of(partitions)
         return sum(files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders)
 
+    def _within(self, partitions: Partitions | None, paths: list[str]) -> list[str]:
+        if partitions is None:
+            return paths
+        values = [_NULL_PARTITION if value is None else value for value in partitions]
+        names = {f"{self.spec.partition_by}={value}" for value in values}
+        return [path for path in paths if not names.isdisjoint(path.split("/"))]
+
     def _without(self, partitions: Partitions | None) -> Snapshot:
         if partitions is None:
             return Snapshot(self.spec.columns, self.spec.partition_by)
-        dropped = set(self._folders_of(partitions))
+        gone = {*self.folders_of(partitions), *self.replaced_files_of(partitions)}
         return replace(
             self.current,
-            folders=[folder for folder in self.current.folders if folder not in dropped],
+            folders=[path for path in self.current.folders if path not in gone],
+            replaced_files=[path for path in self.current.replaced_files if path not in gone],
             seed_replaced=list(dict.fromkeys([*self.current.seed_replaced, *partitions])),
         )
 
-    def _folders_of(self, partitions: Partitions | None) -> list[str]:
-        if partitions is None:
-            return self.current.folders
-        values = [_NULL_PARTITION if value is None else value for value in partitions]
-        endings = tuple(f"/{self.spec.partition_by}={value}" for value in values)
-        return [folder for folder in self.current.folders if folder.endswith(endings)]
+    def _scan(self, snapshot: Snapshot) -> DataFrame:
+        columns = snapshot.columns
+        if not snapshot.folders:
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
+            return self.spark.sql(f"SELECT {nulls}, '' AS table_file WHERE false")
+        reader = self.spark.read.schema(TableSpec(columns).schema).option("basePath", self.path)
+        stored = reader.parquet(*[f"{self.path}/{name}" for name in snapshot.folders])
+        rows = stored.selectExpr(*columns, f"{_FILE_IN_TABLE} AS table_file")
+        return rows.where(~_is_one_of(snapshot.replaced_files))
 
     def _data_folders(self, folder: str) -> list[str]:
         if not self.spec.partition_by:
@@ -173,13 +212,6 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [f"{folder}/{n}" for n in names if n.startswith(f"{self.spec.partition_by}=")]
 
-    def _read_folders(self, folders: list[str], columns: dict[str, str]) -> DataFrame:
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        reader = self.spark.read.schema(TableSpec(columns).schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).selectExpr(*columns)
-
     def _next_number(self) -> int:
         """One more than any snapshot folder, so what a failed write left behind is skipped."""
         names = files.list_names(self.spark, self.path)
@@ -206,3 +238,8 @@ class Table:
 
     def _note_path(self, number: int) -> str:
         return f"{self.path}/_snapshots/{number}.json"
+
+
+def _is_one_of(names: Sequence[str]) -> Column:
+    """A filter on the file's name. Spark applies it while listing, before any file is opened."""
+    return F.expr(f"table_file IN ({', '.join(map(repr, names))})" if names else "false")

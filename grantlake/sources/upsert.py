@@ -1,4 +1,4 @@
-"""Merging a batch into a stored table."""
+"""Merging a batch into a stored table, and following such merges as a stream."""
 
 from __future__ import annotations
 
@@ -7,16 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import having_key, lacking_key
+from grantlake.operators.joins import having_key
 from grantlake.operators.merge import Replace, as_kept, merge
-from grantlake.session import cached, cut_lineage
+from grantlake.session import cached
 from grantlake.sources.catalog import TableSpec
 from grantlake.sources.files import NEVER_TOO_OLD
 from grantlake.sources.table import Partitions, Table
 
-# Below this size, rewriting the stored rows is cheaper than measuring the batch first.
+# Below this size, rewriting the partitions is cheaper than finding the files to rewrite.
 LARGE_TABLE_BYTES = 1 << 30
 
+# Beyond this many replaced files or appended folders, partitions are rewritten and so compacted.
+MAX_REPLACED_FILES = 20_000
+MAX_FOLDERS = 200
+
 # The most key data that is sent to every executor, and the allowance per key for its hash entry.
 BROADCAST_KEY_BYTES = 64 << 20
 _BYTES_PER_ENTRY = 64
@@ -33,30 +37,32 @@ def merge_into(
     """Upsert ``batch`` by the table's key and commit the outcome as one snapshot.
 
     ``partitions`` must cover every row of the batch; the others are neither read nor written.
+    Of large partitions, only the files that hold one of the batch's keys are rewritten, so a
+    small batch costs a scan of the key columns and little more.
+
     ``drop_null_keys`` is for tables that allow no null keys although their seed may have some.
     Returns the whole table afterwards with the ``action`` and ``batch_rows`` of this merge.
-
-    A large batch is merged in one shuffle with the stored rows. If the table is large and the
-    batch's keys prove small, they are broadcast instead and the stored rows aren't shuffled.
     """
-    keys = table.spec.keys
     if not table.spec.partition_by:
         partitions = None
 
-    def rewrite() -> DataFrame:
-        before = table.read()
-        stored = before.where(table.in_partitions(partitions))
+    def commit(stored: DataFrame, others: DataFrame, **replaced) -> DataFrame:
         if drop_null_keys:
-            stored = stored.dropna(subset=keys)
-        written = table.write(merge(stored, batch, keys, run_time, replace), run_time, partitions)
-        return written.unionByName(as_kept(before.where(~table.in_partitions(partitions))))
+            stored = stored.dropna(subset=table.spec.keys)
+        merged = merge(stored, batch, table.spec.keys, run_time, replace)
+        return table.write(merged, run_time, **replaced).unionByName(as_kept(others))
 
-    if table.reads_seed(partitions) or table.size_in_bytes(partitions) < LARGE_TABLE_BYTES:
-        return rewrite()
+    def rewrite_partitions() -> DataFrame:
+        rows, touched = table.read(), table.in_partitions(partitions)
+        return commit(rows.where(touched), rows.where(~touched), replacing=partitions)
+
+    if not _worth_searching(table, partitions):
+        return rewrite_partitions()
     with cached(batch):
-        if _key_bytes(batch, keys) > BROADCAST_KEY_BYTES:
-            return rewrite()
-        return _patch(table, batch, run_time, partitions, replace)
+        names = _files_with_keys(table, batch, partitions)
+        if names is None:
+            return rewrite_partitions()
+        return commit(*table.split_by_files(names), replacing=(), replacing_files=names)
 
 
 def stream_changes(table: Table) -> DataFrame:
@@ -69,30 +75,24 @@ def stream_changes(table: Table) -> DataFrame:
     return written.where("action != 'kept'").select(*spec.columns)
 
 
-def _patch(
-    table: Table,
-    batch: DataFrame,
-    run_time: datetime,
-    partitions: Partitions | None,
-    replace: Replace,
-) -> DataFrame:
-    """Append the new keys, and rewrite only the partitions in which a row is replaced."""
-    keys, partition_by = table.spec.keys, table.spec.partition_by
-    met = having_key(table.read(partitions), F.broadcast(batch.select(*keys).distinct()))
-    merged = cut_lineage(merge(met, batch, keys, run_time, replace))
-    others = lacking_key(table.read(), F.broadcast(merged.select(*keys)))
-    result = merged.unionByName(as_kept(others))
-
-    updated = merged.where("action = 'updated'")
-    if partition_by:
-        stale = [row[0] for row in updated.select(partition_by).distinct().collect()]
-    else:
-        stale = [] if updated.isEmpty() else None
-    to_write = F.expr("action = 'inserted'") | table.in_partitions(stale)
-    table.write(result.where(to_write), run_time, replacing=stale)
-    return result
-
-
-def _key_bytes(batch: DataFrame, keys: tuple[str, ...]) -> int:
-    entry = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
-    return batch.agg(F.sum(entry)).first()[0] or 0
+def _worth_searching(table: Table, partitions: Partitions | None) -> bool:
+    return (
+        not table.reads_seed(partitions)
+        and len(table.folders_of(partitions)) < MAX_FOLDERS
+        and table.size_in_bytes(partitions) >= LARGE_TABLE_BYTES
+    )
+
+
+def _files_with_keys(
+    table: Table, batch: DataFrame, partitions: Partitions | None
+) -> list[str] | None:
+    """The table's files that hold a key of the batch, or None if they are too many to track."""
+    keys = batch.select(*table.spec.keys)
+    entry_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
+    is_small = (keys.agg(F.sum(entry_bytes)).first()[0] or 0) <= BROADCAST_KEY_BYTES
+    wanted = F.broadcast(keys) if is_small else keys.distinct()
+
+    stored = table.read_with_files().where(table.in_partitions(partitions))
+    allowance = MAX_REPLACED_FILES - len(table.replaced_files_of(partitions))
+    found = having_key(stored, wanted).select("table_file").distinct().take(max(allowance, 0) + 1)
+    return sorted(row.table_file for row in found) if len(found) <= allowance else None

@@ -61,11 +61,11 @@ def monitor_arrivals(lake: Lake, lines: DataFrame) -> DataFrame:
     def count_batch(batch: DataFrame, batch_no: int) -> None:
         run_time, label = utc_time(), f"batch {batch_no}"
         with cached(_counts_per_file(batch)) as arrived:
-            months = [row[0] for row in arrived.select("landed_month").distinct().collect()]
+            months = per_file.partitions_of(arrived)
             # Adding can't be repeated, so the batch's number is committed with its counts.
             if per_file.current.label != label:
                 files = per_file.read(months).unionByName(arrived).groupBy(*_DAY, "file_path")
-                per_file.write(files.agg(*sums), run_time, months, label)
+                per_file.write(files.agg(*sums), run_time, months, label=label)
         days = per_file.read(months).groupBy(*_DAY).agg(F.expr("count(*) AS file_count"), *sums)
         per_day.write(days, run_time, months)
 
@@ -84,7 +84,7 @@ def monitor_institute_funding(lake: Lake, bronze: DataFrame) -> DataFrame:
 
     def total_batch(batch: DataFrame, _batch_no: int) -> None:
         run_time, keyed = utc_time(), batch.where("project_num IS NOT NULL")
-        years = [row[0] for row in keyed.select("fiscal_year").distinct().collect()]
+        years = awards.partitions_of(keyed)
         merge_into(awards, _with_award(keyed), run_time, years, Replace.IF_GREATER)
         per_institute = (
             awards.read(years)

@@ -77,7 +77,7 @@ def _value(rng: random.Random, name: str, kind: str):
 def _record(rng: random.Random) -> str:
     fields = {n: _json_value(rng, n, s) for n, s in RECORD.items() if rng.random() < 0.95}
     if rng.random() < 0.2:
-        fields["odd name"] = {"a.b": [{"c": 1.5}, [{"d": 1}], {"c": {"e": None}}], "": False}
+        fields[' odd "name" '] = {"a.b": [{"c": 1.5}, [{"d": 1}], {"c": {"e": None}}], "": False}
     return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
 
 

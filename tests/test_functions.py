@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grantlake.arguments import parse_years, scheduled_years, utc_time
 from grantlake.functions import dates, paths
-from grantlake.functions.json_text import is_json, read_members, with_object
+from grantlake.functions.json_text import is_json, list_members, read_members, with_object
 from grantlake.functions.keys import hashed_key
 from grantlake.functions.verbatim import verbatim_elements
 from grantlake.operators.conform import conform
@@ -54,6 +54,22 @@ def test_only_exactly_one_json_value_is_read(spark):
     }
 
 
+def test_member_types_follow_the_spelling(spark):
+    expected = {
+        "null": ["null"],
+        "boolean": ["false"],
+        "integer": ["-0", "9" * 20, "9" * 50],
+        "float": ["1.0", "1e2", "1e400", "9" * 20 + ".0"],
+        "string": ['"1"', '""', '"true"', json.dumps('\\"' * 50_000)],
+        "array": ["[]", '[1, "a"]'],
+        "object": ["{}", '{"b": 1, "b": 2}'],
+    }
+    texts = {f'{{"a": 0, "a": {v}}}': kind for kind, values in expected.items() for v in values}
+    members = list_members(frame(spark, "text string, copy string", zip(texts, texts)), "text")
+    assert rows_of(members, "copy", "json_type") == sorted(texts.items())
+    assert rows_of(members.select("field_name").distinct()) == [("a",)]
+
+
 def test_a_filter_on_a_parsed_field_does_not_parse_again(spark):
     texts = spark.range(3).selectExpr("to_json(struct(id AS n)) AS text")
     parsed = with_object(texts, "text", SHAPE, "record")

@@ -82,6 +82,14 @@ def test_an_unfinished_delivery_is_ignored_and_landed_again(spark, lake, monkeyp
     assert rows_of(read_lines(spark, lake.landing), "line_text") == [(record("A"),)]
 
 
+def test_files_of_other_years_are_not_opened(spark, lake):
+    for year in (2020, 2024):
+        put_file(lake.landing, extract_name(1, year), [record()])
+    listed = read_lines(spark, lake.landing)
+    Path(lake.landing, extract_name(1, 2020)).unlink()
+    assert rows_of(listed.where("fiscal_year = 2024"), "line_text") == [(record(),)]
+
+
 def test_lines_are_numbered_also_when_a_file_is_read_in_blocks(spark, lake):
     sizes = {1: 3000, 2: 1, 3: 40}
     for on, size in sizes.items():

@@ -119,14 +119,14 @@ def test_sync_removes_children_that_a_newer_record_no_longer_lists(spark, tmp_pa
 
     sync = sync_children(lake, "publications")
 
-    assert sync.counts == {"inserted": 1, "updated": 1, "kept": 4, "deleted": 3}
+    assert sync.counts == {"inserted": 1, "updated": 1, "deleted": 3}
     assert rows_of(lake.read("silver_publications"), "project_num", "pmid", "source_date") == [
         ("changed", 2, day(3)),
         ("changed", 3, day(3)),
         *[(name, pmid, day(2)) for name in ("same day", "unlisted") for pmid in (1, 2)],
     ]
     again = sync_children(lake, "publications")
-    assert again.counts == {"inserted": 0, "updated": 0, "kept": 6, "deleted": 0}
+    assert again.counts == {"inserted": 0, "updated": 0, "deleted": 0}
     assert rows_of(again.rows) == rows_of(sync.rows)
 
 

@@ -113,38 +113,56 @@ def test_a_second_writer_is_refused_instead_of_undoing_the_first(spark, lake):
         second.append(admin(spark, ("B", 2024, 1, "x")), moment(1))
 
 
+@pytest.mark.parametrize("key_limit", [1 << 20, 1], ids=["broadcast", "shuffled"])
 @pytest.mark.parametrize("replace", Replace)
-def test_patching_a_large_table_gives_the_same_rows_as_rewriting(
-    spark, tmp_path, monkeypatch, replace
+def test_a_large_table_rewrites_only_the_files_with_the_batchs_keys(
+    spark, tmp_path, monkeypatch, replace, key_limit
 ):
     stored = [("A", 2024, 2, "x"), ("B", 2024, 2, "x"), ("C", 2023, 2, "x"), (None, None, 2, "x")]
     stored += [("D", 2022, 2, "x"), ("E", 2024, None, "x")]
     batch = [("A", 2024, 3, "y"), ("A", 2024, 3, "z"), ("N", 2023, 1, "y"), (None, None, 3, "y")]
     batch += [("D", 2022, 1, "y"), ("E", 2024, 3, "y")]
+    monkeypatch.setattr(upsert, "BROADCAST_KEY_BYTES", key_limit)
     outcomes = []
     for large_from in (1 << 30, 1):
         monkeypatch.setattr(upsert, "LARGE_TABLE_BYTES", large_from)
-        table = Lake(spark, str(tmp_path / str(large_from))).table(ADMIN)
-        table.write(admin(spark, *stored), moment(1))
+        lake = Lake(spark, str(tmp_path / f"lake {large_from}"))
+        table = lake.table(ADMIN)
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+            table.write(admin(spark, *stored), moment(1))
         years = [2024, 2023, 2022, None]
         result = merge_into(table, arriving(spark, *batch), moment(9), years, replace)
-        outcomes.append((rows_of(result), rows_of(table.read())))
+        states = (result, lake.read(ADMIN), table.read_before(moment(9)))
+        outcomes.append([rows_of(rows) for rows in states])
 
     assert outcomes[0] == outcomes[1]
-    untouched = [folder for folder in table.current.folders if folder.startswith("snapshot=1/")]
-    assert untouched == ["snapshot=1/fiscal_year=2022", "snapshot=1/fiscal_year=2023"]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert "Exchange hashpartitioning" not in executed_plan(result.select("*"))
+    written = spark.read.parquet(f"{table.path}/snapshot=2")
+    assert [row[0] for row in content(written)] == [None, "A", "D", "E", "N"]
 
 
-def test_keys_beyond_the_broadcast_limit_are_shuffled_instead(spark, lake, monkeypatch):
+@pytest.mark.parametrize(("limit", "value"), [("MAX_REPLACED_FILES", 1), ("MAX_FOLDERS", 2)])
+def test_a_much_patched_partition_is_compacted(spark, lake, monkeypatch, limit, value):
     monkeypatch.setattr(upsert, "LARGE_TABLE_BYTES", 1)
-    monkeypatch.setattr(upsert, "BROADCAST_KEY_BYTES", 10)
+    monkeypatch.setattr(upsert, limit, value)
     table = lake.table(ADMIN)
-    table.write(admin(spark, ("A", 2024, 1, "x")), moment(1))
-    merge_into(table, arriving(spark, ("B", 2024, 1, "y")), moment(2), [2024])
-    assert table.current.folders == ["snapshot=2/fiscal_year=2024"]
-    assert content(table.read()) == [("A", 2024, "x"), ("B", 2024, "y")]
+    for on in (1, 2, 3):
+        batch = arriving(spark, ("A", 2024, on, str(on)), (f"B{on}", 2024, on, "x"))
+        merge_into(table, batch, moment(on), [2024])
+
+    sizes = [(len(state.folders), len(state.replaced_files)) for state in table.history()]
+    assert sizes == [(1, 0), (2, 1), (1, 0)]
+    assert content(table.read()) == [("A", 2024, "3"), *[(f"B{n}", 2024, "x") for n in (1, 2, 3)]]
+
+
+def test_splitting_by_files_opens_only_each_sides_own(spark, lake):
+    table = lake.table(ADMIN)
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
+        table.write(admin(spark, ("A", 2024, 1, "x"), ("B", 2024, 1, "x")), moment(1))
+    holders = dict(rows_of(table.read_with_files(), "project_num", "table_file"))
+    Path(table.path, holders["B"]).write_text("made unreadable for the test")
+
+    assert content(table.split_by_files([holders["A"]])[0]) == [("A", 2024, "x")]
+    assert content(table.split_by_files([holders["B"]])[1]) == [("A", 2024, "x")]
 
 
 def test_an_unpartitioned_large_table_is_patched_too(spark, lake, monkeypatch):
