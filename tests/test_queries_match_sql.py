@@ -16,6 +16,7 @@ from grantlake.plans import plain_sql as plans_sql
 from grantlake.plans import queries as plans
 from grantlake.quality import plain_sql as quality_sql
 from grantlake.quality import queries as quality
+from grantlake.session import side_by_side
 from grantlake.silver import plain_sql as silver_sql
 from grantlake.silver import queries as silver
 from grantlake.streaming import plain_sql as streaming_sql
@@ -105,30 +106,20 @@ PLAIN_SQL = {
     streaming.stream_institute_funding: streaming_sql.CURRENT_INSTITUTE_TOTALS,
 }
 
-each_query = pytest.mark.parametrize("query", PLAIN_SQL, ids=lambda query: query.__name__)
-
-
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward_tables(), ()))
-
-
-@each_query
-def test_on_sample_tables(spark, data_root, query):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(query(spark, data_dir), data_dir, PLAIN_SQL[query])
-
+def data_dirs(data_root, tmp_path_factory):
+    tables = awkward_tables()
+    return [
+        str(data_root / "sf0.01"),
+        write_tables(tmp_path_factory.mktemp("awkward"), **tables),
+        write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(tables, ())),
+    ]
 
-@each_query
-def test_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, PLAIN_SQL[query])
 
+@pytest.mark.parametrize("query", PLAIN_SQL, ids=lambda query: query.__name__)
+def test_on_sample_awkward_and_empty_tables(spark, data_dirs, query):
+    def compare(data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, PLAIN_SQL[query])
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, PLAIN_SQL[query])
+    side_by_side(spark, compare, data_dirs)
