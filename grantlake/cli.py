@@ -32,6 +32,7 @@ _OPTIONS = {
     "--pages": {"required": True, "help": "the Parquet log of API requests"},
     "--years": {"type": parse_years, "help": "such as 2024,2023 or [2024, 2023] or 2019-2022"},
     "--entities": {"nargs": "+", "choices": ALL_ENTITIES, "default": ALL_ENTITIES},
+    "--files-per-batch": {"type": int, "help": "commit a long backlog in steps of this many files"},
     "--data": {"required": True, "help": "a folder of <name>.parquet tables"},
     "--output": {"help": "write the result as Parquet into this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows of the result to show"},
@@ -98,13 +99,15 @@ def _gold(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """take landed files of the given years through bronze into the silver projects"""
-    return backfill(_lake(spark, given), given.years or ())
+    if not given.years:
+        raise SystemExit("a backfill needs --years")
+    return backfill(_lake(spark, given), given.years)
 
 
 def _catch_up(spark: SparkSession, given: argparse.Namespace) -> None:
     """take only the files landed since the last catch-up through bronze and silver"""
     lake = _lake(spark, given)
-    stream_bronze(lake, stream_lines(spark, lake.landing))
+    stream_bronze(lake, stream_lines(spark, lake.landing, given.files_per_batch))
     bronze = lake.table(BRONZE)
     if bronze.current.folders:
         stream_silver(lake, stream_changes(bronze), given.entities)
@@ -140,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
         "silver": (_silver, "--lake --seed --years --entities"),
         "gold": (_gold, "--lake --seed"),
         "backfill": (_backfill, "--lake --seed --years"),
-        "catch-up": (_catch_up, "--lake --seed --entities"),
+        "catch-up": (_catch_up, "--lake --seed --entities --files-per-batch"),
         "sql": (_sql, "statement --lake --seed"),
         "query": (_query, "name --data"),
     }

@@ -3,9 +3,9 @@
 Each run writes one delivery::
 
     <zone>/delivery=<time>-<id>/fiscal_year=2024/source_date=2024-11-03/part-*.txt
-    <zone>/delivery=<time>-<id>/_pages/
+    <zone>/delivery=<time>-<id>/_manifest/pages/
 
-``_pages`` lists the answers that the run dealt with. It is written last, so it also shows that
+The manifest lists the answers that the run dealt with. It is written last, so it also shows that
 the delivery is complete. Earlier deliveries are never changed.
 """
 

@@ -13,7 +13,8 @@ from grantlake.functions.paths import name_date, name_year, partition_date, part
 from grantlake.sources import files
 from grantlake.sources.catalog import read_table
 
-PAGE_LIST = "_pages"
+# The leading underscore hides the folder from the readers of the zone.
+PAGE_LIST = "_manifest/pages"
 
 
 def deliveries(spark: SparkSession, zone: str) -> dict[str, bool]:

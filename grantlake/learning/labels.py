@@ -15,8 +15,8 @@ from grantlake.session import cut_lineage
 from grantlake.sources.records import record_shape
 
 # A model has one weight per label and hashed word, and every executor gets a copy. With many
-# labels the words share fewer buckets, so that the copy never exceeds 64 MB.
-MAX_WEIGHTS = 1 << 23
+# labels the words share fewer buckets, so that the copy never exceeds 16 MB.
+MAX_WEIGHTS = 1 << 21
 MAX_BUCKETS = 1 << 16
 MAX_LABELS = 2048
 
@@ -84,7 +84,9 @@ def rank_labels(training: DataFrame, targets: DataFrame, count: int) -> DataFram
     indexing = StringIndexerModel.from_labels(labels, inputCol="name", outputCol="label")
     examples = hashing.transform(training).selectExpr("features", "explode(labels) AS name")
     learner = NaiveBayes(smoothing=SMOOTHING, predictionCol="", rawPredictionCol="")
-    model = learner.fit(indexing.transform(examples))
+    # Every task hands on a whole table of counts, so there should be few tasks per core.
+    tasks = 2 * training.sparkSession.sparkContext.defaultParallelism
+    model = learner.fit(indexing.transform(examples).coalesce(tasks))
 
     scored = model.transform(hashing.transform(targets)).withColumns(
         {"names": F.lit(labels), "chances": vector_to_array(F.col("probability"))}

@@ -18,6 +18,7 @@ TERM_BUCKETS = 1 << 14
 # Far more hashes than buckets, so that hashing twice adds hardly any collisions.
 _TERM_HASHES = 1 << 20
 _PROJECTS_PER_TASK = 20_000
+_MAX_TASKS = 8192
 _PASSES = 10
 _SEED = 1
 
@@ -55,7 +56,7 @@ def _cluster(bags: DataFrame, project_count: int, topic_count: int) -> DataFrame
 
     # K-means samples its starting points per partition. A layout that follows from the data
     # alone makes them the same on every run and on every cluster.
-    tasks = math.ceil(project_count / _PROJECTS_PER_TASK)
+    tasks = min(math.ceil(project_count / _PROJECTS_PER_TASK), _MAX_TASKS)
     ordered = vectors.repartition(tasks, *PROJECT_KEY).sortWithinPartitions(*PROJECT_KEY)
     k_means = KMeans(
         k=topic_count,
