@@ -47,18 +47,22 @@ _TYPE_OF_TAGGED_VALUE = """
 
 
 def with_object(rows: DataFrame, text: str, shape: dict[str, Shape], name: str) -> DataFrame:
-    """Add the struct ``name``, parsed once from the JSON object in column ``text``, else null.
+    """Add the struct ``name``, parsed from the JSON object in column ``text``, else null.
 
-    ``from_json`` is right for nearly every record. It errs in two ways only: it spells out an
-    object, list or boolean that stands in a text field, and it drops a whole list for one
-    element that isn't an object. Records that show either sign are read again as a variant,
-    which knows the type of each value but takes about three times as long.
+    ``from_json`` is right for nearly every record. But it spells out an object, list or boolean
+    that stands in a text field, and it drops a whole list for one element that isn't an object.
+    Only records that show either sign are read again, as a variant, which knows the type of
+    each value but takes about three times as long.
     """
     careful = _let("exact", f"try_parse_json({text})", _typed("exact", shape))
     checked = f"coalesce(IF({_doubtful(_FRAMED_VALUE, shape)}, {careful}, NULL), {_FRAMED_VALUE})"
+    # Spark also steps over some broken tokens as if they were mistyped values. A read that
+    # converts nothing tells the two kinds of flaw apart.
+    sound = f"parsed.flaw IS NULL OR {_parse_framed(text, 'struct<unused: string>')}.flaw IS NULL"
+    record = f"IF({_FRAME_INTACT} AND ({sound}), {checked}, NULL)"
     return (
         rows.selectExpr("*", f"{_parse_framed(text, _type_of(shape))} AS parsed")
-        .selectExpr("* EXCEPT (parsed)", f"IF({_FRAME_INTACT}, {checked}, NULL) AS checked")
+        .selectExpr("* EXCEPT (parsed)", f"{record} AS checked")
         # Spark copies a projection into each filter that uses it, but not a generator's output.
         .selectExpr("* EXCEPT (checked)", f"explode(array(checked)) AS {name}")
     )
@@ -105,7 +109,8 @@ def merged_maps(*maps: str) -> Column:
 
 def is_json(text: str) -> Column:
     """Whether column ``text`` holds exactly one JSON value of any type; never null."""
-    return F.expr(_let("parsed", _parse_framed(text, "string"), f"({_FRAME_INTACT}) IS TRUE"))
+    whole = f"({_FRAME_INTACT} AND parsed.flaw IS NULL) IS TRUE"
+    return F.expr(_let("parsed", _parse_framed(text, "string"), whole))
 
 
 def read_variant(value: str, shape: Shape) -> Column:

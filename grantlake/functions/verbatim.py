@@ -24,25 +24,31 @@ def verbatim_elements(text: str, member: str) -> Column:
     def reject(constant):
         raise ValueError(f"{constant} is not JSON")
 
-    def cut(body, decoder):
-        document = decoder.decode(body)
-        if not isinstance(document, dict) or not isinstance(document.get(member), list):
-            return []
-        elements = []
+    def element_spans(body, decoder):
+        spans = []
         at = separators.match(body, body.index("{") + 1).end()
         while body[at] != "}":
             name, at = decoder.raw_decode(body, at)
             at = separators.match(body, at).end()
             if name == member and body[at] == "[":
-                elements, at = [], at + 1
+                spans, at = [], at + 1
                 while body[(start := separators.match(body, at).end())] != "]":
                     at = decoder.raw_decode(body, start)[1]
-                    elements.append(body[start:at].replace("\r", " ").replace("\n", " "))
+                    spans.append((start, at))
                 at = start + 1
             else:
                 at = decoder.raw_decode(body, at)[1]
             at = separators.match(body, at).end()
-        return elements
+        return spans
+
+    def cut(body, decoder):
+        spans = element_spans(body, decoder)
+        # The elements are known to be valid by now. What lies around them is checked here.
+        edges = [0, *(edge for span in spans for edge in span), len(body)]
+        outline = decoder.decode(" 0 ".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
+        if not isinstance(outline, dict) or not isinstance(outline.get(member), list):
+            return []
+        return [body[a:b].replace("\r", " ").replace("\n", " ") for a, b in spans]
 
     @F.arrow_udf("array<string>")
     def cut_all(bodies: pa.Array) -> pa.Array:
@@ -51,7 +57,7 @@ def verbatim_elements(text: str, member: str) -> Column:
         for body in bodies:
             try:
                 lists.append(cut(body.as_py() or "", decoder))
-            except (ValueError, RecursionError):
+            except (ValueError, IndexError, RecursionError):
                 lists.append([])
         return pa.array(lists, pa.list_(pa.string()))
 

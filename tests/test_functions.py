@@ -1,5 +1,6 @@
 import hashlib
 import json
+import random
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -74,7 +75,8 @@ def test_a_filter_on_a_parsed_field_does_not_parse_again(spark):
     texts = spark.range(3).selectExpr("to_json(struct(id AS n)) AS text")
     parsed = with_object(texts, "text", SHAPE, "record")
     plan = executed_plan(parsed.where("record.n > 0").select("record.name", "record.items"))
-    assert plan.count("from_json(") == 1
+    # The second call is the syntax check, which only flawed records reach.
+    assert plan.count("from_json(") == 2 and plan.count("StructField(unused") == 1
 
 
 def test_list_elements_are_cut_out_unchanged(spark):
@@ -90,6 +92,34 @@ def test_list_elements_are_cut_out_unchanged(spark):
     assert applied(spark, expected, verbatim_elements("text", "results")) == expected
 
 
+def test_damaged_texts_are_judged_as_a_strict_parser_judges_them(spark):
+    # A made-up page, damaged on purpose by dropping, inserting and overwriting characters.
+    whole = '{"name":"a\\"b","items":[{"id":1,"ok":true},null],"results":[{"n":[2]},"x",3.5],"n":4}'
+    rng, texts = random.Random(0), set()
+    for _ in range(6000):
+        text = whole
+        for _ in range(rng.randint(1, 2)):
+            at, filler = rng.randrange(len(text)), rng.choice(["", *'{}[]",:\\ 1x'])
+            text = text[:at] + filler + text[at + rng.choice([0, 1, 1, 9]) :]
+        texts.add(text)
+
+    def judged(text):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            return False, False, []
+        results = value.get("results") if isinstance(value, dict) else None
+        return True, isinstance(value, dict), results if isinstance(results, list) else []
+
+    checks = F.struct(is_json("text"), F.isnotnull("record"), verbatim_elements("text", "results"))
+    found = {
+        text: (valid, is_object, [json.loads(element) for element in elements])
+        for text, (valid, is_object, elements) in applied(spark, texts, checks).items()
+    }
+    assert {text: seen for text, seen in found.items() if seen != judged(text)} == {}
+    assert sum(valid for valid, _, _ in found.values()) > 300
+
+
 def test_the_two_date_rules(spark):
     second, first = date(2024, 1, 2), date(2024, 1, 1)
     expected = {
