@@ -16,7 +16,8 @@ from grantlake.analytics import (
 from grantlake.analytics.funding import REPORT_YEAR
 from grantlake.session import new_work_folder
 from grantlake.silver.entities import entity_named, parse_latest
-from grantlake.sources.catalog import read_silver, read_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import read_silver, read_table
 
 
 def projects_per_fiscal_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def top_organizations_by_latest_project(
     It undercounts for that reason, and serves to reconcile reports that were built on it.
     """
     entity = entity_named("organizations")
-    records = parse_latest(read_table(spark, data_dir, "bronze_projects"), [entity])
+    records = parse_latest(read_table(spark, data_dir, BRONZE), [entity])
     (projects,) = _read_year(spark, data_dir, year, "projects")
     return funding.top_organizations(projects, entity.distinct_rows(records))
 
@@ -102,17 +103,17 @@ def publication_funding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spending_category_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Projects and funding per spending category and fiscal year."""
-    return portfolios.category_funding(read_table(spark, data_dir, "bronze_projects"))
+    return portfolios.category_funding(read_table(spark, data_dir, BRONZE))
 
 
 def institute_cofunding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which institutes fund the projects that others administer, per fiscal year."""
-    return portfolios.cofunding(read_table(spark, data_dir, "bronze_projects"))
+    return portfolios.cofunding(read_table(spark, data_dir, BRONZE))
 
 
 def program_officer_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each program officer's portfolio per fiscal year."""
-    return portfolios.officer_portfolios(read_table(spark, data_dir, "bronze_projects"))
+    return portfolios.officer_portfolios(read_table(spark, data_dir, BRONZE))
 
 
 def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:

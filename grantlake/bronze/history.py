@@ -7,12 +7,13 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantlake.bronze.load import BRONZE, to_bronze
+from grantlake.bronze.load import to_bronze
 from grantlake.functions.dates import utc_day
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.landing.lines import keyed_records
 from grantlake.operators.latest import latest
 from grantlake.session import cached
+from grantlake.sources.catalog import BRONZE
 from grantlake.sources.lake import Lake
 from grantlake.sources.table import Table
 from grantlake.sources.upsert import merge_into

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,13 +17,12 @@ from grantlake.landing.zone import numbered, read_lines
 from grantlake.operators.joins import union_all
 from grantlake.operators.merge import Replace, as_kept
 from grantlake.session import cached
+from grantlake.sources.catalog import BRONZE
 from grantlake.sources.lake import Lake
 from grantlake.sources.upsert import merge_into
 
 log = logging.getLogger(__name__)
 
-BRONZE = "bronze_projects"
-
 
 @dataclass(frozen=True)
 class BronzeLoad:
@@ -69,18 +69,20 @@ def merge_lines(
     """
     table = lake.table(BRONZE)
     with cached(screen(lines.drop("landed_at", "record_count"))) as screened:
-        per_year = screened.groupBy("fiscal_year").agg(F.count("*"), F.count("reason")).collect()
-        counts = {year: (lines_read, bad) for year, lines_read, bad in per_year}
-        years = years or sorted(counts.keys() - {None}, reverse=True)
-        read, rejected = ({y: counts.get(y, (0, 0))[part] for y in years} for part in (0, 1))
+        tallies = screened.groupBy("fiscal_year", F.isnotnull("reason")).count().collect()
+        good = Counter({year: size for year, is_bad, size in tallies if not is_bad})
+        bad = Counter({year: size for year, is_bad, size in tallies if is_bad})
+        years = years or sorted({*good, *bad} - {None}, reverse=True)
+        read = {year: good[year] + bad[year] for year in years}
+        rejected = {year: bad[year] for year in years}
         log.info("lines read per fiscal year: %s, of which rejected: %s", read, rejected)
 
         adopting = table.reads_seed(years)
-        if adopting or any(bad for _, bad in counts.values()):
+        if adopting or bad:
             unusable = [numbered(screened, "reason IS NOT NULL")]
             unusable += [_unkeyed_rows(table.read(years))] if adopting else []
             quarantine(lake, union_all(unusable), run_time)
-        if adopting or read != rejected or not table.exists:
+        if adopting or good or not table.exists:
             batch = to_bronze(screened.where("reason IS NULL"))
             rows = merge_into(table, batch, run_time, years, replace, drop_null_keys=True)
         else:

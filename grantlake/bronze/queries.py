@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears
 from grantlake.bronze.history import amount_periods, replay_monthly_loads
-from grantlake.bronze.load import BRONZE, load_bronze
+from grantlake.bronze.load import load_bronze
 from grantlake.bronze.versions import latest_versions
 from grantlake.functions.dates import utc_day
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.landing.zone import read_line_table
-from grantlake.sources.catalog import read_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake
 
 DECEMBER_2024 = datetime(2024, 12, 1, tzinfo=timezone.utc)

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.arguments import DEFAULT_YEARS, parse_years, scheduled_years, utc_time
-from grantlake.bronze.load import BRONZE, load_bronze
+from grantlake.bronze.load import load_bronze
 from grantlake.gold.build import build_star, table_report
 from grantlake.landing.ingest import land_pages
 from grantlake.landing.zone import stream_lines
@@ -19,7 +19,7 @@ from grantlake.plans.runs import backfill, refresh
 from grantlake.session import build_session
 from grantlake.silver.entities import ALL_ENTITIES
 from grantlake.silver.load import load_silver
-from grantlake.sources.catalog import TABLES
+from grantlake.sources.catalog import BRONZE, TABLES
 from grantlake.sources.lake import Lake
 from grantlake.sources.upsert import stream_changes
 from grantlake.streaming.loads import stream_bronze, stream_silver
@@ -33,7 +33,7 @@ _OPTIONS = {
     "--years": {"type": parse_years, "help": "such as 2024,2023 or [2024, 2023] or 2019-2022"},
     "--entities": {"nargs": "+", "choices": ALL_ENTITIES, "default": ALL_ENTITIES},
     "--files-per-batch": {"type": int, "help": "commit a long backlog in steps of this many files"},
-    "--data": {"required": True, "help": "a folder of <name>.parquet tables"},
+    "--data": {"required": True, "help": "a folder of <name>.parquet tables, or a lake"},
     "--output": {"help": "write the result as Parquet into this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows of the result to show"},
     "name": {"help": "a name that the list command prints"},
@@ -120,7 +120,7 @@ def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """run a ready-made query on a folder of tables"""
+    """run a ready-made query on a folder of tables or a lake"""
     queries = ready_made_queries()
     if given.name not in queries:
         raise SystemExit(f"unknown query {given.name!r}; the list command prints them all")

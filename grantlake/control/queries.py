@@ -12,7 +12,7 @@ from grantlake.control import flags, watermarks
 from grantlake.control.store import current_files, read_files
 from grantlake.gold.ids import DEFAULT_ISSUE_TIME, number_range
 from grantlake.operators.latest import latest
-from grantlake.sources.catalog import read_table
+from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.arguments import utc_time
-from grantlake.bronze.load import BRONZE
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.gold import star
 from grantlake.gold.ids import register_grants, with_ids
 from grantlake.operators.joins import stack, totals_per_table, union_all
 from grantlake.session import cached, side_by_side
 from grantlake.silver.entities import entity_named, parse_current
+from grantlake.sources.catalog import BRONZE
 from grantlake.sources.lake import Lake
 
 OFFICERS = entity_named("program_officers")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.analytics.funding import REPORT_YEAR
-from grantlake.bronze.load import BRONZE
 from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY
 from grantlake.gold import build, ids, reports, star
 from grantlake.gold.ids import DEFAULT_ISSUE_TIME
 from grantlake.operators.joins import stack
 from grantlake.silver.entities import parse_latest
-from grantlake.sources.catalog import read_silver, read_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import read_silver, read_table
 from grantlake.sources.lake import Lake
 
 

@@ -11,7 +11,7 @@ from grantlake.arguments import utc_time
 from grantlake.landing import lines, pages
 from grantlake.landing.ingest import land_pages
 from grantlake.landing.zone import read_line_table
-from grantlake.sources.catalog import read_table
+from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.paths import name_date, name_year, partition_date, partition_year
 from grantlake.sources import files
-from grantlake.sources.catalog import read_table
+from grantlake.sources.inputs import read_table
+from grantlake.sources.lake import Lake, is_lake
 
 # The leading underscore hides the folder from the readers of the zone.
 PAGE_LIST = "_manifest/pages"
@@ -46,7 +47,9 @@ def stream_lines(spark: SparkSession, zone: str, files_per_batch: int | None = N
 
 
 def read_line_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landing files that are kept as a ``landing_lines`` table. These lines have numbers."""
+    """The lines of a folder's ``landing_lines`` table, or of a lake's landing zone."""
+    if is_lake(spark, data_dir):
+        return read_lines(spark, Lake(spark, data_dir).landing)
     return with_origin(read_table(spark, data_dir, "landing_lines"))
 
 

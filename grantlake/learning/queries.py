@@ -8,7 +8,8 @@ from grantlake.learning.amounts import estimate_awards
 from grantlake.learning.labels import route_to_institutes, suggest_categories
 from grantlake.learning.topics import cluster_topics
 from grantlake.session import on_all_cores
-from grantlake.sources.catalog import read_silver, read_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import read_silver, read_table
 
 
 def predict_admin_institute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,7 @@ def predict_admin_institute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_spending_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three spending categories for each new record, judged by its terms and text."""
-    return suggest_categories(read_table(spark, data_dir, "bronze_projects"))
+    return suggest_categories(read_table(spark, data_dir, BRONZE))
 
 
 def estimate_award_amount(spark: SparkSession, data_dir: str) -> DataFrame:

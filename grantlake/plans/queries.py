@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears
 from grantlake.landing.zone import read_line_table
 from grantlake.plans.runs import backfill, refresh
-from grantlake.sources.catalog import read_table
+from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake
 
 

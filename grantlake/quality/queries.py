@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantlake.bronze.load import BRONZE
+from grantlake.landing.zone import numbered, read_line_table
 from grantlake.quality import audits, profiles
 from grantlake.session import on_all_cores
-from grantlake.sources.catalog import read_silver, read_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import read_silver, read_table
 
 CHILD_TABLES = (
     "silver_project_orgs",
@@ -21,7 +22,7 @@ CHILD_TABLES = (
 
 def json_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level fields of the landed records and the types that they come in."""
-    return profiles.field_types(on_all_cores(read_table(spark, data_dir, "landing_lines")))
+    return profiles.field_types(on_all_cores(numbered(read_line_table(spark, data_dir))))
 
 
 def json_field_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

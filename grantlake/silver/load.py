@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears, parse_years, utc_time
-from grantlake.bronze.load import BRONZE
 from grantlake.control.flags import record_run
 from grantlake.operators.joins import stack, totals_per_table
 from grantlake.operators.merge import Replace
 from grantlake.session import cached, side_by_side
 from grantlake.silver.entities import STANDARD_ENTITIES, Entity, entity_named, parse_current
+from grantlake.sources.catalog import BRONZE
 from grantlake.sources.lake import Lake
 from grantlake.sources.upsert import merge_into
 
@@ -83,10 +83,11 @@ def merge_records(
     that were asked for, since a record states its own.
     """
     with cached(records):
-        sizes = records.groupBy("fiscal_year").agg(F.sum("version_count"), F.count("*"))
-        per_year = sizes.collect()
+        sizes = F.expr("sum(version_count) AS versions"), F.expr("count(*) AS records")
+        per_year = records.groupBy("fiscal_year").agg(*sizes).collect()
         years = [row.fiscal_year for row in per_year]
-        bronze_rows, record_count = (sum(row[column] for row in per_year) for column in (1, 2))
+        bronze_rows = sum(row.versions for row in per_year)
+        record_count = sum(row.records for row in per_year)
         log.info("parsed %d records from %d bronze rows", record_count, bronze_rows)
         parsed = records.coalesce(record_count // _RECORDS_PER_TASK + 1)
 

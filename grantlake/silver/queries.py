@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears
-from grantlake.bronze.load import BRONZE
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.silver import recovery
 from grantlake.silver.history import changed_fields
 from grantlake.silver.load import load_silver, refresh_entity
 from grantlake.silver.sync import sync_children
-from grantlake.sources.catalog import read_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake
 
 

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.arguments import utc_time
-from grantlake.bronze.load import BRONZE
 from grantlake.bronze.versions import latest_projects
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.operators.joins import splittable_join, union_all
 from grantlake.operators.latest import latest
 from grantlake.session import cached
 from grantlake.silver.entities import Entity, entity_named
+from grantlake.sources.catalog import BRONZE
 from grantlake.sources.lake import Lake
 from grantlake.sources.records import RECORD, record_shape
 

@@ -1,12 +1,10 @@
-"""The declared tables of the lake, and how to read a folder of them."""
+"""The declared tables of the lake."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-
-from grantlake.sources.files import NEVER_TOO_OLD
+BRONZE = "bronze_projects"
 
 
 @dataclass(frozen=True)
@@ -90,7 +88,7 @@ TABLES = {
             "source_date": "date",
         }
     ),
-    "bronze_projects": TableSpec(
+    BRONZE: TableSpec(
         {
             **_PROJECT,
             "data_object": "string",
@@ -142,24 +140,3 @@ TABLES = {
 def table_path(data_dir: str, name: str) -> str:
     """Where a folder of tables keeps one of them, as a single file or as a folder of files."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a declared table from a folder of ``<name>.parquet`` tables."""
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(data_dir, name))
-
-
-def read_silver(spark: SparkSession, data_dir: str, *entities: str) -> list[DataFrame]:
-    """Read the silver tables of the named entities from a folder of tables."""
-    return [read_table(spark, data_dir, f"silver_{entity}") for entity in entities]
-
-
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read a declared table as a stream of the files that it has and will get."""
-    reader = spark.readStream.schema(TABLES[name].schema).options(**NEVER_TOO_OLD)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream rejects the path of a single file but accepts a pattern that matches it.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))

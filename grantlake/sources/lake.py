@@ -14,6 +14,13 @@ from grantlake.sources.catalog import TABLES, TableSpec, table_path
 from grantlake.sources.table import Table
 
 
+def is_lake(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is the root of a lake rather than a folder of Parquet tables."""
+    return files.exists(spark, f"{folder}/tables") and not any(
+        name.endswith(".parquet") for name in files.list_names(spark, folder)
+    )
+
+
 @dataclass(frozen=True)
 class Lake:
     """Landing files, tables, control files and stream bookmarks below ``root``.
@@ -27,8 +34,12 @@ class Lake:
     seed: str | None = None
 
     def __post_init__(self) -> None:
-        if self.seed is not None and not files.exists(self.spark, self.seed):
+        if self.seed is None:
+            return
+        if not files.exists(self.spark, self.seed):
             raise FileNotFoundError(f"no folder of tables at {self.seed}")
+        if is_lake(self.spark, self.seed):
+            raise ValueError(f"{self.seed} is a lake and can't seed another; run the job on it")
 
     @classmethod
     def fresh(cls, spark: SparkSession, seed: str | None = None) -> Lake:

@@ -14,7 +14,7 @@ from grantlake.functions.dates import utc_day
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.operators.merge import Replace
 from grantlake.session import cached
-from grantlake.sources.catalog import TABLES, TableSpec
+from grantlake.sources.catalog import BRONZE, TABLES, TableSpec
 from grantlake.sources.lake import Lake
 from grantlake.sources.records import record_shape, with_record
 from grantlake.sources.upsert import merge_into
@@ -34,7 +34,7 @@ DAILY_ARRIVALS = TableSpec(
 
 # The text is kept because it settles ties between versions of the same date.
 CURRENT_AWARDS = TableSpec(
-    {**TABLES["bronze_projects"].columns, "ic_code": "string", "award_amount": "bigint"},
+    {**TABLES[BRONZE].columns, "ic_code": "string", "award_amount": "bigint"},
     tuple(PROJECT_KEY),
     "fiscal_year",
 )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.bronze.load import BRONZE
 from grantlake.landing.zone import with_origin
 from grantlake.operators.joins import stack
 from grantlake.silver.entities import STANDARD_ENTITIES
-from grantlake.sources.catalog import stream_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import stream_table
 from grantlake.sources.lake import Lake
 from grantlake.streaming.loads import stream_bronze, stream_silver
 from grantlake.streaming.monitors import monitor_arrivals, monitor_institute_funding

@@ -5,8 +5,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from grantlake.bronze.history import amount_periods, replay_monthly_loads
-from grantlake.bronze.load import BRONZE, load_bronze
+from grantlake.bronze.load import load_bronze
 from grantlake.landing.zone import with_origin
+from grantlake.sources.catalog import BRONZE
 from grantlake.sources.lake import Lake
 from tests.support import (
     bronze_row,

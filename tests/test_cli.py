@@ -39,6 +39,23 @@ def test_the_stages_also_run_one_by_one(spark, lake, tmp_path):
     assert rows_of(lake.read("silver_projects"), "project_num") == [("A",), ("B",)]
 
 
+def test_reports_run_on_a_lake_and_say_what_it_lacks(spark, lake):
+    put_file(lake.landing, extract_name(1, 2020), [record("A", 2020), record("B", 2020)])
+    main(["backfill", "--years", "2020", "--lake", lake.root], spark)
+
+    def run(name):
+        return ready_made_queries()[name](spark, lake.root)
+
+    assert rows_of(run("projects_per_fiscal_year")) == [(2020, 2, 1)]
+    assert rows_of(run("json_field_types"), "first_type") == [("integer",), ("string",)]
+    with pytest.raises(FileNotFoundError, match="no table silver_terms"):
+        run("related_terms")
+    with pytest.raises(FileNotFoundError):
+        run("stream_silver_load")
+    with pytest.raises(ValueError, match="can't seed another"):
+        run("silver_load")
+
+
 def test_ready_made_queries_are_listed_and_run_by_name(spark, data_root, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries()) > 80

@@ -11,7 +11,7 @@ from grantlake.learning import queries
 from grantlake.learning.amounts import estimate_awards
 from grantlake.learning.labels import route_to_institutes, suggest_categories
 from grantlake.learning.topics import cluster_topics
-from grantlake.sources.catalog import read_silver
+from grantlake.sources.inputs import read_silver
 from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_same_rows,

@@ -7,11 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from grantlake.bronze.load import BRONZE
 from grantlake.landing.plain_sql import QUARANTINED_LINES
 from grantlake.landing.zone import stream_lines, with_origin
 from grantlake.silver.entities import entity_named, parse_all
-from grantlake.sources.catalog import read_table, stream_table
+from grantlake.sources.catalog import BRONZE
+from grantlake.sources.inputs import read_table, stream_table
 from grantlake.sources.upsert import stream_changes
 from grantlake.streaming import plain_sql
 from grantlake.streaming.loads import stream_bronze, stream_silver
