@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,14 @@ def build_star(lake: Lake, run_time: datetime | None = None) -> dict[str, DataFr
     so they show what holds now. A rebuild changes no id.
     """
     run_time = utc_time(run_time)
-    grants = identified_grants(lake, run_time)
     project_orgs = lake.read("silver_project_orgs")
     administering = lake.read("silver_agencies_admin")
     investigators = lake.read("silver_principal_investigators")
     records = parse_current(lake.table(BRONZE), [OFFICERS, PANELS, FUNDERS, CATEGORIES])
     with cached(records):
+        # Counting fills the cache first, or each table would parse the records for itself.
+        steps = [partial(identified_grants, lake, run_time), records.count]
+        grants, _ = side_by_side(lake.spark, lambda step: step(), steps)
         officers = OFFICERS.distinct_rows(records)
         tables = {
             "dim_grants": star.grant_dimension(grants),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from grantlake.arguments import utc_time
 from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY, hashed_key
-from grantlake.gold.build import publish_all
 from grantlake.gold.ids import GRANT_KEY, register_grants, with_ids
 from grantlake.gold.star import current_organizations, funding_key
 from grantlake.operators.conform import conform
@@ -68,4 +67,4 @@ def combine_funders(
                 funding_key(), "grant_id", "funder", "fiscal_year", "org_key", "award_amount"
             ),
         }
-        return publish_all(lake, tables, run_time)
+        return {name: lake.publish(name, rows, run_time) for name, rows in tables.items()}

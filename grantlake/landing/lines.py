@@ -81,7 +81,7 @@ def quarantine(lake: Lake, screened: DataFrame, run_time: datetime) -> DataFrame
     """
     table = lake.table("quarantine")
     rejected = numbered(screened, "reason IS NOT NULL").select(*table.spec.columns)
-    return table.append(lacking_key(rejected, table.read()).hint("rebalance"), run_time)
+    return table.append(lacking_key(rejected.distinct(), table.read()), run_time)
 
 
 def reason_counts(quarantined: DataFrame) -> dict[str, int]:

@@ -22,6 +22,9 @@ MAX_LABELS = 2048
 
 SMOOTHING = 0.05
 
+# Every training task hands on a whole table of counts, so their number mustn't follow the data.
+_MAX_TRAINING_TASKS = 8192
+
 
 def route_to_institutes(
     projects: DataFrame, administering: DataFrame, fiscal_year: int = REPORT_YEAR
@@ -83,16 +86,18 @@ def rank_labels(training: DataFrame, targets: DataFrame, count: int) -> DataFram
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
     indexing = StringIndexerModel.from_labels(labels, inputCol="name", outputCol="label")
     examples = hashing.transform(training).selectExpr("features", "explode(labels) AS name")
-    learner = NaiveBayes(smoothing=SMOOTHING, predictionCol="", rawPredictionCol="")
-    # Every task hands on a whole table of counts, so there should be few tasks per core.
-    tasks = 2 * training.sparkSession.sparkContext.defaultParallelism
-    model = learner.fit(indexing.transform(examples).coalesce(tasks))
-
-    scored = model.transform(hashing.transform(targets)).withColumns(
-        {"names": F.lit(labels), "chances": vector_to_array(F.col("probability"))}
+    learner = NaiveBayes(smoothing=SMOOTHING, predictionCol="", rawPredictionCol="score")
+    model = learner.fit(indexing.transform(examples).coalesce(_MAX_TRAINING_TASKS))
+
+    scored = model.transform(hashing.transform(targets)).select(
+        *targets.columns,
+        F.lit(labels).alias("names"),
+        vector_to_array(F.col("score")).alias("scores"),
+        vector_to_array(F.col("probability")).alias("chances"),
     )
-    likeliest = "sort_array(zip_with(chances, names, (p, label) -> (-p AS doubt, label)))"
-    best = f"transform(slice({likeliest}, 1, {count}), e -> (e.label, -e.doubt AS probability))"
+    # Ranked by score, since a long text leaves all but one label a probability of exactly 0.
+    ranked = "sort_array(transform(names, (label, i) -> (-scores[i], label, chances[i] AS p)))"
+    best = f"transform(slice({ranked}, 1, {count}), e -> (e.label, e.p AS probability))"
     return scored.selectExpr(*targets.columns, f"{best} AS best")
 
 

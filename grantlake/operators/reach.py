@@ -26,8 +26,9 @@ from grantlake.operators.joins import splittable_join, union_all
 from grantlake.operators.numbering import top_per_key
 from grantlake.session import cut_lineage
 
-# Listing the pairs of the other groups gives at most this many rows per input row.
-CROWD_SIZE = 256
+# Listing the pairs of the other groups gives at most this many rows per input row. Ordinary
+# long lists, of some hundreds, have too few members in common to gain from being crowds.
+CROWD_SIZE = 1024
 
 # Names a set of crowds by 128 bits, without gathering the set in one place.
 _SET_NAME = "concat(bit_xor(xxhash64(crowd)), ':', bit_xor(xxhash64('again', crowd)))"

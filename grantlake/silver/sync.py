@@ -50,7 +50,7 @@ def sync_children(lake: Lake, name: str, run_time: datetime | None = None) -> Sy
         .where(f"{entity.source} IS NOT NULL")
     )
     before = table.read()
-    with cached(_newer_than_stored(lists, before)) as newer:
+    with cached(_newer_than_stored(entity, lists, before)) as newer:
         years = table.partitions_of(newer)
         stored = before.where(table.in_partitions(years))
         written = table.write(_replace_children(entity, stored, newer, run_time), run_time, years)
@@ -63,13 +63,13 @@ def sync_children(lake: Lake, name: str, run_time: datetime | None = None) -> Sy
     return Sync(counts, table.read())
 
 
-def _newer_than_stored(lists: DataFrame, stored: DataFrame) -> DataFrame:
+def _newer_than_stored(entity: Entity, lists: DataFrame, stored: DataFrame) -> DataFrame:
     known = stored.groupBy(*PROJECT_KEY).agg(
         F.expr("max(source_date) AS stored_date"), F.expr("count(*) AS stored_rows")
     )
     return (
         lists.join(known, PROJECT_KEY, "left")
-        .where("stored_rows IS NULL OR source_date > stored_date")
+        .where(f"IF(stored_rows IS NULL, size({entity.source}) > 0, source_date > stored_date)")
         .select(*lists.columns)
     )
 

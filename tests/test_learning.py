@@ -104,6 +104,19 @@ def test_suggestions_are_earlier_labels_even_for_records_without_features(spark)
     ]
 
 
+def test_runners_up_are_ranked_also_for_very_long_texts(spark):
+    def words(prefix, count):
+        return " ".join(f"{prefix}{n}" for n in range(count))
+
+    def categorised(name):
+        labelled = {"abstract_text": words(name, 3000), "spending_categories": [{"name": name}]}
+        return bronze_row(name, 1, year=2023, **labelled)
+
+    new = bronze_row("new", 1, abstract_text=" ".join(map(words, "abc", (10, 900, 3000))))
+    bronze = table_frame(spark, "bronze_projects", [*map(categorised, "abc"), new])
+    assert rows_of(suggest_categories(bronze)) == [("new", [], ["c", "b", "a"])]
+
+
 def test_without_training_rows_there_are_no_answers(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

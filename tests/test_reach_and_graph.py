@@ -88,7 +88,7 @@ def test_giant_teams_cost_no_pairs(spark):
     teams = spark.range(size).selectExpr(
         f"stack(3, id, -1L, id + {size // 2}, -2L, id, id DIV 1000) AS (member, team)"
     )
-    reach = among_members(teams, ["team"])
+    reach = among_members(teams, ["team"], crowd_size=256)
     assert rows_of(reach.counts().groupBy("reached").count()) == [
         (size, size),
         (size * 3 // 2, size // 2),
