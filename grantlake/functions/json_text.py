@@ -28,7 +28,7 @@ _FRAMED_VALUE = "get(parsed.items, 0)"
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'flaw')"
+    " 'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', 'flaw')"
 )
 
 # The variant types that each declared type accepts.

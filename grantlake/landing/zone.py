@@ -39,7 +39,11 @@ def read_lines(spark: SparkSession, zone: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, zone: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of the files below ``zone`` as they arrive, in the columns of ``read_lines``."""
+    """The lines of the files below ``zone`` as they arrive, in the columns of ``read_lines``.
+
+    Files are taken as soon as they appear, also those of a delivery that never finishes. Its
+    records land again with the next run, and merging them twice changes nothing.
+    """
     reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

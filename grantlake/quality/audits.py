@@ -136,7 +136,7 @@ def contradictions(projects: DataFrame, publications: DataFrame) -> DataFrame:
     """One row per project and rule that its own values break, with the size of the gap."""
     listed = publications.groupBy(*PROJECT_KEY).agg(F.expr("count(*) AS listed"))
     gaps = {
-        "cost_split": "direct_cost_amt + indirect_cost_amt - award_amount",
+        "cost_split": "CAST(direct_cost_amt AS decimal(20)) + indirect_cost_amt - award_amount",
         "budget_dates": "least(datediff(budget_end_date, budget_start_date), 0)",
         "project_dates": "least(datediff(project_end_date, project_start_date), 0)",
         "publication_count": "publication_count - nvl(listed, 0)",

@@ -71,6 +71,12 @@ def test_member_types_follow_the_spelling(spark):
     assert rows_of(members.select("field_name").distinct()) == [("a",)]
 
 
+def test_a_text_beyond_the_parsers_usual_limit_is_read_whole(spark):
+    huge = spark.range(1).selectExpr("to_json(struct(repeat('ab', 11e6 + id) AS name)) AS text")
+    parsed = with_object(huge, "text", SHAPE, "record")
+    assert rows_of(parsed, "length(record.name)") == [(22_000_000,)]
+
+
 def test_a_filter_on_a_parsed_field_does_not_parse_again(spark):
     texts = spark.range(3).selectExpr("to_json(struct(id AS n)) AS text")
     parsed = with_object(texts, "text", SHAPE, "record")

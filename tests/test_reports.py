@@ -82,6 +82,21 @@ def test_sub_projects_count_once_in_their_latest_version(spark, tmp_path):
     assert rows_of(rollup) == [("A", 2024, 3, 2, 50, 50)]
 
 
+def test_a_rule_with_a_null_input_is_not_broken_and_huge_costs_are_compared(spark, tmp_path):
+    largest = 2**63 - 1
+    projects = [
+        silver_row("huge", award_amount=largest, direct_cost_amt=largest, indirect_cost_amt=5),
+        silver_row("gaps", award_amount=1, direct_cost_amt=2, budget_start_date=day(9)),
+        silver_row("early", budget_start_date=day(9), budget_end_date=day(2), publication_count=3),
+    ]
+    data_dir = write_tables(tmp_path, silver_projects=projects, silver_publications=[])
+    assert rows_of(quality.project_consistency_audit(spark, data_dir).drop("fiscal_year")) == [
+        ("early", "budget_dates", -7),
+        ("early", "publication_count", 3),
+        ("huge", "cost_split", 5),
+    ]
+
+
 def test_only_null_empty_text_and_empty_lists_count_as_empty(spark, tmp_path):
     filled, empty = ["0", "false", "{}", '" "', '"null"', '"[]"', "[null]"], ["null", '""', "[ ]"]
     texts = [f'{{"a": {value}}}' for value in filled + empty] + ["{}"] * 22 + ["[]"]
