@@ -37,8 +37,9 @@ def merge_into(
     """Upsert ``batch`` by the table's key and commit the outcome as one snapshot.
 
     ``partitions`` must cover every row of the batch; the others are neither read nor written.
-    Of large partitions, only the files that hold one of the batch's keys are rewritten, so a
-    small batch costs a scan of the key columns and little more.
+    If they are large and the batch's keys prove small, the keys are broadcast to find the files
+    that hold them, and only these files are rewritten. A large batch would touch nearly every
+    file, so it rewrites its partitions without searching.
 
     ``drop_null_keys`` is for tables that allow no null keys although their seed may have some.
     Returns the whole table afterwards with the ``action`` and ``batch_rows`` of this merge.
@@ -56,7 +57,7 @@ def merge_into(
         rows, touched = table.read(), table.in_partitions(partitions)
         return commit(rows.where(touched), rows.where(~touched), replacing=partitions)
 
-    if not _worth_searching(table, partitions):
+    if not _worth_searching(table, batch, partitions):
         return rewrite_partitions()
     with cached(batch):
         names = _files_with_keys(table, batch, partitions)
@@ -75,24 +76,26 @@ def stream_changes(table: Table) -> DataFrame:
     return written.where("action != 'kept'").select(*spec.columns)
 
 
-def _worth_searching(table: Table, partitions: Partitions | None) -> bool:
+def _worth_searching(table: Table, batch: DataFrame, partitions: Partitions | None) -> bool:
     return (
         not table.reads_seed(partitions)
         and len(table.folders_of(partitions)) < MAX_FOLDERS
         and table.size_in_bytes(partitions) >= LARGE_TABLE_BYTES
+        and _key_bytes(batch, table.spec.keys) <= BROADCAST_KEY_BYTES
     )
 
 
+def _key_bytes(batch: DataFrame, keys: tuple[str, ...]) -> int:
+    entry_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
+    return batch.agg(F.sum(entry_bytes)).first()[0] or 0
+
+
 def _files_with_keys(
-    table: Table, batch: DataFrame, partitions: Partitions | None
+    table: Table, small_batch: DataFrame, partitions: Partitions | None
 ) -> list[str] | None:
     """The table's files that hold a key of the batch, or None if they are too many to track."""
-    keys = batch.select(*table.spec.keys)
-    entry_bytes = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
-    is_small = (keys.agg(F.sum(entry_bytes)).first()[0] or 0) <= BROADCAST_KEY_BYTES
-    wanted = F.broadcast(keys) if is_small else keys.distinct()
-
+    keys = F.broadcast(small_batch.select(*table.spec.keys))
     stored = table.read_with_files().where(table.in_partitions(partitions))
     allowance = MAX_REPLACED_FILES - len(table.replaced_files_of(partitions))
-    found = having_key(stored, wanted).select("table_file").distinct().take(max(allowance, 0) + 1)
+    found = having_key(stored, keys).select("table_file").distinct().take(max(allowance, 0) + 1)
     return sorted(row.table_file for row in found) if len(found) <= allowance else None

@@ -113,10 +113,12 @@ def test_a_second_writer_is_refused_instead_of_undoing_the_first(spark, lake):
         second.append(admin(spark, ("B", 2024, 1, "x")), moment(1))
 
 
-@pytest.mark.parametrize("key_limit", [1 << 20, 1], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize(
+    ("key_limit", "rewritten"), [(1 << 20, "ADEN"), (1, "ABCDEN")], ids=["small", "large"]
+)
 @pytest.mark.parametrize("replace", Replace)
-def test_a_large_table_rewrites_only_the_files_with_the_batchs_keys(
-    spark, tmp_path, monkeypatch, replace, key_limit
+def test_only_a_small_batch_rewrites_single_files_of_a_large_table(
+    spark, tmp_path, monkeypatch, replace, key_limit, rewritten
 ):
     stored = [("A", 2024, 2, "x"), ("B", 2024, 2, "x"), ("C", 2023, 2, "x"), (None, None, 2, "x")]
     stored += [("D", 2022, 2, "x"), ("E", 2024, None, "x")]
@@ -137,7 +139,7 @@ def test_a_large_table_rewrites_only_the_files_with_the_batchs_keys(
 
     assert outcomes[0] == outcomes[1]
     written = spark.read.parquet(f"{table.path}/snapshot=2")
-    assert [row[0] for row in content(written)] == [None, "A", "D", "E", "N"]
+    assert [row[0] for row in content(written)] == [None, *rewritten]
 
 
 @pytest.mark.parametrize(("limit", "value"), [("MAX_REPLACED_FILES", 1), ("MAX_FOLDERS", 2)])
