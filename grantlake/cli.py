@@ -7,6 +7,7 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from grantlake.plans.runs import backfill, refresh
 from grantlake.session import build_session
 from grantlake.silver.entities import ALL_ENTITIES
 from grantlake.silver.load import load_silver
+from grantlake.silver.sync import sync_children
 from grantlake.sources.catalog import BRONZE, TABLES
 from grantlake.sources.lake import Lake
 from grantlake.sources.upsert import stream_changes
@@ -36,6 +38,9 @@ _OPTIONS = {
     "--data": {"required": True, "help": "a folder of <name>.parquet tables, or a lake"},
     "--output": {"help": "write the result as Parquet into this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows of the result to show"},
+    "--before": {"type": datetime.fromisoformat, "help": "read the tables as of this UTC time"},
+    "--keep": {"type": int, "required": True, "help": "how many states to keep of each table"},
+    "entity": {"choices": ALL_ENTITIES, "help": "an entity that is a list in the record"},
     "name": {"help": "a name that the list command prints"},
     "statement": {"help": "Spark SQL in which every table goes by its name"},
 }
@@ -92,6 +97,11 @@ def _silver(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return load_silver(_lake(spark, given), given.years or DEFAULT_YEARS, given.entities).counts()
 
 
+def _sync(spark: SparkSession, given: argparse.Namespace) -> None:
+    """merge bronze into one child table, also deleting the children gone upstream"""
+    sync_children(_lake(spark, given), given.entity)
+
+
 def _gold(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """give new grants their ids and rebuild the star schema"""
     return table_report(build_star(_lake(spark, given)))
@@ -115,10 +125,18 @@ def _catch_up(spark: SparkSession, given: argparse.Namespace) -> None:
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """run SQL on the lake's tables"""
-    _lake(spark, given).create_views()
+    _lake(spark, given).create_views(given.before)
     return spark.sql(given.statement)
 
 
+def _unused(spark: SparkSession, given: argparse.Namespace) -> None:
+    """print the folders that only older states of the tables need; nothing is deleted"""
+    lake = Lake(spark, given.lake)
+    for name in lake.table_names():
+        for folder in lake.table(name).unused_folders(given.keep):
+            print(folder)
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """run a ready-made query on a folder of tables or a lake"""
     queries = ready_made_queries()
@@ -141,10 +159,12 @@ def _parser() -> argparse.ArgumentParser:
         "land": (_land, "--lake --seed --pages --years"),
         "bronze": (_bronze, "--lake --seed --years"),
         "silver": (_silver, "--lake --seed --years --entities"),
+        "sync": (_sync, "entity --lake --seed"),
         "gold": (_gold, "--lake --seed"),
         "backfill": (_backfill, "--lake --seed --years"),
         "catch-up": (_catch_up, "--lake --seed --entities --files-per-batch"),
-        "sql": (_sql, "statement --lake --seed"),
+        "sql": (_sql, "statement --lake --seed --before"),
+        "unused": (_unused, "--lake --keep"),
         "query": (_query, "name --data"),
     }
     parser = argparse.ArgumentParser(prog="grantlake", description=__doc__)

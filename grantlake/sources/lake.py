@@ -82,10 +82,11 @@ class Lake:
         ]
         return sorted({*written, *filter(self._seed_of, TABLES)})
 
-    def create_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name, as it stands now."""
+    def create_views(self, before: datetime | None = None) -> None:
+        """Give ``spark.sql`` every table under its name, as it stands now or stood earlier."""
         for name in self.table_names():
-            self.read(name).createOrReplaceTempView(name)
+            rows = self.table(name).read_before(before) if before else self.read(name)
+            rows.createOrReplaceTempView(name)
 
     def _seed_of(self, name: str) -> str | None:
         if self.seed is None or name not in TABLES:

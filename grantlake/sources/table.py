@@ -108,6 +108,17 @@ class Table:
         """Every committed state, oldest first. The seed that was written over is number 0."""
         return [self._note(number) for number in self._note_numbers()]
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The snapshot folders that the newest ``keep`` states don't need.
+
+        Folders newer than the current state aren't listed: a job may still be writing them.
+        """
+        if keep < 1:
+            raise ValueError("the current state must be kept")
+        used = {name.split("/")[0] for state in self.history()[-keep:] for name in state.folders}
+        names = [f"snapshot={n}" for n in self._folder_numbers() if n < self.current.number]
+        return [f"{self.path}/{name}" for name in names if name not in used]
+
     def write(
         self,
         rows: DataFrame,
@@ -122,7 +133,8 @@ class Table:
         appear only there.
         """
         self._require_current()
-        number = self._next_number()
+        # What a failed write left behind keeps its number.
+        number = max([self.current.number, *self._folder_numbers()]) + 1
         folder = f"snapshot={number}"
         rows.write.parquet(
             f"{self.path}/{folder}", partitionBy=self.spec.partition_by, compression="zstd"
@@ -212,11 +224,9 @@ class Table:
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return [f"{folder}/{n}" for n in names if n.startswith(f"{self.spec.partition_by}=")]
 
-    def _next_number(self) -> int:
-        """One more than any snapshot folder, so what a failed write left behind is skipped."""
+    def _folder_numbers(self) -> list[int]:
         names = files.list_names(self.spark, self.path)
-        taken = [int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot=")]
-        return max([self.current.number, *taken]) + 1
+        return sorted(int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot="))
 
     def _commit(self, snapshot: Snapshot) -> None:
         self._require_current()

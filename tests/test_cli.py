@@ -1,5 +1,6 @@
 import pytest
 
+from grantlake.arguments import utc_time
 from grantlake.cli import main, ready_made_queries
 from tests.support import extract_name, page, put_file, record, rows_of, write_tables
 
@@ -39,6 +40,26 @@ def test_the_stages_also_run_one_by_one(spark, lake, tmp_path):
     assert rows_of(lake.read("silver_projects"), "project_num") == [("A",), ("B",)]
 
 
+def test_deleted_children_stay_readable_until_their_folder_is_given_up(spark, lake, capsys):
+    def run(*words):
+        main([*words, "--lake", lake.root], spark)
+        return capsys.readouterr().out
+
+    def load(on, term):
+        put_file(lake.landing, extract_name(on), [record(terms=[term])])
+        run("bronze")
+        run("sync", "terms")
+
+    load(1, "dropped")
+    in_between = utc_time().isoformat()
+    load(2, "current")
+
+    select = "SELECT concat_ws('+', collect_list(term_text)) AS t FROM silver_terms"
+    assert "|current|" in run("sql", select)
+    assert "|dropped|" in run("sql", select, "--before", in_between)
+    assert f"{lake.root}/tables/silver_terms/snapshot=1" in run("unused", "--keep", "1").split()
+
+
 def test_reports_run_on_a_lake_and_say_what_it_lacks(spark, lake):
     put_file(lake.landing, extract_name(1, 2020), [record("A", 2020), record("B", 2020)])
     main(["backfill", "--years", "2020", "--lake", lake.root], spark)

@@ -76,6 +76,19 @@ def test_earlier_snapshots_stay_readable(spark, lake):
     assert content(reopened.read_before(moment(1))) == []
 
 
+def test_a_folder_is_unused_only_if_no_kept_state_reads_it(spark, lake):
+    table = lake.table(ADMIN)
+    for year in (2023, 2024, 2024, 2024):
+        table.write(admin(spark, ("A", year, 1, "x")), moment(1), [year])
+    Path(table.path, "snapshot=5").mkdir()
+
+    assert table.unused_folders(keep=1) == [f"{table.path}/snapshot={n}" for n in (2, 3)]
+    assert table.unused_folders(keep=2) == [f"{table.path}/snapshot=2"]
+    assert table.unused_folders(keep=9) == []
+    with pytest.raises(ValueError):
+        table.unused_folders(keep=0)
+
+
 def test_a_seed_serves_untouched_years_and_is_never_changed(spark, tmp_path):
     rows = [silver_row("A", 1, year, ic_code="old") for year in (2024, 2023, None)]
     seed = write_tables(tmp_path / "seed", **{ADMIN: rows})
