@@ -2,7 +2,7 @@
 
 An *owner* reaches an *item* if some group holds both: a person reaches the publications of
 their projects, and also the other people on them. Joining owners to items lists these pairs,
-which is fine while a group is small on at least one side. A group that is large on both is a
+which is fine while a group has few of them. A group with more than ``CROWD_SIZE`` squared is a
 *crowd*, and its pairs are never listed:
 
 * Owners in the same set of crowds form a *circle*, and items in the same set a *block*. All
@@ -104,27 +104,15 @@ def find_reach(
     owners: DataFrame, items: DataFrame, group: Sequence[str], crowd_size: int = CROWD_SIZE
 ) -> Reach:
     """Relate distinct rows of ``owner`` and group to distinct rows of ``item`` and group."""
-    group = list(group)
-    many_owners, many_items = (
-        side.groupBy(*group).count().where(F.col("count") > crowd_size) for side in (owners, items)
-    )
-    crowded = many_items.join(many_owners, group, "left_semi").selectExpr(
-        *group, f"md5(to_json(struct({', '.join(group)}))) AS crowd", "`count` AS size"
-    )
-    crowds = None
-    if not crowded.isEmpty():
-        crowded = cut_lineage(crowded)
-        crowds = _describe_crowds(*[splittable_join(s, crowded, group) for s in (owners, items)])
-        owners, items = (splittable_join(s, crowded, group, "left_anti") for s in (owners, items))
-    # The join multiplies rows, so it is spread by a shuffle even if a side could be broadcast.
-    meetings = splittable_join(owners, items.hint("merge"), group)
-    return Reach(meetings.select("owner", "item"), crowds)
+    sizes = union_all([owners, items]).groupBy(*group).agg(F.count("owner"), F.count("item"))
+    return _split_off_crowds(owners, items, sizes, group, crowd_size)
 
 
 def among_members(members: DataFrame, group: Sequence[str], crowd_size: int = CROWD_SIZE) -> Reach:
     """How distinct rows of ``member`` and group reach each other; everyone reaches themselves."""
     owners, items = (members.withColumnRenamed("member", side) for side in ("owner", "item"))
-    return find_reach(owners, items, group, crowd_size)
+    sizes = members.groupBy(*group).agg(F.count("*"), F.count("*"))
+    return _split_off_crowds(owners, items, sizes, group, crowd_size)
 
 
 def closest_partners(
@@ -157,6 +145,25 @@ def closest_partners(
     return top_per_key(pairs.where("shared > 1"), "owner", [F.desc("shared"), "item"], count)
 
 
+def _split_off_crowds(
+    owners: DataFrame, items: DataFrame, sizes: DataFrame, group: Sequence[str], crowd_size: int
+) -> Reach:
+    """``sizes`` has each group with its number of owners and of items."""
+    crowded = (
+        sizes.toDF(*group, "owners", "size")
+        .where(f"double(owners) * size > {crowd_size**2}")
+        .selectExpr(*group, f"md5(to_json(struct({', '.join(group)}))) AS crowd", "size")
+    )
+    crowds = None
+    if not crowded.isEmpty():
+        crowded = cut_lineage(crowded)
+        crowds = _describe_crowds(*[splittable_join(s, crowded, group) for s in (owners, items)])
+        owners, items = (splittable_join(s, crowded, group, "left_anti") for s in (owners, items))
+    # The join multiplies rows, so it is spread by a shuffle even if a side could be broadcast.
+    meetings = splittable_join(owners, items.hint("merge"), group)
+    return Reach(meetings.select("owner", "item"), crowds)
+
+
 def _describe_crowds(owners: DataFrame, items: DataFrame) -> Crowds:
     circles = cut_lineage(
         owners.groupBy("owner").agg(

@@ -82,6 +82,14 @@ def test_components_of_long_chains_in_any_order(spark):
     )
 
 
+def test_a_giant_team_with_some_hundred_items_is_a_crowd_too(spark):
+    owners = spark.range(200_000).selectExpr("id AS owner", "int(id < 0) AS team")
+    items = spark.range(900).selectExpr("id AS item", "int(id < 0) AS team")
+    reach = find_reach(owners, items, ["team"])
+    assert reach.meetings.isEmpty()
+    assert rows_of(reach.counts().groupBy("reached").count()) == [(900, 200_000)]
+
+
 def test_giant_teams_cost_no_pairs(spark):
     """Listing the pairs of these two teams would give 180 billion rows."""
     size = 300_000
