@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,13 +21,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+_COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_changing_settings = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -74,8 +77,19 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for several actions and release them afterwards."""
-    rows.persist()
+    """Keep ``rows`` for several actions and release them afterwards.
+
+    By default Spark caches every shuffle partition, however small, and each would later become
+    a task and a file. It is allowed to combine them for this cache only.
+    """
+    settings = rows.sparkSession.conf
+    with _changing_settings:
+        usual = settings.get(_COALESCE_CACHES)
+        settings.set(_COALESCE_CACHES, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHES, usual)
     try:
         yield rows
     finally:

@@ -9,6 +9,7 @@ from grantlake.bronze import queries as bronze
 from grantlake.operators.joins import splittable_join
 from grantlake.operators.numbering import number_rows, number_within
 from grantlake.quality import queries as quality
+from grantlake.session import cached
 from tests.support import executed_plan, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -37,6 +38,14 @@ def test_groups_are_numbered_across_blocks(spark):
     ]
 
 
+def test_a_small_cache_has_few_partitions_and_leaves_nothing_behind(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": 200}):
+        with cached(spark.range(1000).selectExpr("id % 500 AS n").distinct()) as rows:
+            assert rows.selectExpr("spark_partition_id()").distinct().count() == 1
+    assert not rows.is_cached
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(spark):
     rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
     rows = rows.selectExpr("key", "IF(key = 0, sha2(string(id), 512), '') AS payload")
