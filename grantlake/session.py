@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from grantlake.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -28,6 +33,8 @@ RECOMMENDED_SETTINGS = {
 }
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LIBRARY_ARCHIVE = "grantlake-modules.zip"
 _changing_settings = threading.Lock()
 
 
@@ -69,6 +76,34 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_work_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as Parquet, by default in the shared folder, and read them back.
+
+    Unlike a checkpoint, the table is compressed, can be read by column and has a size that the
+    planner knows. The shuffle files behind it are freed at once, as nothing will read them again.
+    """
+    spark = rows.sparkSession
+    path = path or new_work_folder(spark)
+    with _switched_on(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python workers import this package, even where it isn't installed."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _changing_settings:
+        if not package.is_dir() or any(f.endswith(_LIBRARY_ARCHIVE) for f in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        path = files.qualified(spark, f"{new_work_folder(spark)}/{_LIBRARY_ARCHIVE}")
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.spark_uri(spark, path))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a table of few files before costly work per row. A large one isn't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -82,14 +117,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     By default Spark caches every shuffle partition, however small, and each would later become
     a task and a file. It is allowed to combine them for this cache only.
     """
-    settings = rows.sparkSession.conf
-    with _changing_settings:
-        usual = settings.get(_COALESCE_CACHES)
-        settings.set(_COALESCE_CACHES, "true")
-        try:
-            rows.persist()
-        finally:
-            settings.set(_COALESCE_CACHES, usual)
+    with _changing_settings, _switched_on(rows.sparkSession, _COALESCE_CACHES):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -107,3 +136,16 @@ def side_by_side(
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [task.result() for task in running]
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    """Turn a setting on for a while. Of overlapping uses, the first one turns it off again."""
+    if spark.conf.get(setting) == "true":
+        yield
+        return
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, "false")
