@@ -33,7 +33,7 @@ _OUTLINE = pa.struct({"branches": pa.list_(_BRANCH), "blocks": pa.list_(_BLOCK)}
 def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
     """Per row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_chars``.
 
-    A branch stays if it has ``min_importance`` times the importance of the page's leading branch.
+    A branch stays if it has ``min_importance`` times the importance of the page's best branch.
     Blocks keep their order and are joined by line breaks, with single spaces inside.
 
     Null or empty HTML gives the empty text. A page without a host is a site of its own. Repeated
@@ -117,15 +117,22 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
 
 
 def _important_text(min_importance: float) -> Column:
-    """The leading branch is the one with the most text, weighed by its importance."""
+    """A branch that no other page has stays, but sets the standard only if it is the longest.
+
+    Judging by the page's own standard spares the article of a site whose pages are near copies.
+    """
 
     def rate(branch: Column) -> Column:
-        known = F.coalesce(F.col("ratings")[branch.node], F.lit(1.0))
-        return branch.withField("importance", F.when(branch.role != FURNITURE, known))
+        known = F.col("ratings")[branch.node]
+        importance = F.when(branch.role != FURNITURE, F.coalesce(known, F.lit(1.0)))
+        return branch.withField("importance", importance).withField("is_known", known.isNotNull())
 
     def text_of(branches: Column) -> Column:
-        weighed = F.transform(branches, lambda it: F.array(it.importance * it.chars, it.importance))
-        return let(F.array_max(weighed)[1] * min_importance, lambda cut: above(branches, cut))
+        rivals = F.filter(branches, lambda it: (it.role != FURNITURE) & (it.chars > 0))
+        longest = F.array_max(F.transform(rivals, lambda it: F.array(it.chars, it.importance)))
+        best_known = F.array_max(F.filter(rivals, lambda it: it.is_known).importance)
+        cut = F.greatest(longest[1], best_known) * min_importance
+        return let(cut, lambda least: above(branches, least))
 
     def above(branches: Column, cut: Column) -> Column:
         def stays(block: Column) -> Column:

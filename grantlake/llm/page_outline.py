@@ -55,7 +55,7 @@ def outline(site: str, html: str) -> dict:
     blocks, and ``branch`` an index into ``branches``. Any text is taken, however broken.
     """
     parser = _Outliner()
-    parser.feed(html.removeprefix("﻿"))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
     branches = parser.branches
     _number_nodes(site, branches)
