@@ -6,11 +6,12 @@ members and skips the rest.
 
 The rules are the same everywhere in the lake: a text that isn't exactly one JSON object gives
 null; a mistyped value gives null and leaves its siblings alone; a number in a text field
-becomes text.
+becomes its digits as written; of a repeated member the last one counts.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 
 Shape = str | list["Shape"] | dict[str, "Shape"]
 
-# Spark stops reading after the first JSON value and ignores what follows. Texts are therefore
-# parsed inside this frame, which comes out as written only around exactly one value.
-_FRAME = ('{"items":[', ',null,null],"closed":true}')
-_FRAME_INTACT = """
-    parsed.closed AND size(parsed.items) = 3
-    AND get(parsed.items, 1) IS NULL AND get(parsed.items, 2) IS NULL"""
-_FRAMED_VALUE = "get(parsed.items, 0)"
+# Spark stops reading after the first JSON value and ignores what follows. A text is therefore
+# parsed as the start of a list that must end with a seal in second place. List and seal have a
+# name that no text can know, so none can close the list or open another in its stead.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+_FRAME = (f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}')
+_FRAMED_VALUE = f"get(parsed.{_SEAL}, 0)"
+_AFTER_VALUE = f"IF(size(parsed.{_SEAL}) = 2, get(parsed.{_SEAL}, 1), NULL)"
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -39,29 +40,31 @@ _ACCEPTED_TYPES = {
     "boolean": "BOOLEAN",
 }
 
-_TYPE_OF_TAGGED_VALUE = """
-    CASE nvl(left(value, 1), 'n')
-        WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN '[' THEN 'array' WHEN '{' THEN 'object'
-        WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-        ELSE IF(value RLIKE '^-?[0-9]+$', 'integer', 'float') END"""
+# Everything up to the next number with a fraction or an exponent, and that number.
+_NEXT_FRACTION = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)(-?\d[\d.eE+-]*+)'
 
 
 def with_object(rows: DataFrame, text: str, shape: dict[str, Shape], name: str) -> DataFrame:
     """Add the struct ``name``, parsed from the JSON object in column ``text``, else null.
 
-    ``from_json`` is right for nearly every record. But it spells out an object, list or boolean
-    that stands in a text field, and it drops a whole list for one element that isn't an object.
-    Only records that show either sign are read again, as a variant, which knows the type of
-    each value but takes about three times as long.
+    For nearly every record one typed ``from_json`` follows the rules. Where a conversion failed,
+    or a text field may hold something that Spark has respelled, the rules are applied value by
+    value instead. That decides only the time taken, never the result.
     """
-    careful = _let("exact", f"try_parse_json({text})", _typed("exact", shape))
-    checked = f"coalesce(IF({_doubtful(_FRAMED_VALUE, shape)}, {careful}, NULL), {_FRAMED_VALUE})"
+    quick = ", ".join(f"{_FRAMED_VALUE}.{member} AS {member}" for member in shape)
+    fractions_quoted = f"""regexp_replace({tagged(text)}, r'{_NEXT_FRACTION}', '$1" $2"')"""
+    careful = _read_tagged_object(fractions_quoted, shape)
     # Spark also steps over some broken tokens as if they were mistyped values. A read that
     # converts nothing tells the two kinds of flaw apart.
-    sound = f"parsed.flaw IS NULL OR {_parse_framed(text, 'struct<unused: string>')}.flaw IS NULL"
-    record = f"IF({_FRAME_INTACT} AND ({sound}), {checked}, NULL)"
+    is_sound = f"{_parse_framed(text, 'struct<unused: string>')}.flaw IS NULL"
+    is_plain = f"parsed.flaw IS NULL AND NOT ({_may_be_respelled(text, shape)})"
+    record = f"""
+        CASE WHEN {_AFTER_VALUE}.{_SEAL} IS NULL OR {_FRAMED_VALUE} IS NULL THEN NULL
+             WHEN {is_plain} THEN struct({quick})
+             WHEN parsed.flaw IS NULL OR {is_sound} THEN {careful} END"""
+    parsed = _parse_framed(text, _type_of({**shape, _SEAL: "boolean"}))
     return (
-        rows.selectExpr("*", f"{_parse_framed(text, _type_of(shape))} AS parsed")
+        rows.selectExpr("*", f"{parsed} AS parsed")
         .selectExpr("* EXCEPT (parsed)", f"{record} AS checked")
         # Spark copies a projection into each filter that uses it, but not a generator's output.
         .selectExpr("* EXCEPT (checked)", f"explode(array(checked)) AS {name}")
@@ -70,7 +73,7 @@ def with_object(rows: DataFrame, text: str, shape: dict[str, Shape], name: str)
 
 def read_members(text: str) -> Column:
     """All members of the JSON object in column ``text`` as a map of variants, else null."""
-    return _member_map(text, "variant")
+    return F.expr(member_map(text, "variant"))
 
 
 def list_members(rows: DataFrame, text: str) -> DataFrame:
@@ -78,21 +81,18 @@ def list_members(rows: DataFrame, text: str) -> DataFrame:
 
     The new columns are the member's ``place`` from 0, ``field_name``, ``json_type`` and
     ``is_empty``, which holds for null, ``""`` and ``[]``. An object without members gives one
-    row with a null name. A number is an ``integer`` if written without fraction or exponent.
+    row with a null name.
     """
-    # Read as text, "12" and 12 look alike. A space after every quote sets strings apart and
-    # leaves the JSON as valid or invalid as it was.
-    tagged = f"""replace({text}, '"', '" ')"""
     kept = [name for name in rows.columns if name != text]
     return (
-        rows.select(*kept, F.explode(F.array(_member_map(tagged, "string"))).alias("members"))
+        rows.selectExpr(*kept, f"explode(array({member_map(tagged(text))})) AS members")
         .where("members IS NOT NULL")
         .selectExpr(*kept, "posexplode_outer(members) AS (place, name, value)")
         .selectExpr(
             *kept,
             "place",
-            """replace(substr(name, 2), '" ', '"') AS field_name""",
-            f"{_TYPE_OF_TAGGED_VALUE} AS json_type",
+            f"{untagged('name')} AS field_name",
+            f"{type_of_tagged('value')} AS json_type",
             "value IS NULL OR value IN (' ', '[]') AS is_empty",
         )
     )
@@ -109,25 +109,59 @@ def merged_maps(*maps: str) -> Column:
 
 def is_json(text: str) -> Column:
     """Whether column ``text`` holds exactly one JSON value of any type; never null."""
-    whole = f"({_FRAME_INTACT} AND parsed.flaw IS NULL) IS TRUE"
+    whole = f"(contains({_AFTER_VALUE}, '{_SEAL}') AND parsed.flaw IS NULL) IS TRUE"
     return F.expr(_let("parsed", _parse_framed(text, "string"), whole))
 
 
-def read_variant(value: str, shape: Shape) -> Column:
-    """The variant that the SQL expression ``value`` gives, converted to ``shape``."""
-    return F.expr(_typed(value, shape))
+def read_variant(value: str, shape: str | list[Shape]) -> Column:
+    """The variant that the SQL expression ``value`` gives, as a single value or a list."""
+    return F.expr(_read_variant(value, shape))
 
 
-def _parse_framed(text: str, item_type: str) -> str:
-    schema = f"items array<{item_type}>, closed boolean, flaw string"
-    return f"from_json(concat('{_FRAME[0]}', {text}, '{_FRAME[1]}'), '{schema}', {_STANDARD_JSON})"
+def tagged(text: str) -> str:
+    """SQL for the JSON text with a space after every quote.
+
+    Read as text, ``"12"`` and ``12`` look alike. The space sets strings apart and leaves the JSON
+    as valid or invalid as it was.
+    """
+    return f"""replace({text}, '"', '" ')"""
+
+
+def untagged(string: str) -> str:
+    """SQL for a name or a string as it was before the text was ``tagged``."""
+    return f"""replace(substr({string}, 2), '" ', '"')"""
 
 
-def _member_map(text: str, value_type: str) -> Column:
+def type_of_tagged(value: str) -> str:
+    """SQL for the JSON type of a value that was read as text from a ``tagged`` one.
+
+    A number is an ``integer`` if written without fraction or exponent.
+    """
+    return f"""
+        CASE nvl(left({value}, 1), 'n')
+            WHEN ' ' THEN 'string' WHEN 'n' THEN 'null' WHEN '[' THEN 'array'
+            WHEN '{{' THEN 'object' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
+            ELSE IF({value} RLIKE '^-?[0-9]+$', 'integer', 'float') END"""
+
+
+def member_map(text: str, value_type: str = "string") -> str:
+    """SQL for the members of the text as a map, or null unless it is exactly one JSON object."""
     unique = f"size(array_distinct(map_keys({_FRAMED_VALUE}))) = size({_FRAMED_VALUE})"
     members = f"IF({unique}, {_FRAMED_VALUE}, {_last_per_key(f'map_entries({_FRAMED_VALUE})')})"
-    whole = f"IF({_FRAME_INTACT} AND parsed.flaw IS NULL, {members}, NULL)"
-    return F.expr(_let("parsed", _parse_framed(text, f"map<string, {value_type}>"), whole))
+    is_whole = f"map_contains_key({_AFTER_VALUE}, '{_SEAL}') AND parsed.flaw IS NULL"
+    parsed = _parse_framed(text, f"map<string, {value_type}>")
+    return _let("parsed", parsed, f"IF({is_whole}, {members}, NULL)")
+
+
+def elements(value: str) -> str:
+    """SQL for the elements, as texts, of a tagged value that is a list; else null."""
+    listed = f"from_json({value}, 'array<string>', {_STANDARD_JSON})"
+    return f"IF(left({value}, 1) = '[', {listed}, NULL)"
+
+
+def _parse_framed(text: str, item_type: str) -> str:
+    schema = f"{_SEAL} array<{item_type}>, flaw string"
+    return f"from_json(concat('{_FRAME[0]}', {text}, '{_FRAME[1]}'), '{schema}', {_STANDARD_JSON})"
 
 
 def _last_per_key(entries: str) -> str:
@@ -146,42 +180,51 @@ def _type_of(shape: Shape) -> str:
     return f"array<{_type_of(shape[0])}>" if isinstance(shape, list) else shape
 
 
-def _members(path: str, shape: Shape, listed: bool = False) -> Iterator[tuple[str, Shape, bool]]:
-    """Every member at any depth: the expression for it, its shape, and whether it's in a list."""
-    element = shape[0] if isinstance(shape, list) else shape
-    if isinstance(element, dict):
-        listed = listed or isinstance(shape, list)
-        for name, member in element.items():
-            yield f"{path}.{name}", member, listed
-            yield from _members(f"{path}.{name}", member, listed)
-
-
-def _doubtful(record: str, shape: Shape) -> str:
-    """Whether a text looks like a spelled-out non-text, or a list may have been dropped."""
-    texts, signs = ["''"], []
-    for path, member, listed in _members(record, shape):
-        if member == "string" and not listed:
-            # One character more than "false" has settles the question, however long the text.
-            texts.append(f"left({path}, 6)")
-        elif member in ("string", ["string"]):
-            texts.append(path)
-        elif isinstance(member, list):
-            signs.append(f"parsed.flaw IS NOT NULL AND {path} IS NULL")
-    joined = f"concat_ws(chr(0), {', '.join(texts)})"
-    return " OR ".join([*signs, rf"{joined} RLIKE r'\x00([\[{{]|(true|false)(\x00|\z))'"])
-
-
-def _typed(value: str, shape: Shape) -> str:
-    if shape == "variant":
-        return value
+def _text_fields(path: str, shape: Shape, listed: bool = False) -> Iterator[str]:
+    """Every text at any depth. Outside lists, where texts can be long, only their start."""
     if isinstance(shape, list):
-        return f"transform(try_cast({value} AS array<variant>), e -> {_typed('e', shape[0])})"
+        yield from _text_fields(path, shape[0], listed=True)
+    elif isinstance(shape, dict):
+        for name, member in shape.items():
+            yield from _text_fields(f"{path}.{name}", member, listed)
+    elif shape == "string":
+        yield path if listed else f"left({path}, 10)"
+
+
+def _may_be_respelled(text: str, shape: Shape) -> str:
+    """``from_json`` prints an object, list, boolean or double that stands in a text field."""
+    joined = f"concat_ws(chr(0), {', '.join([repr(''), *_text_fields(_FRAMED_VALUE, shape)])})"
+    has_fraction = rf"{text} RLIKE r'[:,\[]\s*-?\d+[.eE]'"
+    return rf"""
+        {joined} RLIKE r'\x00([\[{{]|(true|false)(\x00|\z))'
+        OR {joined} RLIKE r'\x00(-?\d+\.|"?-?Inf)' AND {has_fraction}"""
+
+
+def _read_tagged_object(value: str, shape: dict[str, Shape]) -> str:
+    """A top-level ``variant`` can't be mistyped, and is taken from the typed parse."""
+    as_texts = ", ".join(f"` {name}` string" for name in shape)
+    members = [
+        f"{_FRAMED_VALUE}.{name}" if member == "variant" else _read_tagged(f"o.` {name}`", member)
+        for name, member in shape.items()
+    ]
+    named = ", ".join(f"{member} AS {name}" for name, member in zip(shape, members))
+    return _let("o", f"from_json({value}, '{as_texts}', {_STANDARD_JSON})", f"struct({named})")
+
+
+def _read_tagged(value: str, shape: Shape) -> str:
     if isinstance(shape, dict):
-        members = (
-            _typed(f"variant_get({value}, '$.{name}')", member) + f" AS {name}"
-            for name, member in shape.items()
-        )
-        accepted, converted = "OBJECT", f"struct({', '.join(members)})"
-    else:
-        accepted, converted = _ACCEPTED_TYPES[shape], f"try_cast({value} AS {shape})"
-    return f"IF(schema_of_variant({value}) RLIKE '^({accepted})', {converted}, NULL)"
+        return f"IF(left({value}, 1) = '{{', {_read_tagged_object(value, shape)}, NULL)"
+    if isinstance(shape, list):
+        return f"transform({elements(value)}, e -> {_read_tagged('e', shape[0])})"
+    if shape == "string":
+        return f"""IF({value} RLIKE '^[ 0-9-]', regexp_replace({value}, '(^|") ', '$1'), NULL)"""
+    start = "[tf]" if shape == "boolean" else "[0-9-]"
+    return f"IF({value} RLIKE '^{start}', try_cast({value} AS {shape}), NULL)"
+
+
+def _read_variant(value: str, shape: str | list[Shape]) -> str:
+    if isinstance(shape, list):
+        element = _read_variant("e", shape[0])
+        return f"transform(try_cast({value} AS array<variant>), e -> {element})"
+    is_accepted = f"schema_of_variant({value}) RLIKE '^({_ACCEPTED_TYPES[shape]})'"
+    return f"IF({is_accepted}, try_cast({value} AS {shape}), NULL)"

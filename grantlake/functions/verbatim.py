@@ -12,7 +12,8 @@ def verbatim_elements(text: str, member: str) -> Column:
     """The elements of list ``member`` of the JSON object in column ``text``, as written there.
 
     Line breaks between tokens become spaces, so that each element is one line. The result is
-    empty unless the text is exactly one JSON object with such a list.
+    empty unless the text is exactly one JSON object with such a list. A value that is nested
+    too deeply to be decoded is cut out by its brackets, for later stages to judge.
 
     Spark's own JSON functions print what they parsed: they shorten long fractions, respell
     numbers and escapes, and unquote texts. Raw data must not change, so this one step runs in
@@ -20,35 +21,52 @@ def verbatim_elements(text: str, member: str) -> Column:
     that they travel with the task and executors need no copy of this package.
     """
     separators = re.compile(r"[ \t\r\n,:]*")
+    strings_and_brackets = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[\[\]{}]')
 
     def reject(constant):
         raise ValueError(f"{constant} is not JSON")
 
-    def element_spans(body, decoder):
-        spans = []
+    def end_of_value(body, start, decoder):
+        try:
+            return decoder.raw_decode(body, start)[1]
+        except RecursionError:
+            depth = 0
+            for token in strings_and_brackets.finditer(body, start):
+                depth += (token[0] in "[{") - (token[0] in "]}")
+                if depth == 0:
+                    return token.end()
+            raise ValueError("a bracket is never closed") from None
+
+    def value_spans(body, decoder):
+        """The spans of the wanted elements, and those of all values that have been checked."""
+        wanted, checked = [], []
         at = separators.match(body, body.index("{") + 1).end()
-        while body[at] != "}":
+        while body[at] == '"':
             name, at = decoder.raw_decode(body, at)
-            at = separators.match(body, at).end()
-            if name == member and body[at] == "[":
-                spans, at = [], at + 1
+            start = separators.match(body, at).end()
+            if name == member and body[start] == "[":
+                wanted, at = [], start + 1
                 while body[(start := separators.match(body, at).end())] != "]":
-                    at = decoder.raw_decode(body, start)[1]
-                    spans.append((start, at))
+                    at = end_of_value(body, start, decoder)
+                    wanted.append((start, at))
+                checked += wanted
                 at = start + 1
             else:
-                at = decoder.raw_decode(body, at)[1]
+                at = end_of_value(body, start, decoder)
+                checked.append((start, at))
             at = separators.match(body, at).end()
-        return spans
+        return wanted, checked
 
     def cut(body, decoder):
-        spans = element_spans(body, decoder)
-        # The elements are known to be valid by now. What lies around them is checked here.
-        edges = [0, *(edge for span in spans for edge in span), len(body)]
+        if not body.lstrip().startswith("{"):
+            return []
+        wanted, checked = value_spans(body, decoder)
+        # What lies around the values is checked here.
+        edges = [0, *(edge for span in checked for edge in span), len(body)]
         outline = decoder.decode(" 0 ".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        if not isinstance(outline, dict) or not isinstance(outline.get(member), list):
+        if not isinstance(outline.get(member), list):
             return []
-        return [body[a:b].replace("\r", " ").replace("\n", " ") for a, b in spans]
+        return [body[a:b].replace("\r", " ").replace("\n", " ") for a, b in wanted]
 
     @F.arrow_udf("array<string>")
     def cut_all(bodies: pa.Array) -> pa.Array:
@@ -57,7 +75,7 @@ def verbatim_elements(text: str, member: str) -> Column:
         for body in bodies:
             try:
                 lists.append(cut(body.as_py() or "", decoder))
-            except (ValueError, IndexError, RecursionError):
+            except (ValueError, IndexError):
                 lists.append([])
         return pa.array(lists, pa.list_(pa.string()))
 

@@ -1,70 +1,67 @@
 """Counting the nested members of JSON objects whose schema isn't known."""
 
-import json
-from collections import Counter, defaultdict
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from grantlake.functions.json_text import elements, member_map, tagged, type_of_tagged, untagged
+from grantlake.operators.joins import union_all
+from grantlake.session import cut_lineage
+
+# Most records are done in one pass. Deeper ones are set aside and take further passes.
+_LEVELS_PER_PASS = 3
 
 
 def count_paths(rows: DataFrame, text: str, by: str) -> DataFrame:
     """Partial counts of the JSON objects in column ``text`` that have a path with some type.
 
-    The columns are ``by``, ``field_path``, ``json_type`` and ``records``; a combination comes
-    once per batch of rows, for the caller to add up. Paths look like ``a``, ``a.b`` and
-    ``a[].b``, to any depth and through every element. Texts that aren't objects are ignored.
+    The columns are ``by``, ``field_path``, ``json_type`` and ``records``; a combination may come
+    several times, for the caller to add up. Paths look like ``a``, ``a.b`` and ``a[].b``, to any
+    depth and through every element. Texts that aren't objects are ignored.
 
-    Spark's functions can't descend to an unknown depth, so the walk is Python. The helpers are
-    nested so that they travel with the task and executors need no copy of this package.
+    A record stays one row while its objects are opened level by level, so its paths are made
+    distinct where it is read and only counts are shuffled.
     """
-    type_names = {
-        type(None): "null",
-        bool: "boolean",
-        int: "integer",
-        float: "float",
-        str: "string",
-        list: "array",
-        dict: "object",
-    }
-
-    def reject(constant):
-        raise ValueError(f"{constant} is not JSON")
-
-    def typed_paths(record):
-        found, pending = set(), [("", record)]
-        while pending:
-            prefix, members = pending.pop()
-            for name, value in members.items():
-                path, kind = prefix + name, type(value)
-                found.add((path, kind))
-                if kind is dict:
-                    pending.append((path + ".", value))
-                elif kind is list:
-                    pending += [(path + "[].", item) for item in value if type(item) is dict]
-        return found
+    whole = f"array(('' AS prefix, {tagged(text)} AS object)) AS pending"
+    records = rows.selectExpr(by, "1L AS records", "array() AS found", whole)
+    counts = []
+    while not counts or not records.isEmpty():
+        for _ in range(_LEVELS_PER_PASS):
+            records = _open_pending(records, by)
+        outcome = cut_lineage(
+            records.selectExpr(
+                by,
+                "records",
+                "IF(size(pending) > 0, (found, pending), NULL) AS unfinished",
+                "explode_outer(IF(size(pending) > 0, NULL, found)) AS typed_path",
+            )
+            .groupBy(by, "unfinished", "typed_path")
+            .agg(F.expr("sum(records) AS records"))
+        )
+        counts.append(outcome.where("typed_path IS NOT NULL"))
+        records = outcome.where("unfinished IS NOT NULL").select(by, "records", "unfinished.*")
+    return union_all(counts).selectExpr(
+        by,
+        "split(typed_path, ' ', 2)[1] AS field_path",
+        "split(typed_path, ' ', 2)[0] AS json_type",
+        "records",
+    )
 
-    def count_batches(batches):
-        decode = json.JSONDecoder(parse_constant=reject).decode
-        for batch in batches:
-            counts = defaultdict(Counter)
-            for group, line in zip(batch[by].to_pylist(), batch[text].to_pylist()):
-                try:
-                    record = decode(line or "")
-                except (ValueError, RecursionError):
-                    continue
-                if type(record) is dict:
-                    counts[group].update(typed_paths(record))
-            for group, found in counts.items():
-                # An escape can spell half a surrogate pair, which UTF-8 can't hold.
-                paths = [path.encode(errors="replace") for path, _ in found]
-                yield pa.record_batch(
-                    {
-                        by: pa.array([group] * len(found), batch[by].type),
-                        "field_path": pa.array(paths, pa.string()),
-                        "json_type": pa.array([type_names[kind] for _, kind in found], pa.string()),
-                        "records": pa.array(found.values(), pa.int64()),
-                    }
-                )
 
-    schema = f"{by} {dict(rows.dtypes)[by]}, field_path string, json_type string, records bigint"
-    return rows.select(by, text).mapInArrow(count_batches, schema)
+def _open_pending(records: DataFrame, by: str) -> DataFrame:
+    """Add the members of the ``pending`` objects to ``found``; the objects inside are next."""
+    member = f"(concat(o.prefix, {untagged('e.key')}) AS path, e.value AS value)"
+    entries = f"nvl(map_entries({member_map('o.object')}), array())"
+    members = f"flatten(transform(pending, o -> transform({entries}, e -> {member})))"
+    inside = f"""
+        transform(
+            filter(coalesce({elements("m.value")}, array(m.value)), v -> left(v, 1) = '{{'),
+            v -> (concat(m.path, IF(left(m.value, 1) = '[', '[].', '.')) AS prefix, v AS object))"""
+    typed_paths = f"transform(members, m -> concat({type_of_tagged('m.value')}, ' ', m.path))"
+    return records.selectExpr(by, "records", "found", f"{members} AS members").selectExpr(
+        by,
+        "records",
+        f"array_union(found, {typed_paths}) AS found",
+        f"flatten(transform(members, m -> {inside})) AS pending",
+    )

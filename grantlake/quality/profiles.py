@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.json_text import list_members
 from grantlake.operators.census import count_paths
-from grantlake.operators.numbering import rank_report
+from grantlake.operators.numbering import number_rows
+from grantlake.session import cut_lineage
 
 
 def field_types(lines: DataFrame) -> DataFrame:
@@ -34,18 +35,20 @@ def field_coverage(bronze: DataFrame) -> DataFrame:
     Null, ``""`` and ``[]`` are empty. The percentage is of all records, so a missing field
     lowers it without counting as empty.
     """
-    fields = (
+    fields = cut_lineage(
         list_members(bronze, "data_object")
         .groupBy("field_name")
         .agg(
             F.expr("count_if(NOT is_empty) AS filled_count"),
             F.expr("count_if(is_empty) AS empty_count"),
-            F.expr("sum(count_if(nvl(place, 0) = 0)) OVER () AS records"),
+            F.expr("count_if(nvl(place, 0) = 0) AS opened"),
         )
     )
-    hundredths = F.expr("(20000 * filled_count + records) DIV (2 * records)")
+    records = fields.selectExpr("nvl(sum(opened), 1)").first()[0]
+    hundredths = F.expr(f"(20000 * filled_count + {records}L) DIV (2 * {records}L)")
     report = fields.where("field_name IS NOT NULL").withColumn("coverage_pct", hundredths / 100)
-    return rank_report(report.drop("records"), [F.desc("filled_count"), "field_name"])
+    ranked = number_rows(report.drop("opened"), [F.desc("filled_count"), "field_name"], "rank_no")
+    return ranked.withColumn("rank_no", F.col("rank_no").cast("int"))
 
 
 def path_inventory(bronze: DataFrame) -> DataFrame:

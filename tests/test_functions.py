@@ -40,11 +40,31 @@ def test_mistyped_values_become_null_and_spare_their_siblings(spark):
     assert applied(spark, expected, "record") == expected
 
 
+def test_a_value_never_depends_on_its_neighbours(spark):
+    members = {
+        '"name": 12345678.5': ("12345678.5", None, None),
+        '"name": 5.0': ("5.0", None, None),
+        '"name": -1.50e400': ("-1.50e400", None, None),
+        '"name": 99999999999999999999': ("99999999999999999999", None, None),
+        '"name": " 1.5\\" x", "n": 1': (' 1.5" x', 1, None),
+        '"name": "", "n": 1, "n": "one"': ("", None, None),
+        '"name": "a", "name": {"a": 1}': (None, None, None),
+        '"n": 1, "n": 2, "items": [{"id": 1}, 7]': (None, 2, [(1, None), None]),
+        '"items": [{"id": 1.5, "ok": false}, {"id": 3}]': (None, None, [(None, False), (3, None)]),
+    }
+    neighbours = ['"title": "plain"', '"title": "[18F] imaging"', '"title": true, "title": 0.5']
+    expected = {f"{{{own}, {other}}}": members[own] for own in members for other in neighbours}
+    texts = frame(spark, "text string", zip(expected))
+    parsed = with_object(texts, "text", SHAPE | {"title": "string"}, "record")
+    assert dict(rows_of(parsed.select("text", F.col("record").dropFields("title")))) == expected
+
+
 def test_only_exactly_one_json_value_is_read(spark):
     # Made-up texts, broken on purpose.
     broken = ["", " ", "{bad", '{"n": 1', '{"n": 1} x', "{}{}", "{},{}", "{}]", "{}]}", "{'n': 1}"]
     broken += ['{"n": NaN}', '{"n": 1,}', '{"name": "a\tb"}', '{"n": 01}', '{}],"x":[{}', None]
     broken += ["{},null,null]}", "{},null", '{},{},{}],"x":[{}']
+    broken += ['{"name":"B"},null,null],"x":[1', '{}],"items":[{}']
     other_values = ["null", "42", '"text"', "true", '[{"n": 1}]']
     objects = ["{}", ' {"n": 1} ', '{"unknown": [1, {"a": null}]}']
     checks = F.struct(is_json("text"), F.isnotnull("record"), read_members("text").isNotNull())
@@ -81,8 +101,8 @@ def test_a_filter_on_a_parsed_field_does_not_parse_again(spark):
     texts = spark.range(3).selectExpr("to_json(struct(id AS n)) AS text")
     parsed = with_object(texts, "text", SHAPE, "record")
     plan = executed_plan(parsed.where("record.n > 0").select("record.name", "record.items"))
-    # The second call is the syntax check, which only flawed records reach.
-    assert plan.count("from_json(") == 2 and plan.count("StructField(unused") == 1
+    # The second parse of a whole text is the syntax check, which only flawed records reach.
+    assert plan.count("from_json(StructField(seal_") == 2 and plan.count("StructField(unused") == 1
 
 
 def test_list_elements_are_cut_out_unchanged(spark):

@@ -97,6 +97,6 @@ def test_reconciliation_reads_no_json(spark, data_dir):
 def test_raw_records_are_scanned_and_parsed_once(spark, data_dir, query):
     plan = executed_plan(query(spark, data_dir))
     assert plan.count("FileScan") == 1
-    # The second call is the syntax check, which only flawed records reach.
-    assert plan.count("from_json(") == 2 and plan.count("StructField(unused") == 1
+    # The second parse of a whole text is the syntax check, which only flawed records reach.
+    assert plan.count("from_json(StructField(seal_") == 2 and plan.count("StructField(unused") == 1
     assert "Join" not in plan and "Python" not in plan
