@@ -1,28 +1,27 @@
 """The usual award for a kind of project.
 
-Activity, award type, mechanism and institute each scale an award by some factor, so the model
-is a ridge regression of its logarithm on these codes. Spark sums up the normal equations, whose
-size depends only on ``CODES_PER_FIELD``. It sums whole numbers, so neither row order nor
+Activity, award type, mechanism and institute each scale an award by some factor, so the model is a
+ridge regression of its logarithm on these codes. It is fitted by backfitting: each field in turn
+gets the effects that best explain what the others leave over. The effects stay in tables, so a
+field may have any number of codes. All sums are of whole numbers, so neither row order nor
 partitioning can change an estimate.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.analytics.funding import REPORT_YEAR, of_year, with_institute
-from grantlake.operators.numbering import top_per_key
+from grantlake.operators.joins import splittable_join
 from grantlake.session import cut_lineage
 
 FIELDS = ["activity_code", "award_type", "funding_mechanism", "ic_code"]
 
-# The most common codes of a field get a factor each. All others share the field's first slot.
-CODES_PER_FIELD = 255
-RIDGE = 1.0
+# A code's effect is shrunk as if it also had this many average awards.
+RIDGE = 0.25
+SWEEPS = 3
 
-_SLOTS_PER_FIELD = CODES_PER_FIELD + 1
 _LOG_UNITS = 10_000
 
 
@@ -31,8 +30,8 @@ def estimate_awards(
 ) -> DataFrame:
     """Estimate one year's awards from the positive awards of earlier years.
 
-    A missing, rare or unseen code counts as the average one. Without any earlier award the
-    estimates are null.
+    A missing or unseen code counts as the average one. Without any earlier award the estimates
+    are null.
     """
     examples = with_institute(projects, administering)
     kinds = cut_lineage(
@@ -43,55 +42,25 @@ def estimate_awards(
             F.expr(f"sum(bigint(rint(ln(award_amount) * {_LOG_UNITS}))) AS log_sum"),
         )
     )
-    slots = _slots(kinds)
-    effects = _fit(kinds.withColumn("slots", F.array(*slots)))
-    estimate = F.lit(None).cast("double")
-    if effects is not None:
-        table = F.from_json(F.lit(str(effects.tolist())), "array<double>")
-        estimate = F.exp(sum(F.get(table, slot) for slot in slots))
-    return of_year(examples, fiscal_year).select(
-        "project_num", "award_amount", estimate.alias("estimated_amount")
-    )
-
+    mean = F.lit(kinds.selectExpr("sum(log_sum) DIV sum(awards)").first()[0]).cast("bigint")
+    fitted = _backfit(kinds.withColumn("log_sum", F.col("log_sum") - F.col("awards") * mean))
 
-def _slots(kinds: DataFrame) -> list[Column]:
-    """For each field, the position of a row's code among the model's effects."""
-    usage = (
-        kinds.unpivot("awards", FIELDS, "field", "code")
-        .where("code IS NOT NULL")
-        .groupBy("field", "code")
-        .agg(F.expr("sum(awards) AS awards"))
-    )
-    common = top_per_key(usage, "field", [F.desc("awards"), "code"], CODES_PER_FIELD).collect()
-    slots = []
-    for field_no, field in enumerate(FIELDS):
-        codes = F.lit(sorted(row.code for row in common if row.field == field))
-        place = F.coalesce(F.array_position(codes.cast("array<string>"), F.col(field)), F.lit(0))
-        slots.append(place.cast("int") + field_no * _SLOTS_PER_FIELD)
-    return slots
+    targets = of_year(examples, fiscal_year).select("project_num", "award_amount", *FIELDS)
+    for field in FIELDS:
+        effects = fitted.select(field, f"{field}_effect").distinct()
+        targets = splittable_join(targets, effects, [field], "left")
+    log_units = sum((F.expr(f"nvl({field}_effect, 0)") for field in FIELDS), mean)
+    estimate = F.exp(log_units / _LOG_UNITS).alias("estimated_amount")
+    return targets.select("project_num", "award_amount", estimate)
 
 
-def _fit(kinds: DataFrame) -> np.ndarray | None:
-    """The effects by slot, such that a row's four add up to its expected logarithm."""
-    sums = (
-        kinds.withColumn("row", F.explode("slots"))
-        .withColumn("column", F.explode("slots"))
-        .groupBy("row", "column")
-        .agg(F.sum("awards"), F.sum("log_sum") / _LOG_UNITS)
-        .collect()
-    )
-    if not sums:
-        return None
-    size = len(FIELDS) * _SLOTS_PER_FIELD
-    together, log_sums = np.zeros((size, size)), np.zeros(size)
-    for row, column, awards, log_sum in sums:
-        together[row, column] = awards
-        if row == column:
-            log_sums[row] = log_sum
-    awards = together.diagonal()
-    mean = log_sums.sum() / awards.sum()
-    effects = np.linalg.solve(together + RIDGE * np.eye(size), log_sums - mean * awards)
-
-    by_field = effects.reshape(len(FIELDS), -1)
-    by_field[:, 0] = np.average(by_field, axis=1, weights=awards.reshape(by_field.shape))
-    return by_field.ravel() + mean / len(FIELDS)
+def _backfit(kinds: DataFrame) -> DataFrame:
+    """Add the ``<field>_effect`` of each code to the kinds of project, whose sums are centred."""
+    kinds = kinds.withColumns({f"{field}_effect": F.lit(0) for field in FIELDS})
+    for field in FIELDS * SWEEPS:
+        others = " + ".join(f"nvl({other}_effect, 0)" for other in FIELDS if other != field)
+        effect = f"sum(log_sum - awards * ({others})) / (sum(awards) + {RIDGE}D)"
+        effects = kinds.groupBy(field).agg(F.expr(f"bigint(rint({effect})) AS {field}_effect"))
+        refitted = splittable_join(kinds.drop(f"{field}_effect"), effects, [field], "left")
+        kinds = cut_lineage(refitted)
+    return kinds

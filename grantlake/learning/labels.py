@@ -1,29 +1,25 @@
-"""Routing projects to institutes and spending categories by their text, with naive Bayes."""
+"""Routing projects to institutes and spending categories by their text, with naive Bayes.
+
+The model is a table with a row per word and label that occur together, so there may be any number
+of either. Scores are sums of whole numbers, and so the same in any row order.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.analytics.funding import REPORT_YEAR, of_year, with_institute
 from grantlake.bronze.versions import latest_projects
 from grantlake.functions.keys import PROJECT_KEY
-from grantlake.session import cut_lineage
+from grantlake.operators.joins import splittable_join, union_all
+from grantlake.session import cut_lineage, write_work_table
 from grantlake.sources.records import record_shape
 
-# A model has one weight per label and hashed word, and every executor gets a copy. With many
-# labels the words share fewer buckets, so that the copy never exceeds 16 MB.
-MAX_WEIGHTS = 1 << 21
-MAX_BUCKETS = 1 << 16
-MAX_LABELS = 2048
-
-SMOOTHING = 0.05
+# A label's words are this much those of all training texts, and for the rest its own.
+SMOOTHING = 0.3
 
-# Every training task hands on a whole table of counts, so their number mustn't follow the data.
-_MAX_TRAINING_TASKS = 8192
+_LOG_UNITS = 10**6
 
 
 def route_to_institutes(
@@ -72,33 +68,57 @@ def suggest_categories(
 def rank_labels(training: DataFrame, targets: DataFrame, count: int) -> DataFrame:
     """Learn ``labels`` from ``tokens`` and add the ``best`` few, with probabilities, to targets.
 
-    Training only counts words, so it takes one pass and gives the same model in any row order.
+    Targets are told apart by ``project_num``. A label that shares no token with a target scores
+    its prior and no more, so of those only the ``count`` most common need a row.
     """
-    used = training.selectExpr("explode(labels)").distinct().limit(MAX_LABELS + 1)
-    labels = sorted(row[0] for row in used.collect())
-    if len(labels) > MAX_LABELS:
-        raise ValueError(f"can't learn more than {MAX_LABELS} different labels")
-    if not labels:
-        nothing = F.array().cast("array<struct<label: string, probability: double>>")
-        return targets.withColumn("best", nothing)
-
-    buckets = min(MAX_BUCKETS, MAX_WEIGHTS // len(labels))
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=buckets, binary=True)
-    indexing = StringIndexerModel.from_labels(labels, inputCol="name", outputCol="label")
-    examples = hashing.transform(training).selectExpr("features", "explode(labels) AS name")
-    learner = NaiveBayes(smoothing=SMOOTHING, predictionCol="", rawPredictionCol="score")
-    model = learner.fit(indexing.transform(examples).coalesce(_MAX_TRAINING_TASKS))
-
-    scored = model.transform(hashing.transform(targets)).select(
-        *targets.columns,
-        F.lit(labels).alias("names"),
-        vector_to_array(F.col("score")).alias("scores"),
-        vector_to_array(F.col("probability")).alias("chances"),
+    examples = training.selectExpr("explode(labels) AS label", "tokens")
+    uses = write_work_table(examples.groupBy("label").count())
+    total = uses.selectExpr("nvl(sum(`count`), 1)").first()[0]
+    usual = [row.label for row in uses.orderBy(F.desc("count"), "label").take(count)]
+
+    tokens = targets.selectExpr("project_num", "explode(array_distinct(tokens)) AS token")
+    fallbacks = F.explode(F.lit(usual).cast("array<string>")).alias("label")
+    matches = tokens.join(_evidence(examples), "token")
+    sums = (
+        union_all([matches, targets.select("project_num", fallbacks)])
+        .groupBy("project_num", "label")
+        .agg(F.expr(f"nvl(sum(evidence), 0) / {_LOG_UNITS} AS evidence"))
+    )
+    scored = splittable_join(sums, uses, ["label"]).withColumn("prior", F.col("count") / total)
+    best = _best_labels(scored.withColumn("score", F.expr("evidence + ln(prior)")), count)
+    answered = targets.join(best, "project_num", "left")
+    return answered.withColumn("best", F.expr("nvl(best, array())"))
+
+
+def _evidence(examples: DataFrame) -> DataFrame:
+    """How much likelier a token makes each label that it was seen with, as a logarithm."""
+    pairs = examples.selectExpr("label", "explode(array_distinct(tokens)) AS token")
+    counts = write_work_table(pairs.groupBy("label", "token").agg(F.expr("count(*) AS n")))
+    total = counts.selectExpr("nvl(sum(n), 1)").first()[0]
+    joined = counts
+    for key in ("label", "token"):
+        sums = counts.groupBy(key).agg(F.expr(f"sum(n) AS {key}_n"))
+        joined = splittable_join(joined, sums, [key])
+    lift = F.expr(f"n / label_n / (token_n / {total})")
+    evidence = F.round(F.log1p(lift * (1 - SMOOTHING) / SMOOTHING) * _LOG_UNITS).cast("bigint")
+    return write_work_table(joined.select("token", "label", evidence.alias("evidence")))
+
+
+def _best_labels(scored: DataFrame, count: int) -> DataFrame:
+    """Ranked by score, since a long text leaves all but one label a probability of exactly 0."""
+    by_score = Window.partitionBy("project_num").orderBy(F.desc("score"), "label")
+    whole = by_score.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    odds = F.expr("exp(score - top)")
+    unlisted = F.greatest(1 - F.sum("prior").over(whole), F.lit(0)) * F.exp(-F.col("top"))
+    ranked = F.sort_array(F.collect_list(F.struct("rank_no", "label", "probability")))
+    return (
+        scored.withColumn("top", F.max("score").over(whole))
+        .withColumn("probability", odds / (F.sum(odds).over(whole) + unlisted))
+        .withColumn("rank_no", F.row_number().over(by_score))
+        .where(F.col("rank_no") <= count)
+        .groupBy("project_num")
+        .agg(ranked.alias("best"))
     )
-    # Ranked by score, since a long text leaves all but one label a probability of exactly 0.
-    ranked = "sort_array(transform(names, (label, i) -> (-scores[i], label, chances[i] AS p)))"
-    best = f"transform(slice({ranked}, 1, {count}), e -> (e.label, e.p AS probability))"
-    return scored.selectExpr(*targets.columns, f"{best} AS best")
 
 
 def _words(*texts: str) -> Column:

@@ -1,69 +1,77 @@
-"""Research topics, found by clustering projects on their terms."""
+"""Research topics, found by clustering projects on their exact terms.
 
-from __future__ import annotations
+The centres are a table with a row per topic and term, so the vocabulary may have any size. The
+starting points follow from the terms alone and all sums are of whole numbers, so the topics are the
+same on every run and on every cluster.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.analytics.funding import with_institute
 from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY
-from grantlake.session import cut_lineage
+from grantlake.operators.joins import splittable_join, union_all
+from grantlake.operators.numbering import top
+from grantlake.session import write_work_table
 
-TERM_BUCKETS = 1 << 14
+PASSES = 6
 
-# Far more hashes than buckets, so that hashing twice adds hardly any collisions.
-_TERM_HASHES = 1 << 20
-_PROJECTS_PER_TASK = 20_000
-_MAX_TASKS = 8192
-_PASSES = 10
-_SEED = 1
+_WEIGHT_UNITS = 10_000
+_CENTRE_UNITS = 10**9
 
 
 def cluster_topics(terms: DataFrame, administering: DataFrame, topic_count: int = 32) -> DataFrame:
     """Give every project a ``topic_id`` by spherical k-means on its terms.
 
     Terms are weighted by rarity, so that one which most projects carry doesn't pull them into
-    one topic. The institute is added afterwards, only to judge the topics by. Terms are hashed
-    before they are gathered, which bounds a project's vector however many it has.
+    one topic. A project that shares no term with any topic is in topic 0. The institute is added
+    afterwards, only to judge the topics by.
     """
-    bags = cut_lineage(
-        terms.where(HAS_PROJECT)
+    terms = terms.where(HAS_PROJECT).select(*PROJECT_KEY, "term_text")
+    projects = terms.groupBy(*PROJECT_KEY).agg(F.expr("bit_xor(xxhash64(term_text)) AS term_set"))
+    vectors = write_work_table(_unit_vectors(terms, projects.count()))
+
+    one_per_set = projects.groupBy("term_set").agg(F.min(F.struct(*PROJECT_KEY)).alias("project"))
+    seeds = top(one_per_set, ["term_set"], topic_count)
+    topics = seeds.selectExpr("project.*", "rank_no - 1 AS topic_id")
+    for _ in range(PASSES):
+        topics = _nearest(vectors, write_work_table(_centres(vectors.join(topics, PROJECT_KEY))))
+
+    clustered = (
+        union_all([terms, topics])
         .groupBy(*PROJECT_KEY)
-        .agg(
-            F.expr("count(*) AS term_count"),
-            F.expr(f"collect_set(pmod(xxhash64(term_text), {_TERM_HASHES})) AS hashes"),
-        )
+        .agg(F.expr("count(term_text) AS term_count"), F.expr("nvl(max(topic_id), 0) AS topic_id"))
     )
-    project_count = bags.count()
-    if project_count:
-        topics = _cluster(bags, project_count, topic_count)
-    else:
-        topics = bags.withColumn("topic_id", F.lit(0))
-    judged = with_institute(topics, administering)
+    judged = with_institute(clustered, administering)
     return judged.select(*PROJECT_KEY, "term_count", "ic_code", "topic_id")
 
 
-def _cluster(bags: DataFrame, project_count: int, topic_count: int) -> DataFrame:
-    hashing = HashingTF(inputCol="hashes", outputCol="has", numFeatures=TERM_BUCKETS, binary=True)
-    vectors = hashing.transform(bags)
-    rarity = IDF(inputCol="has").fit(vectors).idf.toArray()
+def _unit_vectors(terms: DataFrame, project_count: int) -> DataFrame:
     # The small addition keeps a project whose terms are on every project from having no length.
-    weighting = ElementwiseProduct(scalingVec=rarity + 0.01, inputCol="has", outputCol="features")
-
-    # K-means samples its starting points per partition. A layout that follows from the data
-    # alone makes them the same on every run and on every cluster.
-    tasks = min(math.ceil(project_count / _PROJECTS_PER_TASK), _MAX_TASKS)
-    ordered = vectors.repartition(tasks, *PROJECT_KEY).sortWithinPartitions(*PROJECT_KEY)
-    k_means = KMeans(
-        k=topic_count,
-        distanceMeasure="cosine",
-        initMode="random",
-        maxIter=_PASSES,
-        seed=_SEED,
-        predictionCol="topic_id",
+    rarity = F.expr(f"bigint((ln({project_count} / count(*)) + 0.01) * {_WEIGHT_UNITS}) AS weight")
+    weighted = splittable_join(terms, terms.groupBy("term_text").agg(rarity), ["term_text"])
+    return _normalised(weighted, PROJECT_KEY, _WEIGHT_UNITS)
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    sums = members.groupBy("topic_id", "term_text").agg(F.expr("sum(weight) AS weight"))
+    return _normalised(sums, ["topic_id"], _CENTRE_UNITS).withColumnRenamed("weight", "centre")
+
+
+def _nearest(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    return (
+        vectors.join(centres, "term_text")
+        .groupBy(*PROJECT_KEY, "topic_id")
+        .agg(F.expr("sum(weight * centre) AS cosine"))
+        .groupBy(*PROJECT_KEY)
+        .agg(F.expr("max_by(topic_id, (cosine, -topic_id)) AS topic_id"))
     )
-    return k_means.fit(weighting.transform(ordered)).transform(weighting.transform(vectors))
+
+
+def _normalised(entries: DataFrame, vector: list[str], units: int) -> DataFrame:
+    squares = F.expr("sum(CAST(weight AS decimal(19)) * weight) AS squares")
+    scaled = splittable_join(entries, entries.groupBy(*vector).agg(squares), vector)
+    weight = F.expr(f"ceil(weight / sqrt(squares) * {units})")
+    return scaled.withColumn("weight", weight).drop("squares")

@@ -169,3 +169,27 @@ def test_projects_with_the_same_terms_share_a_topic(spark):
     clustered = cluster_topics(table_frame(spark, "silver_terms", rows), nobody)
     topics = dict(rows_of(clustered, "project_num", "topic_id"))
     assert all(topics[f"a-{n}"] == topics[f"b-{n}"] for n in range(60))
+
+
+def test_each_of_a_thousand_codes_gets_its_own_amount(spark):
+    amounts = {f"code {n}": int(1000 * 1.007**n) for n in range(1000)}
+    rows = [
+        silver_row(code, 1, year, activity_code=code, award_amount=amount)
+        for code, amount in amounts.items()
+        for year in (2022, 2023, 2024)
+    ]
+    nobody = table_frame(spark, "silver_agencies_admin", [])
+    estimated = rows_of(estimate_awards(table_frame(spark, "silver_projects", rows), nobody))
+    error = mean(abs(math.log(estimate / amount)) for _, amount, estimate in estimated)
+    assert error <= 0.15 * mean(abs(math.log(amounts["code 500"] / it)) for it in amounts.values())
+
+
+def test_each_of_three_thousand_labels_can_be_predicted(spark):
+    rows = [
+        silver_row(f"P{n}", 1, year, project_title=f"word{n} field{n % 100}", ic_code=f"IC{n}")
+        for n in range(3000)
+        for year in (2023, 2024)
+    ]
+    tables = [table_frame(spark, f"silver_{name}", rows) for name in ("projects", "agencies_admin")]
+    predicted = route_to_institutes(*tables).collect()
+    assert sum(row.predicted_ic_code == row.actual_ic_code for row in predicted) == 3000
