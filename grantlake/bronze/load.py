@@ -6,34 +6,45 @@ import logging
 from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears, parse_years, utc_time
+from grantlake.bronze.versions import NEWEST_FIRST
 from grantlake.control.flags import record_run
+from grantlake.functions.keys import PROJECT_KEY
 from grantlake.landing.lines import quarantine, screen
-from grantlake.landing.zone import numbered, read_lines
+from grantlake.landing.zone import numbered, read_lines, read_new_lines
 from grantlake.operators.joins import union_all
-from grantlake.operators.merge import Replace, as_kept
+from grantlake.operators.latest import latest
+from grantlake.operators.merge import Replace, with_action
 from grantlake.session import cached
-from grantlake.sources.catalog import BRONZE
+from grantlake.sources.catalog import BRONZE, LOADED_FILES
 from grantlake.sources.lake import Lake
-from grantlake.sources.upsert import merge_into
+from grantlake.sources.table import Snapshot, Table
+from grantlake.sources.upsert import Merged, merge_into
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class BronzeLoad:
-    """The outcome of one load: line counts per fiscal year, and the table afterwards.
-
-    ``rows`` has the columns of the bronze table plus the ``action`` that the load took.
-    """
+    """The outcome of one load: its lines and its changes per fiscal year."""
 
     lines_read: dict[int, int]
     lines_rejected: dict[int, int]
-    rows: DataFrame
+    merged: Merged
+    table: Table
+    before: Snapshot
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of the load's fiscal years afterwards, with the ``action`` taken on each."""
+        years = list(self.lines_read)
+        before = self.table.read_snapshot(self.before).where(self.table.in_partitions(years))
+        return with_action(self.table.read(years), before, PROJECT_KEY)
 
 
 def load_bronze(
@@ -41,64 +52,107 @@ def load_bronze(
     years: FiscalYears = DEFAULT_YEARS,
     lines: DataFrame | None = None,
     run_time: datetime | None = None,
+    keep_unkeyed: bool = False,
 ) -> BronzeLoad:
-    """Load the landing files of the given fiscal years; other years stay untouched.
+    """Load all landing files of the given fiscal years; other years stay untouched.
 
     The files are those in the lake's landing zone, which must exist, unless ``lines`` supplies
-    them. Loading the same files again changes no row.
+    them. Loading the same files again writes nothing. Rows without a project number that an
+    adopted table holds for these years move to the quarantine, unless ``keep_unkeyed``.
     """
     years = parse_years(years)
     if lines is None:
         lines = read_lines(lake.spark, lake.landing)
-    requested = lines.where(F.col("fiscal_year").isin(years))
-    return merge_lines(lake, requested, utc_time(run_time), years)
+    with cached(_screened(lines, years)) as screened:
+        return _merge(lake, screened, utc_time(run_time), years, keep_unkeyed=keep_unkeyed)
+
 
+def load_new_files(
+    lake: Lake, years: list[int], run_time: datetime, lines: DataFrame | None = None
+) -> tuple[int, BronzeLoad | None]:
+    """Load the files of the given years that no earlier call took, and count them.
+
+    Without any, nothing is written and there is no load. Files are remembered after bronze has
+    them, so a stop in between loses nothing.
+    """
+    ledger = lake.table(LOADED_FILES)
+    if lines is None:
+        lines = read_new_lines(lake.spark, lake.landing, years, ledger.read(years))
+    else:
+        lines = lines.join(ledger.read(years), "file_path", "left_anti")
+    with cached(_screened(lines, years)) as screened:
+        taken = screened.groupBy("file_path", "fiscal_year").agg(F.expr("count(*) AS line_count"))
+        if not (file_count := taken.count()):
+            return 0, None
+        load = _merge(lake, screened, run_time, years)
+        ledger.append(taken, run_time)
+    return file_count, load
 
-def merge_lines(
+
+def merge_lines(lake: Lake, lines: DataFrame, run_time: datetime, replace: Replace) -> BronzeLoad:
+    """Load landing lines of whatever years they have, such as one batch of a stream."""
+    with cached(_screened(lines)) as screened:
+        return _merge(lake, screened, run_time, replace=replace)
+
+
+def to_bronze(keyed_lines: DataFrame, *further: str) -> DataFrame:
+    """Lines that have their ``project_num`` as rows for the bronze table, not yet stamped."""
+    return keyed_lines.selectExpr(
+        "project_num", "fiscal_year", "line_text AS data_object", "source_date", *further
+    )
+
+
+def _screened(lines: DataFrame, years: list[int] | None = None) -> DataFrame:
+    requested = lines.where(F.col("fiscal_year").isin(years)) if years else lines
+    return screen(requested.drop("landed_at", "record_count"))
+
+
+def _merge(
     lake: Lake,
-    lines: DataFrame,
+    screened: DataFrame,
     run_time: datetime,
     years: list[int] | None = None,
     replace: Replace = Replace.IF_LATER,
+    keep_unkeyed: bool = True,
 ) -> BronzeLoad:
     """Quarantine the lines that have no key, merge the others and update the bronze flag.
 
-    ``years`` must cover the lines, and defaults to the years that they have. Rows without a key
-    that an adopted table holds for these years move to the quarantine too. It is written
-    first, so a stop in between loses nothing.
+    The quarantine is written first, so a stop in between loses nothing.
     """
+    tallies = screened.groupBy("fiscal_year", F.isnotnull("reason")).count().collect()
+    good = Counter({year: size for year, is_bad, size in tallies if not is_bad})
+    bad = Counter({year: size for year, is_bad, size in tallies if is_bad})
+    years = years or sorted({*good, *bad} - {None}, reverse=True)
+    read = {year: good[year] + bad[year] for year in years}
+    rejected = {year: bad[year] for year in years}
+    log.info("lines read per fiscal year: %s, of which rejected: %s", read, rejected)
+
     table = lake.table(BRONZE)
-    with cached(screen(lines.drop("landed_at", "record_count"))) as screened:
-        tallies = screened.groupBy("fiscal_year", F.isnotnull("reason")).count().collect()
-        good = Counter({year: size for year, is_bad, size in tallies if not is_bad})
-        bad = Counter({year: size for year, is_bad, size in tallies if is_bad})
-        years = years or sorted({*good, *bad} - {None}, reverse=True)
-        read = {year: good[year] + bad[year] for year in years}
-        rejected = {year: bad[year] for year in years}
-        log.info("lines read per fiscal year: %s, of which rejected: %s", read, rejected)
-
-        adopting = table.reads_seed(years)
-        if adopting or bad:
-            unusable = [numbered(screened, "reason IS NOT NULL")]
-            unusable += [_unkeyed_rows(table.read(years))] if adopting else []
-            quarantine(lake, union_all(unusable), run_time)
-        if adopting or good or not table.exists:
-            batch = to_bronze(screened.where("reason IS NULL"))
-            rows = merge_into(table, batch, run_time, years, replace, drop_null_keys=True)
-        else:
-            rows = as_kept(table.read())
+    before = table.current
+    cleaned = [] if keep_unkeyed else [year for year in years if table.reads_seed([year])]
+    unusable = [numbered(screened, "reason IS NOT NULL")] if bad else []
+    unusable += [_unkeyed_rows(table.read(cleaned))] if cleaned else []
+    if unusable:
+        quarantine(lake, union_all(unusable), run_time)
+    batch = to_bronze(screened.where("reason IS NULL"))
+    tidy = partial(_one_row_per_key, keep_unkeyed=keep_unkeyed) if table.reads_seed(years) else None
+    merged = merge_into(table, batch, run_time, years, replace, tidy, rewrite=cleaned)
     record_run(lake, "bronze", years, run_time)
-    return BronzeLoad(read, rejected, rows)
+    return BronzeLoad(read, rejected, merged, table, before)
 
 
-def to_bronze(keyed_lines: DataFrame, *further: str) -> DataFrame:
-    """Lines that have their ``project_num`` as rows for the bronze table, not yet stamped."""
-    return keyed_lines.selectExpr(
-        "project_num", "fiscal_year", "line_text AS data_object", "source_date", *further
-    )
+def _one_row_per_key(adopted: DataFrame, keep_unkeyed: bool) -> DataFrame:
+    """An adopted table may repeat keys. The years that the lake writes itself never do."""
+    keyed = latest(adopted.where("project_num IS NOT NULL"), PROJECT_KEY, NEWEST_FIRST)
+    return keyed.unionByName(adopted.where("project_num IS NULL")) if keep_unkeyed else keyed
 
 
 def _unkeyed_rows(stored: DataFrame) -> DataFrame:
     return stored.where("project_num IS NULL").selectExpr(
-        "'no_project_num' AS reason", "data_object AS line_text", "fiscal_year", "source_date"
+        "string(NULL) AS file_path",
+        "bigint(NULL) AS line_no",
+        "'no_project_num' AS reason",
+        "data_object AS line_text",
+        "fiscal_year",
+        "source_date",
     )

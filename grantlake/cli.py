@@ -16,14 +16,14 @@ from grantlake.bronze.load import load_bronze
 from grantlake.gold.build import build_star, table_report
 from grantlake.landing.ingest import land_pages
 from grantlake.landing.zone import stream_lines
-from grantlake.plans.runs import backfill, refresh
+from grantlake.operators.merge import Replace
+from grantlake.plans.runs import backfill, refresh, take_new_files
 from grantlake.session import build_session
 from grantlake.silver.entities import ALL_ENTITIES
-from grantlake.silver.load import load_silver
+from grantlake.silver.load import follow_bronze, load_silver
 from grantlake.silver.sync import sync_children
 from grantlake.sources.catalog import BRONZE, TABLES
 from grantlake.sources.lake import Lake
-from grantlake.sources.upsert import stream_changes
 from grantlake.streaming.loads import stream_bronze, stream_silver
 
 _QUERY_PACKAGES = "plans landing bronze silver control gold analytics quality streaming learning"
@@ -39,7 +39,6 @@ _OPTIONS = {
     "--output": {"help": "write the result as Parquet into this new folder instead of showing it"},
     "--show": {"type": int, "default": 50, "help": "how many rows of the result to show"},
     "--before": {"type": datetime.fromisoformat, "help": "read the tables as of this UTC time"},
-    "--keep": {"type": int, "required": True, "help": "how many states to keep of each table"},
     "entity": {"choices": ALL_ENTITIES, "help": "an entity that is a list in the record"},
     "name": {"help": "a name that the list command prints"},
     "statement": {"help": "Spark SQL in which every table goes by its name"},
@@ -81,6 +80,12 @@ def _refresh(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     return refresh(_lake(spark, given), _pages(spark, given), years, given.entities)
 
 
+def _update(spark: SparkSession, given: argparse.Namespace) -> None:
+    """take only newly landed files through bronze and silver; by default of this year and last"""
+    years = given.years or scheduled_years(utc_time().date())
+    print(take_new_files(_lake(spark, given), years, given.entities))
+
+
 def _land(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """write API pages into the landing zone and list the new files"""
     return land_pages(_pages(spark, given), _lake(spark, given).landing, given.years).files()
@@ -108,35 +113,29 @@ def _gold(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    """take landed files of the given years through bronze into the silver projects"""
+    """take landed files of the given years through bronze into silver, new or not"""
     if not given.years:
         raise SystemExit("a backfill needs --years")
-    return backfill(_lake(spark, given), given.years)
+    return backfill(_lake(spark, given), given.years, given.entities)
 
 
 def _catch_up(spark: SparkSession, given: argparse.Namespace) -> None:
     """take only the files landed since the last catch-up through bronze and silver"""
     lake = _lake(spark, given)
     stream_bronze(lake, stream_lines(spark, lake.landing, given.files_per_batch))
-    bronze = lake.table(BRONZE)
-    if bronze.current.folders:
-        stream_silver(lake, stream_changes(bronze), given.entities)
+    if lake.table(BRONZE).exists:
+        follow_bronze(lake, names=given.entities, replace=Replace.IF_GREATER)
 
 
 def _sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """run SQL on the lake's tables"""
-    _lake(spark, given).create_views(given.before)
+    lake = _lake(spark, given)
+    if given.before:
+        return lake.query_before(given.statement, given.before)
+    lake.publish_names()
     return spark.sql(given.statement)
 
 
-def _unused(spark: SparkSession, given: argparse.Namespace) -> None:
-    """print the folders that only older states of the tables need; nothing is deleted"""
-    lake = Lake(spark, given.lake)
-    for name in lake.table_names():
-        for folder in lake.table(name).unused_folders(given.keep):
-            print(folder)
-
-
 def _query(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
     """run a ready-made query on a folder of tables or a lake"""
     queries = ready_made_queries()
@@ -156,15 +155,15 @@ def _pages(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     commands = {
         "refresh": (_refresh, "--lake --seed --pages --years --entities"),
+        "update": (_update, "--lake --seed --years --entities"),
         "land": (_land, "--lake --seed --pages --years"),
         "bronze": (_bronze, "--lake --seed --years"),
         "silver": (_silver, "--lake --seed --years --entities"),
         "sync": (_sync, "entity --lake --seed"),
         "gold": (_gold, "--lake --seed"),
-        "backfill": (_backfill, "--lake --seed --years"),
+        "backfill": (_backfill, "--lake --seed --years --entities"),
         "catch-up": (_catch_up, "--lake --seed --entities --files-per-batch"),
         "sql": (_sql, "statement --lake --seed --before"),
-        "unused": (_unused, "--lake --keep"),
         "query": (_query, "name --data"),
     }
     parser = argparse.ArgumentParser(prog="grantlake", description=__doc__)

@@ -46,7 +46,7 @@ def build_star(lake: Lake, run_time: datetime | None = None) -> dict[str, DataFr
     project_orgs = lake.read("silver_project_orgs")
     administering = lake.read("silver_agencies_admin")
     investigators = lake.read("silver_principal_investigators")
-    records = parse_current(lake.table(BRONZE), [OFFICERS, PANELS, FUNDERS, CATEGORIES])
+    records = parse_current(lake.input_table(BRONZE), [OFFICERS, PANELS, FUNDERS, CATEGORIES])
     with cached(records):
         # Counting fills the cache first, or each table would parse the records for itself.
         steps = [partial(identified_grants, lake, run_time), records.count]

@@ -22,10 +22,12 @@ from grantlake.arguments import FiscalYears, parse_years, utc_time
 from grantlake.functions.dates import utc_day
 from grantlake.functions.verbatim import verbatim_elements
 from grantlake.landing.pages import EXTRACT_KEY, PAGE_KEY
-from grantlake.landing.zone import PAGE_LIST, deliveries, read_lines
+from grantlake.landing.zone import PAGE_LIST, finished_deliveries, read_lines
 from grantlake.operators.latest import latest
 from grantlake.operators.numbering import number_within
-from grantlake.session import cut_lineage
+from grantlake.session import literal_rows, write_work_table
+from grantlake.sources.catalog import TABLES
+from grantlake.sources.files import make_folder
 from grantlake.sources.records import record_shape, with_record
 
 LINES_PER_FILE = 500
@@ -35,15 +37,18 @@ _ATTEMPT_KEY = [*PAGE_KEY, "attempt_no"]
 
 @dataclass(frozen=True)
 class Delivery:
-    """What one run of the ingestion job landed: its folder, and its pages cut into lines."""
+    """What one ingestion run landed: its folder, if any, and its pages cut into lines."""
 
-    path: str
+    path: str | None
     pages: DataFrame
 
     def files(self) -> DataFrame:
         """The written files with their record counts, read back from the landing zone."""
+        spark = self.pages.sparkSession
+        if self.path is None:
+            return literal_rows(spark, [], TABLES["landed_files"].columns)
         return (
-            read_lines(self.pages.sparkSession, self.path)
+            read_lines(spark, self.path)
             .groupBy("file_path", "fiscal_year", "source_date")
             .agg(F.count("*").alias("record_count"))
         )
@@ -51,7 +56,7 @@ class Delivery:
     def records(self) -> DataFrame:
         """The landed records. ``batch_num`` counts the delivery's pages per run and year."""
         batches = number_within(self.pages.select(*PAGE_KEY), EXTRACT_KEY, "page_offset", "batch")
-        lines = self.pages.join(batches, PAGE_KEY).selectExpr(
+        lines = self.pages.join(write_work_table(batches), PAGE_KEY).selectExpr(
             *EXTRACT_KEY, "batch", "source_date", "posexplode(lines) AS (place, line_text)"
         )
         return with_record(lines, "line_text", record_shape("appl_id")).selectExpr(
@@ -74,25 +79,25 @@ def land_pages(
     """Land the pages of the given years, or of all, that ``zone`` doesn't hold yet.
 
     A page lands if its last attempt has status 200 and a non-empty ``results`` list. Other
-    pages give nothing and don't hold back the rest. ``keep_pages`` checkpoints the cut pages,
-    which pays only if ``Delivery.records`` will be read.
+    pages give nothing and don't hold back the rest. Without a new answer no body is read and
+    nothing is written. ``keep_pages`` stores the cut pages, which pays only if
+    ``Delivery.records`` will be read.
     """
+    spark = api_pages.sparkSession
     if years is not None:
         api_pages = api_pages.where(F.col("fiscal_year").isin(parse_years(years)))
-    known = deliveries(api_pages.sparkSession, zone)
-    earlier = [f"{zone}/{name}/{PAGE_LIST}" for name, complete in known.items() if complete]
-    pages = (
-        _new_answers(api_pages, earlier, "fetched_at", "response_body")
-        .select(
-            *PAGE_KEY,
-            utc_day("fetched_at").alias("source_date"),
-            verbatim_elements("response_body", "results").alias("lines"),
-        )
-        .where("size(lines) > 0")
-    )
+    make_folder(spark, zone)
+    earlier = [f"{zone}/{name}/{PAGE_LIST}" for name in finished_deliveries(spark, zone)]
+    answers = write_work_table(_new_answers(api_pages, earlier))
+    first_run = answers.agg(F.min("run_id")).first()[0]
+    if first_run is None:
+        return Delivery(None, _cut_pages(api_pages.limit(0)))
+
+    # The filter lets the scan skip the log's older files.
+    recent = api_pages.where(F.col("run_id") >= first_run)
+    pages = _cut_pages(recent.join(answers, _ATTEMPT_KEY, "left_semi"))
     if keep_pages:
-        pages = cut_lineage(pages)
-
+        pages = write_work_table(pages)
     path = f"{zone}/delivery={utc_time(run_time):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
     (
         pages.select("fiscal_year", "source_date", F.explode("lines"))
@@ -100,16 +105,30 @@ def land_pages(
         .option("maxRecordsPerFile", LINES_PER_FILE)
         .text(path)
     )
-    _new_answers(api_pages, earlier).write.parquet(f"{path}/{PAGE_LIST}")
+    answers.write.parquet(f"{path}/{PAGE_LIST}")
     return Delivery(path, pages)
 
 
-def _new_answers(api_pages: DataFrame, page_lists: list[str], *columns: str) -> DataFrame:
-    """Each page's last attempt, if it succeeded and is in none of the ``page_lists``."""
-    attempts = api_pages.select(*_ATTEMPT_KEY, "http_status", *columns)
-    answers = latest(attempts, PAGE_KEY, ["attempt_no"]).where("http_status = 200")
-    if page_lists:
-        schema = attempts.select(*_ATTEMPT_KEY).schema
-        listed = api_pages.sparkSession.read.schema(schema).parquet(*page_lists)
-        answers = answers.join(listed, _ATTEMPT_KEY, "left_anti")
-    return answers.drop("http_status")
+def _new_answers(api_pages: DataFrame, page_lists: list[str]) -> DataFrame:
+    """The key of each page's last attempt, if it succeeded and is in none of the ``page_lists``."""
+    attempts = api_pages.select(*_ATTEMPT_KEY, "http_status")
+    last = latest(attempts, PAGE_KEY, ["attempt_no"])
+    answers = last.where("http_status = 200").drop("http_status")
+    if not page_lists:
+        return answers
+    listed = api_pages.sparkSession.read.schema(answers.schema).parquet(*page_lists)
+    return answers.join(listed, _ATTEMPT_KEY, "left_anti")
+
+
+def _cut_pages(answers: DataFrame) -> DataFrame:
+    """The answers that have records, once each, with their ``lines``."""
+    bodies = answers.select(*_ATTEMPT_KEY, "fetched_at", "response_body")
+    return (
+        bodies.dropDuplicates(_ATTEMPT_KEY)
+        .select(
+            *PAGE_KEY,
+            utc_day("fetched_at").alias("source_date"),
+            verbatim_elements("response_body", "results").alias("lines"),
+        )
+        .where("size(lines) > 0")
+    )

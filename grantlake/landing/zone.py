@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.paths import name_date, name_year, partition_date, partition_year
+from grantlake.session import write_work_table
 from grantlake.sources import files
 from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake, is_lake
@@ -18,13 +19,10 @@ from grantlake.sources.lake import Lake, is_lake
 PAGE_LIST = "_manifest/pages"
 
 
-def deliveries(spark: SparkSession, zone: str) -> dict[str, bool]:
-    """The folder name of each delivery, and whether its run finished."""
-    return {
-        name: files.exists(spark, f"{zone}/{name}/{PAGE_LIST}/_SUCCESS")
-        for name in files.list_names(spark, zone)
-        if name.startswith("delivery=")
-    }
+def finished_deliveries(spark: SparkSession, zone: str) -> list[str]:
+    """The folder names of the deliveries whose run finished."""
+    marks = files.glob(spark, zone, f"delivery=*/{PAGE_LIST}/_SUCCESS")
+    return [mark.partition("/")[0] for mark in marks]
 
 
 def read_lines(spark: SparkSession, zone: str) -> DataFrame:
@@ -34,10 +32,34 @@ def read_lines(spark: SparkSession, zone: str) -> DataFrame:
     on these skips whole files. ``numbered`` adds line numbers. A missing folder is an error.
     """
     lines = _located(spark.read.text(zone, recursiveFileLookup=True))
-    unfinished = [name for name, complete in deliveries(spark, zone).items() if not complete]
+    unfinished = {*files.glob(spark, zone, "delivery=*")} - {*finished_deliveries(spark, zone)}
     return lines.where(~F.regexp_extract("file_path", "/(delivery=[^/]+)/", 1).isin(unfinished))
 
 
+def read_new_lines(spark: SparkSession, zone: str, years: list[int], known: DataFrame) -> DataFrame:
+    """``read_lines`` for the given years' files whose ``file_path`` isn't ``known``.
+
+    No other file is opened, and the folders of deliveries that are known aren't even listed.
+    """
+    if not files.exists(spark, zone):
+        raise FileNotFoundError(f"no landing zone at {zone}")
+    year_folder = F.regexp_extract("file_path", r"/(delivery=[^/]+/fiscal_year=\d+)/", 1)
+    taken = {row[0] for row in known.select(year_folder).distinct().collect()}
+    finished = finished_deliveries(spark, zone)
+    wanted = {f"{name}/fiscal_year={year}" for name in finished for year in years} - taken
+    paths = [f"{zone}/{it}" for it in files.glob(spark, zone, "delivery=*/*") if it in wanted]
+
+    others = [n for n in files.list_names(spark, zone) if not n.startswith(("delivery=", "_", "."))]
+    if others:
+        # Spark keeps the list of a scan's files in one process anyway. Their content isn't read.
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        extracts = listed.load([files.literal_path(f"{zone}/{name}") for name in others])
+        extracts = extracts.select("path", "_metadata.file_path")
+        new = extracts.where(name_year("file_path").isin(years)).join(known, "file_path", "anti")
+        paths += [row.path for row in new.collect()]
+    return _located(spark.read.text(list(map(files.literal_path, paths)), recursiveFileLookup=True))
+
+
 def stream_lines(spark: SparkSession, zone: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the files below ``zone`` as they arrive, in the columns of ``read_lines``.
 
@@ -68,18 +90,21 @@ def numbered(lines: DataFrame, only: str = "true") -> DataFrame:
     """The lines that meet the condition ``only``, each with its ``line_no`` in its file.
 
     ``lines`` must be whole files in the order read. Large files are read in blocks by several
-    tasks, so lines are counted per block, and only the wanted ones are joined to the counts.
+    tasks, so lines are counted per block, and only the wanted ones are joined to the counts. The
+    places are stored in between, as a second scan might be split differently.
     """
     if "line_no" in lines.columns:
         return lines.where(only)
     block = ["file_path", "block_start"]
     placed = lines.withColumn("place", F.monotonically_increasing_id())
+    wanted = F.when(F.expr(only), F.struct(*lines.columns)).alias("line")
+    placed = write_work_table(placed.select(*block, "place", wanted))
     through_block = Window.partitionBy("file_path").orderBy("block_start")
     shifts = placed.groupBy(*block).agg(
         (F.sum(F.count("*")).over(through_block) - F.max("place")).alias("shift")
     )
-    wanted = placed.where(only).join(shifts, block)
-    return wanted.selectExpr(*lines.columns, "place + shift AS line_no")
+    joined = placed.where("line IS NOT NULL").join(shifts, block)
+    return joined.selectExpr("line.*", "place + shift AS line_no")
 
 
 def _located(texts: DataFrame) -> DataFrame:

@@ -36,6 +36,48 @@ def lacking_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_key(rows, keys, "left_anti")
 
 
+def left_join_on_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with the further columns of ``other`` where the keys match, nulls alike."""
+    renamed = {name: f"other_{name}" for name in keys}
+    same_key = " AND ".join(f"{name} <=> {theirs}" for name, theirs in renamed.items())
+    joined = rows.join(other.withColumnsRenamed(renamed), F.expr(same_key), "left")
+    return joined.drop(*renamed.values())
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1024
+) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    Adaptive execution splits a key by the size of its input and so overlooks one whose output is
+    large. Here each side of a key is dealt into stripes of about ``tile_rows``, and every two
+    stripes make a tile that is placed on its own.
+    """
+    sides = [left.selectExpr(*keys, "true AS is_left"), right.selectExpr(*keys, "false AS is_left")]
+    stripes = (
+        union_all(sides)
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"ceil(count_if(is_left) / {tile_rows:d}) AS tile_rows"),
+            F.expr(f"ceil(count_if(NOT is_left) / {tile_rows:d}) AS tile_columns"),
+        )
+        .where("tile_rows > 0 AND tile_columns > 0")
+    )
+    tile = [*keys, "tile_rows", "tile_columns"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(rows: DataFrame, own: str, crossed: str) -> DataFrame:
+        return (
+            splittable_join(rows, stripes, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(crossed, F.expr(f"explode(sequence(0, {crossed} - 1))"))
+            .repartition(tasks, *tile)
+        )
+
+    across = dealt(right, "tile_columns", "tile_rows").hint("shuffle_hash")
+    return dealt(left, "tile_rows", "tile_columns").join(across, tile).drop(*tile[-2:])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a missing column is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

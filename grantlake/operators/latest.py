@@ -24,14 +24,19 @@ def latest(
     """
     remaining = [name for name in rows.columns if name not in (*keys, *order)]
     measures = [measure.alias(name) for name, measure in aggregates.items()]
+    if not remaining and len(order) == 1:
+        # Link tables hold nothing but their key and a date. A plain maximum lets Spark hash
+        # these, the longest tables of the lake, instead of sorting them.
+        reduced = rows.groupBy(*keys).agg(F.max(order[0]).alias(order[0]), *measures)
+        return reduced.selectExpr(*rows.columns, *aggregates)
     return (
-        sort_grouped(rows, keys)
+        _sort_grouped(rows, keys)
         .agg(F.expr(f"max(struct({', '.join([*order, *remaining])})) AS best"), *measures)
         .selectExpr(*[n if n in keys else f"best.{n}" for n in rows.columns], *aggregates)
     )
 
 
-def sort_grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _sort_grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by ``keys`` for an aggregation that has to sort; adds the column ``key_hash``.
 
     Spark sorts fastest when the first eight bytes of the first column tell rows apart.

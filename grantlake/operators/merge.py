@@ -1,4 +1,8 @@
-"""The date-guarded upsert that bronze and silver share."""
+"""The date-guarded upsert that bronze and silver share.
+
+New keys are inserted and nothing is deleted. Null keys are alike. Either side may repeat a key; it
+is then represented by its latest ``source_date``, and on a tie by its greatest other columns.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,8 @@ from enum import Enum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.latest import sort_grouped
+from grantlake.operators.joins import having_key, lacking_key, left_join_on_key
+from grantlake.operators.latest import latest
 
 
 class Replace(Enum):
@@ -23,65 +28,49 @@ class Replace(Enum):
     arrival, which streams need."""
 
 
-def merge(
-    stored: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    run_time: datetime,
-    replace: Replace = Replace.IF_LATER,
+def decide(
+    stored: DataFrame, batch: DataFrame, keys: Sequence[str], replace: Replace = Replace.IF_LATER
 ) -> DataFrame:
-    """Upsert ``batch`` into ``stored``: new keys are inserted and nothing is deleted.
-
-    ``batch`` has the stored columns except ``ingestion_datetime``, which inserted and updated
-    rows get from ``run_time``. Null keys are alike. Either side may repeat a key; it is then
-    represented by its latest ``source_date``, and on a tie by its greatest other columns.
+    """The batch's best row per key, with its ``action`` and the key's number of ``batch_rows``.
 
-    The result has two more columns: ``action`` (inserted, updated or kept) and ``batch_rows``,
-    the number of arriving rows with the key.
-
-    Reducing both sides and matching them is one aggregation, so the merge costs one shuffle,
-    and hot keys shrink before it.
+    ``batch`` has the stored columns except ``ingestion_datetime``.
     """
-    columns = stored.columns
-    payload = [n for n in columns if n not in (*keys, "source_date", "ingestion_datetime")]
-    version = ["source_date", *payload]
-    both = stored.withColumn("arrived", F.lit(False)).unionByName(
-        batch.withColumns({"ingestion_datetime": F.lit(run_time), "arrived": F.lit(True)})
-    )
-    groups = sort_grouped(both, keys) if payload else both.groupBy(*keys)
-    matched = groups.agg(
-        F.expr(f"{_best_row('NOT arrived', version)} AS old"),
-        F.expr(f"{_best_row('arrived', version)} AS new"),
-        F.expr("bool_and(arrived) AS is_new"),
-        F.expr("count_if(arrived) AS batch_rows"),
-    )
-    action = f"""
-        CASE WHEN is_new THEN 'inserted'
-             WHEN {_replaces(replace, version)} THEN 'updated'
-             ELSE 'kept' END"""
-    return (
-        matched.withColumn("action", F.expr(action))
-        .withColumn("winner", F.expr("IF(action = 'kept', old, new)"))
-        .selectExpr(*[n if n in keys else f"winner.{n}" for n in columns], "action", "batch_rows")
-    )
+    columns = [name for name in stored.columns if name != "ingestion_datetime"]
+    arrivals = latest(batch.selectExpr(*columns), keys, batch_rows=F.count("*"))
+    if replace is Replace.IF_LATER:
+        return with_action(arrivals, stored, keys)
+    version = ["source_date", *[name for name in columns if name not in (*keys, "source_date")]]
+    rivals = having_key(stored, batch.select(*keys))
+    return with_action(arrivals, rivals, keys, f"struct({', '.join(version)})")
 
 
-def as_kept(stored: DataFrame) -> DataFrame:
-    """Stored rows that a batch doesn't concern, in the form of a ``merge`` result."""
-    return stored.selectExpr("*", "'kept' AS action", "0L AS batch_rows")
+def with_action(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], version: str = "source_date"
+) -> DataFrame:
+    """Add ``action``: inserted for a new key, updated for a greater ``version``, or else kept.
 
+    Of the stored rows, nothing but the key and the version is read.
+    """
+    known = stored.groupBy(*keys).agg(F.expr(f"max({version}) AS known"), F.expr("1 AS is_known"))
+    action = f"""
+        CASE WHEN is_known IS NULL THEN 'inserted'
+             WHEN {version} > known THEN 'updated'
+             ELSE 'kept' END AS action"""
+    return left_join_on_key(rows, known, keys).selectExpr(*rows.columns, action)
 
-def _best_row(side: str, version: list[str]) -> str:
-    columns = [*version, "ingestion_datetime"]
-    if len(version) > 1:
-        return f"max(struct({', '.join(columns)})) FILTER (WHERE {side})"
-    # Link tables hold nothing but their key and two times. Plain maxima let Spark hash these,
-    # the longest tables of the lake, instead of sorting them.
-    return f"struct({', '.join(f'max({n}) FILTER (WHERE {side}) AS {n}' for n in columns)})"
 
+def apply(
+    stored: DataFrame,
+    decided: DataFrame,
+    keys: Sequence[str],
+    run_time: datetime,
+    broadcast_keys: bool = False,
+) -> DataFrame:
+    """The stored rows that ``decide`` left in place, and the winners stamped with ``run_time``.
 
-def _replaces(replace: Replace, version: list[str]) -> str:
-    if replace is Replace.IF_LATER:
-        return "new.source_date > old.source_date"
-    new, old = (", ".join(f"{side}.{name}" for name in version) for side in ("new", "old"))
-    return f"struct({new}) > struct({old})"
+    With ``broadcast_keys``, for winners whose keys are known to be few, no stored row is shuffled.
+    """
+    winners = decided.where("action != 'kept'").withColumn("ingestion_datetime", F.lit(run_time))
+    outdated = decided.where("action = 'updated'").select(*keys)
+    remaining = lacking_key(stored, F.broadcast(outdated) if broadcast_keys else outdated)
+    return remaining.unionByName(winners.select(*stored.columns))

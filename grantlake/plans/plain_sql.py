@@ -3,7 +3,15 @@
 from grantlake.bronze.plain_sql import MERGED_BRONZE
 from grantlake.landing.plain_sql import LANDED_RECORDS
 from grantlake.silver.plain_sql import distinct_rows, eleven_tables, merged_rows
-from grantlake.sources.plain_sql import NAMED_LINES, PROJECT, json_object, keep_greatest, texts_at
+from grantlake.sources.plain_sql import (
+    NAMED_LINES,
+    PROJECT,
+    integer_at,
+    json_object,
+    keep_greatest,
+    merged,
+    texts_at,
+)
 
 REFRESHED_TABLE_SIZES = f"""
 WITH landing AS MATERIALIZED (FROM ({LANDED_RECORDS}) WHERE fiscal_year IN (2024, 2023)),
@@ -32,3 +40,65 @@ SELECT fiscal_year, count(*) FILTER (what LIKE '%line') AS line_count,
        count(*) FILTER (what = 'silver updated') AS silver_updated
 FROM happened WHERE fiscal_year BETWEEN 2019 AND 2022 GROUP BY fiscal_year
 """
+
+_NEWEST = keep_greatest(PROJECT, "source_date, data_object")
+
+
+def _run(n: int) -> str:
+    """Bronze and the silver projects after run ``n``, from those after the run before."""
+    return f"""
+    arriving{n} AS MATERIALIZED (
+        SELECT {PROJECT}, line_text AS data_object, source_date FROM lines
+        WHERE run_no = {n} AND project_num IS NOT NULL {_NEWEST}),
+    bronze{n} AS MATERIALIZED (
+        {merged(f"(SELECT * EXCLUDE (action) FROM bronze{n - 1})", f"arriving{n}", PROJECT)}),
+    parsed{n} AS MATERIALIZED (
+        SELECT {texts_at("record", "project_num")},
+               {integer_at("record", "fiscal_year", "INT")} AS fiscal_year,
+               max(source_date) AS source_date
+        FROM (SELECT {json_object("data_object")} AS record, source_date FROM bronze{n})
+        WHERE {n} IN (SELECT run_no FROM lines) GROUP BY ALL),
+    silver{n} AS MATERIALIZED (
+        {merged(f"(SELECT * EXCLUDE (action) FROM silver{n - 1})", f"parsed{n}", PROJECT)}),
+    counts{n} AS (
+        SELECT {n} AS run_no, count(*) = 0 AS skipped, count(DISTINCT file_path) AS file_count,
+               count(*) AS line_count, count(*) - count(project_num) AS quarantined_lines,
+               (SELECT count(*) FROM bronze{n} WHERE action = 'inserted') AS bronze_inserted,
+               (SELECT count(*) FROM bronze{n} WHERE action = 'updated') AS bronze_updated,
+               (SELECT count(*) FROM silver{n} WHERE action = 'inserted')
+                   AS silver_projects_inserted,
+               (SELECT count(*) FROM silver{n} WHERE action = 'updated') AS silver_projects_updated
+        FROM lines WHERE lines.run_no = {n})"""
+
+
+COUNTS_OF_THREE_RUNS = f"""
+WITH lines AS MATERIALIZED (
+    SELECT *, IF(min(epoch_us(landed_at)) OVER (PARTITION BY file_path)
+                 < epoch_us(TIMESTAMP '2024-12-15'), 1, 2) AS run_no
+    FROM {NAMED_LINES} WHERE fiscal_year IN (2024, 2023)),
+bronze0 AS MATERIALIZED (
+    SELECT {PROJECT}, data_object, source_date, '' AS action FROM bronze_projects
+    WHERE project_num IS NOT NULL AND fiscal_year IN (2024, 2023) {_NEWEST}),
+silver0 AS (SELECT {PROJECT}, source_date, '' AS action FROM silver_projects),
+{_run(1)}, {_run(2)}, {_run(3)}
+FROM counts1 UNION ALL FROM counts2 UNION ALL FROM counts3
+"""
+
+_PUBLISHED_TABLES = """
+    bronze_projects silver_projects silver_project_orgs silver_principal_investigators
+    silver_publications silver_clinical_trials silver_agencies_admin silver_terms"""
+
+PUBLISHED_COLUMNS = " UNION ALL ".join(
+    f"""
+    SELECT split_part('{table}', '_', 1) AS layer, '{table}' AS table_name, column_name,
+           CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+                ELSE lower(split_part(column_type, ' ', 1)) END AS data_type,
+           (SELECT count(*) FROM {table}) AS row_count,
+           (SELECT count(*) FROM {table}) - filled AS null_count, distinct_count
+    FROM (DESCRIBE {table})
+    JOIN (UNPIVOT (SELECT count(COLUMNS(*)) FROM {table})
+          ON COLUMNS(*) INTO NAME column_name VALUE filled) USING (column_name)
+    JOIN (UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM {table})
+          ON COLUMNS(*) INTO NAME column_name VALUE distinct_count) USING (column_name)"""
+    for table in _PUBLISHED_TABLES.split()
+)

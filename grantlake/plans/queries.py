@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears
 from grantlake.landing.zone import read_line_table
-from grantlake.plans.runs import backfill, refresh
+from grantlake.plans.adoption import copy_in, describe_published
+from grantlake.plans.runs import RunCounts, backfill, refresh, take_new_files
+from grantlake.session import literal_rows, new_work_folder
+from grantlake.sources.catalog import BRONZE
 from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake
 
+AUGUST_2024 = datetime(2024, 8, 1, tzinfo=timezone.utc)
+MID_DECEMBER_2024 = datetime(2024, 12, 15, tzinfo=timezone.utc)
+
+_STORED_ENTITIES = (
+    "projects project_orgs principal_investigators publications clinical_trials agencies_admin"
+    " terms"
+)
+
 
 def weekly_refresh(
     spark: SparkSession, data_dir: str, years: FiscalYears = DEFAULT_YEARS
@@ -22,4 +36,36 @@ def backfill_fiscal_years(
     spark: SparkSession, data_dir: str, years: FiscalYears = "2019-2022"
 ) -> DataFrame:
     """Backfill older fiscal years into bronze and the silver projects, and count the changes."""
-    return backfill(Lake.fresh(spark, seed=data_dir), years, read_line_table(spark, data_dir))
+    return backfill(Lake.fresh(spark, seed=data_dir), years, lines=read_line_table(spark, data_dir))
+
+
+def refresh_new_deliveries(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = MID_DECEMBER_2024
+) -> DataFrame:
+    """Three everyday runs on the stored lake: over the early files, the rest, and nothing new."""
+    lake, lines = Lake.fresh(spark, seed=data_dir), read_line_table(spark, data_dir)
+    early_files = lines.where(F.col("landed_at") < first_run_at).select("file_path").distinct()
+    visible = [lines.join(early_files, "file_path", "left_semi"), lines, lines]
+    runs = [
+        {"run_no": run_no, **take_new_files(lake, lines=landed)._asdict()}
+        for run_no, landed in enumerate(visible, 1)
+    ]
+    columns = {"run_no": "int", **dict.fromkeys(RunCounts._fields, "bigint"), "skipped": "boolean"}
+    return literal_rows(spark, runs, columns)
+
+
+def publish_lake_catalog(
+    spark: SparkSession, data_dir: str, second_load_from: datetime = AUGUST_2024
+) -> DataFrame:
+    """Copy bronze and silver into a lake in two loads, and describe what readers by name see.
+
+    The trial's databases get a prefix of their own, so a real lake keeps its names.
+    """
+    root = new_work_folder(spark)
+    lake = Lake(spark, root, catalog_prefix=f"trial_{root[-8:]}_")
+    names = [BRONZE, *[f"silver_{entity}" for entity in _STORED_ENTITIES.split()]]
+    tables = {name: read_table(spark, data_dir, name) for name in names}
+    is_early = (F.col("ingestion_datetime") < second_load_from).eqNullSafe(True)
+    for label, wanted in {"early rows": is_early, "late rows": ~is_early}.items():
+        copy_in(lake, {name: rows.where(wanted) for name, rows in tables.items()}, label)
+    return describe_published(lake, names)

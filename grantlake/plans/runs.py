@@ -1,4 +1,4 @@
-"""The scheduled refresh and the on-demand backfill.
+"""The scheduled refresh, the everyday run over new files, and the on-demand backfill.
 
 Stages hand over through the lake only. A stage that fails raises and so stops the later ones,
 and since every stage can be repeated, the cure is always to run the whole plan again.
@@ -8,17 +8,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears, parse_years, utc_time
-from grantlake.bronze.load import load_bronze
+from grantlake.bronze.load import load_bronze, load_new_files
+from grantlake.control.flags import record_run
 from grantlake.landing.ingest import land_pages
-from grantlake.operators.joins import stack, totals_per_table, union_all
-from grantlake.silver.entities import STANDARD_ENTITIES
-from grantlake.silver.load import load_silver
+from grantlake.operators.joins import stack, totals_per_table
+from grantlake.session import literal_rows
+from grantlake.silver.entities import STANDARD_ENTITIES, entities_named
+from grantlake.silver.load import follow_bronze, load_silver
+from grantlake.sources.catalog import BRONZE, LOADED_FILES
 from grantlake.sources.lake import Lake
+from grantlake.sources.upsert import Merged
+
+
+class RunCounts(NamedTuple):
+    """What one run over new files did."""
+
+    skipped: bool = True
+    file_count: int = 0
+    line_count: int = 0
+    quarantined_lines: int = 0
+    bronze_inserted: int = 0
+    bronze_updated: int = 0
+    silver_projects_inserted: int = 0
+    silver_projects_updated: int = 0
 
 
 def refresh(
@@ -28,48 +46,81 @@ def refresh(
     entities: Sequence[str] = STANDARD_ENTITIES,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Land the pages of the given years, load bronze, then load silver.
+    """Land the new pages of the given years, then take all new files through bronze and silver.
 
     Returns the ``row_count`` of each ``table_name``; for ``landing``, the lines of these years.
     """
     years, run_time = parse_years(years), utc_time(run_time)
+    tables = {"bronze": BRONZE, **{it.name: it.table for it in entities_named(entities)}}
     land_pages(api_pages, lake.landing, years, run_time)
-    bronze = load_bronze(lake, years, run_time=run_time)
-    silver = load_silver(lake, years, entities, run_time)
+    take_new_files(lake, years, entities, run_time=run_time)
 
-    tables = {"bronze": bronze.rows, **silver.tables}
-    sizes = {name: rows.selectExpr("1L AS size") for name, rows in tables.items()}
-    sizes["landing"] = lake.spark.sql(f"SELECT {sum(bronze.lines_read.values())}L AS size")
+    sizes = {name: lake.table(tables[name]).read().selectExpr("1L AS size") for name in tables}
+    sizes["landing"] = lake.table(LOADED_FILES).read(years).selectExpr("line_count AS size")
     return totals_per_table(stack(sizes), sizes, row_count=F.col("size"))
 
 
+def take_new_files(
+    lake: Lake,
+    years: FiscalYears = DEFAULT_YEARS,
+    entities: Sequence[str] = STANDARD_ENTITIES,
+    lines: DataFrame | None = None,
+    run_time: datetime | None = None,
+) -> RunCounts:
+    """Carry the files that no earlier run took through bronze and silver.
+
+    The files are those of the landing zone, unless ``lines`` supplies them. Silver parses only what
+    changed in bronze since it last finished, which includes what a stopped run left undone. With
+    nothing to do in either layer the run is skipped and writes nothing.
+    """
+    years, run_time = parse_years(years), utc_time(run_time)
+    file_count, bronze = load_new_files(lake, years, run_time, lines)
+    has_had_files = not lake.table(LOADED_FILES).last_loads().keys().isdisjoint(years)
+    silver = follow_bronze(lake, years, entities, run_time) if has_had_files else None
+    if not (bronze or silver):
+        return RunCounts()
+    record_run(lake, "silver", years, run_time)
+
+    merged = bronze.merged if bronze else Merged()
+    projects = silver.merged.get("projects", Merged()) if silver else Merged()
+    return RunCounts(
+        skipped=False,
+        file_count=file_count,
+        line_count=sum(bronze.lines_read.values()) if bronze else 0,
+        quarantined_lines=sum(bronze.lines_rejected.values()) if bronze else 0,
+        bronze_inserted=merged.inserted.total(),
+        bronze_updated=merged.updated.total(),
+        silver_projects_inserted=projects.inserted.total(),
+        silver_projects_updated=projects.updated.total(),
+    )
+
+
 def backfill(
     lake: Lake,
     years: FiscalYears,
+    entities: Sequence[str] = ("projects",),
     lines: DataFrame | None = None,
     run_time: datetime | None = None,
 ) -> DataFrame:
-    """Take landed files of the given years through bronze into the silver projects table.
+    """Take all landed files of the given years through bronze into the named silver entities.
 
-    Returns one row per year with its lines and the rows inserted and updated in both layers.
+    Stored bronze rows without a project number stay as they are and give no silver row. Returns
+    one row per year with its lines, and the rows inserted and updated in each of the two layers.
     """
     years, run_time = parse_years(years), utc_time(run_time)
-    bronze = load_bronze(lake, years, lines, run_time)
-    silver = load_silver(lake, years, ["projects"], run_time)
-
-    line_counts = ", ".join(
-        f"({year}, {bronze.lines_read[year]}L, {bronze.lines_rejected[year]}L)" for year in years
-    )
-    requested = lake.spark.sql(f"VALUES {line_counts} AS t(fiscal_year, line_count, quarantined)")
-    layers = {"bronze": bronze.rows, "silver": silver.tables["projects"]}
-    actions = stack({name: rows.select("fiscal_year", "action") for name, rows in layers.items()})
-    changes = [
-        F.expr(f"count_if(table_name = '{layer}' AND action = '{action}') AS {layer}_{action}")
-        for layer in layers
-        for action in ("inserted", "updated")
+    bronze = load_bronze(lake, years, lines, run_time, keep_unkeyed=True)
+    silver = load_silver(lake, years, entities, run_time, keyed_only=True).merged.values()
+    counts = [
+        {
+            "fiscal_year": year,
+            "line_count": bronze.lines_read[year],
+            "quarantined": bronze.lines_rejected[year],
+            "bronze_inserted": bronze.merged.inserted[year],
+            "bronze_updated": bronze.merged.updated[year],
+            "silver_inserted": sum(merged.inserted[year] for merged in silver),
+            "silver_updated": sum(merged.updated[year] for merged in silver),
+        }
+        for year in years
     ]
-    return (
-        union_all([requested, actions.where(F.col("fiscal_year").isin(years))])
-        .groupBy("fiscal_year")
-        .agg(*[F.sum(name).alias(name) for name in ("line_count", "quarantined")], *changes)
-    )
+    columns = dict.fromkeys(counts[0], "bigint") | {"fiscal_year": "int"}
+    return literal_rows(lake.spark, counts, columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import io
+import json
+import shutil
 import tempfile
 import threading
 import uuid
@@ -15,6 +18,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantlake.sources import files
 
@@ -51,7 +55,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -60,6 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="grantlake-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -104,6 +110,20 @@ def ship_library(spark: SparkSession) -> None:
         context.addPyFile(files.spark_uri(spark, path))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes that ``spark.sql.autoBroadcastJoinThreshold`` allows a broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def literal_rows(
+    spark: SparkSession, rows: Iterable[Mapping[str, object]], columns: Mapping[str, str]
+) -> DataFrame:
+    """A few rows, such as a job's own counts, as a frame that needs no Python worker."""
+    fields = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+    listed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a table of few files before costly work per row. A large one isn't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.bronze.versions import latest_records
+from grantlake.bronze.versions import NEWEST_FIRST, latest_records
 from grantlake.functions.json_text import Shape
 from grantlake.functions.keys import PROJECT_KEY, hashed_key
 from grantlake.operators.conform import conform
@@ -118,16 +118,31 @@ def entity_named(name: str) -> Entity:
     return _BY_NAME[name]
 
 
+def entities_named(names: Iterable[str]) -> list[Entity]:
+    """Look up several entities, each once."""
+    return [entity_named(name) for name in dict.fromkeys(names)]
+
+
 def parse_current(
-    bronze: Table, entities: Iterable[Entity], years: Partitions | None = None
+    bronze: Table,
+    entities: Iterable[Entity],
+    years: Partitions | None = None,
+    keyed_only: bool = False,
 ) -> DataFrame:
     """``parse_latest`` of a bronze table's given fiscal years, or of all.
 
-    Years that the lake's own merges wrote have one row per key already. They are parsed where
+    Years that the lake's own merges wrote have one row per project already. They are parsed where
     they are read, which saves shuffling the raw texts, the largest data of the lake.
+    ``keyed_only`` leaves out the rows without a project number.
     """
-    parse = parse_latest if bronze.reads_seed(years) else parse_all
-    return parse(bronze.read(years), entities)
+    rows = bronze.read(years)
+    keyed = rows.where("project_num IS NOT NULL")
+    if bronze.reads_seed(years):
+        return parse_latest(keyed if keyed_only else rows, entities)
+    if keyed_only:
+        return parse_all(keyed, entities)
+    unkeyed = latest(rows.where("project_num IS NULL"), PROJECT_KEY, NEWEST_FIRST)
+    return parse_all(keyed.unionByName(unkeyed), entities)
 
 
 def parse_latest(bronze: DataFrame, entities: Iterable[Entity]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,42 +13,62 @@ from pyspark.sql import functions as F
 
 from grantlake.arguments import DEFAULT_YEARS, FiscalYears, parse_years, utc_time
 from grantlake.control.flags import record_run
-from grantlake.operators.joins import stack, totals_per_table
+from grantlake.operators.joins import stack, union_all
 from grantlake.operators.merge import Replace
-from grantlake.session import cached, side_by_side
-from grantlake.silver.entities import STANDARD_ENTITIES, Entity, entity_named, parse_current
+from grantlake.session import cached, literal_rows, side_by_side
+from grantlake.silver.entities import (
+    STANDARD_ENTITIES,
+    Entity,
+    entities_named,
+    entity_named,
+    parse_all,
+    parse_current,
+    parse_latest,
+)
+from grantlake.sources import files
 from grantlake.sources.catalog import BRONZE
 from grantlake.sources.lake import Lake
-from grantlake.sources.upsert import merge_into
+from grantlake.sources.table import Table
+from grantlake.sources.upsert import Merged, changed_since, merge_into
 
 log = logging.getLogger(__name__)
 
 # The tables run side by side, so a small batch gains nothing from being cut finer than this.
 _RECORDS_PER_TASK = 10_000
 
+# For each entity and fiscal year, the last bronze load that silver has taken in.
+_BOOKMARK = "bookmarks/bronze_loads_in_silver.json"
+_NEVER = -1
+
 
 @dataclass(frozen=True)
 class SilverLoad:
-    """The outcome of one load: the rows read, the records parsed, and the tables afterwards.
-
-    The frames in ``tables`` carry the ``action`` that the load took on each row.
-    """
+    """The outcome of one load: the rows read, the records parsed, and each entity's merge."""
 
     bronze_rows: int
     record_count: int
-    tables: dict[str, DataFrame]
+    merged: dict[str, Merged]
+    tables: dict[str, Table]
 
     def counts(self) -> DataFrame:
         """Per table, the rows at each stage: parsed, distinct, inserted, updated and stored."""
-        outcomes = {name: rows.select("action", "batch_rows") for name, rows in self.tables.items()}
-        return totals_per_table(
-            stack(outcomes),
-            self.tables,
-            parsed_rows=F.col("batch_rows"),
-            distinct_rows=F.expr("batch_rows > 0"),
-            inserted=F.expr("action = 'inserted'"),
-            updated=F.expr("action = 'updated'"),
-            row_count=F.lit(1),
+        stages = [
+            {
+                "table_name": name,
+                "parsed_rows": merged.batch_rows,
+                "distinct_rows": merged.batch_keys,
+                "inserted": merged.inserted.total(),
+                "updated": merged.updated.total(),
+                "row_count": 0,
+            }
+            for name, merged in self.merged.items()
+        ]
+        columns = dict.fromkeys(stages[0], "bigint") | {"table_name": "string"}
+        stored = stack({n: t.read().selectExpr("1L AS row_count") for n, t in self.tables.items()})
+        return (
+            union_all([literal_rows(stored.sparkSession, stages, columns), stored])
+            .groupBy("table_name")
+            .agg(*[F.sum(name).alias(name) for name in columns if name != "table_name"])
         )
 
 
@@ -56,20 +77,55 @@ def load_silver(
     years: FiscalYears = DEFAULT_YEARS,
     names: Sequence[str] = STANDARD_ENTITIES,
     run_time: datetime | None = None,
+    keyed_only: bool = False,
 ) -> SilverLoad:
     """Merge the latest bronze records of the given fiscal years into the named entities.
 
-    Tables commit one by one, and one that fails makes the job fail. Running it again finishes
-    the rest and changes nothing in the tables that were done.
+    Bronze must exist; ``keyed_only`` leaves out its rows without a project number. Tables commit
+    one by one, and one that fails makes the job fail. Running it again finishes the rest and
+    writes nothing to the tables that were done.
     """
-    years, run_time = parse_years(years), utc_time(run_time)
-    entities = [entity_named(name) for name in dict.fromkeys(names)]
-    records = parse_current(lake.table(BRONZE), entities, years)
+    years, run_time, entities = parse_years(years), utc_time(run_time), entities_named(names)
+    records = parse_current(lake.input_table(BRONZE), entities, years, keyed_only)
     load = merge_records(lake, records, entities, run_time)
     record_run(lake, "silver", years, run_time)
     return load
 
 
+def follow_bronze(
+    lake: Lake,
+    years: Sequence[int] | None = None,
+    names: Sequence[str] = STANDARD_ENTITIES,
+    run_time: datetime | None = None,
+    replace: Replace = Replace.IF_LATER,
+) -> SilverLoad | None:
+    """Merge the projects that finished bronze loads have changed since the last call, if any.
+
+    The first call for a fiscal year or an entity takes the whole year. ``years`` defaults to all
+    that bronze has loaded. The bookmark moves only when every table is done, so after a stop the
+    next call finishes the work.
+    """
+    bronze, entities = lake.input_table(BRONZE), entities_named(names)
+    last_loads, bookmark = bronze.last_loads(), _read_bookmark(lake)
+    seen = {
+        year: min(bookmark.get(f"{name}/{year}", _NEVER) for name in names)
+        for year in (last_loads if years is None else years)
+    }
+    due = {year: load for year, load in seen.items() if load < last_loads.get(year, 0)}
+    if not due:
+        return None
+    changed = union_all(
+        bronze.read([year]) if load == _NEVER else changed_since(bronze, load, [year])
+        for year, load in due.items()
+    )
+    parse = parse_latest if bronze.reads_seed(due) else parse_all
+    records = parse(changed.where("project_num IS NOT NULL"), entities)
+    outcome = merge_records(lake, records, entities, utc_time(run_time), replace)
+    bookmark |= {f"{name}/{year}": bronze.current.number for name in names for year in due}
+    files.write_text(lake.spark, lake.path(_BOOKMARK), json.dumps(bookmark))
+    return outcome
+
+
 def merge_records(
     lake: Lake,
     records: DataFrame,
@@ -79,7 +135,7 @@ def merge_records(
 ) -> SilverLoad:
     """Merge parsed records into the tables of ``entities``, all at the same time.
 
-    Only the fiscal years that the records name are rewritten. They can differ from the years
+    Only the fiscal years in which a row changes are rewritten. They can differ from the years
     that were asked for, since a record states its own.
     """
     with cached(records):
@@ -91,22 +147,33 @@ def merge_records(
         log.info("parsed %d records from %d bronze rows", record_count, bronze_rows)
         parsed = records.coalesce(record_count // _RECORDS_PER_TASK + 1)
 
-        def merge_entity(entity: Entity) -> tuple[str, DataFrame]:
+        def merge_entity(entity: Entity) -> tuple[Merged, Table]:
             table = lake.table(entity.table)
             merged = merge_into(table, entity.rows(parsed), run_time, years, replace)
-            log.info("merged %s as snapshot %d", entity.table, table.current.number)
-            return entity.name, merged
+            log.info("merged into %s: %s", entity.table, merged)
+            return merged, table
 
-        tables = dict(side_by_side(lake.spark, merge_entity, entities))
-    return SilverLoad(bronze_rows, record_count, tables)
+        merges, tables = zip(*side_by_side(lake.spark, merge_entity, entities))
+    names = [entity.name for entity in entities]
+    return SilverLoad(bronze_rows, record_count, dict(zip(names, merges)), dict(zip(names, tables)))
 
 
 def refresh_entity(lake: Lake, name: str, run_time: datetime | None = None) -> DataFrame:
     """Merge all of bronze into one entity's table and return the table afterwards.
 
-    Only that entity's fields are parsed, and nothing is cached.
+    Only that entity's fields are parsed.
     """
     entity = entity_named(name)
-    rows = entity.rows(parse_current(lake.table(BRONZE), [entity]))
-    merged = merge_into(lake.table(entity.table), rows, utc_time(run_time))
-    return merged.drop("action", "batch_rows")
+    rows = entity.rows(parse_current(lake.input_table(BRONZE), [entity]))
+    table = lake.table(entity.table)
+    merge_into(table, rows, utc_time(run_time))
+    return table.read()
+
+
+def _read_bookmark(lake: Lake) -> dict[str, int]:
+    """A bookmark that a stop has cut short counts as none, which costs time but no rows."""
+    try:
+        return json.loads(files.read_text(lake.spark, lake.path(_BOOKMARK)) or "{}")
+    except json.JSONDecodeError:
+        log.warning("the bookmark %s is broken; all years are merged again", _BOOKMARK)
+        return {}

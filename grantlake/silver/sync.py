@@ -49,14 +49,14 @@ def sync_children(lake: Lake, name: str, run_time: datetime | None = None) -> Sy
         .select(*PROJECT_KEY, "source_date", "record.*")
         .where(f"{entity.source} IS NOT NULL")
     )
-    before = table.read()
+    before, found = table.read(), Counter()
     with cached(_newer_than_stored(entity, lists, before)) as newer:
-        years = table.partitions_of(newer)
-        stored = before.where(table.in_partitions(years))
-        written = table.write(_replace_children(entity, stored, newer, run_time), run_time, years)
-
-    actions = union_all([written.select("action"), stored.selectExpr("'before' AS action")])
-    found = Counter(dict(actions.groupBy("action").count().collect()))
+        if (years := table.partitions_of(newer)) or not table.exists:
+            stored = before.where(table.in_partitions(years))
+            with cached(_replace_children(entity, stored, newer, run_time)) as after:
+                table.write(after, run_time, years)
+                actions = after.select("action").union(stored.selectExpr("'before'"))
+                found.update(dict(actions.groupBy("action").count().collect()))
     deleted = found["before"] - found["updated"] - found["kept"]
     counts = {"inserted": found["inserted"], "updated": found["updated"], "deleted": deleted}
     log.info("synced %s: %s", entity.table, counts)

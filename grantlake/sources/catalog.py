@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 BRONZE = "bronze_projects"
+LOADED_FILES = "loaded_files"
 
 
 @dataclass(frozen=True)
@@ -77,6 +78,10 @@ TABLES = {
             "record_count": "bigint",
         }
     ),
+    LOADED_FILES: TableSpec(
+        {"file_path": "string", "fiscal_year": "int", "line_count": "bigint"},
+        partition_by="fiscal_year",
+    ),
     "control_files": TableSpec({**texts("file_path file_text"), "written_at": "timestamp"}),
     "quarantine": TableSpec(
         {
@@ -130,6 +135,19 @@ TABLES = {
     "silver_study_sections": _silver(
         texts("srg_code srg_flex sra_designator_code sra_flex_code group_code study_section_name")
     ),
+    "funder_awards": TableSpec(
+        {
+            "record_id": "bigint",
+            "funder": "string",
+            **_PROJECT,
+            "project_title": "string",
+            "project_start_date": "date",
+            "project_end_date": "date",
+            "award_amount": "bigint",
+            **texts("org_name org_city org_state"),
+            "source_date": "date",
+        }
+    ),
     # funder is null for the lake's own awards; a registry that has only those may omit it.
     "grant_ids": TableSpec(
         {"id_number": "bigint", "grant_id": "string", **_PROJECT, "funder": "string"}

@@ -1,11 +1,12 @@
 """Small named files on whatever file system Spark is configured for.
 
-Spark's writers choose file names themselves, so control files and commit notes go through
+Spark's writers choose file names themselves, so control files and completion marks go through
 Hadoop's file API instead. Table data never does.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it exists."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, and no longer relative to the working folder."""
     system, location = _locate(spark, path)
@@ -43,10 +50,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The total size of the files below ``folder``."""
-    system, location = _locate(spark, folder)
-    return system.getContentSummary(location).getLength()
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below ``folder`` that match ``pattern``, relative to the folder."""
+    system, location = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    found = system.globStatus(location) or []
+    paths = (found[index].getPath().toString().split("/") for index in range(len(found)))
+    return sorted("/".join(names[-pattern.count("/") - 1 :]) for names in paths)
+
+
+def literal_path(path: str) -> str:
+    """``path`` as a pattern that matches nothing else; Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -13,10 +13,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a declared table. One that isn't there is an error, not an empty table."""
     if not is_lake(spark, data_dir):
         return spark.read.schema(TABLES[name].schema).parquet(table_path(data_dir, name))
-    table = Lake(spark, data_dir).table(name)
-    if not table.exists:
-        raise FileNotFoundError(f"the lake at {data_dir} has no table {name}")
-    return table.read()
+    return Lake(spark, data_dir).read(name)
 
 
 def read_silver(spark: SparkSession, data_dir: str, *entities: str) -> list[DataFrame]:

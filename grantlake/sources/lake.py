@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from grantlake.arguments import utc_time
 from grantlake.session import new_work_folder
 from grantlake.sources import files
 from grantlake.sources.catalog import TABLES, TableSpec, table_path
+from grantlake.sources.names import publish_name
 from grantlake.sources.table import Table
 
 
@@ -27,11 +28,15 @@ class Lake:
 
     ``seed`` names a folder of existing ``<name>.parquet`` tables to start from. They are only
     read; a table without a seed starts empty and is created by its first write.
+
+    Every finished load makes its table readable by name in Spark's catalog, in databases whose
+    names start with ``catalog_prefix``. With None, the catalog is left alone.
     """
 
     spark: SparkSession
     root: str
     seed: str | None = None
+    catalog_prefix: str | None = ""
 
     def __post_init__(self) -> None:
         if self.seed is None:
@@ -43,8 +48,8 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession, seed: str | None = None) -> Lake:
-        """A new lake in the cluster's shared folder, for trial runs and one-off results."""
-        return cls(spark, new_work_folder(spark), seed)
+        """A new lake in the cluster's shared folder, for trial runs. It claims no names."""
+        return cls(spark, new_work_folder(spark), seed, catalog_prefix=None)
 
     def path(self, *names: str) -> str:
         """The path of something inside the lake."""
@@ -57,12 +62,19 @@ class Lake:
 
     def table(self, name: str, spec: TableSpec | None = None) -> Table:
         """Open a table. ``spec`` is needed only to create one that the catalog doesn't declare."""
-        seed = self._seed_of(name)
-        return Table(self.spark, self.path("tables", name), spec or TABLES.get(name), seed)
+        path, seed = self.path("tables", name), self._seed_of(name)
+        return Table(self.spark, path, spec or TABLES.get(name), seed, self._publish_name)
+
+    def input_table(self, name: str) -> Table:
+        """Open a table that a job reads. One that isn't there is an error, not an empty table."""
+        table = self.table(name)
+        if not table.exists:
+            raise FileNotFoundError(f"the lake at {self.root} has no table {name}")
+        return table
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        return self.table(name).read()
+        """The current rows of a table, which must exist."""
+        return self.input_table(name).read()
 
     def publish(self, name: str, rows: DataFrame, run_time: datetime | None = None) -> DataFrame:
         """Make ``rows`` the content of a derived table, and return them as stored.
@@ -78,15 +90,25 @@ class Lake:
         written = [
             name
             for name in files.list_names(self.spark, self.path("tables"))
-            if files.exists(self.spark, self.path("tables", name, "_snapshots"))
+            if files.exists(self.spark, self.path("tables", name, "_loaded"))
         ]
         return sorted({*written, *filter(self._seed_of, TABLES)})
 
-    def create_views(self, before: datetime | None = None) -> None:
-        """Give ``spark.sql`` every table under its name, as it stands now or stood earlier."""
+    def publish_names(self) -> None:
+        """Enter all tables in a catalog that hasn't seen their loads, such as a new session's."""
         for name in self.table_names():
-            rows = self.table(name).read_before(before) if before else self.read(name)
-            rows.createOrReplaceTempView(name)
+            self._publish_name(self.table(name))
+
+    def query_before(self, statement: str, moment: datetime) -> DataFrame:
+        """Run SQL in which the bare table names stand for the tables as they were at ``moment``."""
+        past = replace(self, spark=self.spark.newSession())
+        for name in self.table_names():
+            past.table(name).read_before(moment).createOrReplaceTempView(name)
+        return past.spark.sql(statement)
+
+    def _publish_name(self, table: Table) -> None:
+        if self.catalog_prefix is not None:
+            publish_name(table, self.catalog_prefix)
 
     def _seed_of(self, name: str) -> str | None:
         if self.seed is None or name not in TABLES:

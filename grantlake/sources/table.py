@@ -1,17 +1,15 @@
-"""A Parquet table whose writes never touch existing files.
+"""A Parquet table kept as one folder per load.
 
-Plain Parquet can't be overwritten while it is read, and a job that dies while overwriting
-loses data. So each write goes to a new ``snapshot=<n>`` folder that holds only what it changes,
-and ends by leaving a note that lists the folders which now make up the table. A write without
-a note never happened, and old notes keep earlier states readable.
-
-A table has one writer at a time.
+Plain Parquet can't be overwritten while it is read, and a job that dies while overwriting loses
+data. So each load writes the partitions that it changes to a new ``load=<n>`` folder, and then
+leaves a completion mark that names the current folders. A load without a mark never happened, and
+the marks of earlier loads keep their states readable. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 
@@ -26,12 +24,11 @@ from grantlake.sources.catalog import TableSpec
 Partitions = Collection[int | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_FILE_IN_TABLE = "concat('snapshot=', substring_index(_metadata.file_path, '/snapshot=', -1))"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of a table: the files in ``folders``, less the ``replaced_files``.
+    """A table after load ``number``. ``parts`` has the load and partition of each current folder.
 
     ``seed`` is an existing Parquet table that this one started from. It is never changed or
     copied: it goes on serving every partition that isn't listed in ``seed_replaced``.
@@ -41,36 +38,38 @@ class Snapshot:
     partition_by: str | None
     seed: str | None = None
     seed_replaced: list[int | None] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    replaced_files: list[str] = field(default_factory=list)
+    parts: list[tuple[int, int | None]] = field(default_factory=list)
     number: int = 0
-    committed_at: str | None = None
+    loaded_at: str | None = None
     label: str | None = None
 
 
 class Table:
-    """The table at ``path``, as it stood when opened plus the writes made through this object.
+    """The table at ``path``, as it stood when opened plus the loads made through this object.
 
-    ``spec`` and ``seed`` describe it until its first write. Without a ``spec`` it must exist.
+    ``spec`` and ``seed`` describe it until its first load; without a ``spec`` it must exist.
+    ``after_load`` is called with the table whenever a load has finished.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec | None, seed: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec | None,
+        seed: str | None = None,
+        after_load: Callable[[Table], None] = lambda table: None,
     ):
-        self.spark = spark
-        self.path = path
-        notes = self._note_numbers()
-        if notes:
-            self.current = self._note(notes[-1])
-        elif spec:
-            self.current = Snapshot(spec.columns, spec.partition_by, seed)
-        else:
-            raise FileNotFoundError(f"no table at {path}")
+        self.spark, self.path, self._after_load = spark, path, after_load
+        self.name = path.rpartition("/")[2]
+        stored = next(self.history(), None)
+        if not (stored or spec):
+            raise FileNotFoundError(f"no table {self.name} at {path}")
+        self.current = stored or Snapshot(spec.columns, spec.partition_by, seed)
         self.spec = spec or TableSpec(self.current.columns, (), self.current.partition_by)
 
     @property
     def exists(self) -> bool:
-        """Whether the table has been written or has a seed."""
+        """Whether the table has been loaded or has a seed."""
         return self.current.number > 0 or self.current.seed is not None
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
@@ -79,97 +78,70 @@ class Table:
         return rows if partitions is None else rows.where(self.in_partitions(partitions))
 
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
-        """The rows of one of the states that ``history`` lists."""
-        rows = self._scan(snapshot).drop("table_file")
+        """The rows of one of the states that ``history`` gives."""
+        rows = self._scan(snapshot)
         if snapshot.seed is None:
             return rows
         seeded = self.spark.read.schema(TableSpec(snapshot.columns).schema).parquet(snapshot.seed)
         return rows.unionByName(seeded.where(~self.in_partitions(snapshot.seed_replaced)))
 
     def read_before(self, moment: datetime) -> DataFrame:
-        """The rows as the last write before ``moment`` left them, or as the table started."""
-        for snapshot in reversed(self.history() or [self.current]):
-            written = snapshot.committed_at
-            if written is None or datetime.fromisoformat(written) < utc_time(moment):
+        """The rows as the last load before ``moment`` left them, or as the table started."""
+        for snapshot in self.history() if self.current.number else [self.current]:
+            loaded_at = snapshot.loaded_at
+            if loaded_at is None or datetime.fromisoformat(loaded_at) < utc_time(moment):
                 return self.read_snapshot(snapshot)
         return self.read().limit(0)
 
-    def read_with_files(self) -> DataFrame:
-        """The current rows that aren't the seed's, each with the ``table_file`` that holds it."""
-        return self._scan(self.current)
-
-    def split_by_files(self, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-        """The current rows in the named files, and all other current rows."""
-        without = replace(self.current, replaced_files=[*self.current.replaced_files, *names])
-        inside = self.read_with_files().where(_is_one_of(names)).drop("table_file")
-        return inside, self.read_snapshot(without)
-
-    def history(self) -> list[Snapshot]:
-        """Every committed state, oldest first. The seed that was written over is number 0."""
-        return [self._note(number) for number in self._note_numbers()]
-
-    def unused_folders(self, keep: int) -> list[str]:
-        """The snapshot folders that the newest ``keep`` states don't need.
-
-        Folders newer than the current state aren't listed: a job may still be writing them.
-        """
-        if keep < 1:
-            raise ValueError("the current state must be kept")
-        used = {name.split("/")[0] for state in self.history()[-keep:] for name in state.folders}
-        names = [f"snapshot={n}" for n in self._folder_numbers() if n < self.current.number]
-        return [f"{self.path}/{name}" for name in names if name not in used]
+    def history(self) -> Iterator[Snapshot]:
+        """The state after every finished load, newest first, and last of all that of the seed."""
+        names = files.list_names(self.spark, f"{self.path}/_loaded")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        for number in sorted(numbers, reverse=True):
+            yield Snapshot(**json.loads(files.read_text(self.spark, self._mark_path(number))))
 
     def write(
         self,
         rows: DataFrame,
         run_time: datetime,
         replacing: Partitions | None = None,
-        replacing_files: Sequence[str] = (),
         label: str | None = None,
     ) -> DataFrame:
-        """Commit ``rows`` in place of the given partitions and files; the rest of the table stays.
-
-        Returns the written rows, read back from their files. Columns beyond the declared ones
-        appear only there.
-        """
-        self._require_current()
-        # What a failed write left behind keeps its number.
-        number = max([self.current.number, *self._folder_numbers()]) + 1
-        folder = f"snapshot={number}"
-        rows.write.parquet(
-            f"{self.path}/{folder}", partitionBy=self.spec.partition_by, compression="zstd"
+        """Load ``rows`` in place of the given partitions, and return them as they were written."""
+        before = next(self.history(), self.current)
+        # What a failed load left behind keeps its number.
+        taken = self._values(self.path, "load")
+        number = max([before.number, *taken]) + 1
+        folder, partition_by = f"{self.path}/load={number}", self.spec.partition_by
+        rows.selectExpr(*self.spec.columns).write.parquet(
+            folder, partitionBy=partition_by, compression="zstd"
         )
-        written = self._data_folders(folder)
-        remaining = self._without(replacing)
-        self._commit(
-            replace(
-                remaining,
-                folders=[*remaining.folders, *written],
-                replaced_files=[*remaining.replaced_files, *replacing_files],
-                number=number,
-                committed_at=utc_time(run_time).isoformat(),
-                label=label,
+        values = self._values(folder, partition_by) if partition_by else [None]
+        written = Snapshot(self.spec.columns, partition_by, parts=[(number, it) for it in values])
+
+        loaded_at = utc_time(run_time).isoformat()
+        after = replace(written, number=number, loaded_at=loaded_at, label=label)
+        if replacing is not None:
+            after = replace(
+                after,
+                seed=before.seed,
+                seed_replaced=list(dict.fromkeys([*before.seed_replaced, *replacing])),
+                parts=[part for part in before.parts if part[1] not in replacing] + written.parts,
             )
-        )
-        just_written = Snapshot(dict(rows.dtypes), self.spec.partition_by, folders=written)
-        return self.read_snapshot(just_written)
+        is_adoption = before.seed and not files.exists(self.spark, self._mark_path(0))
+        for state in [before, after] if is_adoption else [after]:
+            files.publish_text(self.spark, self._mark_path(state.number), json.dumps(asdict(state)))
+        self.current = after
+        self._after_load(self)
+        return self.read_snapshot(written)
 
-    def append(self, rows: DataFrame, run_time: datetime) -> DataFrame:
-        """Commit ``rows`` in addition to the current ones, and return them as written."""
-        return self.write(rows, run_time, replacing=())
+    def append(self, rows: DataFrame, run_time: datetime, label: str | None = None) -> DataFrame:
+        """Load ``rows`` in addition to the current ones, and return them as they were written."""
+        return self.write(rows, run_time, replacing=(), label=label)
 
-    def in_partitions(self, partitions: Partitions | None) -> Column:
-        """A filter for the given partitions that is never null and lets Spark skip the rest."""
-        if not partitions:
-            return F.lit(partitions is None)
-        column = self.spec.partition_by
-        values = ", ".join(f"{value:d}" for value in partitions if value is not None)
-        listed = f"{column} IS NOT NULL AND {column} IN ({values})" if values else "false"
-        return F.expr(f"{column} IS NULL OR {listed}" if None in partitions else listed)
-
-    def partitions_of(self, rows: DataFrame) -> list[int | None]:
-        """The partitions into which ``rows`` fall."""
-        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
+    def last_loads(self) -> dict[int | None, int]:
+        """For each partition that the table's own folders hold, the last load that wrote to it."""
+        return {partition: load for load, partition in self.current.parts}
 
     def reads_seed(self, partitions: Partitions | None = None) -> bool:
         """Whether the seed still serves any of the given partitions."""
@@ -177,79 +149,43 @@ class Table:
             partitions is None or not set(partitions) <= set(self.current.seed_replaced)
         )
 
-    def folders_of(self, partitions: Partitions | None) -> list[str]:
-        """The current folders of the given partitions."""
-        return self._within(partitions, self.current.folders)
-
-    def replaced_files_of(self, partitions: Partitions | None) -> list[str]:
-        """The files in these folders that are no longer part of the table."""
-        return self._within(partitions, self.current.replaced_files)
-
-    def size_in_bytes(self, partitions: Partitions | None) -> int:
-        """The size of the current folders of the given partitions."""
-        folders = self.folders_of(partitions)
-        return sum(files.size_in_bytes(self.spark, f"{self.path}/{name}") for name in folders)
-
-    def _within(self, partitions: Partitions | None, paths: list[str]) -> list[str]:
-        if partitions is None:
-            return paths
-        values = [_NULL_PARTITION if value is None else value for value in partitions]
-        names = {f"{self.spec.partition_by}={value}" for value in values}
-        return [path for path in paths if not names.isdisjoint(path.split("/"))]
-
-    def _without(self, partitions: Partitions | None) -> Snapshot:
-        if partitions is None:
-            return Snapshot(self.spec.columns, self.spec.partition_by)
-        gone = {*self.folders_of(partitions), *self.replaced_files_of(partitions)}
-        return replace(
-            self.current,
-            folders=[path for path in self.current.folders if path not in gone],
-            replaced_files=[path for path in self.current.replaced_files if path not in gone],
-            seed_replaced=list(dict.fromkeys([*self.current.seed_replaced, *partitions])),
-        )
+    def partitions_of(self, rows: DataFrame) -> list[int | None]:
+        """The partitions into which ``rows`` fall."""
+        return [row[0] for row in rows.select(self.spec.partition_by).distinct().collect()]
+
+    def in_partitions(self, partitions: Partitions | None) -> Column:
+        """A filter for the given partitions that is never null and lets Spark skip the rest."""
+        return F.expr(self.partition_condition(partitions))
+
+    def partition_condition(self, partitions: Partitions | None) -> str:
+        """``in_partitions`` as SQL. A table without partitions has the single partition None."""
+        column = self.spec.partition_by
+        if not partitions or not column:
+            return "true" if partitions is None or partitions else "false"
+        values = ", ".join(f"{value:d}" for value in partitions if value is not None)
+        listed = f"{column} IS NOT NULL AND {column} IN ({values})" if values else "false"
+        return f"({column} IS NULL OR {listed})" if None in partitions else f"({listed})"
+
+    def folder_of(self, load: int, partition: int | None) -> str:
+        """Where a load keeps one of its partitions."""
+        if not self.spec.partition_by:
+            return f"{self.path}/load={load}"
+        value = _NULL_PARTITION if partition is None else partition
+        return f"{self.path}/load={load}/{self.spec.partition_by}={value}"
 
     def _scan(self, snapshot: Snapshot) -> DataFrame:
         columns = snapshot.columns
-        if not snapshot.folders:
+        if not snapshot.parts:
             nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items())
-            return self.spark.sql(f"SELECT {nulls}, '' AS table_file WHERE false")
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
         reader = self.spark.read.schema(TableSpec(columns).schema).option("basePath", self.path)
-        stored = reader.parquet(*[f"{self.path}/{name}" for name in snapshot.folders])
-        rows = stored.selectExpr(*columns, f"{_FILE_IN_TABLE} AS table_file")
-        return rows.where(~_is_one_of(snapshot.replaced_files))
-
-    def _data_folders(self, folder: str) -> list[str]:
-        if not self.spec.partition_by:
-            return [folder]
-        names = files.list_names(self.spark, f"{self.path}/{folder}")
-        return [f"{folder}/{n}" for n in names if n.startswith(f"{self.spec.partition_by}=")]
-
-    def _folder_numbers(self) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        return sorted(int(n.removeprefix("snapshot=")) for n in names if n.startswith("snapshot="))
-
-    def _commit(self, snapshot: Snapshot) -> None:
-        self._require_current()
-        unnoted_seed = [self.current] if self.current.seed and not self._note_numbers() else []
-        for state in [*unnoted_seed, snapshot]:
-            files.publish_text(self.spark, self._note_path(state.number), json.dumps(asdict(state)))
-        self.current = snapshot
-
-    def _require_current(self) -> None:
-        if max(self._note_numbers(), default=0) != self.current.number:
-            raise RuntimeError(f"another job wrote to {self.path} meanwhile; run this one again")
-
-    def _note_numbers(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.path}/_snapshots")
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
-
-    def _note(self, number: int) -> Snapshot:
-        return Snapshot(**json.loads(files.read_text(self.spark, self._note_path(number))))
-
-    def _note_path(self, number: int) -> str:
-        return f"{self.path}/_snapshots/{number}.json"
+        stored = reader.parquet(*[self.folder_of(*part) for part in snapshot.parts])
+        return stored.selectExpr(*columns)
 
+    def _values(self, folder: str, column: str) -> list[int | None]:
+        pairs = [name.split("=") for name in files.list_names(self.spark, folder)]
+        values = [pair[1] for pair in pairs if pair[0] == column]
+        return [None if value == _NULL_PARTITION else int(value) for value in values]
 
-def _is_one_of(names: Sequence[str]) -> Column:
-    """A filter on the file's name. Spark applies it while listing, before any file is opened."""
-    return F.expr(f"table_file IN ({', '.join(map(repr, names))})" if names else "false")
+    def _mark_path(self, number: int) -> str:
+        return f"{self.path}/_loaded/{number}.json"

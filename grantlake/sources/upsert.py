@@ -1,29 +1,32 @@
-"""Merging a batch into a stored table, and following such merges as a stream."""
+"""Merging a batch into a stored table, and finding the rows that merges have changed."""
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import having_key
-from grantlake.operators.merge import Replace, as_kept, merge
-from grantlake.session import cached
-from grantlake.sources.catalog import TableSpec
-from grantlake.sources.files import NEVER_TOO_OLD
+from grantlake.operators.merge import Replace, apply, decide
+from grantlake.session import broadcast_limit, cached
 from grantlake.sources.table import Partitions, Table
 
-# Below this size, rewriting the partitions is cheaper than finding the files to rewrite.
-LARGE_TABLE_BYTES = 1 << 30
+# What a key takes in a broadcast hash table beside its own bytes.
+_BYTES_PER_ENTRY = 32
 
-# Beyond this many replaced files or appended folders, partitions are rewritten and so compacted.
-MAX_REPLACED_FILES = 20_000
-MAX_FOLDERS = 200
 
-# The most key data that is sent to every executor, and the allowance per key for its hash entry.
-BROADCAST_KEY_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 64
+@dataclass(frozen=True)
+class Merged:
+    """The keys that a merge inserted and updated in each partition, and the size of its batch."""
+
+    inserted: Counter = field(default_factory=Counter)
+    updated: Counter = field(default_factory=Counter)
+    batch_rows: int = 0
+    batch_keys: int = 0
 
 
 def merge_into(
@@ -32,70 +35,44 @@ def merge_into(
     run_time: datetime,
     partitions: Partitions | None = None,
     replace: Replace = Replace.IF_LATER,
-    drop_null_keys: bool = False,
-) -> DataFrame:
-    """Upsert ``batch`` by the table's key and commit the outcome as one snapshot.
-
-    ``partitions`` must cover every row of the batch; the others are neither read nor written.
-    If they are large and the batch's keys prove small, the keys are broadcast to find the files
-    that hold them, and only these files are rewritten. A large batch would touch nearly every
-    file, so it rewrites its partitions without searching.
-
-    ``drop_null_keys`` is for tables that allow no null keys although their seed may have some.
-    Returns the whole table afterwards with the ``action`` and ``batch_rows`` of this merge.
+    tidy: Callable[[DataFrame], DataFrame] | None = None,
+    rewrite: Partitions = (),
+) -> Merged:
+    """Upsert ``batch`` by the table's key, as one load of just the partitions that change.
+
+    A batch that changes nothing writes nothing, but creates a missing table. ``partitions``, if
+    given, must cover the batch; the others aren't read. ``tidy`` cleans the stored rows that are
+    written anew, and the partitions in ``rewrite`` are written even without a change.
     """
-    if not table.spec.partition_by:
-        partitions = None
-
-    def commit(stored: DataFrame, others: DataFrame, **replaced) -> DataFrame:
-        if drop_null_keys:
-            stored = stored.dropna(subset=table.spec.keys)
-        merged = merge(stored, batch, table.spec.keys, run_time, replace)
-        return table.write(merged, run_time, **replaced).unionByName(as_kept(others))
-
-    def rewrite_partitions() -> DataFrame:
-        rows, touched = table.read(), table.in_partitions(partitions)
-        return commit(rows.where(touched), rows.where(~touched), replacing=partitions)
-
-    if not _worth_searching(table, batch, partitions):
-        return rewrite_partitions()
-    with cached(batch):
-        names = _files_with_keys(table, batch, partitions)
-        if names is None:
-            return rewrite_partitions()
-        return commit(*table.split_by_files(names), replacing=(), replacing_files=names)
-
-
-def stream_changes(table: Table) -> DataFrame:
-    """The rows that merges have inserted or updated, as a stream that follows later merges."""
-    spec = table.spec
-    folders = {"snapshot": "int", **({spec.partition_by: "int"} if spec.partition_by else {})}
-    stored = {name: kind for name, kind in spec.columns.items() if name not in folders}
-    schema = TableSpec({**stored, "action": "string", **folders}).schema
-    written = table.spark.readStream.schema(schema).options(**NEVER_TOO_OLD).parquet(table.path)
-    return written.where("action != 'kept'").select(*spec.columns)
-
-
-def _worth_searching(table: Table, batch: DataFrame, partitions: Partitions | None) -> bool:
-    return (
-        not table.reads_seed(partitions)
-        and len(table.folders_of(partitions)) < MAX_FOLDERS
-        and table.size_in_bytes(partitions) >= LARGE_TABLE_BYTES
-        and _key_bytes(batch, table.spec.keys) <= BROADCAST_KEY_BYTES
-    )
-
-
-def _key_bytes(batch: DataFrame, keys: tuple[str, ...]) -> int:
-    entry_bytes = F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY
-    return batch.agg(F.sum(entry_bytes)).first()[0] or 0
-
-
-def _files_with_keys(
-    table: Table, small_batch: DataFrame, partitions: Partitions | None
-) -> list[str] | None:
-    """The table's files that hold a key of the batch, or None if they are too many to track."""
-    keys = F.broadcast(small_batch.select(*table.spec.keys))
-    stored = table.read_with_files().where(table.in_partitions(partitions))
-    allowance = MAX_REPLACED_FILES - len(table.replaced_files_of(partitions))
-    found = having_key(stored, keys).select("table_file").distinct().take(max(allowance, 0) + 1)
-    return sorted(row.table_file for row in found) if len(found) <= allowance else None
+    keys = table.spec.keys
+    rows = table.read()
+    concerned = rows.where(table.in_partitions(partitions))
+    with cached(decide(concerned, batch, keys, replace)) as decided:
+        tallies = (
+            decided.groupBy(F.expr(f"{table.spec.partition_by or 'int(NULL)'} AS part"), "action")
+            .agg(
+                F.count("*").alias("key_count"),
+                F.sum("batch_rows").alias("batch_rows"),
+                F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY).alias("bytes"),
+            )
+            .collect()
+        )
+        inserted, updated = (
+            Counter({row.part: row.key_count for row in tallies if row.action == action})
+            for action in ("inserted", "updated")
+        )
+        changed = list({*inserted, *updated, *rewrite})
+        if changed or not table.exists:
+            key_bytes = sum(row.bytes for row in tallies if row.action == "updated")
+            few_keys = key_bytes <= broadcast_limit(table.spark)
+            before = (tidy(rows) if tidy else rows).where(table.in_partitions(changed))
+            table.write(apply(before, decided, keys, run_time, few_keys), run_time, changed)
+    batch_keys = sum(row.key_count for row in tallies)
+    return Merged(inserted, updated, sum(row.batch_rows for row in tallies), batch_keys)
+
+
+def changed_since(table: Table, load: int, partitions: Partitions | None = None) -> DataFrame:
+    """The current rows that finished merges have inserted or updated after load number ``load``."""
+    later = takewhile(lambda state: state.number > load, table.history())
+    stamps = [datetime.fromisoformat(state.loaded_at) for state in later]
+    return table.read(partitions).where(F.col("ingestion_datetime").isin(stamps))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from grantlake.arguments import utc_time
 from grantlake.bronze.load import merge_lines
 from grantlake.operators.merge import Replace
-from grantlake.silver.entities import STANDARD_ENTITIES, entity_named, parse_all
+from grantlake.silver.entities import STANDARD_ENTITIES, entities_named, parse_all
 from grantlake.silver.load import merge_records
 from grantlake.sources.lake import Lake
 from grantlake.streaming.runner import catch_up
@@ -23,14 +23,14 @@ def stream_bronze(lake: Lake, lines: DataFrame) -> None:
     """Merge a stream of landing lines into bronze, and quarantine the bad ones once each."""
 
     def merge_batch(batch: DataFrame, _batch_no: int) -> None:
-        merge_lines(lake, batch, utc_time(), replace=Replace.IF_GREATER)
+        merge_lines(lake, batch, utc_time(), Replace.IF_GREATER)
 
     catch_up(lake, "bronze", lines, merge_batch)
 
 
 def stream_silver(lake: Lake, bronze: DataFrame, names: Sequence[str] = STANDARD_ENTITIES) -> None:
     """Merge a stream of bronze rows, older versions too, into the named silver entities."""
-    entities = [entity_named(name) for name in dict.fromkeys(names)]
+    entities = entities_named(names)
 
     def merge_batch(batch: DataFrame, _batch_no: int) -> None:
         merge_records(lake, parse_all(batch, entities), entities, utc_time(), Replace.IF_GREATER)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.arguments import utc_time
+from grantlake.bronze.versions import latest_versions
 from grantlake.functions.dates import utc_day
 from grantlake.functions.keys import PROJECT_KEY
 from grantlake.operators.merge import Replace
@@ -84,8 +85,9 @@ def monitor_institute_funding(lake: Lake, bronze: DataFrame) -> DataFrame:
 
     def total_batch(batch: DataFrame, _batch_no: int) -> None:
         run_time, keyed = utc_time(), batch.where("project_num IS NOT NULL")
-        years = awards.partitions_of(keyed)
-        merge_into(awards, _with_award(keyed), run_time, years, Replace.IF_GREATER)
+        with cached(_with_award(latest_versions(keyed))) as arrived:
+            years = awards.partitions_of(arrived)
+            merge_into(awards, arrived, run_time, years, Replace.IF_GREATER)
         per_institute = (
             awards.read(years)
             .where("ic_code IS NOT NULL")

@@ -173,6 +173,22 @@ def failing_writes(table_name: str) -> Iterator[None]:
         yield
 
 
+def lose_power(*_) -> None:
+    """Stands in for a step at which a job is stopped."""
+    raise OSError("stopped")
+
+
+def file_times(folder: str | Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """What the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The plan that Spark ended up running for ``rows``."""
     rows.collect()

@@ -103,7 +103,7 @@ def test_every_monthly_load_stays_readable(spark, lake):
     ]
     table = replay_monthly_loads(lake, with_origin(table_frame(spark, "landing_lines", landed)))
     states = [rows_of(table.read_snapshot(s), "day(source_date)") for s in table.history()]
-    assert states == [[(1,)], [(2,), (2,)], [(2,), (3,)]]
+    assert states == [[(2,), (3,)], [(2,), (2,)], [(1,)]]
 
 
 def test_an_amount_that_returns_starts_a_new_period(spark):

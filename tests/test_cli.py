@@ -8,7 +8,6 @@ from tests.support import extract_name, page, put_file, record, rows_of, write_t
 def test_a_lake_is_filled_and_queried_from_the_command_line(spark, lake, tmp_path, capsys):
     award = record("A", award_amount=700, organization={"org_name": "Made-up University"})
     pages = f"{write_tables(tmp_path, api_pages=[page(0, [award])])}/api_pages.parquet"
-    entities = ["--entities", "projects", "project_orgs"]
     star_query = """
         SELECT org_name, sum(award_amount) FROM fact_funding
         LEFT JOIN dim_organizations USING (org_key) GROUP BY org_name"""
@@ -16,9 +15,9 @@ def test_a_lake_is_filled_and_queried_from_the_command_line(spark, lake, tmp_pat
     def run(*words):
         main([*words, "--lake", lake.root], spark)
 
-    run("refresh", "--pages", pages, "--years", "2024", *entities)
+    run("refresh", "--pages", pages, "--years", "2024")
     put_file(lake.landing, extract_name(9), [record("B", award_amount=5)])
-    run("catch-up", *entities)
+    run("catch-up")
     run("gold")
     assert "dim_grants" in capsys.readouterr().out
     run("sql", star_query, "--output", str(tmp_path / "result"))
@@ -34,13 +33,13 @@ def test_the_stages_also_run_one_by_one(spark, lake, tmp_path):
         ["land", "--pages", log],
         ["bronze"],
         ["silver", "--entities", "projects"],
-        ["backfill", "--years", "2019-2020"],
+        ["backfill", "--years", "2019-2020", "--entities", "projects"],
     ):
         main([*words, "--lake", lake.root], spark)
     assert rows_of(lake.read("silver_projects"), "project_num") == [("A",), ("B",)]
 
 
-def test_deleted_children_stay_readable_until_their_folder_is_given_up(spark, lake, capsys):
+def test_deleted_children_stay_readable_in_earlier_states(spark, lake, capsys):
     def run(*words):
         main([*words, "--lake", lake.root], spark)
         return capsys.readouterr().out
@@ -57,12 +56,11 @@ def test_deleted_children_stay_readable_until_their_folder_is_given_up(spark, la
     select = "SELECT concat_ws('+', collect_list(term_text)) AS t FROM silver_terms"
     assert "|current|" in run("sql", select)
     assert "|dropped|" in run("sql", select, "--before", in_between)
-    assert f"{lake.root}/tables/silver_terms/snapshot=1" in run("unused", "--keep", "1").split()
 
 
 def test_reports_run_on_a_lake_and_say_what_it_lacks(spark, lake):
     put_file(lake.landing, extract_name(1, 2020), [record("A", 2020), record("B", 2020)])
-    main(["backfill", "--years", "2020", "--lake", lake.root], spark)
+    main(["backfill", "--years", "2020", "--entities", "projects", "--lake", lake.root], spark)
 
     def run(name):
         return ready_made_queries()[name](spark, lake.root)

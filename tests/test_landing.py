@@ -10,6 +10,7 @@ from grantlake.landing.zone import numbered, read_lines
 from tests.support import (
     day,
     extract_name,
+    lose_power,
     moment,
     page,
     put_file,
@@ -70,18 +71,30 @@ def test_a_later_run_keeps_earlier_files_and_lands_only_new_pages(spark, lake):
 def test_an_unfinished_delivery_is_ignored_and_landed_again(spark, lake, monkeypatch):
     api_pages = log_of(spark, page(0, [record("A")]))
 
-    def lose_power(*_):
-        raise OSError("stopped")
+    def stop_at_the_manifest(writer, path, write=DataFrameWriter.parquet, **options):
+        return lose_power() if "_manifest" in path else write(writer, path, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(DataFrameWriter, "parquet", lose_power)
+        patch.setattr(DataFrameWriter, "parquet", stop_at_the_manifest)
         land_pages(api_pages, lake.landing)
+    assert list(Path(lake.landing).rglob("part-*.txt"))
     assert read_lines(spark, lake.landing).isEmpty()
 
     land_pages(api_pages, lake.landing)
     assert rows_of(read_lines(spark, lake.landing), "line_text") == [(record("A"),)]
 
 
+def test_a_record_too_deep_to_parse_lands_with_the_rest_of_its_page(spark, lake):
+    deep = '{"project_num": "D", "x": ' + '["]",' * 50_000 + "1" + "]" * 50_000 + "}"
+    land_pages(log_of(spark, page(0, [record("A"), deep, record("B")])), lake.landing)
+    screened = lines.screen(read_lines(spark, lake.landing))
+    assert rows_of(screened, "line_text", "reason") == [
+        (record("A"), None),
+        (record("B"), None),
+        (deep, "invalid_json"),
+    ]
+
+
 def test_files_of_other_years_are_not_opened(spark, lake):
     for year in (2020, 2024):
         put_file(lake.landing, extract_name(1, year), [record()])

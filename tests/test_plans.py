@@ -2,13 +2,16 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from grantlake.plans.runs import backfill, refresh
+from grantlake.plans.runs import RunCounts, backfill, refresh, take_new_files
+from grantlake.sources.inputs import read_table
 from grantlake.sources.lake import Lake
 from tests.support import (
     bronze_row,
     extract_name,
     failing_writes,
+    file_times,
     moment,
     page,
     put_file,
@@ -49,7 +52,53 @@ def test_a_failed_stage_stops_the_refresh_and_reruns_agree(spark, lake):
     assert sizes == {"landing": 3, "bronze": 1, "projects": 1, "terms": 2}
     assert rows_of(lake.read("quarantine"), "reason") == [("no_project_num",)]
     assert flag_years(lake, "bronze") == flag_years(lake, "silver") == [2024, 2023]
-    assert (run(), all_tables(lake)) == (sizes, tables)
+    written = file_times(lake.root)
+    assert (run(), all_tables(lake), file_times(lake.root)) == (sizes, tables, written)
+
+
+def test_a_refresh_with_no_new_page_reads_no_body(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path, api_pages=[page(0, [record("A")])])
+    api_pages = read_table(spark, data_dir, "api_pages")
+    sizes = rows_of(refresh(lake, api_pages, entities=["projects"]))
+    unreadable = api_pages.withColumn("response_body", F.raise_error("read").cast("string"))
+    assert rows_of(refresh(lake, unreadable, entities=["projects"])) == sizes
+
+
+def test_everyday_runs_take_each_file_once_and_finish_after_a_stop(spark, tmp_path):
+    stored = [bronze_row("old", 1, year=2023), bronze_row(None, 1, "{made up and broken")]
+    lake = Lake(spark, str(tmp_path / "lake"), write_tables(tmp_path, bronze_projects=stored))
+
+    def run():
+        return take_new_files(lake, entities=["projects", "terms"])
+
+    put_file(lake.landing, f"by hand [1]/{extract_name(2)}", [record("A"), ""])
+    assert run() == RunCounts(False, 1, 2, 1, 1, 0, 2, 0)
+
+    put_file(lake.landing, f"by hand [1]/{extract_name(2)}", [record("changed after it was read")])
+    put_file(lake.landing, extract_name(3), [record("A", terms=["new"])])
+    with failing_writes("silver_projects"), pytest.raises(OSError):
+        run()
+    assert run() == RunCounts(skipped=False, silver_projects_updated=1)
+
+    written = file_times(lake.root)
+    assert (run(), file_times(lake.root)) == (RunCounts(skipped=True), written)
+    assert rows_of(lake.read("bronze_projects"), "project_num") == [(None,), ("A",), ("old",)]
+    assert rows_of(lake.read("silver_terms"), "term_text") == [("new",)]
+    assert lake.table("bronze_projects").last_loads() == {2024: 2}
+    assert lake.table("silver_projects").last_loads() == {2023: 1, 2024: 2}
+
+
+def test_a_backfill_leaves_unkeyed_bronze_rows_alone(spark, tmp_path):
+    unkeyed = bronze_row(None, 1, year=2020, terms=["stray"])
+    seed = write_tables(tmp_path, bronze_projects=[unkeyed] * 2)
+    lake = Lake(spark, str(tmp_path / "lake"), seed)
+    put_file(lake.landing, extract_name(2, 2020), [record("A", 2020, terms=["t"])])
+
+    backfill(lake, [2020], ["projects", "terms"])
+
+    assert rows_of(lake.read("bronze_projects"), "project_num") == [(None,), (None,), ("A",)]
+    assert rows_of(lake.read("silver_projects"), "project_num") == [("A",)]
+    assert rows_of(lake.read("silver_terms"), "term_text") == [("t",)]
 
 
 def test_a_backfill_changes_only_its_years_and_only_once(spark, tmp_path):

@@ -1,12 +1,13 @@
 import json
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from grantlake.control.flags import record_run
 from grantlake.silver.entities import ALL_ENTITIES, STANDARD_ENTITIES
-from grantlake.silver.load import load_silver, refresh_entity
+from grantlake.silver.load import follow_bronze, load_silver, refresh_entity
 from grantlake.silver.recovery import terms_in_either_form
 from grantlake.silver.sync import sync_children
 from grantlake.sources.lake import Lake
@@ -53,7 +54,7 @@ def test_one_record_fills_every_table_with_its_declared_schema(spark, tmp_path):
         table = lake.table(f"silver_{name}")
         assert dict(table.read().dtypes) == table.spec.columns
         assert [row.ingestion_datetime.day for row in table.read().collect()] == [4]
-        assert ("fiscal_year=" in table.current.folders[0]) == (name != "organizations")
+        assert table.last_loads() == {None if name == "organizations" else 2024: 1}
     assert rows_of(lake.read("silver_projects"), "budget_start_date") == [(date(2024, 3, 1),)]
     assert rows_of(lake.read("silver_principal_investigators"), "first_name") == [("Z",)]
 
@@ -70,6 +71,13 @@ def test_an_unknown_entity_is_rejected_before_anything_is_written(lake):
     assert lake.table_names() == []
 
 
+def test_silver_fails_without_bronze(lake):
+    for job in (load_silver, partial(refresh_entity, name="terms"), follow_bronze):
+        with pytest.raises(FileNotFoundError, match="no table bronze_projects"):
+            job(lake)
+    assert lake.table_names() == []
+
+
 def test_a_record_is_stored_under_the_year_that_it_states(spark, tmp_path):
     text = json.dumps({"project_num": "A", "fiscal_year": 2019, "award_amount": 2})
     stored = [silver_row(name, 1, 2019, award_amount=1) for name in "AB"]

@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from grantlake.landing.plain_sql import QUARANTINED_LINES
 from grantlake.landing.zone import stream_lines, with_origin
 from grantlake.silver.entities import entity_named, parse_all
+from grantlake.silver.load import follow_bronze
+from grantlake.sources import files
 from grantlake.sources.catalog import BRONZE
 from grantlake.sources.inputs import read_table, stream_table
-from grantlake.sources.upsert import stream_changes
 from grantlake.streaming import plain_sql
 from grantlake.streaming.loads import stream_bronze, stream_silver
 from grantlake.streaming.monitors import monitor_arrivals, monitor_institute_funding
@@ -22,6 +23,7 @@ from tests.support import (
     bronze_row,
     extract_name,
     failing_writes,
+    lose_power,
     put_file,
     record,
     rows_of,
@@ -56,7 +58,7 @@ def test_bronze_resumes_without_loss_or_doubles(spark, lake, tmp_path):
     assert_matches_sql(bronze, tmp_path, plain_sql.STREAMED_BRONZE)
     quarantined = lake.read("quarantine").drop("fiscal_year", "source_date")
     assert_matches_sql(quarantined, tmp_path, QUARANTINED_LINES)
-    assert len(lake.table(BRONZE).history()) == 3
+    assert len(list(lake.table(BRONZE).history())) == 3
 
 
 def test_silver_resumes_after_a_stop_between_two_tables(spark, lake, tmp_path):
@@ -104,7 +106,7 @@ def test_a_revision_takes_back_the_earlier_contribution(spark, lake, tmp_path):
 def test_new_files_flow_to_silver_and_finished_ones_are_not_read_again(spark, lake):
     def catch_up():
         stream_bronze(lake, stream_lines(spark, lake.landing))
-        stream_silver(lake, stream_changes(lake.table(BRONZE)), ["projects"])
+        follow_bronze(lake, names=["projects"])
         return rows_of(lake.read("silver_projects"), "project_num", "award_amount")
 
     put_file(lake.landing, extract_name(1), [record("A", award_amount=1), "{bad"])
@@ -116,3 +118,17 @@ def test_new_files_flow_to_silver_and_finished_ones_are_not_read_again(spark, la
     os.utime(Path(lake.landing, extract_name(1, batch=1)), (1e9, 1e9))
     assert catch_up() == [("A", 2), ("copied in with an old time", None)]
     assert rows_of(lake.read("quarantine"), "line_no", "reason") == [(2, "invalid_json")]
+
+
+def test_silver_never_sees_a_bronze_load_that_did_not_finish(spark, lake, monkeypatch):
+    put_file(lake.landing, extract_name(1), [record("A")])
+    stream_bronze(lake, stream_lines(spark, lake.landing))
+    put_file(lake.landing, extract_name(2), [record("GHOST")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(files, "publish_text", lose_power)
+        stream_bronze(lake, stream_lines(spark, lake.landing))
+
+    follow_bronze(lake, names=["projects"])
+
+    assert Path(lake.table(BRONZE).folder_of(2, 2024)).exists()
+    assert rows_of(lake.read("silver_projects"), "project_num") == [("A",)]

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.merge import Replace
 from grantlake.session import shared_folder
-from grantlake.sources import files, upsert
+from grantlake.sources import files
 from grantlake.sources.lake import Lake
-from grantlake.sources.upsert import merge_into
+from grantlake.sources.upsert import changed_since, merge_into
 from tests.support import (
     day,
     executed_plan,
+    file_times,
+    lose_power,
     moment,
     rows_of,
-    settings,
+    shuffled_bytes,
     silver_row,
     table_frame,
     write_tables,
@@ -38,10 +40,6 @@ def content(rows):
     return rows_of(rows, "project_num", "fiscal_year", "ic_code")
 
 
-def file_times(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def test_a_table_starts_empty_and_is_written_as_partitioned_zstd(spark, lake):
     table = lake.table(ADMIN)
     assert table.read().isEmpty() and lake.table_names() == []
@@ -71,24 +69,11 @@ def test_earlier_snapshots_stay_readable(spark, lake):
         merge_into(table, arriving(spark, ("A", 2024, number, code)), moment(number), [2024])
 
     reopened = lake.table(ADMIN)
-    assert [content(reopened.read_snapshot(s))[0][2] for s in reopened.history()] == list("xyz")
+    assert [content(reopened.read_snapshot(s))[0][2] for s in reopened.history()] == list("zyx")
     assert content(reopened.read_before(moment(3))) == [("A", 2024, "y")]
     assert content(reopened.read_before(moment(1))) == []
 
 
-def test_a_folder_is_unused_only_if_no_kept_state_reads_it(spark, lake):
-    table = lake.table(ADMIN)
-    for year in (2023, 2024, 2024, 2024):
-        table.write(admin(spark, ("A", year, 1, "x")), moment(1), [year])
-    Path(table.path, "snapshot=5").mkdir()
-
-    assert table.unused_folders(keep=1) == [f"{table.path}/snapshot={n}" for n in (2, 3)]
-    assert table.unused_folders(keep=2) == [f"{table.path}/snapshot=2"]
-    assert table.unused_folders(keep=9) == []
-    with pytest.raises(ValueError):
-        table.unused_folders(keep=0)
-
-
 def test_a_seed_serves_untouched_years_and_is_never_changed(spark, tmp_path):
     rows = [silver_row("A", 1, year, ic_code="old") for year in (2024, 2023, None)]
     seed = write_tables(tmp_path / "seed", **{ADMIN: rows})
@@ -97,19 +82,16 @@ def test_a_seed_serves_untouched_years_and_is_never_changed(spark, tmp_path):
 
     merge_into(table, arriving(spark, ("A", 2024, 2, "new")), moment(5), [2024])
 
-    assert table.current.folders == ["snapshot=1/fiscal_year=2024"]
+    assert table.last_loads() == {2024: 1}
     reopened = Lake(spark, str(tmp_path / "lake")).table(ADMIN)
     assert content(reopened.read()) == [("A", None, "old"), ("A", 2023, "old"), ("A", 2024, "new")]
     assert {row[2] for row in content(reopened.read_before(moment(5)))} == {"old"}
     assert file_times(seed) == before
 
 
-def test_a_write_that_stops_before_its_note_never_happened(spark, lake, monkeypatch):
+def test_a_write_that_stops_before_its_mark_never_happened(spark, lake, monkeypatch):
     lake.table(ADMIN).write(admin(spark, ("A", 2024, 1, "x")), moment(1))
 
-    def lose_power(*_):
-        raise OSError("stopped")
-
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "publish_text", lose_power)
         lake.table(ADMIN).write(admin(spark, ("B", 2024, 1, "x")), moment(2))
@@ -119,81 +101,72 @@ def test_a_write_that_stops_before_its_note_never_happened(spark, lake, monkeypa
     assert content(lake.read(ADMIN)) == [("A", 2024, "x"), ("C", 2024, "x")]
 
 
-def test_a_second_writer_is_refused_instead_of_undoing_the_first(spark, lake):
+def test_a_table_that_was_opened_earlier_does_not_undo_later_loads(spark, lake):
     first, second = lake.table(ADMIN), lake.table(ADMIN)
     first.append(admin(spark, ("A", 2024, 1, "x")), moment(1))
-    with pytest.raises(RuntimeError, match="another job"):
-        second.append(admin(spark, ("B", 2024, 1, "x")), moment(1))
+    second.append(admin(spark, ("B", 2024, 1, "x")), moment(1))
+    assert content(lake.read(ADMIN)) == [("A", 2024, "x"), ("B", 2024, "x")]
 
 
-@pytest.mark.parametrize(
-    ("key_limit", "rewritten"), [(1 << 20, "ADEN"), (1, "ABCDEN")], ids=["small", "large"]
-)
 @pytest.mark.parametrize("replace", Replace)
-def test_only_a_small_batch_rewrites_single_files_of_a_large_table(
-    spark, tmp_path, monkeypatch, replace, key_limit, rewritten
-):
-    stored = [("A", 2024, 2, "x"), ("B", 2024, 2, "x"), ("C", 2023, 2, "x"), (None, None, 2, "x")]
-    stored += [("D", 2022, 2, "x"), ("E", 2024, None, "x")]
-    batch = [("A", 2024, 3, "y"), ("A", 2024, 3, "z"), ("N", 2023, 1, "y"), (None, None, 3, "y")]
-    batch += [("D", 2022, 1, "y"), ("E", 2024, 3, "y")]
-    monkeypatch.setattr(upsert, "BROADCAST_KEY_BYTES", key_limit)
-    outcomes = []
-    for large_from in (1 << 30, 1):
-        monkeypatch.setattr(upsert, "LARGE_TABLE_BYTES", large_from)
-        lake = Lake(spark, str(tmp_path / f"lake {large_from}"))
-        table = lake.table(ADMIN)
-        with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
-            table.write(admin(spark, *stored), moment(1))
-        years = [2024, 2023, 2022, None]
-        result = merge_into(table, arriving(spark, *batch), moment(9), years, replace)
-        states = (result, lake.read(ADMIN), table.read_before(moment(9)))
-        outcomes.append([rows_of(rows) for rows in states])
-
-    assert outcomes[0] == outcomes[1]
-    written = spark.read.parquet(f"{table.path}/snapshot=2")
-    assert [row[0] for row in content(written)] == [None, *rewritten]
-
-
-@pytest.mark.parametrize(("limit", "value"), [("MAX_REPLACED_FILES", 1), ("MAX_FOLDERS", 2)])
-def test_a_much_patched_partition_is_compacted(spark, lake, monkeypatch, limit, value):
-    monkeypatch.setattr(upsert, "LARGE_TABLE_BYTES", 1)
-    monkeypatch.setattr(upsert, limit, value)
+def test_a_merge_writes_only_the_years_that_change(spark, lake, replace):
     table = lake.table(ADMIN)
-    for on in (1, 2, 3):
-        batch = arriving(spark, ("A", 2024, on, str(on)), (f"B{on}", 2024, on, "x"))
-        merge_into(table, batch, moment(on), [2024])
+    table.write(admin(spark, *[("A", year, 2, "x") for year in (2024, 2023, None)]), moment(1))
+    batch = arriving(spark, ("A", 2024, 3, "y"), ("A", 2023, 1, "y"), ("B", None, 1, "y"))
 
-    sizes = [(len(state.folders), len(state.replaced_files)) for state in table.history()]
-    assert sizes == [(1, 0), (2, 1), (1, 0)]
-    assert content(table.read()) == [("A", 2024, "3"), *[(f"B{n}", 2024, "x") for n in (1, 2, 3)]]
+    merged = merge_into(table, batch, moment(2), replace=replace)
 
+    assert (merged.inserted, merged.updated) == ({None: 1}, {2024: 1})
+    assert table.last_loads() == {2023: 1, 2024: 2, None: 2}
+    assert content(changed_since(table, 1)) == [("A", 2024, "y"), ("B", None, "y")]
+    before = file_times(table.path)
+    merge_into(table, batch, moment(3), replace=replace)
+    assert file_times(table.path) == before
 
-def test_splitting_by_files_opens_only_each_sides_own(spark, lake):
-    table = lake.table(ADMIN)
-    with settings(spark, {"spark.sql.files.maxRecordsPerFile": 1}):
-        table.write(admin(spark, ("A", 2024, 1, "x"), ("B", 2024, 1, "x")), moment(1))
-    holders = dict(rows_of(table.read_with_files(), "project_num", "table_file"))
-    Path(table.path, holders["B"]).write_text("made unreadable for the test")
-
-    assert content(table.split_by_files([holders["A"]])[0]) == [("A", 2024, "x")]
-    assert content(table.split_by_files([holders["B"]])[1]) == [("A", 2024, "x")]
 
+@pytest.mark.parametrize("replace", Replace)
+def test_a_small_batch_shuffles_no_stored_text(spark, lake, replace):
+    table = lake.table("bronze_projects")
+    noise = "array_join(transform(sequence(1, 60), n -> sha2(concat(id, n), 256)), '')"
+    stored = spark.range(5000).selectExpr(
+        "string(id) AS project_num",
+        "2024 AS fiscal_year",
+        f"{noise} AS data_object",
+        "DATE'2024-11-01' AS source_date",
+    )
+    table.write(stored.withColumn("ingestion_datetime", F.lit(moment(1))), moment(1))
+    batch = stored.limit(10).withColumn("source_date", F.lit(day(2)))
+
+    before = shuffled_bytes(spark)
+    assert merge_into(table, batch, moment(2), [2024], replace).updated == {2024: 10}
+    assert shuffled_bytes(spark) - before < 0.02 * 5000 * 60 * 64
+
+
+def test_readers_by_name_see_each_finished_load_and_nothing_else(spark, tmp_path, monkeypatch):
+    seeded = [silver_row("S", 1, year, ic_code="seed") for year in (2024, 2020)]
+    lake = Lake(spark, str(tmp_path / "the lake's root"), write_tables(tmp_path, **{ADMIN: seeded}))
+    table = lake.table(ADMIN)
+    for on, code in enumerate("xy", 1):
+        merge_into(table, arriving(spark, ("A", 2024, on, code), (code, None, on, code)), moment(on))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "publish_text", lose_power)
+        merge_into(table, arriving(spark, ("GHOST", 2024, 1, "z")), moment(3))
 
-def test_an_unpartitioned_large_table_is_patched_too(spark, lake, monkeypatch):
-    monkeypatch.setattr(upsert, "LARGE_TABLE_BYTES", 1)
-    table = lake.table("silver_organizations")
-    for key, on in [("a", 1), ("b", 1), ("a", 2), ("b", 1)]:
-        rows = table_frame(spark, "silver_organizations", [silver_row("P", on, org_key=key)])
-        merge_into(table, rows.drop("ingestion_datetime"), moment(on), [2024])
-    assert rows_of(table.read(), "org_key", "source_date") == [("a", day(2)), ("b", day(1))]
+    for rows in (spark.table(ADMIN), spark.newSession().table(f"silver.{ADMIN}")):
+        assert rows.dtypes == list(table.spec.columns.items())
+        assert content(rows) == [
+            ("A", 2024, "y"),
+            ("S", 2020, "seed"),
+            ("S", 2024, "seed"),
+            ("x", None, "x"),
+            ("y", None, "y"),
+        ]
 
 
 def test_derived_tables_can_be_read_by_name_and_with_sql(spark, lake):
     lake.publish("doubled", spark.range(2).selectExpr("2024 AS fiscal_year", "id * 2 AS n"))
     lake.publish("doubled", spark.range(3).selectExpr("2024 AS fiscal_year", "id * 2 AS n"))
     lake.publish("nothing", spark.range(0).withColumn("fiscal_year", F.lit(2024)))
-    lake.create_views()
     assert rows_of(spark.sql("SELECT sum(n) FROM doubled")) == [(6,)]
     assert lake.read("nothing").columns == ["id", "fiscal_year"]
     with pytest.raises(FileNotFoundError):
