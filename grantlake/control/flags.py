@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.control.store import write_files
-from grantlake.functions.json_text import merged_maps, read_members, read_variant
+from grantlake.functions.json_text import member_map, merged_maps, read_members, read_variant
+from grantlake.session import literal_rows
 from grantlake.sources import files
 from grantlake.sources.lake import Lake
 
@@ -30,19 +31,27 @@ _SOURCES = "try_cast(flag['sources_last_updated_at'] AS map<string, variant>)"
 
 
 def record_run(
-    lake: Lake, layer: str, years: Sequence[int], run_time: datetime, job: str = JOB_NAME
+    lake: Lake,
+    layer: str,
+    years: Sequence[int],
+    run_time: datetime,
+    job: str = JOB_NAME,
+    sources: Sequence[str] | None = None,
 ) -> None:
-    """Create or update the flag of ``job`` for the layer that it has just filled."""
+    """Create or update the flag of ``job`` for the layer that it has just filled.
+
+    ``sources`` are the jobs of the layer below that it was filled from, by default just ``job``.
+    """
     with _advisory(f"the {layer} flag of {job}"):
-        source_text, file_text = (
-            files.read_text(lake.spark, lake.path(_FLAG_PATH % (name, job)))
-            for name in (_SOURCE_LAYER[layer], layer)
-        )
-        pair = lake.spark.sql(
-            "VALUES (?, string(?), string(?)) AS pair(job_name, source_text, file_text)",
-            args=[job, source_text, file_text],
-        )
-        write_files(lake, refreshed_flags(pair, layer, years, run_time).collect())
+
+        def text_of(flag_layer: str, name: str) -> str | None:
+            return files.read_text(lake.spark, lake.path(_FLAG_PATH % (flag_layer, name)))
+
+        source_texts = {name: text_of(_SOURCE_LAYER[layer], name) for name in sources or [job]}
+        row = {"job_name": job, "source_texts": source_texts, "file_text": text_of(layer, job)}
+        columns = dict.fromkeys(row, "string") | {"source_texts": "map<string, string>"}
+        flags = literal_rows(lake.spark, [row], columns)
+        write_files(lake, refreshed_flags(flags, layer, years, run_time).collect())
 
 
 def refresh_all(
@@ -62,8 +71,9 @@ def refresh_all(
             F.max(F.when(file_layer == layer, F.col("file_text"))).alias("file_text"),
         )
     )
-    due = _source_time().isNotNull()
-    refreshed = refreshed_flags(pairs.where(due), layer, years, run_time)
+    due = F.expr(f"{_update_time('source_text')} IS NOT NULL")
+    fed = pairs.where(due).withColumn("source_texts", F.create_map("job_name", "source_text"))
+    refreshed = refreshed_flags(fed, layer, years, run_time)
     # One small file per job: their number follows the configuration, not the data.
     for flag in refreshed.toLocalIterator():
         with _advisory(flag.file_path):
@@ -75,16 +85,16 @@ def refresh_all(
 def refreshed_flags(
     pairs: DataFrame, layer: str, years: Sequence[int], run_time: datetime
 ) -> DataFrame:
-    """The new flag file for each ``job_name`` with its ``source_text`` and old ``file_text``.
+    """The new flag file for each ``job_name`` with its old ``file_text``.
 
-    Members and source entries that the run doesn't concern are kept. A missing or broken flag
-    counts as an empty one.
+    ``source_texts`` maps each job that feeds it to that job's flag. Members and source entries
+    that the run doesn't concern are kept. A missing or broken flag counts as an empty one.
     """
     source_layer = _SOURCE_LAYER[layer]
-    source_key = F.concat(F.lit(f"{source_layer}_"), "job_name")
-    own_entry = F.when(
-        F.col("source_time").isNotNull(),
-        F.create_map(source_key, F.col("source_time").cast("variant")),
+    times = F.expr(f"transform_values(source_texts, (job, it) -> {_update_time('it')}::variant)")
+    new_entries = F.transform_keys(
+        F.map_filter(times, lambda _, time: time.isNotNull()),
+        lambda job, _: F.concat(F.lit(f"{source_layer}_"), job),
     )
     updates = {
         "job_name": F.col("job_name"),
@@ -92,12 +102,11 @@ def refreshed_flags(
         "target_layer": F.lit(layer),
         "batch_to_process": F.lit(list(years)).cast("array<int>"),
         "last_updated_at": F.lit(run_time.isoformat()),
-        "sources_last_updated_at": F.to_variant_object(merged_maps(_SOURCES, "own_entry")),
+        "sources_last_updated_at": F.to_variant_object(merged_maps(_SOURCES, "new_entries")),
     }
     values = F.array(*[value.cast("variant") for value in updates.values()])
     return (
-        pairs.withColumns({"flag": read_members("file_text"), "source_time": _source_time()})
-        .withColumn("own_entry", own_entry)
+        pairs.withColumns({"flag": read_members("file_text"), "new_entries": new_entries})
         .withColumn("updates", F.map_from_arrays(F.lit(list(updates)), values))
         .select(_path(layer), F.to_json(merged_maps("flag", "updates")).alias("file_text"))
     )
@@ -123,8 +132,8 @@ def _path(layer: str) -> Column:
     return F.format_string(_FLAG_PATH, F.lit(layer), "job_name").alias("file_path")
 
 
-def _source_time() -> Column:
-    return read_members("source_text")["last_updated_at"].try_cast("string")
+def _update_time(flag_text: str) -> str:
+    return f"try_cast({member_map(flag_text, 'variant')}['last_updated_at'] AS string)"
 
 
 @contextmanager

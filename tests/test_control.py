@@ -61,3 +61,13 @@ def test_a_day_has_one_watermark_and_a_month_takes_its_newest(spark, tmp_path):
     assert rows_of(watermarks.monthly_watermarks(current)) == [
         (prefix, 2024, 3, f"{prefix}/year=2024/month=03/control_2024-03-09.json", 40, 2)
     ]
+
+
+def test_a_flag_can_be_fed_by_several_jobs(lake):
+    for on, job in enumerate(["awards", "trials"], 1):
+        flags.record_run(lake, "bronze", [2024], moment(on), job)
+    flags.record_run(lake, "silver", [2024], moment(5), "all", ["awards", "trials", "never ran"])
+    assert read_flag(lake, "all")["sources_last_updated_at"] == {
+        "bronze_awards": moment(1).isoformat(),
+        "bronze_trials": moment(2).isoformat(),
+    }
