@@ -11,7 +11,9 @@ which is fine while a group has few of them. A group with more than ``CROWD_SIZE
   per crowd serves all circles anchored there, and only the smaller crowds are matched up.
 
 A consortium with a third of all rows therefore costs a few aggregations, also when it recurs
-in several years or overlaps many other crowds.
+in several years. Where many crowds overlap so that nearly every member has a circle of their own,
+circles and blocks are as many as the members. Their pairs are then worked through in tiles, spread
+over the cluster and never stored.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.operators.joins import splittable_join, union_all
+from grantlake.operators.joins import splittable_join, tiled_join, union_all
 from grantlake.operators.numbering import top_per_key
 from grantlake.session import cut_lineage
 
@@ -157,14 +159,15 @@ def _split_off_crowds(
     crowds = None
     if not crowded.isEmpty():
         crowded = cut_lineage(crowded)
-        crowds = _describe_crowds(*[splittable_join(s, crowded, group) for s in (owners, items)])
+        seated = [splittable_join(side, crowded, group) for side in (owners, items)]
+        crowds = _describe_crowds(*seated, tile_rows=crowd_size)
         owners, items = (splittable_join(s, crowded, group, "left_anti") for s in (owners, items))
     # The join multiplies rows, so it is spread by a shuffle even if a side could be broadcast.
     meetings = splittable_join(owners, items.hint("merge"), group)
     return Reach(meetings.select("owner", "item"), crowds)
 
 
-def _describe_crowds(owners: DataFrame, items: DataFrame) -> Crowds:
+def _describe_crowds(owners: DataFrame, items: DataFrame, tile_rows: int) -> Crowds:
     circles = cut_lineage(
         owners.groupBy("owner").agg(
             F.expr(f"{_SET_NAME} AS circle"), F.expr("max_by(crowd, (size, crowd)) AS anchor")
@@ -172,14 +175,14 @@ def _describe_crowds(owners: DataFrame, items: DataFrame) -> Crowds:
     )
     blocks = cut_lineage(items.groupBy("item").agg(F.expr(f"{_SET_NAME} AS block")))
     seats = cut_lineage(items.join(blocks, "item").select("crowd", "block").distinct())
-    smaller_crowds = (
+    smaller_crowds = cut_lineage(
         owners.join(circles, "owner")
         .where("crowd != anchor")
         .select("circle", "anchor", "crowd")
         .distinct()
     )
     met = (
-        smaller_crowds.join(seats, "crowd")
+        tiled_join(smaller_crowds, seats, ["crowd"], tile_rows)
         .groupBy("circle", "anchor", "block")
         .agg(F.expr("count(*) AS others"))
     )
@@ -187,4 +190,4 @@ def _describe_crowds(owners: DataFrame, items: DataFrame) -> Crowds:
     overlaps = met.join(seated, ["anchor", "block"], "left").selectExpr(
         "circle", "block", "others", "seated IS NOT NULL AS in_anchor"
     )
-    return Crowds(circles, blocks, seats, cut_lineage(overlaps))
+    return Crowds(circles, blocks, seats, overlaps)

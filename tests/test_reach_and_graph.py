@@ -7,8 +7,9 @@ from itertools import product
 import pytest
 
 from grantlake.operators.graph import connected_components, page_rank
+from grantlake.operators.joins import tiled_join
 from grantlake.operators.reach import among_members, closest_partners, find_reach
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
 CROWD_SIZES = [1, 6, 1000]
 
@@ -101,3 +102,21 @@ def test_giant_teams_cost_no_pairs(spark):
         (size, size),
         (size * 3 // 2, size // 2),
     ]
+
+
+def test_sixteen_overlapping_crowds_match_brute_force(spark):
+    rng = random.Random(6)
+    groups = {team: set(rng.sample(range(200), 100)) for team in range(16)}
+    reach = among_members(as_frame(spark, groups), ["team"], crowd_size=20)
+    expected = Counter(owner for owner, _ in shared_counts(groups, groups))
+    assert dict(rows_of(reach.counts())) == expected
+    assert "tile_rows" in executed_plan(reach.crowds.overlaps)
+
+
+def test_the_pairs_of_one_group_are_spread_over_all_tasks(spark):
+    sides = [as_frame(spark, {1: range(200), 2: [7]}, name) for name in ("owner", "item")]
+    pairs = tiled_join(*sides, ["team"], tile_rows=20)
+    found = rows_of(pairs, "team", "owner", "item", "spark_partition_id()")
+    assert [row[:3] for row in found] == [*product([1], range(200), range(200)), (2, 7, 7)]
+    per_task = Counter(row[3] for row in found)
+    assert len(per_task) == 8 and max(per_task.values()) < len(found) / 4
