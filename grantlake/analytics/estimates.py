@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY
-from grantlake.operators.joins import union_all
+from grantlake.operators.joins import left_join_on_key, union_all
 
 # 2^14 registers give a standard error of 0.8 percent, and exact counts for small sets.
 _REGISTER_BITS = 14
 
 # A quantile's position is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 2000
+_LARGEST_EXACT = 2**53 - 1
 
 
 def institute_reach(
@@ -49,20 +50,29 @@ def institute_reach(
 def award_quantiles(
     projects: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Exact count and range, and estimated percentiles, of awards per year and activity code."""
-    shares = [percent / 100 for percent in percents]
-    return (
-        projects.where("award_amount IS NOT NULL")
-        .groupBy("fiscal_year", "activity_code")
-        .agg(
-            F.expr("count(*) AS award_count"),
-            F.expr("min(award_amount) AS min_award"),
-            F.expr("max(award_amount) AS max_award"),
-            F.percentile_approx("award_amount", shares, _QUANTILE_ACCURACY).alias("cuts"),
-        )
-        .selectExpr("*", *[f"cuts[{i}] AS p{percent}" for i, percent in enumerate(percents)])
-        .drop("cuts")
+    """Exact count and range, and estimated percentiles, of awards per year and activity code.
+
+    The sketch holds doubles, which round the largest amounts. Such a cut is replaced by the
+    group's smallest real amount that rounds to it.
+    """
+    group, shares = ["fiscal_year", "activity_code"], [percent / 100 for percent in percents]
+    awards = projects.where("award_amount IS NOT NULL")
+    rounded = F.col("award_amount").cast("double").alias("rounded")
+    summaries = awards.groupBy(*group).agg(
+        F.expr("count(*) AS award_count"),
+        F.expr("min(award_amount) AS min_award"),
+        F.expr("max(award_amount) AS max_award"),
+        F.percentile_approx(rounded, shares, _QUANTILE_ACCURACY).alias("cuts"),
     )
+    exact = summaries.columns[:-1]
+    huge = awards.where(~F.col("award_amount").between(-_LARGEST_EXACT, _LARGEST_EXACT))
+    real = huge.groupBy(*group, rounded).agg(F.expr("min(award_amount) AS amount"))
+    cuts = summaries.selectExpr(*exact, "posexplode(cuts) AS (place, rounded)")
+    named = [
+        F.expr(f"max(nvl(amount, bigint(rounded))) FILTER (WHERE place = {i}) AS p{percent}")
+        for i, percent in enumerate(percents)
+    ]
+    return left_join_on_key(cuts, real, [*group, "rounded"]).groupBy(*exact).agg(*named)
 
 
 def frequent_terms(terms: DataFrame, share: float = 0.002) -> DataFrame:

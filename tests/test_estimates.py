@@ -7,7 +7,7 @@ import pytest
 
 from grantlake.analytics import estimates, queries
 from tests.awkward_tables import awkward_tables
-from tests.support import rows_of, run_sql, write_tables
+from tests.support import rows_of, run_sql, silver_row, table_frame, write_tables
 
 EXACT_REACH = """
 SELECT ic_code, fiscal_year, count(DISTINCT (project_num, fiscal_year)),
@@ -91,3 +91,10 @@ def test_frequent_terms_hold_when_the_sketch_overflows(spark):
     found = by_key(rows_of(estimates.frequent_terms(terms)))
     assert len(found) > 20
     check_frequent_terms(found, exact)
+
+
+def test_quantiles_of_amounts_beyond_a_doubles_precision_are_real_amounts(spark):
+    low, high = -(2**53) - 1, 2**63 - 2
+    rows = [silver_row("P", award_amount=amount) for amount in (low, 2**53 + 1, high, high)]
+    quantiles = estimates.award_quantiles(table_frame(spark, "silver_projects", rows))
+    assert rows_of(quantiles) == [(2024, None, 4, low, high, low, 2**53 + 1, high, high, high)]
