@@ -19,27 +19,27 @@ from grantlake.gold.star import current_organizations, funding_key
 from grantlake.operators.conform import conform
 from grantlake.operators.joins import union_all
 from grantlake.operators.latest import latest
-from grantlake.session import cached
+from grantlake.session import cached, write_work_table
+from grantlake.sources.catalog import TABLES
 from grantlake.sources.lake import Lake
 
 _DESCRIPTION = ["project_title", "project_start_date", "project_end_date"]
 _PLACE = ["org_name", "org_city", "org_state"]
 
-FEED_COLUMNS = {
-    "funder": "string",
-    "project_num": "string",
-    "fiscal_year": "int",
-    "project_title": "string",
-    "project_start_date": "date",
-    "project_end_date": "date",
-    "award_amount": "bigint",
-    **dict.fromkeys(_PLACE, "string"),
-    "source_date": "date",
-}
+# The name under which the lake's own awards stand beside the others.
+HOME = "HOME"
+
+FEED_COLUMNS = TABLES["funder_awards"].columns
+
+
+def current_awards(feed: DataFrame, own_name: str = HOME) -> DataFrame:
+    """The latest version of each other funder's grant; on one date, the greatest ``record_id``."""
+    identified = feed.where(HAS_PROJECT).where(F.col("funder") != own_name)
+    return latest(identified, GRANT_KEY, ["source_date", "record_id"])
 
 
 def combine_funders(
-    lake: Lake, feed: DataFrame, own_name: str = "own", run_time: datetime | None = None
+    lake: Lake, feed: DataFrame, own_name: str = HOME, run_time: datetime | None = None
 ) -> dict[str, DataFrame]:
     """Write ``dim_all_grants`` and ``fact_all_funding`` and return them by name.
 
@@ -50,12 +50,12 @@ def combine_funders(
     run_time = utc_time(run_time)
     projects = lake.read("silver_projects").where(HAS_PROJECT)
     hosts = current_organizations(lake.read("silver_project_orgs"))
-    feed = conform(feed, FEED_COLUMNS).dropna(subset=GRANT_KEY)
-    keys = union_all([projects.select(*PROJECT_KEY), feed.select(*GRANT_KEY).distinct()])
+    awards = write_work_table(current_awards(conform(feed, FEED_COLUMNS), own_name))
+    keys = union_all([projects.select(*PROJECT_KEY), awards.select(*GRANT_KEY)])
     registry = register_grants(lake, keys, run_time)
 
     own = with_ids(projects.join(hosts, PROJECT_KEY, "left"), registry)
-    others = with_ids(latest(feed, GRANT_KEY), registry)
+    others = with_ids(awards, registry)
     org_key = F.when(F.col("org_name").isNotNull(), hashed_key(*_PLACE))
     grants = union_all(
         [own.withColumn("funder", F.lit(own_name)), others.withColumn("org_key", org_key)]

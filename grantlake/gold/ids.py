@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -44,6 +45,26 @@ class IdFormat:
             F.lit(f"-{self.version}-{int(utc_time(run_time).timestamp())}"),
         )
 
+    def assign(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        after: int,
+        run_time: datetime,
+        name: str = "id",
+        number_as: str | None = None,
+        time_as: str | None = None,
+    ) -> DataFrame:
+        """Add the column ``name`` with ids that follow the number ``after`` in the given order.
+
+        The id's number and its epoch second become columns too if they are given names.
+        """
+        number = number_as or name
+        numbered = number_rows(rows, order, number, start=after + 1)
+        issued = numbered.withColumn(name, self.spell(F.col(number), run_time))
+        second = F.lit(int(utc_time(run_time).timestamp())).cast("bigint")
+        return issued.withColumn(time_as, second) if time_as else issued
+
 
 GRANT_ID_FORMAT = IdFormat()
 
@@ -79,8 +100,10 @@ def new_ids(
         grants = grants.withColumn("funder", F.lit(None).cast("string"))
     free = number_range(registry)
     unknown = lacking_key(grants.where(HAS_PROJECT).select(*GRANT_KEY), registry.select(*GRANT_KEY))
-    numbered = number_rows(unknown, GRANT_KEY, "id_number", start=free.highest_used + 1)
-    grant_id = id_format.spell(F.col("id_number"), run_time)
+    numbered = id_format.assign(
+        unknown, GRANT_KEY, free.highest_used, run_time, "grant_id", number_as="id_number"
+    )
+    grant_id = F.col("grant_id")
     if free.lowest_reserved is not None:
         exhausted = F.raise_error(f"the id sequence has reached reserved {free.lowest_reserved}")
         grant_id = F.when(F.col("id_number") < free.lowest_reserved, grant_id).otherwise(exhausted)

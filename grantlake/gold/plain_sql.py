@@ -125,3 +125,71 @@ SELECT f.full_name, publication_count, total_funding, joined_funding,
        row_number() OVER (ORDER BY total_funding DESC NULLS LAST, f.full_name NULLS LAST) AS rank_no
 FROM fair f JOIN joined j ON f.full_name IS NOT DISTINCT FROM j.full_name
 """
+
+_CURRENT_AWARDS = f"""(
+    FROM funder_awards WHERE funder != 'HOME' AND {HAS_PROJECT}
+    {keep_greatest(f"funder, {PROJECT}", "source_date, record_id")})"""
+
+GRANTS_OF_ALL_FUNDERS = f"""
+WITH grants AS (
+    SELECT funder, {PROJECT}, project_title, project_start_date, project_end_date, award_amount,
+           md5(org_name || concat('_', org_city, '_', org_state)) AS org_key
+    FROM {_CURRENT_AWARDS}
+    UNION ALL
+    SELECT NULL, {PROJECT}, project_title, project_start_date, project_end_date, award_amount,
+           org_key
+    FROM silver_projects LEFT JOIN silver_project_orgs o USING ({PROJECT})
+    WHERE {HAS_PROJECT} {keep_greatest(PROJECT, "o.source_date, org_key")}),
+first_ids AS (
+    FROM grant_ids QUALIFY row_number() OVER (PARTITION BY {PROJECT} ORDER BY id_number) = 1),
+numbered AS (
+    SELECT g.*, r.grant_id AS known_id,
+           coalesce(r.id_number,
+                    (SELECT coalesce(max(id_number), 0) FROM grant_ids
+                     WHERE id_number < 100000000000)
+                    + row_number() OVER (
+                        PARTITION BY r.id_number IS NULL
+                        ORDER BY g.funder NULLS FIRST, g.project_num, g.fiscal_year)) AS id_number
+    FROM grants g LEFT JOIN first_ids r
+        ON g.funder IS NULL AND g.project_num = r.project_num AND g.fiscal_year = r.fiscal_year)
+SELECT coalesce(known_id, printf('RID-GR-%013d-1.0-1735437600', id_number)) AS grant_id,
+       id_number, coalesce(funder, 'HOME') AS funder, {PROJECT}, project_title,
+       project_start_date, project_end_date, printf('FUND-%013d', id_number) AS funding_key,
+       org_key, award_amount
+FROM numbered
+"""
+
+_FORMS = ", ".join(
+    f"upper(regexp_replace(coalesce(org_{part}, ''), '[^A-Za-z0-9]', '', 'g')) AS {part}"
+    for part in ("name", "city", "state")
+)
+
+RECIPIENT_LINKS = f"""
+WITH spellings AS (
+    SELECT org_name, org_city, org_state, list_sort(list(DISTINCT funder)) AS funders, {_FORMS}
+    FROM funder_awards WHERE org_name IS NOT NULL GROUP BY ALL),
+known AS (SELECT DISTINCT org_key, {_FORMS} FROM silver_project_orgs)
+SELECT org_name, org_city, org_state, funders,
+       first(org_key ORDER BY levenshtein(s.name, k.name), s.city != k.city, org_key)
+           AS matched_org_key,
+       min(levenshtein(s.name, k.name)) AS edit_count,
+       count(DISTINCT org_key) AS candidate_count
+FROM spellings s LEFT JOIN known k
+    ON s.state = k.state AND s.name != '' AND k.name != '' AND levenshtein(s.name, k.name) <= 2
+GROUP BY org_name, org_city, org_state, funders
+"""
+
+OVERLAPPING_GRANTS = f"""
+WITH grants AS (
+    SELECT funder, {PROJECT}, award_amount, list_distinct(
+        [lower(word) FOR word IN regexp_extract_all(project_title, '[A-Za-z0-9]+')]) AS words
+    FROM (FROM {_CURRENT_AWARDS}
+          UNION ALL BY NAME SELECT 'HOME' AS funder, * FROM silver_projects WHERE {HAS_PROJECT})
+    WHERE len(words) >= 3)
+SELECT fiscal_year, a.funder AS funder_a, a.project_num AS project_num_a,
+       b.funder AS funder_b, b.project_num AS project_num_b,
+       len(list_intersect(a.words, b.words)) / len(list_distinct(a.words || b.words)) AS similarity,
+       a.award_amount AS award_amount_a, b.award_amount AS award_amount_b
+FROM grants a JOIN grants b USING (fiscal_year)
+WHERE a.funder < b.funder AND similarity >= 0.7
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantlake.analytics.funding import REPORT_YEAR
 from grantlake.functions.keys import HAS_PROJECT, PROJECT_KEY
-from grantlake.gold import build, ids, reports, star
+from grantlake.gold import build, funders, ids, matching, reports, star
 from grantlake.gold.ids import DEFAULT_ISSUE_TIME
 from grantlake.operators.joins import stack
 from grantlake.silver.entities import parse_latest
@@ -118,3 +118,26 @@ def star_investigator_publications(spark: SparkSession, data_dir: str) -> DataFr
     investigators, projects, publications = (rows.where(HAS_PROJECT) for rows in silver)
     personnel = investigators.withColumn("role_type", F.lit("PI"))
     return reports.investigator_publications(personnel, projects, publications)
+
+
+def gold_multi_source_grants(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_ISSUE_TIME
+) -> DataFrame:
+    """Write one grant dimension and funding fact over all funders, and return them joined."""
+    feed = read_table(spark, data_dir, "funder_awards")
+    tables = funders.combine_funders(Lake.fresh(spark, seed=data_dir), feed, run_time=run_time)
+    funding = tables["fact_all_funding"].drop("funder", "fiscal_year")
+    return tables["dim_all_grants"].join(funding, "grant_id")
+
+
+def match_funder_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the links from other funders' spellings of recipients to the known organizations."""
+    tables = [read_table(spark, data_dir, it) for it in ("funder_awards", "silver_project_orgs")]
+    links = matching.link_organizations(*tables)
+    return Lake.fresh(spark).publish("dim_funder_organizations", links)
+
+
+def cross_funder_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grants of two funders with nearly the same title, which totals may count twice."""
+    tables = [read_table(spark, data_dir, it) for it in ("funder_awards", "silver_projects")]
+    return matching.overlapping_grants(*tables)

@@ -45,6 +45,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         },
         "grant_ids": _grant_ids(rng),
         "control_files": _control_files(rng),
+        "funder_awards": _funder_awards(rng),
     }
 
 
@@ -157,6 +158,20 @@ def _silver(rng: random.Random, table: str) -> list[dict]:
     return list(rows.values())
 
 
+def _funder_awards(rng: random.Random) -> list[dict]:
+    words = "Cell cell-growth of the heart Study 2 étude STRESS in mice lung".split()
+    names = [*NAMES, "Univ. of Velmorran", "UNIVERSITY OF VELMORAN", "university-of velmorrans 2"]
+    names += ["é"]
+    rows = []
+    for record_id in range(400):
+        row = {name: _value(rng, name, it) for name, it in TABLES["funder_awards"].columns.items()}
+        row["project_title"] = " ".join(rng.choices(words, k=rng.randrange(12)))
+        row["org_name"] = rng.choice(names)
+        row = {name: value for name, value in row.items() if rng.random() > 0.1}
+        rows.append(row | {"record_id": record_id, "funder": rng.choice(["HOME", "a", "B", ""])})
+    return rows + rows[:20]
+
+
 def _grant_ids(rng: random.Random) -> list[dict]:
     return [
         {

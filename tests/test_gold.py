@@ -10,7 +10,9 @@ from grantlake.gold import plain_sql, reports
 from grantlake.gold.build import BrokenStarError, build_star, check_fact_keys
 from grantlake.gold.funders import FEED_COLUMNS, combine_funders
 from grantlake.gold.ids import DEFAULT_ISSUE_TIME, IdFormat, new_ids, register_grants
+from grantlake.gold.matching import link_organizations, overlapping_grants
 from grantlake.sources.lake import Lake
+from tests.awkward_tables import awkward_tables
 from tests.support import (
     assert_matches_sql,
     frame,
@@ -119,7 +121,8 @@ def test_funders_share_one_id_sequence_and_one_organization_key(spark, tmp_path)
         ("state", "A", "2024", None, None, None, "n/a", None, None, None, None),
         (None, "A", "2024", None, None, None, "9", None, None, None, None),
     ]
-    feed = frame(spark, ", ".join(f"{name} string" for name in FEED_COLUMNS), delivered)
+    numbered = [(str(record_id), *row) for record_id, row in enumerate(delivered)]
+    feed = frame(spark, ", ".join(f"{name} string" for name in FEED_COLUMNS), numbered)
 
     for run_time in (moment(1), moment(2)):
         tables = combine_funders(lake, feed, "institute", run_time)
@@ -131,3 +134,59 @@ def test_funders_share_one_id_sequence_and_one_organization_key(spark, tmp_path)
             (7, "trust", "A", org_key, 2),
         ]
     assert lake.read("grant_ids").count() == 4
+
+
+def test_the_star_is_not_built_without_the_links_to_organizations(spark, tmp_path):
+    tables = dict.fromkeys(awkward_tables().keys() - {"silver_project_orgs"}, ())
+    lake = Lake(spark, str(tmp_path / "lake"), write_tables(tmp_path, **tables))
+    with pytest.raises(FileNotFoundError, match="no table silver_project_orgs"):
+        build_star(lake)
+
+
+def test_an_ids_number_and_time_are_kept_on_request(spark):
+    rows, short = frame(spark, "name string", [("b",), ("a",)]), IdFormat(digits=2)
+    ids = [("a", "RID-GR-08-1.0-1735437600"), ("b", "RID-GR-09-1.0-1735437600")]
+    assert rows_of(short.assign(rows, ["name"], 7, DEFAULT_ISSUE_TIME)) == ids
+    with_parts = short.assign(rows, ["name"], 7, DEFAULT_ISSUE_TIME, number_as="n", time_as="at")
+    assert rows_of(with_parts, "n", "at") == [(8, 1735437600), (9, 1735437600)]
+
+
+def test_recipients_go_to_the_closest_organization_of_their_state(spark):
+    def place(name, city, state, **further):
+        return {"org_name": name, "org_city": city, "org_state": state, **further}
+
+    known = [("1", "Elm College", "Ayr"), ("2", "ELM COLLEGE", "Bree"), ("3", "Elk College", "Cay")]
+    project_orgs = [place(name, city, "NY", org_key=key) for key, name, city in known]
+    spellings = [("elm-college", "BREE", "n.y."), ("Elm College", "Cay", "NY")]
+    spellings += [("Elk Colege!", None, "NY"), ("Elm College", "Ayr", None), ("--", "Ayr", "NY")]
+    awards = [place(*spelling, funder=funder) for spelling in spellings for funder in "bab"]
+
+    links = link_organizations(
+        table_frame(spark, "funder_awards", awards),
+        table_frame(spark, "silver_project_orgs", project_orgs),
+    )
+    assert rows_of(links) == [
+        ("--", "Ayr", "NY", ["a", "b"], None, None, 0),
+        ("Elk Colege!", None, "NY", ["a", "b"], "3", 1, 3),
+        ("Elm College", "Ayr", None, ["a", "b"], None, None, 0),
+        ("Elm College", "Cay", "NY", ["a", "b"], "1", 0, 3),
+        ("elm-college", "BREE", "n.y.", ["a", "b"], "2", 0, 3),
+    ]
+
+
+def test_grants_overlap_from_exactly_seven_tenths_of_their_words(spark):
+    def award(record_id, funder, number, title, year=2024):
+        return silver_row(number, 1, year, record_id=record_id, funder=funder, project_title=title)
+
+    own = [silver_row("H", project_title="a b c d e f g h i j", award_amount=5)]
+    awards = [
+        award(1, "Fund", "seven", "outdated version of it"),
+        award(2, "Fund", "seven", "G, f e-d c b A a"),
+        award(3, "Fund", "six", "a b c d e f"),
+        award(4, "Trust", "last year", "a b c d e f g", 2023),
+        *[award(5, funder, "short", "stock title") for funder in ("Fund", "Trust")],
+    ]
+    overlaps = overlapping_grants(
+        table_frame(spark, "funder_awards", awards), table_frame(spark, "silver_projects", own)
+    )
+    assert rows_of(overlaps) == [(2024, "Fund", "seven", "HOME", "H", 0.7, None, 5)]

@@ -27,6 +27,8 @@ from tests.support import assert_matches_sql, write_tables
 PLAIN_SQL = {
     plans.weekly_refresh: plans_sql.REFRESHED_TABLE_SIZES,
     plans.backfill_fiscal_years: plans_sql.BACKFILL_COUNTS,
+    plans.refresh_new_deliveries: plans_sql.COUNTS_OF_THREE_RUNS,
+    plans.publish_lake_catalog: plans_sql.PUBLISHED_COLUMNS,
     landing.land_api_pages: landing_sql.LANDED_RECORDS,
     landing.ingest_run_summary: landing_sql.RUN_OUTCOMES,
     landing.plan_api_pages: landing_sql.PLANNED_PAGES,
@@ -70,6 +72,9 @@ PLAIN_SQL = {
     gold.grant_bridges: gold_sql.BRIDGE_LINKS,
     gold.star_organization_grants: gold_sql.GRANTS_OF_ONE_ORGANIZATION,
     gold.star_investigator_publications: gold_sql.PUBLICATIONS_PER_NAME,
+    gold.gold_multi_source_grants: gold_sql.GRANTS_OF_ALL_FUNDERS,
+    gold.match_funder_organizations: gold_sql.RECIPIENT_LINKS,
+    gold.cross_funder_overlaps: gold_sql.OVERLAPPING_GRANTS,
     analytics.projects_per_fiscal_year: analytics_sql.PROJECT_COUNTS,
     analytics.projects_of_year: analytics_sql.PROJECTS_OF_2024,
     analytics.projects_with_organizations: analytics_sql.PROJECTS_AND_HOSTS,
