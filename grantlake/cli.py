@@ -24,7 +24,7 @@ from grantlake.silver.load import follow_bronze, load_silver
 from grantlake.silver.sync import sync_children
 from grantlake.sources.catalog import BRONZE, TABLES
 from grantlake.sources.lake import Lake
-from grantlake.streaming.loads import stream_bronze, stream_silver
+from grantlake.streaming.loads import stream_bronze
 
 _QUERY_PACKAGES = "plans landing bronze silver control gold analytics quality streaming learning"
 

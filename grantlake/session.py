@@ -38,6 +38,7 @@ RECOMMENDED_SETTINGS = {
 
 _COALESCE_CACHES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SMALL_TABLE_BYTES = 128 << 20
 _LIBRARY_ARCHIVE = "grantlake-modules.zip"
 _changing_settings = threading.Lock()
 
@@ -125,9 +126,11 @@ def literal_rows(
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a table of few files before costly work per row. A large one isn't shuffled."""
+    """Spread a small table of few files before costly work per row. Others aren't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 < cores else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    has_few_tasks = size < _SMALL_TABLE_BYTES and len(scan.inputFiles()) * 2 < cores
+    return scan.repartition(cores) if has_few_tasks else scan
 
 
 @contextmanager

@@ -147,7 +147,8 @@ def test_readers_by_name_see_each_finished_load_and_nothing_else(spark, tmp_path
     lake = Lake(spark, str(tmp_path / "the lake's root"), write_tables(tmp_path, **{ADMIN: seeded}))
     table = lake.table(ADMIN)
     for on, code in enumerate("xy", 1):
-        merge_into(table, arriving(spark, ("A", 2024, on, code), (code, None, on, code)), moment(on))
+        batch = arriving(spark, ("A", 2024, on, code), (code, None, on, code))
+        merge_into(table, batch, moment(on))
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(files, "publish_text", lose_power)
         merge_into(table, arriving(spark, ("GHOST", 2024, 1, "z")), moment(3))
