@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from grantlake.llm.columns import first_of_each, let, or_empty
-from grantlake.llm.page_outline import ARTICLE, FURNITURE, outline
+from grantlake.llm.page_outline import ARTICLE, FURNITURE, OUTLYING, outline
 from grantlake.operators.joins import splittable_join
 from grantlake.session import ship_library, write_work_table
 
@@ -42,7 +42,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     """
     outlines = write_work_table(page_outlines(pages))
     layouts = outlines.select("layout", F.explode("branches.node").alias("node")).distinct()
-    ratings = F.map_from_entries(F.collect_list(F.struct("node", "importance"))).alias("ratings")
+    rating = F.struct("node", F.struct("importance", "is_outlying").alias("rating"))
+    ratings = F.map_from_entries(F.collect_list(rating)).alias("ratings")
     rated = splittable_join(layouts, site_style_tree(outlines), ["node"])
     # Sites have far fewer layouts than pages. Spark broadcasts the table if it is small enough.
     return (
@@ -71,6 +72,8 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
     ``presentation`` is the entropy of the node's styles, to the base of its pages. ``content`` is
     the mean of ``exp(-entropy)`` over its distinct blocks, a block's entropy being that of its
     spread over the pages; it is scaled to be 0 if all are on every page and 1 if none repeats.
+    A node ``is_outlying`` if most of its pages say so, which tells long comments from a short
+    article.
     """
 
     def feature(block: Column) -> Column:
@@ -78,25 +81,32 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
         text, chars = F.xxhash64(block.text), F.length(block.text)
         return F.struct(node.alias("node"), text.alias("text"), chars.alias("chars"))
 
+    def style(branch: Column) -> Column:
+        return branch.withField("is_outlying", branch.role == OUTLYING).dropFields("role", "chars")
+
     # A node may occur several times on a page; one of its styles there stands for the page.
-    styles = F.transform("branches", lambda branch: branch.dropFields("role", "chars"))
+    styles = F.transform("branches", style)
     pages = outlines.select(
-        first_of_each(styles, lambda style: style.node).alias("styles"),
+        first_of_each(styles, lambda it: it.node).alias("styles"),
         F.array_distinct(F.transform("blocks", feature)).alias("features"),
     ).distinct()
 
     count, total = F.col("count"), F.sum("count")
     style_entropy = F.log(total) - F.sum(count * F.log(count)) / total
     presentation = (
-        pages.select(F.inline("styles"))
+        pages.select(F.inline_outer("styles"))
         .groupBy("node", "style")
-        .count()
+        .agg(F.count("*").alias("count"), F.count_if("is_outlying").alias("votes"))
         .groupBy("node")
-        .agg(total.alias("pages"), style_entropy.alias("style_entropy"))
+        .agg(
+            total.alias("pages"),
+            style_entropy.alias("style_entropy"),
+            (2 * F.sum("votes") > total).alias("is_outlying"),
+        )
     )
     block_entropy = F.log(count)
     content = (
-        pages.select(F.inline("features"))
+        pages.select(F.inline_outer("features"))
         .groupBy("node", "text", "chars")
         .count()
         .groupBy("node")
@@ -111,6 +121,7 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
             "pages",
             "round(style_entropy / ln(pages), 9) AS presentation",
             "round((novelty * pages - 1) / (pages - 1), 9) AS content",
+            "is_outlying",
         )
         .withColumn("importance", blend)
     )
@@ -124,11 +135,12 @@ def _important_text(min_importance: float) -> Column:
 
     def rate(branch: Column) -> Column:
         known = F.col("ratings")[branch.node]
-        importance = F.when(branch.role != FURNITURE, F.coalesce(known, F.lit(1.0)))
+        is_out = (branch.role == FURNITURE) | F.coalesce(known.is_outlying, branch.role == OUTLYING)
+        importance = F.when(~is_out, F.coalesce(known.importance, F.lit(1.0)))
         return branch.withField("importance", importance).withField("is_known", known.isNotNull())
 
     def text_of(branches: Column) -> Column:
-        rivals = F.filter(branches, lambda it: (it.role != FURNITURE) & (it.chars > 0))
+        rivals = F.filter(branches, lambda it: it.importance.isNotNull() & (it.chars > 0))
         longest = F.array_max(F.transform(rivals, lambda it: F.array(it.chars, it.importance)))
         best_known = F.array_max(F.filter(rivals, lambda it: it.is_known).importance)
         cut = F.greatest(longest[1], best_known) * min_importance

@@ -17,7 +17,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-ARTICLE, FURNITURE, UNDECIDED = "article", "furniture", "undecided"
+# Branches are OUTLYING if the page's shape, but not its markup, puts them outside the article.
+ARTICLE, FURNITURE, OUTLYING, UNDECIDED = "article", "furniture", "outlying", "undecided"
 
 # HTML elements by how they bear on the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +46,7 @@ _FURNITURE_WORDS = set(
     " menu modal nav navbar navigation newsletter notice pagination popup promo related replies"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = set("article entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -177,7 +179,8 @@ class _Outliner(HTMLParser):
 
         marks = {tag, given.get("role"), given.get("itemprop")}
         is_marked = bool(marks & {"article", "main", "articleBody"})
-        place, in_article = len(outer.subbranches), is_marked or outer.in_article
+        in_article = is_marked or outer.in_article or not _ARTICLE_WORDS.isdisjoint(names)
+        place = len(outer.subbranches)
         outer.subbranches.append(label)
         branch = _Branch(len(self.branches), outer, tag, names, place, is_marked, in_article)
         self.branches.append(branch)
@@ -218,12 +221,14 @@ def _assign_roles(branches: list[_Branch]) -> None:
         if is_main or branch.parent in inside:
             inside.add(branch)
         is_links = 2 * branch.link_chars > branch.chars and not branch.has_headline
-        if branch.role == FURNITURE or branch not in inside:
-            branch.role = FURNITURE
-        elif is_main and branch.is_marked:
+        if branch.role == FURNITURE:
+            continue
+        if is_main and branch.is_marked:
             branch.role = ARTICLE
-        elif is_links:
+        elif is_links or (main.is_marked and branch not in inside):
             branch.role = FURNITURE
+        elif branch not in inside:
+            branch.role = OUTLYING
 
 
 def _looks_like_furniture(branch: _Branch) -> bool:
@@ -232,18 +237,27 @@ def _looks_like_furniture(branch: _Branch) -> bool:
 
 
 def _main_branch(branches: list[_Branch]) -> _Branch:
-    """The innermost branch that surely holds the whole article; at worst the page itself."""
+    """The innermost branch that seems to hold the whole article; at worst the page itself."""
     prose, headlines = _subtree_totals(branches)
     marked = [branch for branch in branches if branch.is_marked and prose[branch.index]]
     for candidates in (
         [it for it in marked if headlines[it.index]],
         [it for it in marked if it.tag != "article" or 4 * prose[it.index] > prose[0]],
-        [it for it in branches if headlines[it.index] and it.children != ["h1"]],
     ):
         most = max((prose[it.index] for it in candidates), default=0)
         if large := [it for it in candidates if 2 * prose[it.index] > most]:
             return large[-1]
-    return branches[0]
+
+    # Unmarked, it lies around the headline and the longest run of paragraphs.
+    own_prose = [0] * len(branches)
+    for it in branches:
+        if it.role != FURNITURE:
+            is_paragraph = it.parent and it.tag not in _CONTAINERS | _LISTS
+            own_prose[(it.parent if is_paragraph else it).index] += it.chars - it.link_chars
+    main = max(branches, key=lambda it: own_prose[it.index])
+    while main.parent and not (headlines[main.index] and 4 * prose[main.index] > prose[0]):
+        main = main.parent
+    return main
 
 
 def _subtree_totals(branches: list[_Branch]) -> tuple[list[int], list[int]]:

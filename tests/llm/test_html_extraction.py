@@ -53,7 +53,7 @@ def test_importance_is_zero_for_constant_nodes_and_one_for_ever_changing_ones(sp
         for n in range(1, 5)
     ]
     tree = site_style_tree(page_outlines(site(spark, pages)))
-    assert rows_of(tree.drop("node")) == [(4, 0.0, 0.0, 0.0), (4, 1.0, 1.0, 1.0)]
+    assert rows_of(tree.drop("node", "is_outlying")) == [(4, 0.0, 0.0, 0.0), (4, 1.0, 1.0, 1.0)]
 
 
 def test_a_much_copied_article_is_not_taken_for_the_template(spark):
@@ -62,6 +62,16 @@ def test_a_much_copied_article_is_not_taken_for_the_template(spark):
     assert found == [f"{prose(n, 20)}\nThe end." for n in numbers]
 
 
+def test_the_site_tells_unlabelled_comments_from_a_short_article(spark):
+    def page(n, words):
+        comments = "".join(f"<div class=c><p>{prose(n * 9 + i, 30)}</div>" for i in range(3))
+        return f"<div class=a><h1>#{n}</h1><p>{prose(n, words)}</div><div class=b>{comments}</div>"
+
+    lengths = dict(enumerate([200, 60, 300, 3, 150], 1))
+    found = texts_of(site(spark, [page(*it) for it in lengths.items()]))
+    assert found == [f"#{n}\n{prose(n, words)}" for n, words in lengths.items()]
+
+
 def test_markup_decides_where_a_site_has_one_page(spark):
     body = "<h1>Title</h1><p>One &amp;\n <a href=x>two</a>&#33;<ul><li>a<li>b</ul><p>Last<br>words"
     noise = (
@@ -75,6 +85,7 @@ def test_markup_decides_where_a_site_has_one_page(spark):
         f"{menu}<main><article>{body}{noise}{comments}</article><div>More</div></main>",
         f"{menu}<div class=with-sidebar><div class=x>{body}</div><div class=sidebar>S</div></div>",
         f"<form><div>{body}</div></form>",
+        f"{menu}<div class=post><header>{body.replace('</h1>', '</h1></header>')}</div>",
         f"{menu}{noise}{body}{comments}",
         f"{menu}<div class=x>{body}</div>{noise}{comments}",
     ]
