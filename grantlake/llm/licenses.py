@@ -14,7 +14,6 @@ notice is only a small part of its window.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.columns import indices, let, or_empty, run_hashes
 from grantlake.llm.license_notices import NOTICES
+from grantlake.session import literal_rows
 
 SHINGLE_WORDS = 3
 WINDOW = 8
@@ -79,13 +79,11 @@ def plan_bands(
 ) -> DataFrame:
     """Per notice: its ``license``, its distinct shingles as ``template``, and its ``bands``."""
     listed = [{"license": name, "text": text} for name in notices for text in notices[name]]
-    rows = F.from_json(F.lit(json.dumps(listed)), "array<struct<license string, text string>>")
     size = F.size("template")
     collision = F.greatest(size * min_containment, F.lit(1)) / (size + WINDOW - 1)
     bands = F.ceil(math.log(miss_probability) / F.log1p(-collision))
     return (
-        spark.range(1, numPartitions=1)
-        .select(F.inline(rows))
+        literal_rows(spark, listed, {"license": "string", "text": "string"})
         .select("license", F.array_distinct(_shingles("text")).alias("template"))
         .withColumn("bands", bands.cast("int"))
     )
