@@ -71,6 +71,6 @@ def apply(
     With ``broadcast_keys``, for winners whose keys are known to be few, no stored row is shuffled.
     """
     winners = decided.where("action != 'kept'").withColumn("ingestion_datetime", F.lit(run_time))
-    outdated = decided.where("action = 'updated'").select(*keys)
+    outdated = decided.where("action = 'updated'").selectExpr(*keys)
     remaining = lacking_key(stored, F.broadcast(outdated) if broadcast_keys else outdated)
-    return remaining.unionByName(winners.select(*stored.columns))
+    return remaining.union(winners.selectExpr(*stored.columns))

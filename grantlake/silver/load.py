@@ -15,7 +15,7 @@ from grantlake.arguments import DEFAULT_YEARS, FiscalYears, parse_years, utc_tim
 from grantlake.control.flags import record_run
 from grantlake.operators.joins import stack, union_all
 from grantlake.operators.merge import Replace
-from grantlake.session import cached, literal_rows, side_by_side
+from grantlake.session import literal_rows, shared_folder, side_by_side, write_work_table
 from grantlake.silver.entities import (
     STANDARD_ENTITIES,
     Entity,
@@ -138,7 +138,9 @@ def merge_records(
     Only the fiscal years in which a row changes are rewritten. They can differ from the years
     that were asked for, since a record states its own.
     """
-    with cached(records):
+    with files.temporary_folder(lake.spark, shared_folder(lake.spark)) as folder:
+        # Stored by column, the records cost each entity only the fields that it reads.
+        records = write_work_table(records, f"{folder}/records")
         sizes = F.expr("sum(version_count) AS versions"), F.expr("count(*) AS records")
         per_year = records.groupBy("fiscal_year").agg(*sizes).collect()
         years = [row.fiscal_year for row in per_year]

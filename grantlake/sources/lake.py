@@ -83,7 +83,8 @@ class Lake:
         """
         partition_by = "fiscal_year" if "fiscal_year" in rows.columns else None
         spec = TableSpec(dict(rows.dtypes), partition_by=partition_by)
-        return self.table(name, spec).write(rows, utc_time(run_time))
+        table = self.table(name, spec)
+        return table.read_snapshot(table.write(rows, utc_time(run_time)))
 
     def table_names(self) -> list[str]:
         """The tables that have been written or seeded."""

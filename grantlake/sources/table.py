@@ -79,11 +79,11 @@ class Table:
 
     def read_snapshot(self, snapshot: Snapshot) -> DataFrame:
         """The rows of one of the states that ``history`` gives."""
-        rows = self._scan(snapshot)
         if snapshot.seed is None:
-            return rows
+            return self._scan(snapshot)
         seeded = self.spark.read.schema(TableSpec(snapshot.columns).schema).parquet(snapshot.seed)
-        return rows.unionByName(seeded.where(~self.in_partitions(snapshot.seed_replaced)))
+        seeded = seeded.where(f"NOT {self.partition_condition(snapshot.seed_replaced)}")
+        return self._scan(snapshot).union(seeded) if snapshot.parts else seeded
 
     def read_before(self, moment: datetime) -> DataFrame:
         """The rows as the last load before ``moment`` left them, or as the table started."""
@@ -106,8 +106,8 @@ class Table:
         run_time: datetime,
         replacing: Partitions | None = None,
         label: str | None = None,
-    ) -> DataFrame:
-        """Load ``rows`` in place of the given partitions, and return them as they were written."""
+    ) -> Snapshot:
+        """Load ``rows`` in place of the given partitions; returns a state of just these rows."""
         before = next(self.history(), self.current)
         # What a failed load left behind keeps its number.
         taken = self._values(self.path, "load")
@@ -133,11 +133,11 @@ class Table:
             files.publish_text(self.spark, self._mark_path(state.number), json.dumps(asdict(state)))
         self.current = after
         self._after_load(self)
-        return self.read_snapshot(written)
+        return written
 
     def append(self, rows: DataFrame, run_time: datetime, label: str | None = None) -> DataFrame:
         """Load ``rows`` in addition to the current ones, and return them as they were written."""
-        return self.write(rows, run_time, replacing=(), label=label)
+        return self.read_snapshot(self.write(rows, run_time, replacing=(), label=label))
 
     def last_loads(self) -> dict[int | None, int]:
         """For each partition that the table's own folders hold, the last load that wrote to it."""

@@ -48,12 +48,13 @@ def merge_into(
     rows = table.read()
     concerned = rows.where(table.in_partitions(partitions))
     with cached(decide(concerned, batch, keys, replace)) as decided:
+        entry_bytes = f"octet_length(concat_ws('', {', '.join(keys)})) + {_BYTES_PER_ENTRY}"
         tallies = (
             decided.groupBy(F.expr(f"{table.spec.partition_by or 'int(NULL)'} AS part"), "action")
             .agg(
-                F.count("*").alias("key_count"),
-                F.sum("batch_rows").alias("batch_rows"),
-                F.sum(F.octet_length(F.concat_ws("", *keys)) + _BYTES_PER_ENTRY).alias("bytes"),
+                F.expr("count(*) AS key_count"),
+                F.expr("sum(batch_rows) AS batch_rows"),
+                F.expr(f"sum({entry_bytes}) AS bytes"),
             )
             .collect()
         )
