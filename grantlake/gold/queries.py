@@ -109,7 +109,7 @@ def star_organization_grants(
     grants = ids.with_ids(projects, known.unionByName(ids.new_ids(projects, known, run_time)))
     funding = grants.join(star.current_organizations(project_orgs), PROJECT_KEY)
     organizations = star.organization_dimension(project_orgs)
-    return reports.organization_grants(projects, funding, organizations, name, fiscal_year)
+    return reports.grants_at(funding, organizations, name, fiscal_year)
 
 
 def star_investigator_publications(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,16 @@ def organization_grants(
     grants: DataFrame, funding: DataFrame, organizations: DataFrame, name: str, fiscal_year: int
 ) -> DataFrame:
     """All grants of one fiscal year whose organization now has exactly this name."""
+    described = funding.join(grants.select(*PROJECT_KEY, *_DESCRIPTION), PROJECT_KEY)
+    return grants_at(described, organizations, name, fiscal_year)
+
+
+def grants_at(grants: DataFrame, organizations: DataFrame, name: str, year: int) -> DataFrame:
+    """``organization_grants`` for rows that have both the description and the funding."""
     named = organizations.where(F.col("org_name") == name).select("org_key")
     return (
-        funding.where(F.col("fiscal_year") == fiscal_year)
-        .select(*PROJECT_KEY, "grant_id", "org_key", *_FUNDING)
+        grants.where(F.col("fiscal_year") == year)
         .join(named, "org_key", "left_semi")
-        .join(grants.select(*PROJECT_KEY, *_DESCRIPTION), PROJECT_KEY)
         .select(*PROJECT_KEY, "grant_id", "org_key", *_DESCRIPTION, *_FUNDING)
     )
 
