@@ -35,7 +35,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     An event that was logged twice counts once. Events with equal ``seq`` apply in the order of
     ``EVENT_KINDS``. A message has the role that it was last given, or the empty one. A null text
     is empty, null keys are keys like any other and come first, and events of no known kind are
-    ignored, as are other columns.
+    ignored, as are other columns. No text is cut, and an empty log has no messages.
     """
     kind_no = F.array_position(F.lit(list(EVENT_KINDS)), F.col("kind"))
     place = F.struct("seq", kind_no.alias("kind_no"), F.xxhash64(or_empty("text")).alias("tie"))

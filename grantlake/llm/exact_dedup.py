@@ -4,8 +4,8 @@ Texts are equal if they are identical once each run of ASCII white space is one
 summaries name the digests that may be frequent, and exact counts verify them. Their winners are
 broadcast, so their copies are settled where they are read. Only the other digests are shuffled.
 
-A null text is the empty text. The smallest ``doc_id`` wins, and a null one only if there is no
-other. An empty table gives an empty result.
+A null text is the empty text, and a long one is hashed whole. The smallest ``doc_id`` wins, and a
+null one only if there is no other. An empty table gives an empty result.
 """
 
 from __future__ import annotations

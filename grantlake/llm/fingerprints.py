@@ -5,8 +5,10 @@ start or end. That depends on those words alone, so a passage has the same ancho
 text it stands. About ``2 / (k - s + 1)`` of all runs are anchors, and never ``k - s`` in a row are
 passed over, so the anchors cover every word.
 
-All functions map columns to a column and shuffle nothing. Texts that differ only in white space
-have the same anchors; null and blank texts have none.
+All functions map columns to a column and shuffle nothing, so other columns, repeated rows and empty
+tables don't concern them. Their cost is about linear in the length of a text. A least hash that is
+at an edge and also inside still makes an anchor. Texts that differ only in white space have the
+same anchors; null and blank texts have none.
 """
 
 from __future__ import annotations

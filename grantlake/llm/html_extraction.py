@@ -36,9 +36,9 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     A branch stays if it has ``min_importance`` times the importance of the page's best branch.
     Blocks keep their order and are joined by line breaks, with single spaces inside.
 
-    Null or empty HTML gives the empty text. A page without a host is a site of its own. Repeated
-    pages count once in the tree, and each gets its row. Other columns are ignored, and an empty
-    table gives an empty result.
+    Null or empty HTML gives the empty text, and a page of any length or depth is read whole. A page
+    without a host is a site of its own. Repeated pages count once in the tree, and each gets its
+    row. Other columns are ignored, and an empty table gives an empty result.
     """
     outlines = write_work_table(page_outlines(pages))
     layouts = outlines.select("layout", F.explode("branches.node").alias("node")).distinct()

@@ -42,8 +42,9 @@ def scan_licenses(
     ``start_word`` up to ``end_word``. Related licenses differ in a word or two, so a match yields
     to a closer one that overlaps it.
 
-    Null and empty texts match nothing. Rows with one ``doc_id``, null included, share their
-    matches. Other columns are ignored, and an empty table gives an empty result.
+    Null and empty texts match nothing, and long ones are scanned to their end. Of equally close
+    passages the first counts. Rows with one ``doc_id``, null included, share their matches. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1):
         raise ValueError("min_containment and miss_probability must lie between 0 and 1")

@@ -10,8 +10,9 @@ into slices that each meet the pivot, which connects a crowd of near copies in l
 is still apart then meets every slice that could hold a partner, so no candidate is lost.
 
 Words are separated by white space and compared in lower case. A text of fewer words than a shingle
-is one shingle, and null and blank texts are all alike. Rows with the same ``doc_id`` are one
-document, and rows without one are compared with nothing. An empty table gives an empty result.
+is one shingle, a long one counts with all its shingles, and null and blank texts are all alike.
+Rows with the same ``doc_id`` are one document, and rows without one are compared with nothing. An
+empty table gives an empty result.
 """
 
 from __future__ import annotations

@@ -38,9 +38,10 @@ _CANDIDATE = (
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in ``text``, and count it by kind in the map ``pii_counts``.
 
-    Null and empty texts stay as they are, with an empty map. All other columns pass through, but
-    for one named ``pii_counts``. A digest of ``key`` appears in the query plan, so guard Spark's
-    logs like the key itself.
+    Null and empty texts stay as they are, with an empty map, and long ones are rewritten whole.
+    Every row gives one row, repeats too. All other columns pass through, but for one named
+    ``pii_counts``. A digest of ``key`` appears in the query plan, so guard Spark's logs like the
+    key itself.
     """
     return _rewrite(docs, key, backwards=False)
 
