@@ -55,7 +55,7 @@ class WordCounts:
 
         All remaining words share one score, the log-odds of them taken together. ``without`` names
         a class, ``toxic`` or ``clean``, and gives the lexicon as one of its examples would find it
-        had it been left out of the count. Each table keeps at most its ``max_entries`` most common.
+        had it been left out of the count. Of more than ``max_entries`` words the most common stay.
         """
         base_rate = (self.toxic + 1) / (self.toxic + self.clean + 2)
         rows = self.rows

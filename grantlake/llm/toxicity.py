@@ -27,6 +27,10 @@ from grantlake.session import cut_lineage, ship_library, write_work_table
 
 SIGNIFICANCE = 0.01
 
+# The distribution holds for long texts. Shorter ones are taken to be this long, or a single
+# doubtful word would condemn them.
+_SHORTEST_TEXT = 100
+
 _PASSAGE = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 _SCAN = pa.struct({"n_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
@@ -52,7 +56,8 @@ class ExtremeValues:
 
     def surprise(self, log_odds: Column, n_words: Column) -> Column:
         """``-ln`` of the chance that a clean text this long has a passage that scores as much."""
-        log_expected = F.log(self.rate * n_words) - self.decay * (log_odds - MIN_LOG_ODDS)
+        passages = self.rate * F.greatest(n_words, F.lit(_SHORTEST_TEXT))
+        log_expected = F.log(passages) - self.decay * (log_odds - MIN_LOG_ODDS)
         exact = -F.log(-F.expm1(-F.exp(log_expected)))
         return F.when(log_expected < -30, -log_expected).otherwise(exact)
 
@@ -125,7 +130,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per input row: ``doc_id``, its ``score`` from 0 to 1, and its significant ``passages``.
 
     A passage has ``start`` and ``end`` in code points, ``log_odds`` and ``p_value``. Only the text
-    goes into a score. Null and empty texts get the lowest one, and an empty table no rows.
+    goes into a score, and all of it. Null and empty texts get the lowest score, repeated rows the
+    same one, and an empty table no rows.
     """
     scanned = docs.select("doc_id", _scan(docs.sparkSession, model.lexicon).alias("scan"))
     return scanned.select(
