@@ -36,8 +36,8 @@ class WordCounts:
     clean: int
 
     @classmethod
-    def of(cls, examples: DataFrame) -> WordCounts:
-        """Count ``examples``, which have a ``text`` and a boolean ``is_toxic``."""
+    def of(cls, examples: DataFrame, folder: str) -> WordCounts:
+        """Count ``examples``, which have a ``text`` and ``is_toxic``, into tables in ``folder``."""
         distinct_words = F.arrow_udf(_distinct_words, "array<struct<word bigint, stem bigint>>")
         words = (
             examples.select("is_toxic", F.inline(distinct_words("text")))
@@ -45,8 +45,9 @@ class WordCounts:
             .agg(F.expr("count_if(is_toxic) AS toxic"), F.expr("count_if(NOT is_toxic) AS clean"))
         )
         sums = [F.sum(label).alias(f"stem_{label}") for label in ("toxic", "clean")]
-        words = write_work_table(words)
-        rows = write_work_table(splittable_join(words, words.groupBy("stem").agg(*sums), ["stem"]))
+        words = write_work_table(words, f"{folder}/words")
+        rows = splittable_join(words, words.groupBy("stem").agg(*sums), ["stem"])
+        rows = write_work_table(rows, f"{folder}/words_and_stems")
         toxic, clean = rows.agg(*sums).first()
         return cls(rows, toxic or 0, clean or 0)
 

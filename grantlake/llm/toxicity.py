@@ -23,7 +23,8 @@ from grantlake.llm.columns import let, or_empty
 from grantlake.llm.toxic_lexicon import MIN_LOG_ODDS, WordCounts
 from grantlake.llm.toxic_passages import Lexicon
 from grantlake.llm.words import shingle_hashes, split_words
-from grantlake.session import cut_lineage, ship_library, write_work_table
+from grantlake.session import cut_lineage, shared_folder, ship_library, write_work_table
+from grantlake.sources.files import temporary_folder
 
 SIGNIFICANCE = 0.01
 
@@ -112,18 +113,12 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     ship_library(spark)
-    examples = write_work_table(_distinct_examples(docs, labels, max_examples))
-    counts = WordCounts.of(examples)
-
-    def left_out(label: str) -> DataFrame:
-        scan = _scan(spark, counts.lexicon(max_entries, without=label)).alias("scan")
-        return examples.where(F.col("is_toxic") == (label == "toxic")).select("is_toxic", scan)
-
-    scans = cut_lineage(left_out("toxic").unionByName(left_out("clean")))
-    extremes = ExtremeValues.fit(scans.where("NOT is_toxic"))
-    level = F.round(F.log1p(extremes.evidence(F.col("scan"))), 2).alias("level")
-    histogram = scans.select(level, "is_toxic").groupBy("level", "is_toxic").count().collect()
-    return ToxicityModel(counts.lexicon(max_entries), extremes, *_fit_logistic(sorted(histogram)))
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        examples = _distinct_examples(docs, labels, max_examples)
+        examples = write_work_table(examples, f"{folder}/examples")
+        counts = WordCounts.of(examples, folder)
+        calibration = _calibrate(examples, counts, max_entries)
+        return ToxicityModel(counts.lexicon(max_entries), *calibration)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -184,6 +179,23 @@ def _family(texts: pa.Array) -> pa.Array:
     return pa.array(np.array(keys, np.uint64).view(np.int64))
 
 
+def _calibrate(
+    examples: DataFrame, counts: WordCounts, max_entries: int
+) -> tuple[ExtremeValues, float, float]:
+    """The extreme values of the clean examples, and the intercept and slope of the score."""
+
+    def left_out(label: str) -> DataFrame:
+        scan = _scan(examples.sparkSession, counts.lexicon(max_entries, without=label))
+        own = examples.where(F.col("is_toxic") == (label == "toxic"))
+        return own.select("is_toxic", scan.alias("scan"))
+
+    scans = cut_lineage(left_out("toxic").unionByName(left_out("clean")))
+    extremes = ExtremeValues.fit(scans.where("NOT is_toxic"))
+    level = F.round(F.log1p(extremes.evidence(F.col("scan"))), 2).alias("level")
+    histogram = scans.select(level, "is_toxic").groupBy("level", "is_toxic").count().collect()
+    return extremes, *_fit_logistic(sorted(histogram))
+
+
 def _fit_logistic(histogram: list[tuple[float, bool, int]]) -> tuple[float, float]:
     """Intercept and slope by Newton's method, with Platt's softened targets.
 
