@@ -5,18 +5,23 @@ from __future__ import annotations
 import json
 import os
 import re
-import struct
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 ID_BYTES = 4
 
-_WORD_START = re.compile(r" (?<=\S )(?=\S)")
-_STRETCH = 1 << 20
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED = 40
+# How byte-level tokenizers split a text before merging, and the bytes that they spell as such.
+_BYTE_LEVEL_SPLIT = (
+    r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+)
+_PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+
+_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+_STRETCH = 1 << 13
 
 
 def default_tokenizer_file() -> str:
@@ -26,9 +31,9 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def id_bytes(ids: Sequence[int]) -> bytes:
+def id_bytes(ids: Sequence[int] | np.ndarray) -> bytes:
     """The ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return np.asarray(ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -40,64 +45,61 @@ def encoder_for(definition: str) -> Encoder:
 class Encoder:
     """Gives the ids of the ``tokenizers`` library, without added special tokens.
 
-    A plain byte-level tokenizer starts anew at a single space between two words, whatever
-    they are. For those, each distinct word is encoded once, which halves the time.
+    For a plain byte-level BPE, ``tiktoken`` finds the same ids in the same vocabulary in a third
+    of the time. It is slow on endless words, which are left to ``tokenizers``.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordIds(self) if _restarts_at_spaces(json.loads(definition)) else None
+        parsed = json.loads(definition)
+        self._ranks = _as_ranks(parsed) if _is_plain_byte_bpe(parsed) else None
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if self._words is None:
-            return self.encode_at_once(text)
-        parts = []
-        for stretch in _stretches(text):
-            first, *later = _WORD_START.split(stretch)
-            parts += [self.encode_at_once(first), b"".join(map(self._words.__getitem__, later))]
-        return b"".join(parts)
-
-    def encode_at_once(self, text: str) -> bytes:
-        """The same ids as ``encode``, from one call of the tokenizer."""
+        return b"".join(map(self._encode, _stretches(text) if self._ranks else [text]))
+
+    def _encode(self, text: str) -> bytes:
+        if self._ranks and len(text) <= 2 * _STRETCH:
+            return id_bytes(self._ranks.encode_to_numpy(text, allowed_special="all"))
         return id_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-class _WordIds(dict):
-    """The ids of words that follow a space. Common words come early, so it just stops growing."""
-
-    def __init__(self, encoder: Encoder) -> None:
-        super().__init__()
-        self._encode = encoder.encode_at_once
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(f" {word}")
-        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-
-def _restarts_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"]
-            for token in definition.get("added_tokens", [])
-        )
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    """Whether ids are the order of the merges, and nothing but the usual split comes before."""
+    model, splitter = definition["model"], definition.get("pre_tokenizer") or {}
+    added = definition.get("added_tokens", [])
+    extras = [definition.get("normalizer"), splitter.get("add_prefix_space"), model.get("dropout")]
+    extras += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
+    extras += [token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word")]
+    extras += [" " in token["content"] for token in added]
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if any(extras) or not is_byte_level or "merges" not in model:
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(set(merged))
+
+
+def _as_ranks(definition: dict) -> tiktoken.Encoding:
+    """The other bytes are spelled, in their order, as the code points from 256."""
+    others = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
+    byte_of = dict(enumerate(others, 256))
+    added = {token["content"]: token["id"] for token in definition.get("added_tokens", [])}
+    ranks = {
+        token.translate(byte_of).encode("latin-1"): rank
+        for token, rank in definition["model"]["vocab"].items()
+        if token not in added
+    }
+    return tiktoken.Encoding(
+        "byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added
     )
 
 
 def _stretches(text: str) -> Iterator[str]:
-    """A very long text in parts that each begin where a word does."""
+    """A long text in parts, cut where a byte-level tokenizer starts anew anyway."""
     start = 0
-    while boundary := _WORD_START.search(text, start + _STRETCH):
+    while boundary := _BETWEEN_WORDS.search(text, start + _STRETCH):
         yield text[start : boundary.start()]
         start = boundary.start()
     yield text[start:]

@@ -39,7 +39,7 @@ def test_the_tree_chooses_the_bins_that_a_linear_search_does():
         assert first_fit_decreasing(sizes, 20) == bins
 
 
-def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer, monkeypatch):
+def test_the_fast_encoder_gives_the_tokenizers_own_ids(tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "_STRETCH", 7)
     encoder, rng = tokenizing.Encoder(tokenizer.to_str()), random.Random(0)
     bits = [*"   \n\t\xa0\x85\x1c.1é漢\U0001f600", "'s", "the", "<|endoftext|>"]
@@ -48,6 +48,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(tokenizer, monkeypat
         assert unpacked(encoder.encode(text)) == ids_of(tokenizer, text)[:-1]
 
 
+def test_both_encoders_class_every_character_alike(tokenizer):
+    planes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x2A000, 0x34000, 7)]
+    text = " ".join(f"{chr(code_point)}'s" for code_point in planes)
+    encoded = tokenizing.Encoder(tokenizer.to_str()).encode(text)
+    assert encoded == tokenizing.id_bytes(ids_of(tokenizer, text)[:-1])
+
+
 def test_the_sample_corpus_is_packed_whole_and_tightly(spark, data_root, tokenizer):
     data_dir = str(data_root / "sf0.01")
     texts = rows_of(queries.read_corpus_table(spark, data_dir), "doc_id", "text")
