@@ -1,6 +1,6 @@
 """The TF-IDF weights and MinHash bands of documents' word shingles.
 
-Document frequencies are exact and cover the whole corpus. A row per shingle would shuffle many
+Document frequencies are counted over the whole corpus. A row per shingle would shuffle many
 times the corpus, so documents are dealt into groups of a fixed size, and each group sends its
 distinct shingles, counted and packed, to the shards that own their hash ranges. A shard adds the
 counts up and answers each group with the totals, in the order asked. However common a shingle is,
@@ -26,6 +26,11 @@ from grantlake.llm.words import shingle_hashes, split_words
 GROUP_BYTES = 4 << 20
 
 _ROW_BYTES = 256
+
+# A hash's highest bits choose its shard, and only its lowest bytes are sent there. Shards have a
+# fixed size, so at any scale about one shingle in a million is taken for another.
+_SENT_BYTES = 5
+
 _QUESTIONS = pa.schema(
     {"asker": pa.int64(), "shard": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()}
 )
@@ -109,7 +114,7 @@ def unpack(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
 
 def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
     """A binary column of ``values``, with a new row at each of ``starts``."""
-    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    offsets = (np.append(starts, len(values)) * values.strides[0]).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
@@ -126,14 +131,16 @@ def _ask(members: pa.Table, similarity: Similarity, shards: int) -> pa.Table:
     owners = ((shingles >> np.uint64(33)).astype(np.int64) * shards) >> 31
     starts = np.flatnonzero(np.diff(owners, prepend=-1))
     asker = pa.repeat(members["group"][0], len(starts))
-    packed = [_pack(shingles, starts), _pack(counts.astype(np.float32), starts)]
+    sent = shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].copy()
+    packed = [_pack(sent, starts), _pack(counts.astype(np.float32), starts)]
     return pa.table([asker, owners[starts], *packed], schema=_QUESTIONS)
 
 
 def _answer(questions: pa.Table) -> pa.Table:
     """Frequencies travel as floats, like the weights they go into, so none can overflow."""
-    asked = unpack(questions["shingles"], np.uint64)
-    _, places = np.unique(np.concatenate(asked), return_inverse=True)
+    asked = [sent.reshape(-1, _SENT_BYTES) for sent in unpack(questions["shingles"], np.uint8)]
+    hashes = np.pad(np.concatenate(asked), [(0, 0), (0, 8 - _SENT_BYTES)]).view(np.uint64)
+    _, places = np.unique(hashes.ravel(), return_inverse=True)
     totals = np.bincount(places, np.concatenate(unpack(questions["counts"], np.float32)))
     starts = np.cumsum([0, *map(len, asked[:-1])])
     frequencies = _pack(totals.astype(np.float32)[places], starts)
