@@ -47,6 +47,7 @@ _FURNITURE_WORDS = set(
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _ARTICLE_WORDS = set("article entry post story".split())
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -144,7 +145,12 @@ class _Outliner(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
-        super().close()
+        """A tag or comment that never ends runs to the end of the page, as in a browser.
+
+        The base class would give it out as text, and take quadratic time over it.
+        """
+        if not _MARKUP_START.match(self.rawdata):
+            super().close()
         self._close_to(1)
         self._end_block()
 

@@ -106,10 +106,16 @@ def test_any_tag_soup_is_taken():
         assert all(0 <= branch < len(page["branches"]) for branch, _ in page["blocks"])
 
 
+def test_markup_that_never_ends_gives_no_text():
+    for unfinished in ("<a " * 50_000, "<!--" * 50_000, '<a href="cut'):
+        assert outline("host", f"<p>1 < 2 &amp; 3{unfinished}")["blocks"] == [(0, "1 < 2 & 3")]
+    assert outline("host", "<p>R&D")["blocks"] == [(0, "R&D")]
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 200_000)
     rows = [(1, None, None), (2, "", ""), (None, "no url", "plain text"), *[(4, "//a", "<p>x")] * 2]
-    rows += [(5, None, "<div>" * 5000 + long_text)]
+    rows += [(5, None, "<div>" * 5000 + long_text), (6, "//b", "<div class=x>y</div>" * 5000)]
     pages = with_clashing_columns(frame(spark, PAGES, rows))
-    assert texts_of(pages) == ["plain text", "", "", "x", "x", long_text]
+    assert texts_of(pages) == ["plain text", "", "", "x", "x", long_text, "\n".join("y" * 5000)]
     assert extract_main_text(pages.limit(0)).isEmpty()
