@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm.columns import indices, let, or_empty, run_hashes
+from grantlake.llm.columns import indices, or_empty, run_hashes
 from grantlake.llm.license_notices import NOTICES
 from grantlake.session import literal_rows
 
@@ -55,10 +55,10 @@ def scan_licenses(
 
     # The broadcast holds the caller's notices and nothing of the corpus.
     collisions = _window_bands(docs, bands).join(F.broadcast(_template_bands(templates)), "minhash")
-    verified = collisions.select("doc_id", "license", _passage_match().alias("match"))
     closest_then_first = F.expr("struct(-match.containment, match.start_word, -match.end_word)")
     found = (
-        verified.where(F.col("match.containment") >= min_containment)
+        _verified_passages(collisions, min_containment)
+        .select("doc_id", "license", _match().alias("match"))
         .groupBy("doc_id", "license")
         .agg(F.min_by("match", closest_then_first).alias("match"))
         .groupBy(F.col("doc_id").alias("matched_id"))
@@ -113,25 +113,36 @@ def _window_bands(docs: DataFrame, bands: int) -> DataFrame:
     )
 
 
-def _passage_match() -> Column:
-    """The exact containment of the template in the text around the window, and where it lies."""
+def _verified_passages(collisions: DataFrame, min_containment: float) -> DataFrame:
+    """The ``passage`` around each colliding window, from shingle ``first``, that contains enough.
+
+    This uses no lambda and ends in an aggregation, so it stays within the generated loops. Rows
+    that left them would each take along a copy of their text's shingles.
+    """
     reach = 2 * F.size("template")
     first = F.greatest(F.col("start") - reach, F.lit(0))
-    length = F.least(F.col("start") + WINDOW + reach, F.size("shingles")) - first
+    passage = F.slice("shingles", first + 1, F.col("start") + WINDOW + reach - first)
+    containment = F.size(F.array_intersect("passage", "template")) / F.size("template")
+    return (
+        collisions.withColumns({"first": first, "passage": passage})
+        .select("doc_id", "license", "template", "first", "passage")
+        .withColumn("containment", containment)
+        .where(F.col("containment") >= min_containment)
+        .distinct()
+    )
+
 
-    def describe(places: Column) -> Column:
-        shared = F.array_distinct(F.transform(places, lambda at: F.get("shingles", first + at)))
-        return F.struct(
-            F.col("license"),
-            (F.size(shared) / F.size("template")).alias("containment"),
-            (first + F.array_min(places)).alias("start_word"),
-            (first + F.array_max(places) + SHINGLE_WORDS).alias("end_word"),
-        )
+def _match() -> Column:
+    """A passage's license and containment, and the words between which the template lies."""
 
-    def in_template(at: Column) -> Column:
-        return F.array_contains("template", F.get("shingles", first + at))
+    def place(shingle: Column, at: Column) -> Column:
+        return F.when(F.array_contains("template", shingle), F.col("first") + at)
 
-    return let(F.filter(indices(length), in_template), describe)
+    places = F.transform("passage", place)
+    start_word, end_word = F.array_min(places), F.array_max(places) + SHINGLE_WORDS
+    return F.struct(
+        "license", "containment", start_word.alias("start_word"), end_word.alias("end_word")
+    )
 
 
 def _unrivalled(matches: Column) -> Column:

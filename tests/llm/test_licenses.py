@@ -58,6 +58,11 @@ def test_several_licenses_are_found_anywhere_in_a_long_text(spark):
     assert rows_of(found, "licenses") == [([],), (["LicenseRef-All-Rights-Reserved", "MIT"],)]
 
 
+def test_a_long_text_of_nothing_but_notices_fits_in_memory(spark):
+    found = scan_licenses(documents(spark, ["All rights reserved. " * 10_000]))
+    assert rows_of(found, "licenses") == [(["LicenseRef-All-Rights-Reserved"],)]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     assert rows_of(scan_licenses(docs), "licenses", "matches") == [([], [])] * len(ODD_ROWS)
