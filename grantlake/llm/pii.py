@@ -5,8 +5,8 @@ and then permuted among the valid values of their format by a keyed Feistel netw
 passes the same checks as its original, equal values stay linked across documents, different values
 never merge, and the key undoes it all. Look-alikes that fail validation stay as they are.
 
-E-mail addresses can't be numbered. Their local part is replaced by a keyed hash of the same shape,
-which links equal addresses too but can't be undone.
+E-mail addresses are too many to number, so a second network permutes the letters and digits of
+their local part in place. The domain and the punctuation stay.
 
 Each row is rewritten on its own, without a shuffle or a table of values.
 """
@@ -14,7 +14,6 @@ Each row is rewritten on its own, without a shuffle or a table of values.
 from __future__ import annotations
 
 import hashlib
-import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from grantlake.llm.pii_formats import FORMATS
 ROUNDS = 10
 
 _EMAIL = r"[\p{L}\p{N}][\p{L}\p{M}\p{N}._%+-]{0,63}+@[\p{L}\p{N}.-]{1,253}\.\p{L}{2,63}"
+_EMAIL_SYMBOL = "[^._%+-]"
 _VALUE = "|".join(format_.pattern for format_ in FORMATS)
 
 # A value isn't part of a longer word or dotted number, but a time may follow a date. Testing the
@@ -47,7 +47,11 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo ``pseudonymize`` for everything but e-mail addresses."""
+    """Undo ``pseudonymize``.
+
+    A date written without leading zeros may come back with them. The local part of an e-mail
+    address comes back in lower case, and not at all if it had characters outside ASCII.
+    """
     return _rewrite(docs, key, backwards=True)
 
 
@@ -62,18 +66,48 @@ def feistel(ranked: Column, tweak: Column, backwards: bool = False) -> Column:
 
     def play(cell: Column, round_no: Column) -> Column:
         def shifted(own: Column, other: Column, size: Column) -> Column:
-            digest = F.sha2(F.concat_ws("|", tweak, rows, columns, round_no, other), 256)
-            shift = F.conv(digest.substr(1, 15), 16, 10).cast("bigint")
-            return F.pmod(own - shift if backwards else own + shift, size)
+            return F.pmod(own + _shift(backwards, tweak, rows, columns, round_no, other), size)
 
         row, column = cell[0], cell[1]
         new_row = F.array(shifted(row, column, rows), column)
         new_column = F.array(row, shifted(column, row, columns))
         return F.when(round_no % 2 == 0, new_row).otherwise(new_column)
 
-    rounds = F.lit(sorted(range(ROUNDS), reverse=backwards))
     start = F.array(F.call_function("div", ranked.number, columns), ranked.number % columns)
-    return F.aggregate(rounds, start, play, lambda cell: cell[0] * columns + cell[1])
+    return F.aggregate(_rounds(backwards), start, play, lambda cell: cell[0] * columns + cell[1])
+
+
+def feistel_of_symbols(symbols: Column, tweak: Column, backwards: bool = False) -> Column:
+    """Permute an array of digits and small letters among those with digits in the same places.
+
+    Rounds shift the symbols at even and at odd places in turn, each by a hash of the others. Any
+    other character becomes a letter from a to z.
+    """
+
+    def play(state: Column, round_no: Column) -> Column:
+        def shifted(symbol: Column, place: Column) -> Column:
+            resting = F.filter(state, lambda _, at: at % 2 != round_no % 2)
+            is_digit = symbol.between("0", "9")
+            first = F.when(is_digit, ord("0")).otherwise(ord("a"))
+            size = F.when(is_digit, 10).otherwise(26)
+            rank = F.ascii(symbol) - first + _shift(backwards, tweak, round_no, place, resting)
+            moved = F.char(first + F.pmod(rank, size))
+            return F.when(place % 2 == round_no % 2, moved).otherwise(symbol)
+
+        return F.transform(state, shifted)
+
+    return F.aggregate(_rounds(backwards), symbols.cast("array<string>"), play)
+
+
+def _rounds(backwards: bool) -> Column:
+    return F.lit(sorted(range(ROUNDS), reverse=backwards))
+
+
+def _shift(backwards: bool, *inputs: Column) -> Column:
+    """The round function: 60 bits of the inputs' SHA-256, negated on the way back."""
+    digest = F.sha2(F.concat_ws("|", *inputs), 256)
+    shift = F.conv(digest.substr(1, 15), 16, 10).cast("bigint")
+    return -shift if backwards else shift
 
 
 def _rewrite(docs: DataFrame, key: str, backwards: bool) -> DataFrame:
@@ -118,20 +152,17 @@ def _replacement(match: Column, secret: Column, backwards: bool) -> Column:
         return let(choose([format_.rank(match) for format_ in FORMATS]), respell)
 
     unchanged = result(F.lit(None), match)
-    email = unchanged if backwards else result(F.lit("email"), _email_alias(match, secret))
+    email = result(F.lit("email"), _email_alias(match, secret, backwards))
     fits = [F.when(match.rlike(f"^(?:{it.pattern})$"), no) for no, it in enumerate(FORMATS)]
     return F.when(match.contains("@"), email).otherwise(let(F.coalesce(*fits), permuted))
 
 
-def _email_alias(address: Column, secret: Column) -> Column:
-    def replace(character: Column, place: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", secret, F.lower(address), place), 256)
-        draw = F.conv(digest.substr(1, 7), 16, 10).cast("int")
-        return (
-            F.when(character.rlike(r"\d"), (draw % 10).cast("string"))
-            .when(character.rlike("[._%+-]"), character)
-            .otherwise(F.lit(list(string.ascii_lowercase))[draw % 26])
-        )
-
-    local_part = F.transform(F.split(F.substring_index(address, "@", 1), ""), replace)
-    return F.concat_ws("@", F.array_join(local_part, ""), F.substring_index(address, "@", -1))
+def _email_alias(address: Column, secret: Column, backwards: bool) -> Column:
+    """Each domain and shape of local part has a permutation of its own."""
+    local_part = F.lower(F.substring_index(address, "@", 1))
+    domain = F.substring_index(address, "@", -1)
+    punctuation = F.split(local_part, _EMAIL_SYMBOL)
+    symbols = F.regexp_extract_all(local_part, F.lit(_EMAIL_SYMBOL), 0)
+    tweak = F.concat_ws("|", secret, F.lower(domain), punctuation)
+    alias = interleave(punctuation, feistel_of_symbols(symbols, tweak, backwards))
+    return F.concat_ws("@", alias, domain)

@@ -131,13 +131,19 @@ def _spell_social_security(_: Column, number: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, group, serial)
 
 
-def _rank_american_phone(match: Column) -> Column:
-    """Ten digits whose area code is 200 or more."""
-    return _ranked(F.right(_digits(match), F.lit(10)).cast("bigint") - 2 * 10**9, 80_000, 100_000)
+def _american_phone(pattern: str, area_codes: range) -> Format:
+    """Ten digits that begin with one of the ``area_codes``."""
+    per_area = 10**7
+    first = area_codes.start * per_area
 
+    def rank(match: Column) -> Column:
+        number = F.right(_digits(match), F.lit(10)).cast("bigint") - first
+        return _ranked(number, len(area_codes) * 100, per_area // 100)
+
+    def spell(match: Column, number: Column) -> Column:
+        return _with_digits(match, _spell_last(_digits(match), F.lit(10), number + first))
 
-def _spell_american_phone(match: Column, number: Column) -> Column:
-    return _with_digits(match, _spell_last(_digits(match), F.lit(10), number + 2 * 10**9))
+    return Format("phone", pattern, rank, spell)
 
 
 def _rank_other_phone(match: Column) -> Column:
@@ -187,16 +193,21 @@ FORMATS = (
         _spell_iban,
     ),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _rank_social_security, _spell_social_security),
-    Format(
-        "phone",
+    _american_phone(
         r"(?:\+1[ .-]?|1-)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|\+1 ?[2-9]\d{9}",
-        _rank_american_phone,
-        _spell_american_phone,
+        range(200, 1000),
+    ),
+    # No area code is below 200, but a country code or brackets mark a phone number all the same.
+    _american_phone(
+        r"(?:(?:\+1[ .-]?|1-)?\([01]\d\d\) ?|\+1[ .-]?[01]\d\d[ .-])\d{3}[ .-]\d{4}",
+        range(200),
     ),
     Format("phone", r"\+[2-9](?:[ ()-]{0,2}\d){7,14}", _rank_other_phone, _spell_other_phone),
     Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _rank_address, _spell_address),
     _date(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd"),
+    _date(rf"{_YEAR}/\d\d/\d\d", "yyyy/MM/dd"),
     _date(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy"),
+    _date(rf"\d\d?/\d\d?/{_YEAR}", "M/d/yyyy"),
     _date(rf"\d\d\.\d\d\.{_YEAR}", "dd.MM.yyyy"),
     _date(rf"{_MONTH} [1-9]\d?, {_YEAR}", "MMMM d, yyyy"),
     _date(rf"[1-9]\d? {_MONTH} {_YEAR}", "d MMMM yyyy"),

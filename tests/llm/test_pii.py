@@ -1,6 +1,7 @@
 """All numbers, addresses and keys here are made up or are published test values."""
 
 import re
+import string
 from datetime import date, datetime
 
 import pytest
@@ -96,6 +97,38 @@ def test_mail_addresses_keep_their_shape_and_domain(spark):
     assert first == again != other
 
 
+def test_mail_addresses_never_merge_and_can_be_restored(spark):
+    names = [f"{letter}.{digit}" for letter in string.ascii_lowercase for digit in string.digits]
+    short = [f"{name}@example.com" for name in names]
+    addresses = [*short, "x@example.org", f"{'long+name_7' * 5}@example.org"]
+
+    aliases = rewritten(spark, addresses)
+
+    assert sorted(aliases[: len(short)]) == short != aliases[: len(short)]
+    assert len({alias[0] for alias in aliases[:10]}) > 1
+    restored = rows_of(restore(documents(spark, aliases), KEY), "doc_id", "text")
+    assert restored == list(enumerate(addresses))
+
+
+def test_a_marked_phone_number_is_hidden_whatever_its_area_code(spark):
+    marked = ["+1 (136) 555-0100", "(099) 555-0100", "+1-199-555-0100"]
+
+    *aliases, unmarked = rewritten(spark, [*marked, "136-555-0100"])
+
+    assert unmarked == "136-555-0100"
+    for number, alias in zip(marked, aliases):
+        assert alias != number and re.sub(r"\d", "9", alias) == re.sub(r"\d", "9", number)
+        assert re.sub(r"\D", "", alias)[-10] in "01"
+    restored = rows_of(restore(documents(spark, aliases), KEY), "doc_id", "text")
+    assert restored == list(enumerate(marked))
+
+
+def test_a_day_has_one_pseudonym_with_or_without_leading_zeros(spark):
+    layouts = {"1980-03-05": "%Y-%m-%d", "1980/03/05": "%Y/%m/%d", "3/5/1980": "%m/%d/%Y"}
+    days = set(map(datetime.strptime, rewritten(spark, layouts), layouts.values()))
+    assert len(days) == 1 and days != {datetime(1980, 3, 5)}
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     result = pseudonymize(docs.withColumn("pii_counts", F.lit(1)), KEY)
