@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.llm.columns import indices, row_hash
-from grantlake.llm.shingle_profiles import Similarity, shingle_profiles, unpack
+from grantlake.llm.shingle_counts import unpack
+from grantlake.llm.shingle_profiles import Similarity, shingle_profiles
 from grantlake.llm.weighted_minhash import link_similar
 from grantlake.operators.graph import connected_components
 from grantlake.operators.joins import splittable_join, union_all

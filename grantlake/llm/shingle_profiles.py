@@ -1,10 +1,7 @@
 """The TF-IDF weights and MinHash bands of documents' word shingles.
 
-Document frequencies are counted over the whole corpus. A row per shingle would shuffle many
-times the corpus, so documents are dealt into groups of a fixed size, and each group sends its
-distinct shingles, counted and packed, to the shards that own their hash ranges. A shard adds the
-counts up and answers each group with the totals, in the order asked. However common a shingle is,
-it travels once per group.
+Documents are dealt into groups of a fixed size. Each group asks for the document frequencies of its
+shingles in the whole corpus, as ``shingle_counts`` describes, and then weighs and signs its texts.
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from grantlake.llm.columns import or_empty
+from grantlake.llm.shingle_counts import FAN_OUT, QUESTIONS, Hop, totals_in
 from grantlake.llm.weighted_minhash import TOLERANCE, band_keys, consistent_samples
 from grantlake.llm.words import shingle_hashes, split_words
 
@@ -27,14 +25,6 @@ GROUP_BYTES = 4 << 20
 
 _ROW_BYTES = 256
 
-# A hash's highest bits choose its shard, and only its lowest bytes are sent there. Shards have a
-# fixed size, so at any scale about one shingle in a million is taken for another.
-_SENT_BYTES = 5
-
-_QUESTIONS = pa.schema(
-    {"asker": pa.int64(), "shard": pa.int64(), "shingles": pa.binary(), "counts": pa.binary()}
-)
-_ANSWERS = pa.schema({"asker": pa.int64(), "shard": pa.int64(), "frequencies": pa.binary()})
 _PROFILES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -78,7 +68,7 @@ class Similarity:
 
 
 def shingle_profiles(
-    docs: DataFrame, similarity: Similarity, group_bytes: int = GROUP_BYTES
+    docs: DataFrame, similarity: Similarity, group_bytes: int = GROUP_BYTES, fan_out: int = FAN_OUT
 ) -> DataFrame:
     """A row for each document that has enough weight in common with others to match any.
 
@@ -91,9 +81,12 @@ def shingle_profiles(
     documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     groups = max(math.ceil((size or 0) / group_bytes), cores)
+    hop = Hop.first(groups, fan_out)
 
     def ask(members: pa.Table) -> pa.Table:
-        return _ask(members, similarity, shards=groups)
+        counted = _count_shingles(members, similarity.shingle_words)
+        shingles = np.concatenate([own for own, _ in counted])
+        return hop.ask(members["group"][0].as_py(), *np.unique(shingles, return_counts=True))
 
     def profile(members: pa.Table, answers: pa.Table) -> pa.Table:
         return _profile(members, answers, similarity, documents)
@@ -101,58 +94,23 @@ def shingle_profiles(
     # Both uses of ``grouped`` read one shuffle of the texts.
     group = F.pmod(F.xxhash64("doc_id"), F.lit(groups))
     grouped = texts.withColumn("group", group).groupBy("group")
-    questions = grouped.applyInArrow(ask, from_arrow_schema(_QUESTIONS))
-    answers = questions.groupBy("shard").applyInArrow(_answer, from_arrow_schema(_ANSWERS))
+    answers = hop.answers(grouped.applyInArrow(ask, from_arrow_schema(QUESTIONS)))
     answered = grouped.cogroup(answers.groupBy("asker"))
     return answered.applyInArrow(profile, from_arrow_schema(_PROFILES))
 
 
-def unpack(column: pa.ChunkedArray, dtype: type) -> list[np.ndarray]:
-    """The arrays that are packed in a binary column."""
-    return [np.frombuffer(packed, dtype) for packed in column.to_pylist()]
-
-
-def _pack(values: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """A binary column of ``values``, with a new row at each of ``starts``."""
-    offsets = (np.append(starts, len(values)) * values.strides[0]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
-
-
 def _count_shingles(members: pa.Table, length: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct shingles in ascending order, and how often it has them."""
     words = (split_words(text.as_py(), keep_punctuation=True).hashes for text in members["text"])
     return [np.unique(shingle_hashes(hashes, length), return_counts=True) for hashes in words]
 
 
-def _ask(members: pa.Table, similarity: Similarity, shards: int) -> pa.Table:
-    counted = _count_shingles(members, similarity.shingle_words)
-    shingles, counts = np.unique(np.concatenate([own for own, _ in counted]), return_counts=True)
-    owners = ((shingles >> np.uint64(33)).astype(np.int64) * shards) >> 31
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    asker = pa.repeat(members["group"][0], len(starts))
-    sent = shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES].copy()
-    packed = [_pack(sent, starts), _pack(counts.astype(np.float32), starts)]
-    return pa.table([asker, owners[starts], *packed], schema=_QUESTIONS)
-
-
-def _answer(questions: pa.Table) -> pa.Table:
-    """Frequencies travel as floats, like the weights they go into, so none can overflow."""
-    asked = [sent.reshape(-1, _SENT_BYTES) for sent in unpack(questions["shingles"], np.uint8)]
-    hashes = np.pad(np.concatenate(asked), [(0, 0), (0, 8 - _SENT_BYTES)]).view(np.uint64)
-    _, places = np.unique(hashes.ravel(), return_inverse=True)
-    totals = np.bincount(places, np.concatenate(unpack(questions["counts"], np.float32)))
-    starts = np.cumsum([0, *map(len, asked[:-1])])
-    frequencies = _pack(totals.astype(np.float32)[places], starts)
-    return pa.table([questions["asker"], questions["shard"], frequencies], schema=_ANSWERS)
-
-
 def _profile(
     members: pa.Table, answers: pa.Table, similarity: Similarity, documents: int
 ) -> pa.Table:
     counted = _count_shingles(members, similarity.shingle_words)
     _, places = np.unique(np.concatenate([own for own, _ in counted]), return_inverse=True)
-    answered = np.concatenate(unpack(answers.sort_by("shard")["frequencies"], np.float32))
+    answered = totals_in(answers)
     by_document = np.split(answered[places], np.cumsum([len(own) for own, _ in counted[:-1]]))
 
     rows = []
