@@ -66,9 +66,14 @@ def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def frequent_winners(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """The exact ``keep_id`` and ``group_size`` of every frequent ``digest``, and of no other."""
-    candidates = F.broadcast(misra_gries(digests, counters))
-    verified = _winners(digests.join(candidates, "digest", "left_semi"))
+    """The exact ``keep_id`` and ``group_size`` of every frequent ``digest``, and of no other.
+
+    The summary needs only eight bytes of each. A collision merely adds a candidate to verify.
+    """
+    short = F.xxhash64("digest")
+    summary = misra_gries(digests.select(short.alias("digest")), counters)
+    candidates = F.broadcast(summary.selectExpr("digest AS candidate"))
+    verified = _winners(digests.join(candidates, short == F.col("candidate"), "left_semi"))
     return cut_lineage(verified.where(F.col("group_size") > digests.count() // (counters + 1)))
 
 
@@ -80,8 +85,9 @@ def misra_gries(digests: DataFrame, counters: int, block_rows: int = _BLOCK_ROWS
     never too high, and too low by at most ``rows / (counters + 1)``.
     """
     block = F.floor(F.monotonically_increasing_id() / block_rows).alias("block")
-    counts = digests.select(block, "digest").groupBy("block", "digest").count()
-    summaries = _decrement(counts, counters, "block")
+    # Counting and decrementing share this shuffle. No digest, however frequent, enlarges a block.
+    blocks = digests.select(block, "digest").repartition("block")
+    summaries = _decrement(blocks.groupBy("block", "digest").count(), counters, "block")
     merged = summaries.groupBy("digest").agg(F.sum("count").alias("count"))
     return _decrement(merged.orderBy(F.desc("count"), "digest").limit(counters + 1), counters)
 
