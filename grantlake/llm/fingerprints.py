@@ -13,6 +13,8 @@ same anchors; null and blank texts have none.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ S_WORDS = 2
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
 _WORD = r"[^\s\x{2E80}-\x{9FFF}]+|\S"
 
+# In the joined anchors of two texts, those from first to last recur offset places further on.
+_MATCH = "struct<offset: int, first: int, last: int>"
+
 
 def syncmers(text: Column | str, k: int = K_WORDS, s: int = S_WORDS) -> Column:
     """The anchors of a text in its order, each a bigint with an ``anchor_hash`` and ``anchor_end``.
@@ -83,50 +88,153 @@ def likeness(anchors: Column, others: Column) -> Column:
 def shared_passages(anchors: Column, others: Column, k: int = K_WORDS) -> Column:
     """The passages that two texts share: ``start`` and ``other_start`` in words, and ``words``.
 
-    Equal anchors are paired, by their first occurrence in each text. Pairs that have the same
-    distance between their two places, and touch one another, make a passage. Up to ``k`` words
+    Every occurrence of a shared anchor, in either text, lies in a passage, and a passage runs as
+    far as the texts agree. Passages grow from the first occurrences of equal anchors. A later
+    occurrence that none of them holds starts another, with the first occurrence in the other text.
+    So passages may overlap, but repeats aren't listed in all their combinations. Up to ``k`` words
     at each end of a passage may be missed, or counted past the texts' common end.
     """
-    return let(_paired(anchors, others), lambda pairs: _chained(pairs, k))
 
+    def passages(both: Column) -> Column:
+        def passage(match: Column) -> Column:
+            end = anchor_end(both[match.first])
+            start = F.greatest(end - k, F.lit(0))
+            opposite = start + anchor_end(both[match.first + match.offset]) - end
+            return F.struct(
+                F.when(match.offset > 0, start).otherwise(opposite).alias("start"),
+                F.when(match.offset > 0, opposite).otherwise(start).alias("other_start"),
+                (anchor_end(both[match.last]) - start).alias("words"),
+            )
+
+        matches = let(_paired(both), lambda seeds: _matches(both, seeds.firsts, seeds.repeats))
+        return first_of_each(F.transform(matches, passage), lambda it: it)
 
-def _paired(anchors: Column, others: Column) -> Column:
-    """A merge join, as looking up a map is a linear search: sorted pairs of shift and end."""
-    other_side = 1 << 31
+    # The null keeps a match from running on from one text into the other.
+    return let(F.concat(anchors, F.array(F.lit(None)), others), passages)
 
-    def hash_and_side(anchor: Column) -> Column:
-        return F.shiftrightunsigned(anchor, 31)
 
-    def pairs(firsts: Column) -> Column:
-        def is_pair(at: Column) -> Column:
-            return anchor_hash(firsts[at]) == anchor_hash(firsts[at + 1])
+def _match(offset: Column, first: Column, last: Column) -> Column:
+    return F.struct(offset.alias("offset"), first.alias("first"), last.alias("last"))
 
-        def pair(at: Column) -> Column:
-            end = anchor_end(firsts[at])
-            return F.struct((anchor_end(firsts[at + 1]) - end).alias("shift"), end.alias("end"))
 
-        return F.sort_array(F.transform(F.filter(indices(F.size(firsts) - 1), is_pair), pair))
+def _paired(both: Column) -> Column:
+    """Each shared anchor matched to the other text's first such one: ``firsts`` and ``repeats``.
 
-    both = F.concat(anchors, F.transform(others, lambda anchor: anchor.bitwiseOR(other_side)))
-    return let(first_of_each(both, hash_and_side), pairs)
+    It is a merge join, as looking up a map is a linear search. A key is a hash, a bit for the side
+    and an index into ``both``; the keys of one hash and side are a group.
+    """
 
+    def sorted_keys(border: Column) -> Column:
+        def key(anchor: Column, at: Column) -> Column:
+            side = (at >= border).cast("bigint")
+            return F.shiftleft(2 * anchor_hash(anchor) + side, 31) + at
 
-def _chained(pairs: Column, k: int) -> Column:
-    def is_break(at: Column) -> Column:
-        before, after = F.get(pairs, at - 1), F.get(pairs, at)
-        goes_on = (before.shift == after.shift) & (after.end - before.end <= k)
-        return ~F.coalesce(goes_on, F.lit(False))
+        return F.sort_array(F.array_compact(F.transform(both, key)))
 
-    def passages(breaks: Column) -> Column:
-        def passage(number: Column) -> Column:
-            first, last = pairs[breaks[number]], pairs[breaks[number + 1] - 1]
-            start = F.greatest(first.end - k, F.lit(0))
-            return F.struct(
-                start.alias("start"),
-                (start + first.shift).alias("other_start"),
-                (last.end - start).alias("words"),
-            )
+    def group_starts(keys: Column) -> Column:
+        def group(at: Column) -> Column:
+            return F.shiftrightunsigned(F.get(keys, at), 31)
+
+        return F.filter(indices(F.size(keys) + 1), lambda at: ~group(at).eqNullSafe(group(at - 1)))
+
+    def seeds(keys: Column, starts: Column) -> Column:
+        def is_shared(group: Column) -> Column:
+            return anchor_hash(keys[starts[group]]) == anchor_hash(keys[starts[group + 1]])
+
+        def seed(key: Column, opposite: Column) -> Column:
+            at, partner = (anchor_end(it).cast("int") for it in (key, keys[starts[opposite]]))
+            return _match(partner - at, at, at)
+
+        def later(group: Column, opposite: Column) -> Column:
+            rest = F.slice(keys, starts[group] + 2, starts[group + 1] - starts[group] - 1)
+            return F.transform(rest, lambda key: seed(key, opposite))
+
+        def of_groups(shared: Column) -> Column:
+            firsts = F.transform(shared, lambda it: seed(keys[starts[it]], it + 1))
+            repeated = F.filter(shared, lambda it: starts[it + 2] - starts[it] > 2)
+            rests = F.transform(repeated, lambda it: F.concat(later(it, it + 1), later(it + 1, it)))
+            return F.struct(firsts.alias("firsts"), F.flatten(rests).alias("repeats"))
+
+        return let(F.filter(indices(F.size(starts) - 2), is_shared), of_groups)
+
+    return let(
+        let(F.array_position(F.transform(both, F.isnull), True), sorted_keys),
+        lambda keys: let(group_starts(keys), lambda starts: seeds(keys, starts)),
+    )
+
+
+def _matches(both: Column, firsts: Column, repeats: Column) -> Column:
+    """The matches that grow from ``firsts``, and from those ``repeats`` that they leave out."""
+
+    def ends_within(seed: Column, match: Column) -> Column:
+        return seed.last <= match.last
+
+    def is_part(seed: Column, match: Column) -> Column:
+        return (seed.offset == match.offset) & ends_within(seed, match)
+
+    def mirrored(match: Column) -> Column:
+        return _match(-match.offset, match.first + match.offset, match.last + match.offset)
+
+    def by_place(match: Column) -> Column:
+        return F.struct(match.first.alias("at"), (-match.last).alias("rank"), match.alias("match"))
+
+    def completed(found: Column) -> Column:
+        seeds = F.concat(found, F.transform(found, mirrored), repeats)
+        in_order = F.sort_array(F.transform(seeds, by_place)).match
+        return F.concat(found, _grown(both, in_order, ends_within))
+
+    return let(_grown(both, F.sort_array(firsts), is_part), completed)
+
+
+def _grown(both: Column, seeds: Column, is_held: Callable[[Column, Column], Column]) -> Column:
+    """Extend each seed in turn, unless it ``is_held`` by the match that was found last.
+
+    Appending copies an array, so the matches are gathered in batches.
+    """
+
+    def gathered(batches: Column, batch: Column) -> Column:
+        return F.struct(batches.alias("batches"), batch.alias("batch"))
+
+    def take(found: Column, seed: Column) -> Column:
+        def appended(new: Column) -> Column:
+            is_full = F.size(found.batch) > F.size(found.batches)
+            begun = gathered(F.concat(found.batches, F.array(found.batch)), new)
+            continued = gathered(found.batches, F.concat(found.batch, new))
+            return F.when(is_full, begun).otherwise(continued)
+
+        latest = F.get(found.batch, F.size(found.batch) - 1)
+        with_seed = let(F.array(_extended(both, seed)), appended)
+        return F.when(is_held(seed, latest), found).otherwise(with_seed)
+
+    empty = F.array().cast(f"array<{_MATCH}>")
+    nothing = gathered(F.array(empty), empty)
+    return F.aggregate(seeds, nothing, take, lambda it: F.concat(F.flatten(it.batches), it.batch))
+
+
+def _extended(both: Column, match: Column) -> Column:
+    """The match with all anchors on either side that agree at the same distance in words."""
+
+    def along(shift: Column) -> Column:
+        def agrees(at: Column) -> Column:
+            moved = F.try_add(F.get(both, at), shift)
+            return F.coalesce(moved == F.get(both, at + match.offset), F.lit(False))
+
+        before = _streak(lambda step: agrees(match.first - step))
+        after = _streak(lambda step: agrees(match.last + step))
+        return _match(match.offset, match.first - before, match.last + after)
+
+    return let(both[match.first + match.offset] - both[match.first], along)
+
+
+def _streak(holds: Callable[[Column], Column]) -> Column:
+    """For how many of 1, 2, 3 and so on in a row the condition holds.
+
+    Spark can't leave a loop early, so the numbers are tried in stretches that double.
+    """
 
-        return F.sort_array(F.transform(indices(F.size(breaks) - 1), passage))
+    def advance(length: Column, tried: Column) -> Column:
+        stretch = F.transform(F.sequence(tried + 1, 2 * tried + 1), holds)
+        failure = F.array_position(F.concat(stretch, F.lit([False])), False).cast("int")
+        return F.when(length < tried, length).otherwise(tried + failure - 1)
 
-    return let(F.filter(indices(F.size(pairs) + 1), is_break), passages)
+    return F.aggregate(F.lit([(1 << bit) - 1 for bit in range(31)]), F.lit(0), advance)

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,41 @@ def test_a_passage_is_found_at_its_place_in_any_context(spark):
     assert x.words > 200 - 2 * K_WORDS and y.words > 60 - 2 * K_WORDS
 
 
+def test_a_repeating_text_shares_one_whole_passage_with_itself(spark):
+    refrains = " ".join(f"{prose(n, 30)} {prose(0, 40)}" for n in range(1, 20))
+    for text in (refrains, f"{prose(1, 25)} " * 100, "again " * 50_000):
+        (passage,) = compared(spark, text, text)[1]
+        assert passage.start == passage.other_start == 0
+        assert 0 <= passage.words - len(text.split()) < K_WORDS
+
+
+def test_every_occurrence_of_a_repeated_line_is_found_in_either_text(spark):
+    line = " ".join(f"x{n}" for n in range(49))
+    once, often = f"a {line} b", " ".join(f"c{n} {line}" for n in range(30))
+    shifts = list(range(0, 1500, 50))
+    assert sorted(it.other_start - it.start for it in compared(spark, once, often)[1]) == shifts
+    assert [it.start - it.other_start for it in compared(spark, often, once)[1]] == shifts
+
+
+def test_passages_are_equal_in_both_texts_and_hold_every_shared_anchor(spark):
+    rng = random.Random(0)
+    lines = [" ".join(f"w{size}.{n}" for n in range(size)) for size in (1, 2, 5, 9, 20, 31)]
+    texts = [[" ".join(rng.choices(lines, k=rng.randrange(40))) for _ in "ab"] for _ in range(200)]
+    a, b = syncmers("a"), syncmers("b")
+    pairs = frame(spark, "a string, b string", [tuple(pair) for pair in texts])
+    found = pairs.select(F.array("a", "b"), F.array(a, b), shared_passages(a, b))
+    for pair, anchors, passages in found.collect():
+        first, second = (text.split() for text in pair)
+        assert passages == sorted(set(passages))
+        for start, other_start, words in passages:
+            assert first[start:][:words] == second[other_start:][:words]
+        for side in (0, 1):
+            shared = {anchor >> 32 for anchor in anchors[1 - side]}
+            for end in (anchor & 0xFFFFFFFF for anchor in anchors[side] if anchor >> 32 in shared):
+                start = max(end - K_WORDS, 0)
+                assert any(it[side] <= start and end <= it[side] + it.words for it in passages)
+
+
 def test_likeness_follows_the_shared_part(spark):
     text = prose(1, 3000)
     assert compared(spark, text, text.replace(" ", "\n "))[::2] == (1.0, True)
