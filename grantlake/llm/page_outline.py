@@ -48,6 +48,7 @@ _FURNITURE_WORDS = set(
 )
 _ARTICLE_WORDS = set("article entry post story".split())
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?--(?:!|\s*)>)", re.DOTALL)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -140,6 +141,11 @@ class _Outliner(HTMLParser):
             if inner.in_link:
                 inner.branch.link_chars += len(data.strip())
 
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        """Browsers close ``<!-->``, ``<!--->`` and ``<!-- --!>``; the base class may read on."""
+        comment = _COMMENT.match(self.rawdata, start)
+        return comment.end() if comment else -1
+
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Browsers read ``<![...>`` as a comment; the base class may raise instead."""
         return self.parse_bogus_comment(start, report)

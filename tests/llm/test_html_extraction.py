@@ -112,6 +112,13 @@ def test_markup_that_never_ends_gives_no_text():
     assert outline("host", "<p>R&D")["blocks"] == [(0, "R&D")]
 
 
+def test_a_page_goes_on_after_every_comment_that_a_browser_closes():
+    for comment in ("<!-->", "<!--->", "<!-- ad --!>", "<!---->", "<!--!> a\n-> b --->"):
+        for tail in ("", "<!-- later -->"):
+            page = f"<p>Before{comment}<article><p>After</article>{tail}"
+            assert outline("host", page)["blocks"] == [(0, "Before"), (1, "After")]
+
+
 def test_odd_rows(spark):
     long_text = prose(1, 200_000)
     rows = [(1, None, None), (2, "", ""), (None, "no url", "plain text"), *[(4, "//a", "<p>x")] * 2]
