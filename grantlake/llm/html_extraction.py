@@ -21,6 +21,8 @@ from grantlake.operators.joins import splittable_join
 from grantlake.session import ship_library, write_work_table
 
 PRESENTATION_SHARE = 0.25
+NOTICE_SHARE = 0.9
+NOTICE_MIN_ARTICLES = 3
 
 _HOST = r"^(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BRANCH = pa.struct(
@@ -34,6 +36,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     """Per row of ``page_id``, ``url`` and ``html``: the first two, ``text`` and ``n_chars``.
 
     A branch stays if it has ``min_importance`` times the importance of the page's best branch.
+    A marked article stays whatever its importance, but without the ``site_notices`` in it.
     Blocks keep their order and are joined by line breaks, with single spaces inside.
 
     Null or empty HTML gives the empty text, and a page of any length or depth is read whole. A page
@@ -44,10 +47,15 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     layouts = outlines.select("layout", F.explode("branches.node").alias("node")).distinct()
     rating = F.struct("node", F.struct("importance", "is_outlying").alias("rating"))
     ratings = F.map_from_entries(F.collect_list(rating)).alias("ratings")
-    rated = splittable_join(layouts, site_style_tree(outlines), ["node"])
+    tree = site_style_tree(outlines).join(site_notices(outlines), "node", "full")
+    rated = (
+        splittable_join(layouts, tree, ["node"])
+        .groupBy("layout")
+        .agg(ratings, F.flatten(F.collect_list("notices")).alias("notices"))
+    )
     # Sites have far fewer layouts than pages. Spark broadcasts the table if it is small enough.
     return (
-        outlines.join(write_work_table(rated.groupBy("layout").agg(ratings)), "layout", "left")
+        outlines.join(write_work_table(rated), "layout", "left")
         .select("page_id", "url", _important_text(min_importance).alias("text"))
         .withColumn("n_chars", F.length("text").cast("bigint"))
     )
@@ -127,6 +135,46 @@ def site_style_tree(outlines: DataFrame) -> DataFrame:
     )
 
 
+def site_notices(outlines: DataFrame) -> DataFrame:
+    """Per root ``node`` of a site, ``notices``: hashes of blocks in nearly all its marked articles.
+
+    Plain paragraphs are no nodes, so the tree can't tell such a block from the article around it.
+    Equal articles count once. If these blocks are half of the articles' text or more, the articles
+    are taken for near copies of one text, and the site has no notices.
+    """
+
+    def feature(block: Column) -> Column:
+        return F.struct(F.xxhash64(block.text).alias("text"), F.length(block.text).alias("chars"))
+
+    # All that lies outside a marked article is furniture.
+    inside = F.filter("blocks", lambda it: F.col("branches")[it.branch].role != FURNITURE)
+    articles = (
+        outlines.where(F.array_contains("branches.role", ARTICLE))
+        .select(
+            F.col("branches")[0].node.alias("node"),
+            first_of_each(F.transform(inside, feature), lambda it: it.text).alias("features"),
+        )
+        .distinct()
+    )
+    chars = F.aggregate("features", F.lit(0), lambda total, it: total + it.chars)
+    sites = articles.groupBy("node").agg(F.count("*").alias("articles"), F.sum(chars).alias("size"))
+    count = F.col("count")
+    repeated = (
+        articles.select("node", F.inline_outer("features"))
+        .groupBy("node", "text", "chars")
+        .count()
+        .where(count >= NOTICE_MIN_ARTICLES)
+    )
+    return (
+        splittable_join(repeated, sites, ["node"])
+        .where(count >= NOTICE_SHARE * F.col("articles"))
+        .groupBy("node", "size")
+        .agg(F.collect_list("text").alias("notices"), F.sum(count * F.col("chars")).alias("chars"))
+        .where("2 * chars < size")
+        .select("node", "notices")
+    )
+
+
 def _important_text(min_importance: float) -> Column:
     """A branch that no other page has stays, but sets the standard only if it is the longest.
 
@@ -149,7 +197,8 @@ def _important_text(min_importance: float) -> Column:
     def above(branches: Column, cut: Column) -> Column:
         def stays(block: Column) -> Column:
             branch = branches[block.branch]
-            return (branch.role == ARTICLE) | (branch.importance >= cut)
+            is_notice = F.array_contains("notices", F.xxhash64(block.text)).eqNullSafe(True)
+            return ((branch.role == ARTICLE) | (branch.importance >= cut)) & ~is_notice
 
         return F.array_join(F.filter("blocks", stays).text, "\n")
 

@@ -62,6 +62,30 @@ def test_a_much_copied_article_is_not_taken_for_the_template(spark):
     assert found == [f"{prose(n, 20)}\nThe end." for n in numbers]
 
 
+def test_a_notice_in_nearly_all_articles_of_a_site_is_removed(spark):
+    notice = "Our offices are closed on public holidays."
+    shapes = [
+        "<article><h1>#{0}</h1><p>{1}<p>{2}</article>",
+        "<main><p>{2}<h1>#{0}</h1><div class=text><p>{1}</div></main>",
+    ]
+    pages = [shapes[n % 2].format(n, prose(n, 30), notice * (n > 1)) for n in range(1, 12)]
+    assert texts_of(site(spark, pages)) == [f"#{n}\n{prose(n, 30)}" for n in range(1, 12)]
+
+
+def test_copies_and_quotations_are_not_taken_for_notices(spark):
+    articles = {
+        "near-copies": [[prose(1, 40), prose(2, 10), f"Read {n} times"] for n in range(12)],
+        "copies": [[prose(n, 40 * n), f"By writer {n}"] for n in [1] * 30 + [20, 21]],
+        "quotations": [[prose(n, 40), f"Saying {n % 2}"] for n in range(12)],
+    }
+    given = [(host, blocks) for host, texts in articles.items() for blocks in texts]
+    rows = [
+        (n, f"//{host}", f"<nav>Page {n}</nav><article><p>{'<p>'.join(blocks)}</article>")
+        for n, (host, blocks) in enumerate(given)
+    ]
+    assert texts_of(frame(spark, PAGES, rows)) == ["\n".join(blocks) for _, blocks in given]
+
+
 def test_the_site_tells_unlabelled_comments_from_a_short_article(spark):
     def page(n, words):
         comments = "".join(f"<div class=c><p>{prose(n * 9 + i, 30)}</div>" for i in range(3))
