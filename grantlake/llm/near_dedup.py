@@ -2,6 +2,8 @@
 
 Documents that agree in a band of their signatures are candidates, a candidate pair is linked if
 its exact weighted Jaccard similarity reaches the threshold, and classes are what links connect.
+Texts are signed and compared both with the IDF as it is and with a cap on it, and either may link a
+pair. The cap keeps the edits of a much copied text from outweighing what its copies share.
 
 Pairs are never listed. Of documents with equal shingles only one is searched. All buckets that
 have the same smallest document, their pivot, make a neighbourhood, and a task verifies one tile of
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.columns import indices, row_hash
 from grantlake.llm.shingle_counts import unpack
-from grantlake.llm.shingle_profiles import Similarity, shingle_profiles
+from grantlake.llm.shingle_profiles import WEIGHTINGS, Similarity, shingle_profiles
 from grantlake.llm.weighted_minhash import link_similar
 from grantlake.operators.graph import connected_components
 from grantlake.operators.joins import splittable_join, union_all
@@ -103,15 +105,18 @@ def _neighbourhoods(profiles: DataFrame, similarity: Similarity) -> DataFrame:
     Two documents can't match if neither would match a twin that differs from it only in having
     unshared shingles of its own. ``too_distinct`` marks those.
     """
-    with_twin = F.expr("shared_weight / (2 * total_weight - shared_weight)")
+    likeness = "{0}shared_weight / (2 * {0}total_weight - {0}shared_weight)"
+    with_twin = F.greatest(*[F.expr(likeness.format(prefix)) for prefix in WEIGHTINGS])
+    bands = F.array_union(*[f"{prefix}bands" for prefix in WEIGHTINGS])
     entries = profiles.select(
         "doc_id",
         (F.col("n_shared") + _DOCUMENT_COST).alias("cost"),
         (with_twin < similarity.threshold - 1e-6).alias("too_distinct"),
-        F.explode("bands").alias("band"),
+        F.explode(bands).alias("band"),
     )
     buckets = entries.groupBy("band").agg(F.expr("min(doc_id) AS pivot"), F.expr("count(*) AS n"))
-    shared = splittable_join(entries, buckets.where("n > 1"), ["band"])
+    # The planner counts one entry per document, and without the hint may broadcast them all.
+    shared = splittable_join(entries.hint("merge"), buckets.where("n > 1"), ["band"])
     return shared.select("pivot", "doc_id", "cost", "too_distinct").distinct()
 
 
@@ -158,18 +163,23 @@ def _verify(tiles: DataFrame, profiles: DataFrame, similarity: Similarity) -> Da
     """Each ``label`` that a tile connects to a smaller one, as ``doc_id`` and ``component``."""
 
     def link(tile: pa.Table) -> pa.Table:
-        labels = tile["label"].to_numpy()
-        merged = link_similar(
-            unpack(tile["shingles"], np.uint64),
-            unpack(tile["weights"], np.float32),
-            tile["total_weight"].to_numpy(),
-            tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1),
-            labels,
-            similarity.threshold,
-        )
+        labels = merged = tile["label"].to_numpy()
+        shingles = unpack(tile["shingles"], np.uint64)
+        for prefix in WEIGHTINGS:
+            if (merged == merged[0]).all():
+                break
+            merged = link_similar(
+                shingles,
+                unpack(tile[f"{prefix}weights"], np.float32),
+                tile[f"{prefix}total_weight"].to_numpy(),
+                tile[f"{prefix}bands"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1),
+                merged,
+                similarity.threshold,
+            )
         return pa.table({"doc_id": labels[merged != labels], "component": merged[merged != labels]})
 
-    wanted = profiles.select("doc_id", "shingles", "weights", "total_weight", "bands")
+    weighed = [prefix + it for prefix in WEIGHTINGS for it in ("weights", "total_weight", "bands")]
+    wanted = profiles.select("doc_id", "shingles", *weighed)
     filled = tiles.join(wanted, "doc_id").groupBy("pivot", "tile")
     return filled.applyInArrow(link, "doc_id bigint, component bigint")
 

@@ -23,18 +23,24 @@ from grantlake.llm.words import shingle_hashes, split_words
 
 GROUP_BYTES = 4 << 20
 
+# The prefixes of a profile's columns for each row of ``Similarity.weightings``.
+WEIGHTINGS = ("capped_", "")
+
 _ROW_BYTES = 256
 
+_PER_WEIGHTING = {
+    "shared_weight": pa.float64(),
+    "total_weight": pa.float64(),
+    "bands": pa.list_(pa.int64()),
+    "weights": pa.binary(),
+}
 _PROFILES = pa.schema(
     {
         "doc_id": pa.int64(),
         "digest": pa.binary(),
         "n_shared": pa.int64(),
-        "shared_weight": pa.float64(),
-        "total_weight": pa.float64(),
-        "bands": pa.list_(pa.int64()),
         "shingles": pa.binary(),
-        "weights": pa.binary(),
+        **{prefix + name: kind for prefix in WEIGHTINGS for name, kind in _PER_WEIGHTING.items()},
     }
 )
 
@@ -58,14 +64,22 @@ class Similarity:
             raise ValueError("the threshold must lie between 0 and 1, and all counts be positive")
 
     def weigh(self, counts: np.ndarray, frequencies: np.ndarray, documents: int) -> np.ndarray:
-        """``(1 + ln count) * (1 + ln(documents / frequency)) ** idf_power``.
-
-        The more often a text is copied, the less its shingles weigh against each copy's edits.
-        Undamped, the IDF would hide the largest groups of near copies.
-        """
+        """``(1 + ln count) * (1 + ln(documents / frequency)) ** idf_power``."""
         rarity = (1 + np.log(documents / frequencies)) ** self.idf_power
         return ((1 + np.log(counts)) * rarity).astype(np.float32)
 
+    def weightings(self, counts: np.ndarray, frequencies: np.ndarray, documents: int) -> np.ndarray:
+        """Two rows of weights for a text: with the IDF capped at its median one, and as it is.
+
+        The more often a text is copied, the less its shingles weigh against each copy's edits, so
+        the IDF alone pulls large groups apart. Under the cap an edit weighs no more than the text
+        around it, and stock phrases still weigh less. Two texts that are about half stock phrases
+        can get very different caps, however alike they are; the second row links those.
+        """
+        typical = np.sort(frequencies)[len(frequencies) // 2]
+        both = np.stack([np.maximum(frequencies, typical), frequencies])
+        return self.weigh(counts, both, documents)
+
 
 def shingle_profiles(
     docs: DataFrame, similarity: Similarity, group_bytes: int = GROUP_BYTES, fan_out: int = FAN_OUT
@@ -75,7 +89,8 @@ def shingle_profiles(
     Shingles that occur in one document only can't be part of an overlap. Where they alone keep a
     document below the threshold it gets no row, which loses no link. The others get their
     ``bands``, a ``digest`` that is equal for equal shingles, their ``total_weight``, and their
-    shared ``shingles`` and ``weights`` as packed arrays.
+    shared ``shingles`` and ``weights`` as packed arrays. Whatever depends on the weights comes once
+    for each of the ``WEIGHTINGS``.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
@@ -115,21 +130,22 @@ def _profile(
 
     rows = []
     for doc_id, (shingles, counts), frequencies in zip(members["doc_id"], counted, by_document):
-        weights, is_shared = similarity.weigh(counts, frequencies, documents), frequencies > 1
-        shared, total = weights[is_shared].sum(dtype=float), weights.sum(dtype=float)
-        if shared < total * (similarity.threshold - TOLERANCE):
+        weights, is_shared = similarity.weightings(counts, frequencies, documents), frequencies > 1
+        listed = weights.compress(is_shared, axis=1)
+        shared, total = listed.sum(axis=1, dtype=float), weights.sum(axis=1, dtype=float)
+        if (shared < total * (similarity.threshold - TOLERANCE)).all():
             continue
         samples = consistent_samples(shingles, weights, similarity.bands * similarity.rows_per_band)
-        rows.append(
-            {
-                "doc_id": doc_id.as_py(),
-                "digest": hashlib.sha256(shingles.tobytes() + counts.tobytes()).digest()[:16],
-                "n_shared": int(is_shared.sum()),
-                "shared_weight": shared,
-                "total_weight": total,
-                "bands": band_keys(samples, similarity.bands),
-                "shingles": shingles[is_shared].tobytes(),
-                "weights": weights[is_shared].tobytes(),
-            }
-        )
+        row = {
+            "doc_id": doc_id.as_py(),
+            "digest": hashlib.sha256(shingles.tobytes() + counts.tobytes()).digest()[:16],
+            "n_shared": int(is_shared.sum()),
+            "shingles": shingles[is_shared].tobytes(),
+        }
+        for at, prefix in enumerate(WEIGHTINGS):
+            row[f"{prefix}shared_weight"] = shared[at]
+            row[f"{prefix}total_weight"] = total[at]
+            row[f"{prefix}bands"] = band_keys(samples[at], similarity.bands)
+            row[f"{prefix}weights"] = listed[at].tobytes()
+        rows.append(row)
     return pa.Table.from_pylist(rows, _PROFILES)

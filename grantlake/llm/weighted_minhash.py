@@ -17,11 +17,13 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray, count: int) ->
     """``count`` hashes, each equal for two texts with probability their weighted Jaccard.
 
     This is improved consistent weighted sampling (Ioffe, 2010). The random numbers are hashes of
-    the shingle, so they agree between texts without being stored.
+    the shingle, so they agree between texts without being stored. Several rows of ``weights`` use
+    the same random numbers and give a row of hashes each.
     """
     seeds = scramble(np.arange(1, _DRAWS * count // 2 + 1, dtype=np.uint64))
-    each = np.arange(count)
-    least, samples = np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
+    shape = (*weights.shape[:-1], count)
+    *rows, each = np.indices(shape, sparse=True)
+    least, samples = np.full(shape, np.inf, np.float32), np.zeros(shape, np.uint64)
     for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
         part = slice(start, start + _SHINGLES_AT_ONCE)
         bits = scramble(shingles[part, None] ^ seeds).view(np.uint32).reshape(-1, _DRAWS, count)
@@ -29,13 +31,14 @@ def consistent_samples(shingles: np.ndarray, weights: np.ndarray, count: int) ->
         step = -np.log(uniform[:, 0] * uniform[:, 1])
         scale = -np.log(uniform[:, 2] * uniform[:, 3])
         phase = uniform[:, 4]
-        level = np.floor(np.log(weights[part, None]) / step + phase)
+        level = np.floor(np.log(weights[..., part, None]) / step + phase)
         rank = np.log(scale) - step * (level - phase + 1)
 
-        best = rank.argmin(axis=0)
-        chosen = shingles[part][best] + level[best, each].astype(np.int64).view(np.uint64)
-        samples = np.where(rank[best, each] < least, chosen, samples)
-        least = np.minimum(least, rank[best, each])
+        best = rank.argmin(axis=-2)
+        at_best = (*rows, best, each)
+        chosen = shingles[part][best] + level[at_best].astype(np.int64).view(np.uint64)
+        samples = np.where(rank[at_best] < least, chosen, samples)
+        least = np.minimum(least, rank[at_best])
     return scramble(samples ^ seeds[:count])
 
 

@@ -1,6 +1,7 @@
 import itertools
 import math
 import random
+import statistics
 from collections import Counter
 
 import numpy as np
@@ -15,23 +16,27 @@ from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import executed_plan, rows_of
 
 
-def weighted_shingles(texts):
+def weighted_shingles(texts, capped=False):
     counted = []
     for words in (text.lower().split() for text in texts):
         counted.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))))
     frequency = Counter(shingle for own in counted for shingle in own)
+    floors = [statistics.median_high(map(frequency.get, own)) if capped else 1 for own in counted]
     return [
         {
-            shingle: (1 + math.log(n)) * math.sqrt(1 + math.log(len(texts) / frequency[shingle]))
+            shingle: (1 + math.log(n))
+            * math.sqrt(1 + math.log(len(texts) / max(frequency[shingle], floor)))
             for shingle, n in own.items()
         }
-        for own in counted
+        for own, floor in zip(counted, floors)
     ]
 
 
 def classes_by_brute_force(texts):
-    weights, labels = weighted_shingles(texts), list(range(len(texts)))
-    for (a, first), (b, second) in itertools.combinations(enumerate(weights), 2):
+    labels = list(range(len(texts)))
+    weightings = [weighted_shingles(texts, capped) for capped in (False, True)]
+    pairs = [itertools.combinations(enumerate(weights), 2) for weights in weightings]
+    for (a, first), (b, second) in itertools.chain(*pairs):
         overlap = sum(min(first[shingle], second[shingle]) for shingle in first.keys() & second)
         if overlap >= 0.8 * (sum(first.values()) + sum(second.values()) - overlap):
             low, high = sorted((labels[a], labels[b]))
@@ -68,6 +73,37 @@ def test_classes_equal_those_of_all_pairs(spark, texts, slice_shingles):
     assert 40 < len(set(expected)) < len(texts) - 40
 
 
+def distinct_words(stem, count):
+    return " ".join(f"{stem}{n}" for n in range(count))
+
+
+@pytest.mark.parametrize("slice_shingles", [500_000, 20_000], ids=["whole", "sliced"])
+def test_a_near_copy_is_found_however_many_copies_its_text_has(spark, slice_shingles):
+    # Made-up texts. Four changed words leave a Jaccard similarity of 0.81, and five one of 0.77.
+    def copy(stem, number, edits):
+        words = distinct_words(stem, 200).split()
+        for edit in range(edits):
+            words[10 + 35 * edit + number % 30] = f"edit{number}"
+        return " ".join(words)
+
+    texts, expected = [], []
+    for stem, copies in [("few", 1), ("many", 300)]:
+        first = len(texts)
+        texts += [copy(stem, 0, 0), *[copy(stem, n, 4) for n in range(copies)], copy(stem, 999, 5)]
+        expected += [first] * (copies + 1) + [len(texts) - 1]
+    found = near_duplicate_classes(documents(spark, texts), slice_shingles=slice_shingles)
+    assert rows_of(found, "doc_id", "class_id") == list(enumerate(expected))
+
+
+def test_a_stock_passage_neither_joins_nor_separates_texts(spark):
+    # Made-up texts. The passage is just over half of the last but one, and just under of the last.
+    bodies = [distinct_words(f"own{n}x", 40) for n in range(60)]
+    bodies += [distinct_words("story", 94), distinct_words("story", 98)]
+    texts = [f"{distinct_words('stock', 100)} {body}" for body in bodies]
+    found = near_duplicate_classes(documents(spark, texts))
+    assert rows_of(found, "doc_id", "class_id") == list(enumerate([*range(61), 60]))
+
+
 def test_weights_use_exact_frequencies_however_the_corpus_is_grouped(spark, texts):
     ship_library(spark)
     profiles = shingle_profiles(documents(spark, texts), Similarity(), group_bytes=4000)
