@@ -47,8 +47,9 @@ def link_organizations(awards: DataFrame, project_orgs: DataFrame) -> DataFrame:
     )
     in_city = candidates.groupBy("state", "form", "city").agg(best.alias("in_city"))
 
-    linked = splittable_join(spellings, anywhere, ["state", "form"], "left")
-    return linked.join(in_city, ["state", "form", "city"], "left").selectExpr(
+    # Candidates compress so well that the planner would broadcast far more than fits in memory.
+    linked = splittable_join(spellings, anywhere.hint("merge"), ["state", "form"], "left")
+    return linked.join(in_city.hint("merge"), ["state", "form", "city"], "left").selectExpr(
         *_SPELLING,
         "funders",
         "IF(in_city.edits = anywhere.edits, in_city, anywhere).org_key AS matched_org_key",

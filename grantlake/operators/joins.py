@@ -45,13 +45,20 @@ def left_join_on_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) ->
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1024
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    tile_rows: int = 1024,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """An inner join for keys that have many rows on both sides.
 
     Adaptive execution splits a key by the size of its input and so overlooks one whose output is
     large. Here each side of a key is dealt into stripes of about ``tile_rows``, and every two
     stripes make a tile that is placed on its own.
+
+    Turn ``may_broadcast`` off for sides that are far larger than the planner thinks. It takes
+    exploded rows to be as few as the rows they came from, and would broadcast them all.
     """
     sides = [left.selectExpr(*keys, "true AS is_left"), right.selectExpr(*keys, "false AS is_left")]
     stripes = (
@@ -68,7 +75,7 @@ def tiled_join(
 
     def dealt(rows: DataFrame, own: str, crossed: str) -> DataFrame:
         return (
-            splittable_join(rows, stripes, keys)
+            splittable_join(rows if may_broadcast else rows.hint("merge"), stripes, keys)
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
             .withColumn(crossed, F.expr(f"explode(sequence(0, {crossed} - 1))"))
             .repartition(tasks, *tile)

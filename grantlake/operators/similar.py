@@ -59,11 +59,13 @@ def similar_spellings(
 
     Both frames have distinct rows of the group and ``form``. Texts that close become equal when
     at most ``max_edits`` characters are deleted from each, and so do their beginnings. Those
-    remainders are the join keys, and the whole texts are then compared.
+    remainders are the join keys, and the whole texts are then compared. A text has hundreds of
+    them, so they are made in many tasks and never broadcast, however small the frames are.
     """
+    own = _remainders(spellings, max_edits)
     others = _remainders(known, max_edits).withColumnRenamed("form", "known_form")
     return (
-        tiled_join(_remainders(spellings, max_edits), others, [*within, "remainder"])
+        tiled_join(own, others, [*within, "remainder"], may_broadcast=False)
         .select(*within, "form", "known_form")
         .distinct()
         .withColumn("edits", F.levenshtein("form", "known_form", max_edits))
@@ -77,4 +79,6 @@ def _remainders(forms: DataFrame, deletions: int, beginning: int = 40) -> DataFr
     for _ in range(deletions):
         shorter = "transform(sequence(1, length(rest) + 1), at -> overlay(rest, '', at, 1))"
         rests = f"array_distinct(flatten(transform({rests}, rest -> {shorter})))"
-    return forms.selectExpr("*", f"explode(transform({rests}, it -> xxhash64(it))) AS remainder")
+    tasks = int(forms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = forms.repartition(tasks, "form")
+    return spread.selectExpr("*", f"explode(transform({rests}, it -> xxhash64(it))) AS remainder")

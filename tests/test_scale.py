@@ -6,10 +6,12 @@ import pytest
 
 from grantlake.analytics import queries as analytics
 from grantlake.bronze import queries as bronze
+from grantlake.gold.matching import link_organizations
 from grantlake.operators.joins import splittable_join
 from grantlake.operators.numbering import number_rows, number_within
+from grantlake.operators.similar import similar_spellings
 from grantlake.quality import queries as quality
-from grantlake.session import cached
+from grantlake.session import cached, write_work_table
 from tests.support import executed_plan, frame, rows_of, settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -30,6 +32,29 @@ def test_rows_are_numbered_densely_across_many_ranges(spark):
     assert rows_of(numbered, "number", "name") == list(enumerate(sorted(names), 10**10))
 
 
+def test_the_keys_of_similar_spellings_are_never_broadcast(spark):
+    spellings, known = (
+        write_work_table(frame(spark, "state string, form string", rows))
+        for rows in (
+            [("NY", "ELKCOLEGE"), ("NY", "OAKCOLLEGE"), ("OH", "ELMCOLLEGE")],
+            [("NY", "ELMCOLLEGE")],
+        )
+    )
+    close = similar_spellings(spellings, known, ["state"], 2)
+    assert "Broadcast" not in executed_plan(close)
+    assert rows_of(close) == [("NY", "ELKCOLEGE", "ELMCOLLEGE", 2)]
+
+
+def test_the_candidates_of_organizations_are_never_broadcast(spark):
+    place, elm = "org_name string, org_city string, org_state string", ("Elm College", "Ayr", "NY")
+    links = link_organizations(
+        frame(spark, f"{place}, funder string", [(*elm, "Fund")]),
+        frame(spark, f"{place}, org_key string", [(*elm, "1")]),
+    )
+    assert "Broadcast" not in executed_plan(links)
+    assert rows_of(links) == [(*elm, ["Fund"], "1", 0, 1)]
+
+
 def test_groups_are_numbered_across_blocks(spark):
     positions = {"a": [-9, -1, 0, 3, 4, 5, 40], "b": [7]}
     rows = frame(spark, "g string, at int", [(g, at) for g in positions for at in positions[g]])
